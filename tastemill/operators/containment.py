@@ -9,70 +9,71 @@ from tastemill.plans.ordering import top_per_group
 from tastemill.plans.skew import spread, summarize
 from tastemill.plans.stages import materialize
 
-# So many of a set's rarest items are matched one after another; any others are counted together.
-_PROBES = 3
-
 
 def watched_items(candidate_sets: DataFrame) -> DataFrame:
     """The distinct `set_id, item` rows of a table of movie sets."""
     return candidate_sets.select("set_id", F.col("movie_id").alias("item")).dropna().distinct()
 
 
-def containing_baskets(
-    sets: DataFrame, key: str, baskets: DataFrame, by: Sequence[str] = ()
-) -> DataFrame:
-    """One row of `key, basket, set_size` for each basket that holds a whole set.
+def containing_baskets(sets: DataFrame, baskets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row of `set_id, basket, set_size` for each basket that holds a whole set.
 
-    `sets` has one row per `key` and `item`; `baskets` should be a stored table. A set meets only
-    the baskets of its rarest item, so the hit that it also contains costs it one lookup per match
-    instead of the hit's whole audience.
+    `sets` has one row per `set_id` and `item`; `baskets` should be a stored table. A set is tried only
+    on the baskets that hold its two rarest items, and these are found once for all sets with the
+    same two. So a hit in a set costs one lookup per likely match, not the hit's whole audience.
     """
-    popularity = summarize(baskets, [*by, "item"], n_baskets=F.count("*"))
-    rarest = top_per_group(
-        sets.join(popularity, [*by, "item"], "left"), [*by, key], ["n_baskets", "item"], _PROBES
+    rarest = [*by, "rarest", "second_rarest"]
+    held = [*by, "basket", "item"]
+    probes = _rarest_items(sets, baskets, by)
+    holders = (
+        probes.select(*rarest)
+        .distinct()
+        .join(spread(baskets, held).withColumnRenamed("item", "rarest"), [*by, "rarest"])
+        .withColumn("item", F.col("second_rarest"))
+        .join(baskets, held, "left_semi")
+        .drop("item")
     )
-    probes = materialize(
-        rarest.groupBy(*by, key)
-        .agg(F.sort_array(F.collect_list(F.struct("place", "item")))["item"].alias("probes"))
-        .join(sets.groupBy(*by, key).agg(F.count("*").alias("set_size")), [*by, key])
+    is_probe = F.col("item").isin(F.col("rarest"), F.col("second_rarest"))
+    is_short = F.col("set_size") <= 2
+    checks = sets.join(probes, [*by, "set_id"]).filter(
+        F.when(is_short, F.col("item") == F.col("rarest")).otherwise(~is_probe)
     )
-
-    held = [*by, "basket", "item"]
-    matches = probes.withColumn("item", F.get("probes", 0)).join(spread(baskets, held), [*by, "item"])
-    for place in range(1, _PROBES):
-        item = F.coalesce(F.get("probes", place), "item")
-        matches = matches.withColumn("item", item).join(baskets, held, "left_semi")
-
-    result = [*by, key, "basket", "set_size"]
-    long_matches = (
-        matches.filter(F.col("set_size") > _PROBES)
-        .select(*result)
-        .join(sets, [*by, key])
+    return (
+        checks.join(holders, rarest)
         .join(baskets, held, "left_semi")
-        .groupBy(*result)
+        .groupBy(*by, "set_id", "basket", "set_size")
         .count()
-        .filter(F.col("count") == F.col("set_size"))
+        .filter(is_short | (F.col("count") == F.col("set_size") - 2))
+        .drop("count")
     )
-    short_matches = matches.filter(F.col("set_size") <= _PROBES)
-    return short_matches.select(*result).unionByName(long_matches.select(*result))
 
 
 def count_support(itemsets: DataFrame, baskets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add to each distinct array of `items` its `support`, which may be 0."""
-    sets = itemsets.select(*by, "items", F.explode("items").alias("item"))
-    supports = (
-        containing_baskets(sets, "items", baskets, by)
-        .groupBy(*by, "items")
-        .agg(F.count("*").alias("support"))
-    )
-    return itemsets.join(supports, [*by, "items"], "left").fillna({"support": 0})
+    """Add to each array of `items` its `support`, which may be 0."""
+    itemsets = materialize(itemsets.withColumn("set_id", F.monotonically_increasing_id()))
+    sets = itemsets.select(*by, "set_id", F.explode("items").alias("item"))
+    matches = containing_baskets(sets, baskets, by)
+    supports = matches.groupBy("set_id").agg(F.count("*").alias("support"))
+    return itemsets.join(supports, "set_id", "left").fillna({"support": 0}).drop("set_id")
 
 
 def viewers_of_sets(candidate_sets: DataFrame, baskets: DataFrame) -> DataFrame:
     """Every user whose basket holds all movies of a set, with the sizes of both."""
     sizes = summarize(baskets, ["basket"], basket_size=F.count("*"))
     return (
-        containing_baskets(watched_items(candidate_sets), "set_id", baskets)
+        containing_baskets(watched_items(candidate_sets), baskets)
         .join(sizes, "basket")
         .select("set_id", F.col("basket").alias("user_id"), "set_size", "basket_size")
     )
+
+
+def _rarest_items(sets: DataFrame, baskets: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each set's `set_size`, `rarest` and `second_rarest` item; a single item is both."""
+    popularity = summarize(baskets, [*by, "item"], n_baskets=F.count("*"))
+    key = [*by, "set_id"]
+    members = sets.join(popularity, [*by, "item"], "left")
+    ranked = top_per_group(members, key, ["n_baskets", "item"], 2)
+    rarest = ranked.groupBy(*key).agg(
+        F.min_by("item", "place").alias("rarest"), F.max_by("item", "place").alias("second_rarest")
+    )
+    return materialize(rarest.join(summarize(sets, key, set_size=F.count("*")), key))

@@ -50,9 +50,8 @@ def frequent_itemsets(
     found = []
     while True:
         found.append(_complete(counts.withColumn("items", F.array("item")), by, prefix))
-        is_everything = not by and not prefix
-        small, large = _branches_by_size(counts, branch, 0 if is_everything else task_rows)
-        if not is_everything:
+        if by or prefix:
+            small, large = _branches_by_size(counts, branch, task_rows)
             mined = per_group(
                 rows.join(small, branch, "left_semi"),
                 branch,
@@ -61,11 +60,11 @@ def frequent_itemsets(
                 "items array<bigint>, support bigint",
             )
             found.append(_complete(mined, by, prefix))
-        if large.isEmpty():
-            return union_all(found)
+            if large.isEmpty():
+                return union_all(found)
+            rows = rows.join(large, branch, "left_semi")
         prefix.append(f"prefix_{len(prefix)}")
-        rows = materialize(rows if is_everything else rows.join(large, branch, "left_semi"))
-        counts, rows = _divide(rows, counts, branch, prefix[-1])
+        counts, rows = _divide(materialize(rows), counts, branch, prefix[-1])
         branch = [*branch, prefix[-1]]
 
 
@@ -122,7 +121,7 @@ def local_itemsets(baskets: DataFrame, min_support: int, n_chunks: int) -> DataF
 
 def verify_candidates(local: DataFrame, baskets: DataFrame, min_support: int) -> DataFrame:
     """Second pass: each local set's `n_chunks`, overall `support`, and `is_frequent`."""
-    candidates = materialize(local.groupBy("items").agg(F.count("*").alias("n_chunks")))
+    candidates = local.groupBy("items").agg(F.count("*").alias("n_chunks"))
     counted = count_support(candidates, baskets)
     return counted.withColumn("is_frequent", F.col("support") >= min_support)
 

@@ -8,18 +8,22 @@ looked up afterwards for the pairs that met. The result is exact.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.plans.ordering import top_per_group
-from tastemill.plans.skew import TILE_MEMBERS, suffixed, summarize, tiled_pairs
+from tastemill.plans.skew import TILE, TILE_MEMBERS, spread, suffixed, summarize, tiled
 from tastemill.plans.stages import materialize
+from tastemill.plans.tasks import side_by_side
 
 # A token with more members than this is hot. Below it, pairing is cheaper than looking up.
 HOT_MEMBERS = 256
 # A member sets at most this many tokens aside; its other hot tokens are paired in tiles.
 _MAX_ASIDE = 32
+# One task counts all pairs of a member, unless some member has more tokens than this.
+TASK_TOKENS = 100_000
 
 
 def overlaps(
@@ -35,6 +39,7 @@ def overlaps(
     certain_from: int | None = None,
     hot_members: int = HOT_MEMBERS,
     tile_members: int = TILE_MEMBERS,
+    task_tokens: int = TASK_TOKENS,
 ) -> DataFrame:
     """The pairs `member_a < member_b` whose number of shared tokens, `n_shared`, is large enough.
 
@@ -44,7 +49,8 @@ def overlaps(
         by: columns that divide the rows into independent problems.
         value: a column that `sums` can refer to as `value_a` and `value_b`.
         sums: further result columns, each the sum of an expression over the shared tokens.
-        involving: a flag per member; only pairs with a flagged member are returned.
+        involving: a flag per member. Only pairs with a flagged member are returned, and that
+            member comes first.
         certain_from: saves work by missing the pairs that share fewer tokens than this, all hot.
     """
     terms = {"n_shared": F.lit(1), **(sums or {})}
@@ -55,11 +61,14 @@ def overlaps(
         (F.col(value) if value else F.lit(0)).alias("value"),
         (F.col(involving) if involving else F.lit(True)).alias("wanted"),
     )
-    hot = materialize(hot_tokens(rows, [*by, "token"], hot_members))
-    if hot.isEmpty():
-        pairs = _meetings(rows, by, F.lit(1), terms, tile_members)
-        return pairs.filter(F.col("n_shared") >= min_shared)
+    hot, has_hot_token, has_hot_member = _hot_keys(rows, by, hot_members, task_tokens)
 
+    def meetings(remaining: DataFrame, n_members: Column) -> DataFrame:
+        lists = _partner_lists(tiled(remaining, [*by, "token"], "member", n_members, tile_members), by)
+        return _sum_up(lists if has_hot_member else spread(lists, [*by, "member_a"]), by, terms)
+
+    if not has_hot_token:
+        return meetings(rows, F.lit(1)).filter(F.col("n_shared") >= min_shared)
     hot_rows = rows.join(hot, [*by, "token"])
     aside = _set_aside(hot_rows, by, min_shared if certain_from is None else certain_from)
     remaining = (
@@ -67,7 +76,7 @@ def overlaps(
         .join(aside, [*by, "member"], "left")
         .filter(F.col("cut").isNull() | (F.struct("n_members", "token") < F.col("cut")))
     )
-    pairs = _meetings(remaining, by, F.coalesce("n_members", F.lit(1)), terms, tile_members)
+    pairs = meetings(remaining, F.coalesce("n_members", F.lit(1)))
     pairs = _add_aside(pairs, aside, hot_rows, by, min_shared, terms)
     return pairs.filter(F.col("n_shared") >= min_shared)
 
@@ -77,6 +86,19 @@ def hot_tokens(rows: DataFrame, token: Sequence[str], hot_members: int = HOT_MEM
     return summarize(rows, token, n_members=F.count("*")).filter(F.col("n_members") > hot_members)
 
 
+def _hot_keys(
+    rows: DataFrame, by: Sequence[str], hot_members: int, task_tokens: int
+) -> tuple[DataFrame, bool, bool]:
+    """The stored hot tokens, whether there are any, and whether a member has too many tokens."""
+    prolific = rows.groupBy(*by, "member").count().filter(F.col("count") > task_tokens)
+    hot, none_prolific = side_by_side(
+        rows.sparkSession,
+        partial(materialize, hot_tokens(rows, [*by, "token"], hot_members)),
+        prolific.isEmpty,
+    )
+    return hot, not hot.isEmpty(), not none_prolific
+
+
 def _set_aside(hot_rows: DataFrame, by: Sequence[str], min_shared: int | Column) -> DataFrame:
     """Per member, its hottest tokens as `aside`, and the least popular of them as `cut`."""
     hottest = top_per_group(
@@ -92,16 +114,35 @@ def _set_aside(hot_rows: DataFrame, by: Sequence[str], min_shared: int | Column)
     )
 
 
-def _meetings(
-    rows: DataFrame,
-    by: Sequence[str],
-    n_members: Column,
-    terms: Mapping[str, Column],
-    tile_members: int,
-) -> DataFrame:
+def _partner_lists(tiles: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One row per member and tile, listing the later members that it meets there.
+
+    Shuffling these lists costs a fraction of shuffling one row per pair.
+    """
+    entry = F.struct((~F.col("wanted")).alias("passive"), "member", "value", "block")
+    later = F.slice("entries", F.col("position") + 2, F.size("entries"))
+    facing = F.filter(later, lambda other: other.block != F.col("own.block"))
+    partners = F.when(F.col("low_block") == F.col("high_block"), later).otherwise(facing)
+    return (
+        tiles.groupBy(*by, "token", *TILE)
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+        .select("*", F.posexplode("entries").alias("position", "own"))
+        .filter(~F.col("own.passive") & (F.col("position") + 1 < F.size("entries")))
+        .withColumn("partners", partners)
+        .select(
+            *by,
+            F.col("own.member").alias("member_a"),
+            F.col("own.value").alias("value_a"),
+            F.col("partners.member").alias("members"),
+            F.col("partners.value").alias("values"),
+        )
+    )
+
+
+def _sum_up(lists: DataFrame, by: Sequence[str], terms: Mapping[str, Column]) -> DataFrame:
     return (
-        tiled_pairs(rows, [*by, "token"], "member", n_members, tile_members)
-        .filter(F.col("wanted_a") | F.col("wanted_b"))
+        lists.select("*", F.posexplode("members").alias("position", "member_b"))
+        .withColumn("value_b", F.get("values", "position"))
         .groupBy(*by, "member_a", "member_b")
         .agg(*(F.sum(term).alias(name) for name, term in terms.items()))
     )

@@ -26,9 +26,9 @@ TASK_EDGES = 2_000_000
 # pairs with a probability below 1e-8. The standard error is below 1.6% of the pairs.
 SAMPLED_SOURCES = 1000
 
-_SOURCES_PER_TASK = 512
+SOURCES_PER_TASK = 512
 # A search by joins visits about this many (source, edge) pairs per task before it starts afresh.
-_VISITS_PER_TASK = 20_000_000
+VISITS_PER_TASK = 20_000_000
 
 
 def path_counts(graph: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
@@ -41,6 +41,7 @@ def path_counts(graph: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
             kernel.path_counts,
             ["share", "n_shares", "src", "dst"],
             "src bigint, dst bigint, hops int, n_paths double",
+            _turn(),
         ).select("src", "dst", "hops", "n_paths")
     ]
     large = graph.filter(~fits)
@@ -68,6 +69,7 @@ def edge_betweenness(
             kernel.betweenness,
             ["share", "n_shares", "n_sources", "src", "dst"],
             "src bigint, dst bigint, credit double",
+            _turn(),
         ).select(*COMPONENT, "src", "dst", "credit")
     ]
     large = graph.filter(~fits)
@@ -86,11 +88,15 @@ def _n_sources(max_sources: int | None) -> Column:
 
 def _shares(graph: DataFrame, n_sources: Column) -> DataFrame:
     counted = graph.withColumns(
-        {"n_sources": n_sources, "n_shares": F.ceil(n_sources / _SOURCES_PER_TASK)}
+        {"n_sources": n_sources, "n_shares": F.ceil(n_sources / SOURCES_PER_TASK)}
     )
     return counted.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("n_shares") - 1)))
 
 
+def _turn() -> Column:
+    return F.hash("component") + F.col("share")
+
+
 def _source_batches(graph: DataFrame, max_sources: int | None) -> Iterator[DataFrame]:
     n_visits = graph.agg(F.sum(_n_sources(max_sources).cast("double"))).first()[0]
     if n_visits is None:
@@ -99,7 +105,7 @@ def _source_batches(graph: DataFrame, max_sources: int | None) -> Iterator[DataF
     if max_sources is not None:
         sources = top_per_group(sources, ["component"], [F.xxhash64("id")], max_sources)
     sources = materialize(sources.select("id"))
-    n_batches = math.ceil(n_visits / (_VISITS_PER_TASK * task_count(graph.sparkSession)))
+    n_batches = math.ceil(n_visits / (VISITS_PER_TASK * task_count(graph.sparkSession)))
     for batch in range(n_batches):
         yield sources.filter(F.pmod(F.xxhash64(F.lit("batch"), "id"), F.lit(n_batches)) == batch)
 

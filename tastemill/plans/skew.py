@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+TILE = ["low_block", "high_block"]
 TILE_MEMBERS = 512
 
 
@@ -22,6 +23,16 @@ def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
+def deal(rows: DataFrame, turn: Column) -> DataFrame:
+    """Partition by a new column `task`, such that consecutive turns go to different tasks.
+
+    A few heavy pieces of work would collide if they were hashed.
+    """
+    n_tasks = task_count(rows.sparkSession)
+    task = F.pmod(turn, F.lit(n_tasks)).cast("int")
+    return rows.withColumn("task", task).repartitionById(n_tasks, "task")
+
+
 def summarize(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
     """One row per key, for joining back onto rows in which that key may be hot.
 
@@ -38,34 +49,48 @@ def suffixed(rows: DataFrame, suffix: str, keep: Sequence[str] = ()) -> DataFram
     return rows.toDF(*(name if name in keep else f"{name}_{suffix}" for name in rows.columns))
 
 
-def tiled_pairs(
+def salted_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], tile_members: int = TILE_MEMBERS
+) -> DataFrame:
+    """An inner join of two stored tables whose result is far larger than they are.
+
+    Adaptive execution finds hot keys by their input bytes, and so overlooks these. A key with many
+    rows is salted on both sides instead, and every two salts meet under a join key of their own.
+    """
+    sides = {"left_salt": left, "right_salt": right}
+    first, second = (rows.select(*keys, F.lit(salt).alias("side")) for salt, rows in sides.items())
+    n_salts = {s: F.ceil(F.count_if(F.col("side") == s) / tile_members) for s in sides}
+    hot = summarize(first.union(second), keys, **n_salts).filter("left_salt * right_salt > 1")
+
+    def salted(own: str, other: str) -> DataFrame:
+        salts = {
+            own: F.pmod(F.xxhash64(*sides[own].columns), F.col(own)),
+            other: F.explode(F.sequence(F.lit(0), F.col(other) - 1)),
+        }
+        rows = sides[own].join(hot, list(keys), "left").fillna(1, list(sides))
+        return spread(rows.withColumns(salts), [*keys, *sides])
+
+    right_side = salted("right_salt", "left_salt").hint("merge")
+    return salted("left_salt", "right_salt").join(right_side, [*keys, *sides]).drop(*sides)
+
+
+def tiled(
     rows: DataFrame,
     group: Sequence[str],
     member: str,
     group_size: Column,
     tile_members: int = TILE_MEMBERS,
 ) -> DataFrame:
-    """Pair the members of each group, the smaller one as `<column>_a`, the other as `<column>_b`.
+    """Partition each group into tiles of bounded size in which its members can be paired.
 
-    A group is salted into blocks of about `tile_members` rows, and every two blocks meet under a
-    join key of their own, so a large group is shared out evenly over the cluster.
+    A group is salted into blocks of about `tile_members` rows. Every two blocks form a tile, keyed
+    by the `TILE` columns. Two rows of the same `block` meet in many tiles, and should be paired
+    only in the one that holds no other block.
     """
     n_blocks = F.ceil(group_size / tile_members).cast("int")
-    tile = [*group, "low_block", "high_block"]
     tiles = (
         rows.withColumn("block", F.pmod(F.xxhash64(member), n_blocks).cast("int"))
         .withColumn("facing", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
-        .withColumn("low_block", F.least("block", "facing"))
-        .withColumn("high_block", F.greatest("block", "facing"))
-        .drop("facing")
-    )
-    tiles = spread(tiles, tile)
-    belongs_here = (F.col("low_block") == F.col("high_block")) | (
-        F.col("block_a") != F.col("block_b")
-    )
-    return (
-        suffixed(tiles, "a", tile)
-        .join(suffixed(tiles, "b", tile).hint("merge"), tile)
-        .filter((F.col(f"{member}_a") < F.col(f"{member}_b")) & belongs_here)
-        .drop("low_block", "high_block", "block_a", "block_b")
+        .withColumns(dict(zip(TILE, [F.least("block", "facing"), F.greatest("block", "facing")])))
     )
+    return spread(tiles.drop("facing"), [*group, *TILE])

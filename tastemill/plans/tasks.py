@@ -6,12 +6,12 @@ from contextvars import copy_context
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tastemill.kernels.arrays import to_numpy
-from tastemill.plans.skew import spread
+from tastemill.plans.skew import deal, spread
 
 
 def per_group(
@@ -20,13 +20,16 @@ def per_group(
     routine: Callable[..., Iterable[tuple]],
     arguments: Sequence[str],
     returns: str,
+    turn: Column | None = None,
 ) -> DataFrame:
     """Call `routine` once per group. The caller must have bounded the groups' sizes.
 
     Of the `arguments`, key columns arrive as plain values and the others as numpy arrays. The
     routine yields tuples of columns laid out as `returns`; the keys are put in front of them.
+    Groups are hashed to tasks, or dealt to them by `turn`.
     """
     rows = rows.select(*dict.fromkeys([*by, *arguments]))
+    groups = spread(rows, by).groupBy(*by) if turn is None else deal(rows, turn).groupBy(*by, "task")
     keys = [rows.schema[name] for name in by]
     schema = StructType([*keys, *StructType.fromDDL(returns)]).toNullable()
     arrow_schema = to_arrow_schema(schema)
@@ -38,10 +41,10 @@ def per_group(
         fixed = dict(zip(by, key))
         values = [fixed[n].as_py() if n in fixed else to_numpy(group[n]) for n in arguments]
         for columns in routine(*values):
-            repeated = [pa.repeat(value, len(columns[0])) for value in key]
+            repeated = [pa.repeat(value, len(columns[0])) for value in fixed.values()]
             yield pa.record_batch([*repeated, *columns], schema=arrow_schema)
 
-    return spread(rows, by).groupBy(*by).applyInArrow(run, schema)
+    return groups.applyInArrow(run, schema)
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:

@@ -151,7 +151,7 @@ def triple_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The triples whose pairs are all in `frequent_movie_pairs`, and which of them are frequent."""
     rows = materialize(_all_baskets(spark, data_dir))
     pairs = materialize(itemsets.frequent_pairs(rows, PAIR_SUPPORT))
-    triples = containment.count_support(materialize(itemsets.next_candidates(pairs)), rows)
+    triples = containment.count_support(itemsets.next_candidates(pairs), rows)
     is_frequent = (F.col("support") >= PAIR_SUPPORT).alias("is_frequent")
     return triples.select(*_spelled_out("abc"), "support", is_frequent)
 

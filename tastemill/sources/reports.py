@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.numbers import full_text, short_text
 from tastemill.operators.evaluation import ERROR_BUCKETS
+from tastemill.plans.skew import task_count
 from tastemill.plans.stages import union_all
 
 # The fixed wording of the reports.
@@ -90,7 +91,13 @@ def write_clusters(members: DataFrame, path: str) -> None:
         section(clusters, number, F.col("cluster_size"), closing),
         section(faulty_batches, number + 1, F.lit(0), F.format_string(MISASSIGNED_LINE, "n_wrong")),
     ]
-    lines = union_all(sections).orderBy("batch_id", "section", "position").select("batch_id", "line")
+    order = ["batch_id", "section", "position"]
+    lines = (
+        union_all(sections)
+        .repartitionByRange(task_count(members.sparkSession), *order)
+        .sortWithinPartitions(*order)
+        .select("batch_id", "line")
+    )
     writer = lines.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy("batch_id").text(path)
 

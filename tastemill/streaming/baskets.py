@@ -38,7 +38,8 @@ def corating_edges(ratings: DataFrame, folder: str, min_shared: int = MIN_SHARED
             value="is_new",
             sums={"n_new": (F.col("value_a") | F.col("value_b")).cast("int")},
         )
-        changed = touched.filter(F.col("n_new") > 0).select("member_a", "member_b", "n_shared")
+        ends = F.least("member_a", "member_b"), F.greatest("member_a", "member_b")
+        changed = touched.filter(F.col("n_new") > 0).select(*ends, "n_shared")
         edges.commit(changed.toDF(*schema.names), batch_id)
 
     return StreamJob(ratings, folder, link, edges)
@@ -60,7 +61,7 @@ def set_support(ratings: DataFrame, candidate_sets: DataFrame, folder: str) -> S
         pairs = _grow_baskets(batch.join(watched, "movie_id", "left_semi"), batch_id, folder)
         active = summarize(pairs.filter("is_new"), ["user_id"], n_new=F.count("*"))
         baskets = pairs.join(active, "user_id", "left_semi").select(*PAIR).toDF("basket", "item")
-        held = containing_baskets(sets, "set_id", materialize(baskets))
+        held = containing_baskets(sets, materialize(baskets))
         matches.commit(held.join(matches.read(before=batch_id), match.names, "left_anti"), batch_id)
 
         gains = matches.changes(batch_id).groupBy("set_id").agg(F.count("*").alias("gain"))
