@@ -46,7 +46,12 @@ def ingest(
 
 
 def delivered_genre_report(
-    spark: SparkSession, ratings: Source, users: Source, movies: Source, output: str, quarantine: str
+    spark: SparkSession,
+    ratings: Source,
+    users: Source,
+    movies: Source,
+    output: str,
+    quarantine: str,
 ) -> DataFrame:
     """Write the genre report straight from dirty '::' deliveries, setting bad lines aside.
 

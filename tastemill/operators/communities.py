@@ -7,7 +7,7 @@ components that are left are judged by their modularity on the remaining edges.
 import math
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.numbers import cut_to_tenths, quotient
@@ -108,7 +108,7 @@ def best_communities(scored: DataFrame, min_edges: int = MIN_EDGES) -> DataFrame
     return members.toDF("user_id", "community_id", "community_size")
 
 
-def _steps(levels: DataFrame, n_edges: int, min_edges: int, **amounts) -> DataFrame:
+def _steps(levels: DataFrame, n_edges: int, min_edges: int, **amounts: Column) -> DataFrame:
     """Number the distinct scores from the highest down, and keep the steps that run."""
     steps = running_sums(
         levels, [F.desc("score")], cut_step=F.lit(1), n_gone=F.col("n_removed"), **amounts
@@ -138,7 +138,7 @@ def _pieces(scored: DataFrame, task_edges: int) -> DataFrame:
 
 
 def _halve(edges: DataFrame, half: int) -> DataFrame:
-    """Split every piece after `half` edges, and contract the first part in the second."""
+    """Split every piece after `half` edges, with the first part contracted in the second."""
     piece = ["component", "piece"]
     is_first = F.col("position") % (2 * half) < half
     first, second = edges.filter(is_first), edges.filter(~is_first)

@@ -18,9 +18,9 @@ def watched_items(candidate_sets: DataFrame) -> DataFrame:
 def containing_baskets(sets: DataFrame, baskets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row of `set_id, basket, set_size` for each basket that holds a whole set.
 
-    `sets` has one row per `set_id` and `item`; `baskets` should be a stored table. A set is tried only
-    on the baskets that hold its two rarest items, and these are found once for all sets with the
-    same two. So a hit in a set costs one lookup per likely match, not the hit's whole audience.
+    `sets` has one row per `set_id` and `item`; `baskets` should be a stored table. A set is tried
+    only on the baskets that hold its two rarest items, and these are found once for all sets with
+    the same two. So a hit in a set costs one lookup per likely match, not its whole audience.
     """
     rarest = [*by, "rarest", "second_rarest"]
     held = [*by, "basket", "item"]

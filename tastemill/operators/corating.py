@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tastemill.functions.sampling import in_sample
 from tastemill.operators.baskets import rated_pairs
 from tastemill.operators.components import arcs, connected_components
-from tastemill.operators.overlap import HOT_MEMBERS, hot_tokens, overlaps
+from tastemill.operators.overlap import HOT_MEMBERS, crowded, overlaps
+from tastemill.plans.skew import suffixed, summarize
 from tastemill.plans.stages import materialize
 
 MIN_SHARED = 3
@@ -43,12 +44,11 @@ def approximate_edges(
     pairs = materialize(rated_pairs(ratings))
 
     def link(rows: DataFrame, certain_from: int | None = None) -> DataFrame:
-        found = overlaps(
-            rows, "user_id", "movie_id", min_shared, certain_from=certain_from, hot_members=hot_members
-        )
+        limits = {"certain_from": certain_from, "hot_members": hot_members}
+        found = overlaps(rows, "user_id", "movie_id", min_shared, **limits)
         return found.toDF("src", "dst", "n_shared")
 
-    hits = pairs.join(hot_tokens(pairs, ["movie_id"], hot_members), "movie_id", "left_semi")
+    hits = pairs.join(crowded(pairs, ["movie_id"], hot_members), "movie_id", "left_semi")
     at_risk = hits.groupBy("user_id").count().filter(F.col("count") >= min_shared)
     n_at_risk = at_risk.count()
     found = link(pairs, max(_CERTAIN_FROM, min_shared))
@@ -64,6 +64,45 @@ def approximate_edges(
     return found if link(materialize(audited)).count() / rate**2 <= tolerated else link(pairs)
 
 
+def user_overlaps(ratings: DataFrame, min_shared: int) -> DataFrame:
+    """`user_a < user_b` and `n_shared`, with the number of movies that each has rated."""
+    pairs = materialize(rated_pairs(ratings))
+    sizes = summarize(pairs.withColumnRenamed("user_id", "user"), ["user"], n_movies=F.count("*"))
+    return (
+        overlaps(pairs, "user_id", "movie_id", min_shared)
+        .toDF("user_a", "user_b", "n_shared")
+        .join(suffixed(sizes, "a"), "user_a")
+        .join(suffixed(sizes, "b"), "user_b")
+        .select("user_a", "user_b", "n_shared", "n_movies_a", "n_movies_b")
+    )
+
+
+def overlap_histogram(ratings: DataFrame) -> DataFrame:
+    """`n_pairs` of users for every `n_shared`, including 0 and 1.
+
+    Only pairs that share two movies are ever formed. The audience sizes tell how often any two
+    users meet on a movie; the meetings that those pairs leave over are pairs that share just one.
+    """
+    pairs = materialize(rated_pairs(ratings))
+    n_users = users(pairs).count()
+    audience = F.col("count").cast("decimal(19,0)")
+    ordered_meetings = pairs.groupBy("movie_id").count().agg(F.sum(audience * (audience - 1)))
+    n_meetings = int(ordered_meetings.first()[0] or 0) // 2
+
+    formed = materialize(
+        overlaps(pairs, "user_id", "movie_id", 2)
+        .groupBy("n_shared")
+        .agg(F.count("*").alias("n_pairs"))
+    )
+    share_one = n_meetings - F.coalesce(F.sum(F.col("n_shared") * F.col("n_pairs")), F.lit(0))
+    share_any = share_one + F.coalesce(F.sum("n_pairs"), F.lit(0))
+    share_none = n_users * (n_users - 1) // 2 - share_any
+    derived = formed.agg(F.array(share_none, share_one).alias("counts")).select(
+        F.posexplode("counts").alias("n_shared", "n_pairs")
+    )
+    return formed.unionByName(derived.filter(F.col("n_pairs") > 0))
+
+
 def degrees(vertices: DataFrame, links: DataFrame) -> DataFrame:
     """The `degree` of each `id`, 0 for those without an edge."""
     ends = arcs(links).unionByName(vertices, allowMissingColumns=True)

@@ -52,7 +52,9 @@ def errors_by(predictions: DataFrame, *keys: str | Column) -> DataFrame:
     """`n_scored`, `mae` and `rmse` per group. `predictions` may be a stream."""
     scored = _scored(predictions).withColumn("miss", denoised(F.abs(error())))
     return scored.groupBy(*keys).agg(
-        F.count("*").alias("n_scored"), F.avg("miss").alias("mae"), rmse(F.col("miss")).alias("rmse")
+        F.count("*").alias("n_scored"),
+        F.avg("miss").alias("mae"),
+        rmse(F.col("miss")).alias("rmse"),
     )
 
 

@@ -49,9 +49,10 @@ def community_profiles(
 ) -> DataFrame:
     """Each community's size, edges and modularity term, and the genre string it rated most."""
     rated = with_genres(rated_pairs(ratings), movies).join(members, "user_id")
+    favourites = most_frequent(rated, ["community_id"], "genres", "top_genres")
     return (
         group_terms(edges, members, "community_id")
-        .join(most_frequent(rated, ["community_id"], "genres", "top_genres"), "community_id", "left")
+        .join(favourites, "community_id", "left")
         .select(
             "community_id",
             "n_members",

@@ -8,22 +8,29 @@ looked up afterwards for the pairs that met. The result is exact.
 """
 
 from collections.abc import Mapping, Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.plans.ordering import top_per_group
-from tastemill.plans.skew import TILE, TILE_MEMBERS, spread, suffixed, summarize, tiled
-from tastemill.plans.stages import materialize
-from tastemill.plans.tasks import side_by_side
+from tastemill.plans.skew import (
+    TILE,
+    TILE_MEMBERS,
+    is_home_tile,
+    spread,
+    suffixed,
+    summarize,
+    task_count,
+    tiled,
+)
+from tastemill.plans.stages import materialize, union_all
 
 # A token with more members than this is hot. Below it, pairing is cheaper than looking up.
 HOT_MEMBERS = 256
 # A member sets at most this many tokens aside; its other hot tokens are paired in tiles.
 _MAX_ASIDE = 32
-# One task counts all pairs of a member, unless some member has more tokens than this.
-TASK_TOKENS = 100_000
+# A member with more tokens than this has its pairs counted by many tasks instead of one.
+TASK_TOKENS = 20_000
 
 
 def overlaps(
@@ -61,91 +68,125 @@ def overlaps(
         (F.col(value) if value else F.lit(0)).alias("value"),
         (F.col(involving) if involving else F.lit(True)).alias("wanted"),
     )
-    hot, has_hot_token, has_hot_member = _hot_keys(rows, by, hot_members, task_tokens)
-
-    def meetings(remaining: DataFrame, n_members: Column) -> DataFrame:
-        lists = _partner_lists(tiled(remaining, [*by, "token"], "member", n_members, tile_members), by)
-        return _sum_up(lists if has_hot_member else spread(lists, [*by, "member_a"]), by, terms)
-
-    if not has_hot_token:
-        return meetings(rows, F.lit(1)).filter(F.col("n_shared") >= min_shared)
-    hot_rows = rows.join(hot, [*by, "token"])
-    aside = _set_aside(hot_rows, by, min_shared if certain_from is None else certain_from)
-    remaining = (
-        rows.join(hot, [*by, "token"], "left")
-        .join(aside, [*by, "member"], "left")
-        .filter(F.col("cut").isNull() | (F.struct("n_members", "token") < F.col("cut")))
-    )
-    pairs = meetings(remaining, F.coalesce("n_members", F.lit(1)))
-    pairs = _add_aside(pairs, aside, hot_rows, by, min_shared, terms)
+    hot_tokens, hot_holders = _hot_keys(rows, by, {"token": hot_members, "member": task_tokens})
+    meeting = rows.withColumns({"n_members": F.lit(1), "n_aside": F.lit(0)})
+    if hot_tokens is not None:
+        hot_rows = rows.join(hot_tokens, [*by, "token"])
+        aside = _set_aside(hot_rows, by, min_shared if certain_from is None else certain_from)
+        meeting = _without_aside(rows, hot_tokens, aside, by)
+
+    tiles = tiled(meeting, [*by, "token"], "member", F.col("n_members"), tile_members)
+    pairs = _count_meetings(_partner_lists(tiles, by), hot_holders, by, min_shared, terms)
+    if hot_tokens is not None:
+        pairs = _add_aside(pairs, aside, hot_rows, by, min_shared, terms)
     return pairs.filter(F.col("n_shared") >= min_shared)
 
 
-def hot_tokens(rows: DataFrame, token: Sequence[str], hot_members: int = HOT_MEMBERS) -> DataFrame:
-    """The hot tokens, with their `n_members`."""
-    return summarize(rows, token, n_members=F.count("*")).filter(F.col("n_members") > hot_members)
+def crowded(rows: DataFrame, key: Sequence[str], limit: int) -> DataFrame:
+    """The keys with more than `limit` rows, and their `n_rows`."""
+    return summarize(rows, key, n_rows=F.count("*")).filter(F.col("n_rows") > limit)
 
 
-def _hot_keys(
-    rows: DataFrame, by: Sequence[str], hot_members: int, task_tokens: int
-) -> tuple[DataFrame, bool, bool]:
-    """The stored hot tokens, whether there are any, and whether a member has too many tokens."""
-    prolific = rows.groupBy(*by, "member").count().filter(F.col("count") > task_tokens)
-    hot, none_prolific = side_by_side(
-        rows.sparkSession,
-        partial(materialize, hot_tokens(rows, [*by, "token"], hot_members)),
-        prolific.isEmpty,
+def _hot_keys(rows: DataFrame, by: Sequence[str], limits: Mapping[str, int]) -> list:
+    """For each column, a stored table of its crowded keys, or None if it has none."""
+    found = materialize(
+        union_all(
+            crowded(rows, [*by, name], limit)
+            .withColumnRenamed(name, "key")
+            .withColumn("column", F.lit(name))
+            for name, limit in limits.items()
+        )
     )
-    return hot, not hot.isEmpty(), not none_prolific
+    present = {row.column for row in found.select("column").distinct().collect()}
+    return [
+        found.filter(F.col("column") == name).select(*by, F.col("key").alias(name), "n_rows")
+        if name in present
+        else None
+        for name in limits
+    ]
 
 
 def _set_aside(hot_rows: DataFrame, by: Sequence[str], min_shared: int | Column) -> DataFrame:
     """Per member, its hottest tokens as `aside`, and the least popular of them as `cut`."""
-    hottest = top_per_group(
-        hot_rows, [*by, "member"], [F.desc("n_members"), F.desc("token")], _MAX_ASIDE
-    )
+    order = [F.desc("n_rows"), F.desc("token")]
+    hottest = top_per_group(hot_rows, [*by, "member"], order, _MAX_ASIDE)
     return materialize(
         hottest.filter(F.col("place") < min_shared)
         .groupBy(*by, "member")
         .agg(
-            F.min(F.struct("n_members", "token")).alias("cut"),
+            F.min(F.struct("n_rows", "token")).alias("cut"),
             F.collect_list(F.struct("token", "value")).alias("aside"),
         )
     )
 
 
+def _without_aside(
+    rows: DataFrame, hot_tokens: DataFrame, aside: DataFrame, by: Sequence[str]
+) -> DataFrame:
+    """The rows on which members meet, with a bound on the token's members, and `n_aside`."""
+    return (
+        rows.join(hot_tokens, [*by, "token"], "left")
+        .join(aside, [*by, "member"], "left")
+        .filter(F.col("cut").isNull() | (F.struct("n_rows", "token") < F.col("cut")))
+        .withColumn("n_members", F.coalesce("n_rows", F.lit(1)))
+        .withColumn("n_aside", F.coalesce(F.array_size("aside"), F.lit(0)))
+    )
+
+
 def _partner_lists(tiles: DataFrame, by: Sequence[str]) -> DataFrame:
     """One row per member and tile, listing the later members that it meets there.
 
     Shuffling these lists costs a fraction of shuffling one row per pair.
     """
-    entry = F.struct((~F.col("wanted")).alias("passive"), "member", "value", "block")
-    later = F.slice("entries", F.col("position") + 2, F.size("entries"))
-    facing = F.filter(later, lambda other: other.block != F.col("own.block"))
-    partners = F.when(F.col("low_block") == F.col("high_block"), later).otherwise(facing)
+    entry = F.struct((~F.col("wanted")).alias("passive"), "member", "value", "n_aside")
+    later = F.col("position") + 2, F.size("members")
     return (
         tiles.groupBy(*by, "token", *TILE)
-        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-        .select("*", F.posexplode("entries").alias("position", "own"))
-        .filter(~F.col("own.passive") & (F.col("position") + 1 < F.size("entries")))
-        .withColumn("partners", partners)
-        .select(
-            *by,
-            F.col("own.member").alias("member_a"),
-            F.col("own.value").alias("value_a"),
-            F.col("partners.member").alias("members"),
-            F.col("partners.value").alias("values"),
+        .agg(
+            F.sort_array(F.collect_list(entry)).alias("all"),
+            F.count_if("wanted").alias("n_wanted"),
         )
+        .select(*by, "token", *TILE, "n_wanted", "all.member", "all.value", "all.n_aside")
+        .withColumnsRenamed({"member": "members", "value": "values"})
+        .select("*", F.posexplode("members").alias("position", "member_a"))
+        .filter(F.col("position") < F.least("n_wanted", F.size("members") - 1))
+        .withColumn("value_a", F.get("values", "position"))
+        .withColumn("n_aside", F.get("n_aside", "position"))
+        .withColumns({name: F.slice(name, *later) for name in ("members", "values")})
     )
 
 
-def _sum_up(lists: DataFrame, by: Sequence[str], terms: Mapping[str, Column]) -> DataFrame:
-    return (
-        lists.select("*", F.posexplode("members").alias("position", "member_b"))
-        .withColumn("value_b", F.get("values", "position"))
-        .groupBy(*by, "member_a", "member_b")
+def _count_meetings(
+    lists: DataFrame,
+    hot_holders: DataFrame | None,
+    by: Sequence[str],
+    min_shared: int | Column,
+    terms: Mapping[str, Column],
+) -> DataFrame:
+    """Sum the terms per pair, and keep the pairs that their set-aside tokens could still complete.
+
+    A member's lists come together in one task, where most pairs are discarded without ever being
+    shuffled. Members with very many tokens are salted, and their partial sums added afterwards.
+    """
+    pair = [*by, "member_a", "member_b"]
+    if hot_holders is None:
+        lists = lists.withColumn("salt", F.lit(None).cast("bigint"))
+    else:
+        lists = lists.join(hot_holders.toDF(*by, "member_a", "n_rows"), [*by, "member_a"], "left")
+        salt = F.pmod(F.xxhash64("token"), F.lit(task_count(lists.sparkSession)))
+        lists = lists.withColumn("salt", F.when(F.col("n_rows").isNotNull(), salt))
+    hopeful = (
+        spread(lists, [*by, "member_a", "salt"])
+        .select("*", F.posexplode("members").alias("index", "member_b"))
+        .filter(is_home_tile("member_a", "member_b"))
+        .withColumn("value_b", F.get("values", "index"))
+        .groupBy(*pair, "salt", "n_aside")
         .agg(*(F.sum(term).alias(name) for name, term in terms.items()))
+        .filter(F.col("salt").isNotNull() | (F.col("n_shared") + F.col("n_aside") >= min_shared))
     )
+    if hot_holders is None:
+        return hopeful.select(*pair, *terms)
+    return hopeful.groupBy(*pair).agg(*(F.sum(name).alias(name) for name in terms))
 
 
 def _add_aside(
@@ -159,7 +200,7 @@ def _add_aside(
     """Add the shared tokens on which a pair did not meet.
 
     All of them were set aside by the member with the lower cut, so they are looked up among the
-    other member's rows. Pairs that cannot reach `min_shared` even then are not looked up.
+    other member's rows. Pairs with nothing to look up pass the join under scattered dummy keys.
     """
 
     def pick(if_a_cuts_lower: str, if_b_cuts_lower: str) -> Column:
@@ -172,7 +213,7 @@ def _add_aside(
     lookups = (
         pairs.join(suffixed(aside, "a", by), [*by, "member_a"], "left")
         .join(suffixed(aside, "b", by), [*by, "member_b"], "left")
-        .filter(F.col("n_shared") + F.greatest(F.size(pending), F.lit(0)) >= min_shared)
+        .filter(F.col("n_shared") + F.coalesce(F.array_size(pending), F.lit(0)) >= min_shared)
         .withColumn("own", F.explode_outer(pending))
         .withColumns({"member": pick("member_b", "member_a"), "token": F.col("own.token")})
         .withColumn("member", F.coalesce("member", F.xxhash64("member_a", "member_b")))
@@ -187,40 +228,3 @@ def _add_aside(
         for name, term in terms.items()
     ]
     return found.groupBy(*by, "member_a", "member_b").agg(*totals)
-
-
-def user_overlaps(pairs: DataFrame, min_shared: int) -> DataFrame:
-    """The users who share enough of the stored, distinct `pairs`, with their numbers of movies."""
-    sizes = summarize(pairs.withColumnRenamed("user_id", "user"), ["user"], n_movies=F.count("*"))
-    return (
-        overlaps(pairs, "user_id", "movie_id", min_shared)
-        .toDF("user_a", "user_b", "n_shared")
-        .join(suffixed(sizes, "a"), "user_a")
-        .join(suffixed(sizes, "b"), "user_b")
-        .select("user_a", "user_b", "n_shared", "n_movies_a", "n_movies_b")
-    )
-
-
-def overlap_histogram(pairs: DataFrame) -> DataFrame:
-    """`n_pairs` of users for every `n_shared`, including 0 and 1, from stored, distinct `pairs`.
-
-    Only pairs that share two movies are ever formed. The audience sizes tell how often any two
-    users meet on a movie; the meetings that those pairs leave over are pairs that share just one.
-    """
-    n_users = pairs.select("user_id").distinct().count()
-    audience = F.col("count").cast("decimal(19,0)")
-    ordered_meetings = pairs.groupBy("movie_id").count().agg(F.sum(audience * (audience - 1)))
-    n_meetings = int(ordered_meetings.first()[0] or 0) // 2
-
-    formed = materialize(
-        overlaps(pairs, "user_id", "movie_id", 2)
-        .groupBy("n_shared")
-        .agg(F.count("*").alias("n_pairs"))
-    )
-    share_one = n_meetings - F.coalesce(F.sum(F.col("n_shared") * F.col("n_pairs")), F.lit(0))
-    share_any = share_one + F.coalesce(F.sum("n_pairs"), F.lit(0))
-    share_none = n_users * (n_users - 1) // 2 - share_any
-    derived = formed.agg(F.array(share_none, share_one).alias("counts")).select(
-        F.posexplode("counts").alias("n_shared", "n_pairs")
-    )
-    return formed.unionByName(derived.filter(F.col("n_pairs") > 0))

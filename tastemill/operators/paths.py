@@ -17,7 +17,6 @@ from tastemill.plans.ordering import top_per_group
 from tastemill.plans.skew import task_count
 from tastemill.plans.stages import materialize, stage_path, temporary_stages, union_all
 from tastemill.plans.tasks import per_group
-from tastemill.sources.tables import write_table
 
 COMPONENT = ["component", "n_vertices", "n_edges"]
 TASK_EDGES = 2_000_000
@@ -76,11 +75,25 @@ def edge_betweenness(
     for sources in _source_batches(large, max_sources):
         totals = stage_path(graph.sparkSession)
         with temporary_stages(graph.sparkSession):
-            credits.append(write_table(_credits(large, _levels(large, sources)), totals))
+            credits.append(materialize(_credits(large, _levels(large, sources)), totals))
     estimate = F.sum("credit") * (F.col("n_vertices") / n_sources)
     return union_all(credits).groupBy(*COMPONENT, "src", "dst").agg(estimate.alias("betweenness"))
 
 
+def vertex_betweenness(scored: DataFrame) -> DataFrame:
+    """Each `id` with its component, `degree` and `betweenness`, from that of its edges.
+
+    A path through a vertex uses two of its edges, and each path that ends there uses one.
+    """
+    through = (F.sum("betweenness") - (F.col("n_vertices") - 1)) / 2
+    return (
+        arcs(scored, ["component", "n_vertices", "betweenness"])
+        .groupBy("id", "component", "n_vertices")
+        .agg(F.count("*").alias("degree"), F.greatest(through, F.lit(0.0)).alias("betweenness"))
+        .drop("n_vertices")
+    )
+
+
 def _n_sources(max_sources: int | None) -> Column:
     n_vertices = F.col("n_vertices")
     return n_vertices if max_sources is None else F.least(n_vertices, F.lit(max_sources))

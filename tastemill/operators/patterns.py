@@ -57,7 +57,10 @@ def support_sweep(itemsets: DataFrame, thresholds: Sequence[int]) -> DataFrame:
         .filter(F.col("support") >= F.col("min_support"))
         .select("min_support", F.size("items").alias("set_size"), F.posexplode("items"))
         .groupBy("min_support", "set_size")
-        .agg(F.count_if(F.col("pos") == 0).alias("n_sets"), F.count_distinct("col").alias("n_items"))
+        .agg(
+            F.count_if(F.col("pos") == 0).alias("n_sets"),
+            F.count_distinct("col").alias("n_items"),
+        )
     )
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-TILE = ["low_block", "high_block"]
+TILE = ["n_blocks", "low_block", "high_block"]
 TILE_MEMBERS = 512
 
 
@@ -84,13 +84,21 @@ def tiled(
     """Partition each group into tiles of bounded size in which its members can be paired.
 
     A group is salted into blocks of about `tile_members` rows. Every two blocks form a tile, keyed
-    by the `TILE` columns. Two rows of the same `block` meet in many tiles, and should be paired
-    only in the one that holds no other block.
+    by the `TILE` columns. Rows of one block meet in many tiles; `is_home_tile` picks one of them.
     """
-    n_blocks = F.ceil(group_size / tile_members).cast("int")
     tiles = (
-        rows.withColumn("block", F.pmod(F.xxhash64(member), n_blocks).cast("int"))
-        .withColumn("facing", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
-        .withColumns(dict(zip(TILE, [F.least("block", "facing"), F.greatest("block", "facing")])))
+        rows.withColumn("n_blocks", F.ceil(group_size / tile_members).cast("int"))
+        .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+        .withColumn("low_block", F.least(_block(member), "facing"))
+        .withColumn("high_block", F.greatest(_block(member), "facing"))
     )
     return spread(tiles.drop("facing"), [*group, *TILE])
+
+
+def is_home_tile(member_a: str, member_b: str) -> Column:
+    """True in exactly one of the tiles in which two members meet."""
+    return (F.col("low_block") == F.col("high_block")) | (_block(member_a) != _block(member_b))
+
+
+def _block(member: str) -> Column:
+    return F.pmod(F.xxhash64(member), F.col("n_blocks")).cast("int")

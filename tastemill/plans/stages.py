@@ -9,12 +9,11 @@ import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tastemill.sources.filesystem import locate
-from tastemill.sources.tables import write_table
 
 _stage_folder: ContextVar[str | None] = ContextVar("stage_folder", default=None)
 
@@ -39,14 +38,15 @@ def fresh_path(spark: SparkSession, name: str) -> str:
 
 
 def stage_path(spark: SparkSession) -> str:
-    """An unused location that lasts as long as the enclosing `temporary_stages` block, if any."""
-    folder = _stage_folder.get() or f"{shared_folder(spark)}/stages"
-    return f"{folder}/{uuid.uuid4().hex}"
+    """An unused location that lasts until `temporary_stages`, or else the application, ends."""
+    return f"{_stage_folder.get() or _application_stages(spark)}/{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute `rows` once, now, and return the stored copy."""
-    return write_table(rows, stage_path(rows.sparkSession))
+    path = path or stage_path(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
@@ -65,3 +65,12 @@ def temporary_stages(spark: SparkSession) -> Iterator[None]:
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more frames with the same column names."""
     return reduce(DataFrame.unionByName, parts)
+
+
+@cache
+def _application_stages(spark: SparkSession) -> str:
+    folder = fresh_path(spark, "stages")
+    filesystem, path = locate(spark, folder)
+    filesystem.mkdirs(path)
+    filesystem.deleteOnExit(path)
+    return folder

@@ -29,7 +29,10 @@ def per_group(
     Groups are hashed to tasks, or dealt to them by `turn`.
     """
     rows = rows.select(*dict.fromkeys([*by, *arguments]))
-    groups = spread(rows, by).groupBy(*by) if turn is None else deal(rows, turn).groupBy(*by, "task")
+    if turn is None:
+        groups = spread(rows, by).groupBy(*by)
+    else:
+        groups = deal(rows, turn).groupBy(*by, "task")
     keys = [rows.schema[name] for name in by]
     schema = StructType([*keys, *StructType.fromDDL(returns)]).toNullable()
     arrow_schema = to_arrow_schema(schema)

@@ -196,6 +196,20 @@ def corating_edge_betweenness(spark: SparkSession, data_dir: str, output: str =
 CORATING_EDGE_BETWEENNESS_SQL = f"{_SCORES_SQL} FROM scored"
 
 
+def user_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many shortest paths run through each linked user, to find those who bridge circles."""
+    users = paths.vertex_betweenness(paths.edge_betweenness(_by_component(spark, data_dir)))
+    return users.toDF("user_id", "component_id", "degree", "betweenness")
+
+
+USER_BETWEENNESS_SQL = f"""
+    {_SCORES_SQL}
+    SELECT id AS user_id, min(source) AS component_id, count(*) FILTER (hops = 1) AS degree,
+        sum(n_paths * flow - 1) FILTER (hops > 0) / 2 AS betweenness
+    FROM paths JOIN onward USING (source, id, hops) GROUP BY id
+"""
+
+
 def approx_edge_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Edge betweenness from at most 1000 sources per component, in time linear in the edges."""
     estimated = paths.edge_betweenness(_by_component(spark, data_dir), paths.SAMPLED_SOURCES)

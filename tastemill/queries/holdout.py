@@ -130,7 +130,8 @@ def signed_error_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 SIGNED_ERROR_HISTOGRAM_SQL = f"""
     SELECT
         CASE WHEN miss < 1 THEN '>=0 and <1' WHEN miss < 2 THEN '>=1 and <2'
-            WHEN miss < 3 THEN '>=2 and <3' WHEN miss < 4 THEN '>=3 and <4' ELSE '>=4' END AS bucket,
+            WHEN miss < 3 THEN '>=2 and <3' WHEN miss < 4 THEN '>=3 and <4'
+            ELSE '>=4' END AS bucket,
         count(*) AS n_pairs
     FROM (SELECT round(truth - prediction, 9) AS miss FROM ({USER_MEAN_BASELINE_SQL}))
     WHERE miss IS NOT NULL GROUP BY ALL

@@ -221,7 +221,8 @@ CANDIDATE_SET_MATCHES_SQL = f"""
 
 def closed_viewer_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The few of `frequent_viewer_sets` from which all others and their supports follow."""
-    return patterns.closed_sets(_viewer_sets(spark, data_dir)).withColumnRenamed("items", "user_ids")
+    closed = patterns.closed_sets(_viewer_sets(spark, data_dir))
+    return closed.withColumnRenamed("items", "user_ids")
 
 
 CLOSED_VIEWER_SETS_SQL = f"""
@@ -279,7 +280,8 @@ def movie_sets_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
 MOVIE_SETS_BY_GENDER_SQL = f"""
     {_itemsets_sql(f"{_audience_sql('M')} UNION ALL {_audience_sql('F')}")},
     frequent AS (
-        SELECT items, if(count(*) = 2, 'both', if(min(scope) = 'M', 'male', 'female')) AS frequent_in
+        SELECT items,
+            if(count(*) = 2, 'both', if(min(scope) = 'M', 'male', 'female')) AS frequent_in
         FROM itemsets GROUP BY ALL
     ),
     lists AS (SELECT scope, list(item) AS held FROM baskets GROUP BY scope, basket)
@@ -316,7 +318,8 @@ def _report(
     spark: SparkSession, data_dir: str, case: int, support: int, name: str, output: str
 ) -> DataFrame:
     tables = read_tables(spark, data_dir, "ratings", "viewers")
-    sets = frequent_sets(spark, case, *tables, support, output or fresh_path(spark, "frequent-sets"))
+    output = output or fresh_path(spark, "frequent-sets")
+    sets = frequent_sets(spark, case, *tables, support, output)
     return sets.select(F.col("items").alias(name), F.size("items").alias("set_size"), "support")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tastemill.functions.numbers import denoised
 from tastemill.functions.ratings import is_usable
 from tastemill.jobs.predictions import predict_with_neighbors, report_errors
-from tastemill.operators import evaluation, holdout, overlap, similarity
+from tastemill.operators import corating, evaluation, holdout, similarity
 from tastemill.operators.baskets import rated_pairs
 from tastemill.operators.neighborhood import NeighborhoodModel
 from tastemill.plans.stages import fresh_path, materialize
@@ -78,7 +78,7 @@ def _predictions_sql(pairs: str, pcts: str = "20") -> str:
 
 def user_pair_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of users who share at least two movies, and so can be compared."""
-    return overlap.user_overlaps(_rated(spark, data_dir), min_shared=2)
+    return corating.user_overlaps(read_table(spark, data_dir, "panel_ratings"), min_shared=2)
 
 
 USER_PAIR_OVERLAP_SQL = f"WITH {OVERLAP_SQL} FROM shared WHERE n_shared >= 2"
@@ -86,7 +86,7 @@ USER_PAIR_OVERLAP_SQL = f"WITH {OVERLAP_SQL} FROM shared WHERE n_shared >= 2"
 
 def user_overlap_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many user pairs share no, one, two or more movies, to choose the graph's threshold."""
-    return overlap.overlap_histogram(_rated(spark, data_dir))
+    return corating.overlap_histogram(read_table(spark, data_dir, "panel_ratings"))
 
 
 USER_OVERLAP_HISTOGRAM_SQL = f"""
@@ -255,10 +255,6 @@ def neighborhood_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _model(spark, data_dir).predict(_targets(spark, data_dir))
 
 
-def _rated(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(rated_pairs(read_table(spark, data_dir, "panel_ratings")))
-
-
 def _training_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(holdout.highest_ratings(holdout.training_rows(*panel(spark, data_dir))))
 

@@ -1,7 +1,7 @@
 """Access to whichever file system a path names, with the session's Hadoop settings."""
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
@@ -20,3 +20,16 @@ def create_marker(spark: SparkSession, location: str) -> None:
     """Create an empty file."""
     filesystem, path = locate(spark, location)
     filesystem.create(path).close()
+
+
+def replacing(rows: DataFrame, location: str) -> DataFrameWriter:
+    """A writer that replaces an earlier output at `location`, be it complete or not.
+
+    Anything else there is refused, so that a mistyped location cannot wipe out unrelated files.
+    """
+    filesystem, path = locate(rows.sparkSession, location)
+    if filesystem.exists(path) and len(filesystem.listStatus(path)):
+        _, traces = locate(rows.sparkSession, f"{location}/{{_SUCCESS,_temporary,part-*}}")
+        if not filesystem.globStatus(traces):
+            raise FileExistsError(f"{location} holds something other than an earlier output")
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")

@@ -24,6 +24,15 @@ def load(spark: SparkSession, source: Source, layout: Layout) -> DataFrame:
     return text.accepted(validated, layout)
 
 
+def as_ratings(rows: DataFrame, user: str, movie: str, rating: str) -> DataFrame:
+    """Any table as a rating log. Values that are not numbers become null, which jobs leave out."""
+    return rows.select(
+        rows[user].try_cast("bigint").alias("user_id"),
+        rows[movie].try_cast("bigint").alias("movie_id"),
+        rows[rating].try_cast("double").alias("rating"),
+    )
+
+
 def load_lines(spark: SparkSession, source: Source) -> DataFrame:
     """The raw lines of a delivery: a table of `file_name, line_no, line`, or text files."""
     if isinstance(source, DataFrame):

@@ -13,6 +13,7 @@ from tastemill.functions.numbers import full_text, short_text
 from tastemill.operators.evaluation import ERROR_BUCKETS
 from tastemill.plans.skew import task_count
 from tastemill.plans.stages import union_all
+from tastemill.sources.filesystem import replacing
 
 # The fixed wording of the reports.
 PREDICTIONS_HEADER = "userID,movieID,rating"
@@ -41,7 +42,7 @@ def write_error_summary(summary: DataFrame, path: str) -> None:
     """One line per error bucket, then the root mean squared error."""
     counts = [F.format_string(f"{label}: %d", name) for name, label in ERROR_BUCKETS.items()]
     lines = F.array(*counts, F.format_string(RMSE_LINE, full_text(F.col("rmse"))))
-    summary.select(F.explode(lines)).write.mode("overwrite").text(path)
+    replacing(summary.select(F.explode(lines)), path).text(path)
 
 
 def write_itemsets(itemsets: DataFrame, path: str) -> None:
@@ -98,8 +99,7 @@ def write_clusters(members: DataFrame, path: str) -> None:
         .sortWithinPartitions(*order)
         .select("batch_id", "line")
     )
-    writer = lines.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("batch_id").text(path)
+    replacing(lines, path).partitionBy("batch_id").text(path)
 
 
 def _listed(brackets: str, values: Column) -> Column:
@@ -107,4 +107,4 @@ def _listed(brackets: str, values: Column) -> Column:
 
 
 def _write(rows: DataFrame, line: Column, order: Sequence[str | Column], path: str) -> None:
-    rows.orderBy(*order).select(line).write.mode("overwrite").text(path)
+    replacing(rows.orderBy(*order).select(line), path).text(path)

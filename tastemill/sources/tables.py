@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tastemill.sources.filesystem import replacing
+
 _RATING_LOG = "user_id bigint, movie_id bigint, rating double, rated_at timestamp_ntz"
 _DELIVERY = "file_name string, line_no bigint, kind string, line string"
 
@@ -34,5 +36,5 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Store `rows` at `path` in place of any earlier table, and return the stored table."""
-    rows.write.mode("overwrite").parquet(path)
+    replacing(rows, path).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

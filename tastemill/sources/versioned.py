@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tastemill.sources.filesystem import create_marker, matching_paths
+from tastemill.sources.filesystem import create_marker, matching_paths, replacing
 
 _MARKER = "_COMMITTED"
 _CHANGES = "changes"
@@ -82,5 +82,5 @@ class VersionedTable:
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
         folder = self._folder(kind, version)
         stamped = rows.select(*self.schema.names, F.lit(version).cast("bigint").alias("version"))
-        stamped.write.mode("overwrite").parquet(folder)
+        replacing(stamped, folder).parquet(folder)
         create_marker(self.spark, f"{folder}/{_MARKER}")

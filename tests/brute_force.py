@@ -69,7 +69,8 @@ def sweep(scores: dict, min_edges: int) -> list[tuple]:
         members = roots(left, vertices)
         inner = Counter(members[a] for a, _ in left).values()
         modularity = 1 - Fraction(sum(c * c for c in inner), len(left) ** 2) if left else 0
-        steps.append((len(steps) + 1, top, len(left), len(set(members.values())), modularity, members))
+        n_communities = len(set(members.values()))
+        steps.append((len(steps) + 1, top, len(left), n_communities, modularity, members))
     return steps
 
 
@@ -95,7 +96,7 @@ def distance(a, b) -> float:
 
 
 def linkage(vectors, k: int = 1) -> tuple[list[tuple], dict]:
-    """The merges down to `k` clusters, comparing all pairs each time, and those clusters' members."""
+    """The merges down to `k` clusters, comparing all pairs each time, and the final members."""
     centroids = dict(enumerate(vectors))
     members = {number: [number] for number in centroids}
     merges = []

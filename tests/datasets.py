@@ -35,7 +35,7 @@ _ODD_RATING_LINES = [
     "+1|2|3",
     "1|2|3|9999999999",
     "1|2|3|99999999999",
-    "1|2 |3",
+    "1|2\u2028|3",
     " \t1\r|2 |\t3\r",
     "||",
     " \t\r",
@@ -67,7 +67,10 @@ _ODD_ROWS = {
         (-7, [1.0, 1.0], None),
     ],
     "dat_lines": [
-        *[("z/r", no, "ratings", x.replace("|", "::")) for no, x in enumerate(_ODD_RATING_LINES, 1)],
+        *[
+            ("z/r", no, "ratings", line.replace("|", "::"))
+            for no, line in enumerate(_ODD_RATING_LINES, 1)
+        ],
         ("z/u", 1, "users", "7:: M \r\r"),
         ("z/u", 2, "users", "1::"),
         ("z/m", 1, "movies", '1::A "lone quote:::Drama\r'),

@@ -29,7 +29,7 @@ def test_popular_movies(spark, large_dir):
 
 def test_frequent_movie_sets(spark, large_dir):
     connection = database(large_dir)
-    men = "ratings JOIN viewers USING (user_id) WHERE contains(gender, 'M') AND movie_id IS NOT NULL"
+    men = "ratings JOIN viewers USING (user_id) WHERE gender LIKE '%M%' AND movie_id IS NOT NULL"
     audiences = connection.sql(f"SELECT movie_id, list(user_id) FROM {men} GROUP BY ALL").fetchall()
     audiences = {movie: set(users) for movie, users in audiences}
     threshold = -(-len(set().union(*audiences.values())) // 100)

@@ -75,7 +75,10 @@ def test_sampled_betweenness_stays_within_its_error(spark, task_edges):
     graph = components.by_component(frame(spark, [*links, (0, 200)], SCHEMA))
     exact, estimate = (
         {(row.src, row.dst): row.betweenness for row in result.collect()}
-        for result in (paths.edge_betweenness(graph), paths.edge_betweenness(graph, 200, task_edges))
+        for result in (
+            paths.edge_betweenness(graph),
+            paths.edge_betweenness(graph, max_sources=200, task_edges=task_edges),
+        )
     )
     errors = sorted(abs(estimate[edge] - exact[edge]) / math.comb(800, 2) for edge in exact)
     assert 0 < errors[-1] < 0.1
@@ -103,6 +106,11 @@ def test_the_earliest_of_equally_good_steps_wins_and_no_step_means_the_uncut_gra
     assert_rows(communities.best_communities(scored), [(user, 1, 6) for user in range(1, 7)])
 
 
+def test_only_the_ends_of_a_bridge_lie_between_two_triangles(scored):
+    users = paths.vertex_betweenness(scored).filter("component = 1")
+    assert_rows(users, [(n, 1, 3, 2.0 * 3) if n in (3, 4) else (n, 1, 2, 0.0) for n in range(1, 7)])
+
+
 def test_textbook_modularity_counts_the_cut_edge(spark):
     known = frame(spark, [(1, 9), (2, 9), (3, 9), (4, None), (77, 9)], "user_id long, team int")
     terms = modularity.group_terms(frame(spark, BRIDGED_TRIANGLES, SCHEMA), known, "team")

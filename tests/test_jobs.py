@@ -3,10 +3,12 @@
 import pytest
 
 from tastemill import cli
+from tastemill.jobs.averages import movie_report
 from tastemill.jobs.clusters import cluster_report
 from tastemill.jobs.itemsets import frequent_sets
 from tastemill.operators.factorization import FactorModel
 from tastemill.sources import reports
+from tastemill.sources.inputs import as_ratings
 from tastemill.sources.text import RejectedLineError
 from tests.comparing import report_text
 from tests.datasets import frame
@@ -106,7 +108,8 @@ def test_a_report_in_many_parts_is_ordered_and_has_one_header(spark, tmp_path):
 
 def test_communities_and_betweenness(run, tmp_path):
     links = [(1, 2), (1, 3), (2, 3), (3, 9), (9, 10), (9, 11), (10, 11)]
-    ratings = [f"{u},{3 * n + m},1,0" for n, link in enumerate(links) for u in link for m in range(3)]
+    raters = [link for link in links for _ in range(3)]
+    ratings = [f"{user},{movie},1,0" for movie, users in enumerate(raters) for user in users]
     run("communities", ["u,m,r,t", *ratings], "@edges", "@groups", "--min-edges", 0)
     scores = [1.0, 4.0, 4.0, 9.0, 4.0, 4.0, 1.0]
     expected = [f"({a},{b},{score})" for (a, b), score in zip(links, scores)]
@@ -136,6 +139,23 @@ def test_each_point_file_gets_its_own_cluster_report(run, tmp_path):
     assert report_text(tmp_path / "out" / "batch_id=1") == expected
 
 
+def test_a_location_with_other_files_is_not_overwritten(run, tmp_path):
+    (tmp_path / "home").mkdir()
+    (tmp_path / "home" / "notes").write_text("keep")
+    for location in ("@home", "@home/notes"):
+        with pytest.raises(FileExistsError):
+            run("movie-averages", ["1::10::5"], USERS, location)
+    assert (tmp_path / "home" / "notes").read_text() == "keep"
+
+
+def test_any_table_can_serve_as_the_ratings(spark, tmp_path):
+    rows = [("01", 7, "4.5"), ("1", 7, "good"), ("guest", 7, "1")]
+    reviews = frame(spark, rows, "who string, film int, stars string")
+    viewers = frame(spark, [(1, "F")], "user_id long, gender string")
+    movie_report(spark, as_ratings(reviews, "who", "film", "stars"), viewers, str(tmp_path))
+    assert report_text(tmp_path) == "7,F,4.5\n"
+
+
 def test_bad_arguments_are_refused_before_anything_is_read(spark):
     with pytest.raises(ValueError, match="case"):
         frequent_sets(spark, 3, "missing", "missing", 10, "unused")

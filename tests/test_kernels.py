@@ -13,7 +13,8 @@ from tests import brute_force
 repeatable = settings(deadline=None, derandomize=True, database=None)
 pairs = st.tuples(st.integers(0, 9), st.integers(0, 9))
 edge_lists = st.lists(pairs.filter(lambda edge: edge[0] < edge[1]), min_size=1, unique=True)
-lattice_points = st.lists(st.lists(st.integers(0, 3).map(float), min_size=2, max_size=2), min_size=1)
+coordinates = st.integers(0, 3).map(float)
+lattice_points = st.lists(st.tuples(coordinates, coordinates), min_size=1)
 
 
 def rows_of(batches):
@@ -43,7 +44,8 @@ def test_split(edges):
 
 
 def test_path_counts_go_beyond_64_bits_and_64_sources():
-    diamonds = [(3 * n + a, 3 * n + b) for n in range(70) for a, b in [(0, 1), (0, 2), (1, 3), (2, 3)]]
+    diamond = [(0, 1), (0, 2), (1, 3), (2, 3)]
+    diamonds = [(3 * n + a, 3 * n + b) for n in range(70) for a, b in diamond]
     found = rows_of(graphs.path_counts(0, 1, *np.array(diamonds).T))
     assert len(found) == 211 * 210 // 2
     assert (0, 210, 140, 2.0**70) in found

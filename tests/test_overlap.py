@@ -5,7 +5,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from tastemill.operators import corating, overlap
-from tastemill.plans.stages import materialize
 from tests.comparing import assert_rows
 from tests.datasets import frame
 
@@ -82,7 +81,7 @@ def test_the_audience_of_a_hit_is_counted_without_being_paired(spark):
     n_users = 200_000
     movies = F.array(F.lit(-1), F.floor(F.col("id") / 2))
     pairs = spark.range(n_users).select(F.col("id").alias("user_id"), F.explode(movies))
-    histogram = overlap.overlap_histogram(materialize(pairs.toDF("user_id", "movie_id")))
+    histogram = corating.overlap_histogram(pairs.toDF("user_id", "movie_id"))
     assert_rows(histogram, [(1, n_users * (n_users - 2) // 2), (2, n_users // 2)])
 
 

@@ -56,7 +56,8 @@ def test_running_sums_carry_over_range_partitions(spark):
         expected += [(*row, t) for row, t in zip(members, accumulate(row[2] for row in members))]
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         given = frame(spark, rows, "g string, key long, x long")
-        assert_rows(ordering.running_sums(given, [F.desc("key")], ["g"], total=F.col("x")), expected)
+        found = ordering.running_sums(given, [F.desc("key")], ["g"], total=F.col("x"))
+        assert_rows(found, expected)
 
 
 def test_a_salted_join_is_whole_and_shares_a_hot_key_out(spark):

@@ -41,7 +41,12 @@ def vectors(model, kind):
 def test_unrelated_raters_count_towards_the_fifth_and_outrank_opposed_ones(spark):
     alike = [(2, 1, 2.0), (2, 2, 4.0)]
     opposed = [(user, movie, r) for user in range(3, 8) for movie, r in [(1, 4.0), (2, 2.0)]]
-    raters = {10: [2, 20, 21, 22, 23], 11: [2, 20, 21, 22], 12: [3, 4, 5, 6, 7], 13: [3, 4, 5, 6, 20]}
+    raters = {
+        10: [2, 20, 21, 22, 23],
+        11: [2, 20, 21, 22],
+        12: [3, 4, 5, 6, 7],
+        13: [3, 4, 5, 6, 20],
+    }
     rated = [(user, movie, 4.5) for movie, users in raters.items() for user in users]
     ratings = frame(spark, [(1, 1, 1.0), (1, 2, 3.0), *alike, *opposed, *rated], RATINGS)
     targets = frame(spark, [(1, movie, None) for movie in range(10, 15)] + [(99, 10, 1.0)], TARGETS)
@@ -55,22 +60,34 @@ def test_absolute_and_signed_errors_fall_into_different_buckets(spark):
     assert_rows(evaluation.signed_histogram(rows), [(">=0 and <1", 1), (">=1 and <2", 1)])
 
 
-def test_every_user_vector_solves_its_regularized_least_squares(model, train):
-    users, movies = vectors(model, "user"), vectors(model, "movie")
+def assert_fits_and_is_optimal(model, train, kind, other_kind):
+    """Every vector of one kind solves its regularized least squares, given the other kind."""
+    solved, given = vectors(model, kind), vectors(model, other_kind)
     rated = defaultdict(list)
-    for user, movie, rating in train.collect():
-        rated[user].append((movies[movie], rating))
-    assert rated.keys() == users.keys()
+    for row in train.collect():
+        rated[row[f"{kind}_id"]].append((given[row[f"{other_kind}_id"]], row.rating))
     model_errors, mean_errors = [], []
-    for user, rows in rated.items():
-        traits, ratings = map(np.array, zip(*rows))
-        best = np.linalg.solve(traits.T @ traits + 0.1 * len(rows) * np.eye(10), traits.T @ ratings)
-        assert users[user] == pytest.approx(best, abs=1e-4)
-        model_errors += list(traits @ users[user] - ratings)
+    for key, rows in rated.items():
+        others, ratings = map(np.array, zip(*rows))
+        best = np.linalg.solve(others.T @ others + 0.1 * len(rows) * np.eye(10), others.T @ ratings)
+        assert solved[key] == pytest.approx(best, abs=1e-4)
+        model_errors += list(others @ solved[key] - ratings)
         mean_errors += list(ratings.mean() - ratings)
     assert np.linalg.norm(model_errors) < np.linalg.norm(mean_errors) / 2
-    counts = model.factors.filter("kind = 'user'").select("id", "n_train")
-    assert_rows(counts, [(user, len(rows)) for user, rows in rated.items()])
+    counts = model.factors.filter(F.col("kind") == kind).select("id", "n_train")
+    assert_rows(counts, [(key, len(rows)) for key, rows in rated.items()])
+
+
+def test_the_factors_fit_the_training_rows(model, train):
+    assert_fits_and_is_optimal(model, train, "user", "movie")
+
+
+def test_hot_users_and_movies_are_sharded_and_still_get_one_vector_each(model, train):
+    matrix = RatingMatrix.of(train, shard_rows=24)
+    assert matrix.indexes.filter("shards.count > 1").select("kind").distinct().count() == 2
+    sharded = matrix.factorize()
+    assert_rows(sharded.factors.drop("factors"), model.factors.drop("factors").collect())
+    assert_fits_and_is_optimal(sharded, train, "movie", "user")
 
 
 def test_held_out_values_do_not_influence_the_model(spark, rough_dir, model):
@@ -95,7 +112,7 @@ def test_predictions_come_from_the_model_or_else_from_the_user_mean(spark, rough
 
 
 def test_pairs_without_a_truth_can_be_scored_on_request(model, train):
-    unrated = train.limit(1).select("user_id", "movie_id", F.lit(None).cast("double").alias("truth"))
+    unrated = frame(train.sparkSession, [(*train.first()[:2], None)], TARGETS)
     assert model.predict(unrated, train).first().source == "user_mean"
     assert model.predict(unrated, train, score_all=True).first().source == "model"
 

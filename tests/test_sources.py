@@ -30,7 +30,8 @@ def test_lines_keep_their_numbers_across_splits_files_and_folders(spark, tmp_pat
 
 def test_a_folder_is_split_into_a_typed_table_and_a_quarantine(spark, tmp_path):
     (tmp_path / "in").mkdir()
-    (tmp_path / "in" / "a.csv").write_bytes(b"u,m,r,t\r\n01,2,3.5,60\r\n\r\nu,m,r,t\r\n1,2,11,0\r\n")
+    lines = [b"u,m,r,t", b"01,2,3.5,60", b"", b"u,m,r,t", b"1,2,11,0", b""]
+    (tmp_path / "in" / "a.csv").write_bytes(b"\r\n".join(lines))
     (tmp_path / "in" / "b.csv").write_text("7,7,1\nx,2,3\n4,5\n4,5,0,soon,extra\n")
     table, quarantine = str(tmp_path / "table"), str(tmp_path / "quarantine")
     deliveries.ingest(spark, layouts.RATINGS_CSV, str(tmp_path / "in"), table, quarantine)

@@ -82,7 +82,8 @@ def test_every_line_is_ingested_exactly_once(spark, rough_dir, tmp_path, interru
     typed, quarantine = deliveries.ingested_tables(stream, f"{tmp_path}/job")
     accepted = f"SELECT * EXCLUDE (status) FROM ({READ_RATINGS_DAT_SQL}) WHERE status = 'ok'"
     assert_matches_sql(typed.read(), accepted, rough_dir)
-    rejected = f"SELECT file_name, line_no, status FROM ({READ_RATINGS_DAT_SQL}) WHERE status <> 'ok'"
+    origins = f"SELECT file_name, line_no, status FROM ({READ_RATINGS_DAT_SQL})"
+    rejected = f"{origins} WHERE status <> 'ok'"
     assert_matches_sql(quarantine.read().drop("line"), rejected, rough_dir)
 
 
@@ -95,7 +96,8 @@ def test_a_running_job_takes_in_later_files_and_compacts_its_table(spark, tmp_pa
         return row.schema
 
     schema = deliver(2, "timestamp_ntz '2024-01-02'")
-    job = ratings.latest_ratings(spark.readStream.schema(schema).parquet(f"{tmp_path}/in"), str(tmp_path))
+    stream = spark.readStream.schema(schema).parquet(f"{tmp_path}/in")
+    job = ratings.latest_ratings(stream, str(tmp_path))
     query = job.start(processingTime="100 milliseconds")
     try:
         query.processAllAvailable()
