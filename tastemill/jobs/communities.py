@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastemill.operators import communities, corating
 from tastemill.plans.stages import materialize
+from tastemill.plans.tasks import side_by_side
 from tastemill.sources import reports
 from tastemill.sources.inputs import Source, load
 from tastemill.sources.layouts import PAIRS_CSV
@@ -18,8 +19,7 @@ def betweenness_report(
     by_float_division: bool = False,
 ) -> DataFrame:
     """Write the exact betweenness of every edge between users who rated the same movies."""
-    edges = corating.edges(load(spark, ratings, PAIRS_CSV), min_shared)
-    scored = communities.score_edges(edges, by_float_division)
+    scored = _score(spark, ratings, min_shared, by_float_division)
     reports.write_betweenness(scored, output)
     return scored
 
@@ -35,13 +35,19 @@ def community_report(
     by_float_division: bool = False,
 ) -> DataFrame:
     """Write the edges' betweenness, and the communities of the cut with the best modularity."""
-    scored = betweenness_report(
+    scored = _score(spark, ratings, min_shared, by_float_division)
+    members, _ = side_by_side(
         spark,
-        ratings,
-        betweenness_output,
-        min_shared=min_shared,
-        by_float_division=by_float_division,
+        lambda: materialize(communities.best_communities(scored, min_edges)),
+        lambda: reports.write_betweenness(scored, betweenness_output),
     )
-    members = materialize(communities.best_communities(scored, min_edges))
     reports.write_communities(members, communities_output)
     return members
+
+
+def _score(
+    spark: SparkSession, ratings: Source, min_shared: int, by_float_division: bool
+) -> DataFrame:
+    """The graph needs only the ids, so the files are read as pairs, whatever their ratings."""
+    edges = corating.edges(load(spark, ratings, PAIRS_CSV), min_shared)
+    return communities.score_edges(edges, by_float_division)

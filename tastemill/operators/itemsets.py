@@ -19,9 +19,11 @@ from tastemill.plans.skew import suffixed, summarize
 from tastemill.plans.stages import materialize, union_all
 from tastemill.plans.tasks import per_group
 
-# One task finishes a branch of the search that has at most this many rows and distinct items.
+# A branch of the search is narrow up to this many distinct items, which bounds each of its baskets.
+NARROW_ITEMS = 256
+# One task finishes a narrow branch that has at most this many rows.
 TASK_ROWS = 500_000
-_TASK_ITEMS = 256
+# A preview samples baskets until the threshold comes to this many.
 _SAMPLED_SUPPORT = 256
 
 
@@ -30,6 +32,7 @@ def frequent_itemsets(
     min_support: int | Column,
     by: Sequence[str] = (),
     task_rows: int = TASK_ROWS,
+    narrow_items: int = NARROW_ITEMS,
 ) -> DataFrame:
     """Mine distinct `basket, item` rows, each `by` group alone and with its own threshold.
 
@@ -43,50 +46,67 @@ def frequent_itemsets(
     prefix: list[str] = []
     branch = [*by, "min_support"]
     rows = baskets.select(*by, F.lit(min_support).alias("min_support"), "basket", "item")
-    counts = rows.groupBy(*branch, "item").agg(F.count("*").alias("support"))
-    counts = materialize(counts.filter(F.col("support") >= F.col("min_support")))
-    rows = rows.join(counts, [*branch, "item"], "left_semi")
+    counts, rows = _keep_frequent(rows, branch)
 
     found = []
     while True:
         found.append(_complete(counts.withColumn("items", F.array("item")), by, prefix))
+        unfinished = summarize(counts, branch, n_items=F.count("*"), n_rows=F.sum("support"))
+        unfinished = unfinished.filter(F.col("n_items") > 1)
         if by or prefix:
-            small, large = _branches_by_size(counts, branch, task_rows)
-            mined = per_group(
-                rows.join(small, branch, "left_semi"),
-                branch,
-                kernel.combinations,
-                ["min_support", "item", "basket"],
-                "items array<bigint>, support bigint",
-            )
+            fits = (F.col("n_rows") <= task_rows) & (F.col("n_items") <= narrow_items)
+            mined = _finish(rows.join(unfinished.filter(fits), branch, "left_semi"), branch)
             found.append(_complete(mined, by, prefix))
-            if large.isEmpty():
-                return union_all(found)
-            rows = rows.join(large, branch, "left_semi")
+            unfinished = unfinished.filter(~fits)
+            rows = rows.join(unfinished, branch, "left_semi")
+
+        widest = unfinished.agg(F.max("n_items")).first()[0]
+        if widest is None:
+            return union_all(found)
+        divide = _divide_narrow if widest <= narrow_items else _divide_wide
         prefix.append(f"prefix_{len(prefix)}")
-        counts, rows = _divide(materialize(rows), counts, branch, prefix[-1])
+        counts, rows = divide(rows, counts, branch, prefix[-1])
         branch = [*branch, prefix[-1]]
 
 
+def _keep_frequent(rows: DataFrame, branch: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The supports of each branch's frequent items, and the rows of these items."""
+    counts = rows.groupBy(*branch, "item").agg(F.count("*").alias("support"))
+    counts = materialize(counts.filter(F.col("support") >= F.col("min_support")))
+    return counts, rows.join(counts, [*branch, "item"], "left_semi")
+
+
+def _finish(rows: DataFrame, branch: Sequence[str]) -> DataFrame:
+    returns = "items array<bigint>, support bigint"
+    return per_group(rows, branch, kernel.combinations, ["min_support", "item", "basket"], returns)
+
+
 def _complete(suffixes: DataFrame, by: Sequence[str], prefix: Sequence[str]) -> DataFrame:
     items = F.sort_array(F.concat(F.array(*prefix), "items"))
     return suffixes.select(*by, items.alias("items"), "support")
 
 
-def _branches_by_size(
-    counts: DataFrame, branch: Sequence[str], task_rows: int
+def _divide_narrow(
+    rows: DataFrame, counts: DataFrame, branch: Sequence[str], pivot: str
 ) -> tuple[DataFrame, DataFrame]:
-    """The branches with two or more items that fit a task, and those that do not."""
-    sizes = summarize(counts, branch, n_items=F.count("*"), n_rows=F.sum("support"))
-    unfinished = sizes.filter(F.col("n_items") > 1)
-    fits = (F.col("n_rows") <= task_rows) & (F.col("n_items") <= _TASK_ITEMS)
-    return unfinished.filter(fits), unfinished.filter(~fits)
+    """The supports and rows of the sub-branches, named by `pivot`, from each basket's own pairs."""
+    rarest_first = F.sort_array(F.collect_list(F.struct("support", "item")))["item"]
+    lists = materialize(
+        rows.join(counts, [*branch, "item"])
+        .groupBy(*branch, "basket")
+        .agg(rarest_first.alias("items"))
+        .filter(F.size("items") > 1)
+    )
+    commoner = F.explode(F.slice("items", F.col("position") + 2, F.size("items"))).alias("item")
+    pivots = lists.select("*", F.posexplode("items").alias("position", pivot))
+    return _keep_frequent(pivots.select(*branch, pivot, "basket", commoner), [*branch, pivot])
 
 
-def _divide(
+def _divide_wide(
     rows: DataFrame, counts: DataFrame, branch: Sequence[str], pivot: str
 ) -> tuple[DataFrame, DataFrame]:
-    """The item counts and the rows of the sub-branches, which the new column `pivot` names."""
+    """The same for baskets of any size: find the frequent pairs first, then their baskets."""
+    rows = materialize(rows)
     supports = counts.withColumnRenamed("item", "member")
     a_is_rarer = F.col("support_a") <= F.col("support_b")
     pairs = materialize(

@@ -8,6 +8,7 @@ looked up afterwards for the pairs that met. The result is exact.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +24,8 @@ from tastemill.plans.skew import (
     task_count,
     tiled,
 )
-from tastemill.plans.stages import materialize, union_all
+from tastemill.plans.stages import materialize
+from tastemill.plans.tasks import side_by_side
 
 # A token with more members than this is hot. Below it, pairing is cheaper than looking up.
 HOT_MEMBERS = 256
@@ -68,15 +70,15 @@ def overlaps(
         (F.col(value) if value else F.lit(0)).alias("value"),
         (F.col(involving) if involving else F.lit(True)).alias("wanted"),
     )
-    hot_tokens, hot_holders = _hot_keys(rows, by, {"token": hot_members, "member": task_tokens})
+    hot_tokens, prolific = _hot_keys(rows, by, hot_members, task_tokens)
     meeting = rows.withColumns({"n_members": F.lit(1), "n_aside": F.lit(0)})
     if hot_tokens is not None:
-        hot_rows = rows.join(hot_tokens, [*by, "token"])
-        aside = _set_aside(hot_rows, by, min_shared if certain_from is None else certain_from)
+        certain = min_shared if certain_from is None else certain_from
+        hot_rows, aside = _set_aside(rows.join(hot_tokens, [*by, "token"]), by, certain)
         meeting = _without_aside(rows, hot_tokens, aside, by)
 
     tiles = tiled(meeting, [*by, "token"], "member", F.col("n_members"), tile_members)
-    pairs = _count_meetings(_partner_lists(tiles, by), hot_holders, by, min_shared, terms)
+    pairs = _count_meetings(_partner_lists(tiles, by), prolific, by, min_shared, terms)
     if hot_tokens is not None:
         pairs = _add_aside(pairs, aside, hot_rows, by, min_shared, terms)
     return pairs.filter(F.col("n_shared") >= min_shared)
@@ -87,30 +89,25 @@ def crowded(rows: DataFrame, key: Sequence[str], limit: int) -> DataFrame:
     return summarize(rows, key, n_rows=F.count("*")).filter(F.col("n_rows") > limit)
 
 
-def _hot_keys(rows: DataFrame, by: Sequence[str], limits: Mapping[str, int]) -> list:
-    """For each column, a stored table of its crowded keys, or None if it has none."""
-    found = materialize(
-        union_all(
-            crowded(rows, [*by, name], limit)
-            .withColumnRenamed(name, "key")
-            .withColumn("column", F.lit(name))
-            for name, limit in limits.items()
-        )
+def _hot_keys(
+    rows: DataFrame, by: Sequence[str], hot_members: int, task_tokens: int
+) -> tuple[DataFrame | None, DataFrame | None]:
+    """The hot tokens and the prolific members, stored; None in place of an empty table."""
+    tokens = crowded(rows, [*by, "token"], hot_members)
+    members = crowded(rows, [*by, "member"], task_tokens)
+    found = materialize(tokens.unionByName(members, allowMissingColumns=True))
+    n_tokens, n_members = found.agg(F.count("token"), F.count("member")).first()
+    return (
+        found.drop("member").dropna(subset="token") if n_tokens else None,
+        found.drop("token").dropna(subset="member") if n_members else None,
     )
-    present = {row.column for row in found.select("column").distinct().collect()}
-    return [
-        found.filter(F.col("column") == name).select(*by, F.col("key").alias(name), "n_rows")
-        if name in present
-        else None
-        for name in limits
-    ]
 
 
-def _set_aside(hot_rows: DataFrame, by: Sequence[str], min_shared: int | Column) -> DataFrame:
-    """Per member, its hottest tokens as `aside`, and the least popular of them as `cut`."""
+def _set_aside(hot_rows: DataFrame, by: Sequence[str], min_shared: int | Column) -> list[DataFrame]:
+    """Store the hot rows, and per member its hottest tokens as `aside`, the coolest as `cut`."""
     order = [F.desc("n_rows"), F.desc("token")]
     hottest = top_per_group(hot_rows, [*by, "member"], order, _MAX_ASIDE)
-    return materialize(
+    aside = (
         hottest.filter(F.col("place") < min_shared)
         .groupBy(*by, "member")
         .agg(
@@ -118,6 +115,8 @@ def _set_aside(hot_rows: DataFrame, by: Sequence[str], min_shared: int | Column)
             F.collect_list(F.struct("token", "value")).alias("aside"),
         )
     )
+    stores = [partial(materialize, table) for table in (hot_rows, aside)]
+    return side_by_side(hot_rows.sparkSession, *stores)
 
 
 def _without_aside(
@@ -158,7 +157,7 @@ def _partner_lists(tiles: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def _count_meetings(
     lists: DataFrame,
-    hot_holders: DataFrame | None,
+    prolific: DataFrame | None,
     by: Sequence[str],
     min_shared: int | Column,
     terms: Mapping[str, Column],
@@ -168,25 +167,31 @@ def _count_meetings(
     A member's lists come together in one task, where most pairs are discarded without ever being
     shuffled. Members with very many tokens are salted, and their partial sums added afterwards.
     """
-    pair = [*by, "member_a", "member_b"]
-    if hot_holders is None:
-        lists = lists.withColumn("salt", F.lit(None).cast("bigint"))
-    else:
-        lists = lists.join(hot_holders.toDF(*by, "member_a", "n_rows"), [*by, "member_a"], "left")
-        salt = F.pmod(F.xxhash64("token"), F.lit(task_count(lists.sparkSession)))
-        lists = lists.withColumn("salt", F.when(F.col("n_rows").isNotNull(), salt))
-    hopeful = (
-        spread(lists, [*by, "member_a", "salt"])
-        .select("*", F.posexplode("members").alias("index", "member_b"))
-        .filter(is_home_tile("member_a", "member_b"))
-        .withColumn("value_b", F.get("values", "index"))
-        .groupBy(*pair, "salt", "n_aside")
-        .agg(*(F.sum(term).alias(name) for name, term in terms.items()))
-        .filter(F.col("salt").isNotNull() | (F.col("n_shared") + F.col("n_aside") >= min_shared))
+    owner, pair = [*by, "member_a"], [*by, "member_a", "member_b"]
+    is_hopeful = F.col("n_shared") + F.col("n_aside") >= min_shared
+
+    def sum_within(lists: DataFrame, key: Sequence[str]) -> DataFrame:
+        return (
+            spread(lists, key)
+            .select("*", F.posexplode("members").alias("index", "member_b"))
+            .filter(is_home_tile("member_a", "member_b"))
+            .withColumn("value_b", F.get("values", "index"))
+            .groupBy(*key, "member_b", "n_aside")
+            .agg(*(F.sum(term).alias(name) for name, term in terms.items()))
+        )
+
+    if prolific is None:
+        return sum_within(lists, owner).filter(is_hopeful).drop("n_aside")
+    salt = F.pmod(F.xxhash64("token"), F.lit(task_count(lists.sparkSession)))
+    salted = lists.join(prolific.toDF(*owner, "n_rows"), owner, "left").withColumn(
+        "salt", F.when(F.col("n_rows").isNotNull(), salt)
+    )
+    return (
+        sum_within(salted, [*owner, "salt"])
+        .filter(is_hopeful | F.col("salt").isNotNull())
+        .groupBy(*pair)
+        .agg(*(F.sum(name).alias(name) for name in terms))
     )
-    if hot_holders is None:
-        return hopeful.select(*pair, *terms)
-    return hopeful.groupBy(*pair).agg(*(F.sum(name).alias(name) for name in terms))
 
 
 def _add_aside(

@@ -1,9 +1,12 @@
-"""The streaming jobs, backfilled by replaying a stored table in several batches."""
+"""The streaming jobs, backfilled by replaying a stored table in several batches.
+
+Called again with the same `output`, a backfill resumes where it stopped.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tastemill.operators.points import LabelCentroids, from_columns
-from tastemill.plans.stages import fresh_path, materialize, stage_path
+from tastemill.plans.stages import fresh_path, materialize
 from tastemill.queries.deliveries import READ_RATINGS_DAT_SQL, dat_lines
 from tastemill.queries.holdout import USER_MEAN_BASELINE_SQL, user_mean_baseline
 from tastemill.queries.itemsets import CANDIDATE_SET_MATCHES_SQL
@@ -13,16 +16,20 @@ from tastemill.streaming import baskets, deliveries, points, ratings
 from tastemill.streaming.replay import replay
 
 
-def stream_movie_gender_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_movie_gender_averages(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
     """Each movie's mean rating by gender, upserted batch by batch."""
-    stream, viewers = _stream(spark, data_dir, "ratings"), read_table(spark, data_dir, "viewers")
-    return ratings.movie_gender_averages(stream, viewers, _folder(spark)).catch_up()
+    stream, folder = _backfill(read_table(spark, data_dir, "ratings"), output)
+    viewers = read_table(spark, data_dir, "viewers")
+    return ratings.movie_gender_averages(stream, viewers, folder).catch_up()
 
 
-def stream_monthly_genre_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_monthly_genre_averages(
+    spark: SparkSession, data_dir: str, output: str = ""
+) -> DataFrame:
     """Mean ratings per month and genre combination, which late ratings keep correcting."""
-    stream, movies = _stream(spark, data_dir, "ratings"), read_table(spark, data_dir, "movies")
-    return ratings.monthly_genre_averages(stream, movies, _folder(spark)).catch_up()
+    stream, folder = _backfill(read_table(spark, data_dir, "ratings"), output)
+    movies = read_table(spark, data_dir, "movies")
+    return ratings.monthly_genre_averages(stream, movies, folder).catch_up()
 
 
 MONTHLY_GENRE_AVERAGES_SQL = """
@@ -35,9 +42,10 @@ MONTHLY_GENRE_AVERAGES_SQL = """
 """
 
 
-def stream_latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_ratings(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
     """One current rating per viewer and movie, despite repeats, second ratings and late rows."""
-    return ratings.latest_ratings(_stream(spark, data_dir, "ratings"), _folder(spark)).catch_up()
+    stream, folder = _backfill(read_table(spark, data_dir, "ratings"), output)
+    return ratings.latest_ratings(stream, folder).catch_up()
 
 
 LATEST_RATINGS_SQL = """
@@ -48,11 +56,11 @@ LATEST_RATINGS_SQL = """
 """
 
 
-def stream_holdout_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_holdout_errors(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
     """The baseline's errors by month, scored as the true ratings arrive."""
     predictions = materialize(user_mean_baseline(spark, data_dir))
-    stream = _stream(spark, data_dir, "panel_ratings")
-    return ratings.prediction_errors(stream, predictions, _folder(spark)).catch_up()
+    stream, folder = _backfill(read_table(spark, data_dir, "panel_ratings"), output)
+    return ratings.prediction_errors(stream, predictions, folder).catch_up()
 
 
 MONTHLY_ERRORS_SQL = f"""
@@ -63,10 +71,10 @@ MONTHLY_ERRORS_SQL = f"""
 """
 
 
-def stream_ingest_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_rating_files(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
     """The ledger per file from ingesting the rating lines into a typed table and a quarantine."""
-    stream = replay(dat_lines(spark, data_dir, "ratings"), stage_path(spark))
-    return deliveries.ingest_ratings(stream, _folder(spark)).catch_up()
+    stream, folder = _backfill(dat_lines(spark, data_dir, "ratings"), output)
+    return deliveries.ingest_ratings(stream, folder).catch_up()
 
 
 RATING_FILE_LEDGER_SQL = f"""
@@ -80,10 +88,11 @@ RATING_FILE_LEDGER_SQL = f"""
 """
 
 
-def stream_candidate_set_support(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_candidate_set_support(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
     """The support of each watched movie set, kept current while the viewers' baskets grow."""
     sets = read_table(spark, data_dir, "candidate_sets")
-    return baskets.set_support(_stream(spark, data_dir, "ratings"), sets, _folder(spark)).catch_up()
+    stream, folder = _backfill(read_table(spark, data_dir, "ratings"), output)
+    return baskets.set_support(stream, sets, folder).catch_up()
 
 
 CANDIDATE_SET_SUPPORT_SQL = f"""
@@ -94,17 +103,17 @@ CANDIDATE_SET_SUPPORT_SQL = f"""
 """
 
 
-def stream_corating_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_corating_edges(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
     """The co-rating graph, grown edge by edge as users reach three shared movies."""
-    stream = _stream(spark, data_dir, "panel_ratings")
-    return baskets.corating_edges(stream, _folder(spark)).catch_up()
+    stream, folder = _backfill(read_table(spark, data_dir, "panel_ratings"), output)
+    return baskets.corating_edges(stream, folder).catch_up()
 
 
-def stream_nearest_centroid(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_nearest_centroid(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
     """Arriving points labelled by the nearest label centroid, and whether their label agrees."""
     centroids = LabelCentroids.fit(specimens(spark, data_dir), DIMS)
-    stream = from_columns(_stream(spark, data_dir, "specimens"))
-    return points.nearest_centroid(stream, centroids, _folder(spark)).catch_up()
+    stream, folder = _backfill(read_table(spark, data_dir, "specimens"), output)
+    return points.nearest_centroid(from_columns(stream), centroids, folder).catch_up()
 
 
 NEAREST_CENTROID_SQL = f"""
@@ -120,9 +129,7 @@ NEAREST_CENTROID_SQL = f"""
 """
 
 
-def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return replay(read_table(spark, data_dir, name), stage_path(spark))
-
-
-def _folder(spark: SparkSession) -> str:
-    return fresh_path(spark, "stream")
+def _backfill(rows: DataFrame, output: str) -> tuple[DataFrame, str]:
+    """The rows as a stream, and the folder for the job that reads it."""
+    folder = output or fresh_path(rows.sparkSession, "stream")
+    return replay(rows, f"{folder}/input"), folder

@@ -5,17 +5,23 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastemill.sources.filesystem import create_marker, matching_paths, replacing
+
 BATCHES = 3
+_MARKER = "_DEALT"
 
 
 def replay(rows: DataFrame, folder: str, n_batches: int = BATCHES) -> DataFrame:
     """The same rows, unchanged, as a file stream that delivers them in about `n_batches` batches.
 
     A file stream takes whole files, so the rows are first dealt into enough files in `folder`.
+    That happens once per folder, so a resumed job finds the files that its checkpoint names.
     """
     spark = rows.sparkSession
-    dealt = rows.withColumn("delivery", F.monotonically_increasing_id() % n_batches)
-    dealt.write.partitionBy("delivery").parquet(folder)
+    if not matching_paths(spark, f"{folder}/{_MARKER}"):
+        dealt = rows.withColumn("delivery", F.monotonically_increasing_id() % n_batches)
+        replacing(dealt, folder).partitionBy("delivery").parquet(folder)
+        create_marker(spark, f"{folder}/{_MARKER}")
     n_files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
     reader = spark.readStream.schema(rows.schema).options(
         recursiveFileLookup=True, maxFilesPerTrigger=max(1, math.ceil(n_files / n_batches))

@@ -22,11 +22,13 @@ def rows():
     ]
 
 
-@pytest.mark.parametrize("task_rows", [itemsets.TASK_ROWS, 40, 0])
-def test_mining_is_exact_however_deep_the_joins_go(spark, rows, task_rows):
+@pytest.mark.parametrize(
+    "limits", [{}, {"task_rows": 40}, {"task_rows": 0}, {"narrow_items": 4}, {"narrow_items": 0}]
+)
+def test_mining_is_exact_however_the_search_is_divided(spark, rows, limits):
     expected = brute_force.itemsets(rows, 7)
     assert max(len(items) for items, _ in expected) >= 4
-    assert_rows(itemsets.frequent_itemsets(frame(spark, rows, SCHEMA), 7, (), task_rows), expected)
+    assert_rows(itemsets.frequent_itemsets(frame(spark, rows, SCHEMA), 7, **limits), expected)
 
 
 @pytest.mark.parametrize("n_chunks", [2, 1000])

@@ -172,6 +172,7 @@ def test_taste_segments_hold_like_minded_users_under_their_majority_gender(spark
     assert sorted(row.user_id for row in rows) == sorted(tastes)
     segments = brute_force.grouped((row.segment_id, row) for row in rows).values()
     assert len(segments) == factors.TASTE_SEGMENTS
+    assert max(map(len, segments)) < len(rows) / 2
     for members in segments:
         name = brute_force.majority(row.gender for row in members)
         assert {(row.segment_size, row.segment_gender) for row in members} == {(len(members), name)}

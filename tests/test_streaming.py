@@ -87,6 +87,12 @@ def test_every_line_is_ingested_exactly_once(spark, rough_dir, tmp_path, interru
     assert_matches_sql(quarantine.read().drop("line"), rejected, rough_dir)
 
 
+def test_repeating_a_finished_backfill_counts_nothing_twice(spark, rough_dir, tmp_path):
+    for _ in range(2):
+        result = streams.stream_monthly_genre_averages(spark, rough_dir, str(tmp_path))
+    assert_matches_sql(result, streams.MONTHLY_GENRE_AVERAGES_SQL, rough_dir)
+
+
 def test_a_running_job_takes_in_later_files_and_compacts_its_table(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("tastemill.streaming.job.COMPACT_EVERY", 2)
 
