@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from tastemill.jobs import averages, clusters, communities, deliveries, itemsets, predictions
+from tastemill.jobs.analyses import analyze
 from tastemill.plans.stages import temporary_stages
 from tastemill.session import build_session
 from tastemill.sources import layouts
@@ -25,6 +26,7 @@ JOBS = {
     "delivered-averages": deliveries.delivered_genre_report,
     "merge-ratings": deliveries.merge_ratings,
     "merge-catalog": deliveries.merge_catalog,
+    "analyze": analyze,
 }
 
 LAYOUTS = {

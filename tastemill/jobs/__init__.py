@@ -1,5 +1,5 @@
 """Whole jobs, from inputs to written outputs.
 
-An input is a DataFrame, or the location of Parquet or text files (see `sources.inputs`). A job
+An input is a DataFrame, or the location of a table or of text files (see `sources.inputs`). A job
 checks its arguments before it reads anything, replaces its earlier output, and returns its result.
 """

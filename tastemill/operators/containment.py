@@ -6,15 +6,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.plans.ordering import top_per_group
-from tastemill.plans.skew import spread, summarize
+from tastemill.plans.skew import salted_join, spread, summarize
 from tastemill.plans.stages import materialize
 
+# Equal sets are recognized up to this size. Larger ones match too few baskets to matter.
+_COMPARED_ITEMS = 16
+
 
 def watched_items(candidate_sets: DataFrame) -> DataFrame:
     """The distinct `set_id, item` rows of a table of movie sets."""
     return candidate_sets.select("set_id", F.col("movie_id").alias("item")).dropna().distinct()
 
 
+def originals(sets: DataFrame) -> DataFrame:
+    """Each `set_id` with its `original`: the smallest id under which the same set is listed."""
+    firsts = top_per_group(sets, ["set_id"], ["item"], _COMPARED_ITEMS + 1)
+    contents = firsts.groupBy("set_id").agg(
+        F.struct(
+            F.sort_array(F.collect_list("item")),
+            F.when(F.count("*") > _COMPARED_ITEMS, F.col("set_id")),
+        ).alias("content")
+    )
+    smallest = summarize(contents, ["content"], original=F.min("set_id"))
+    return contents.join(smallest, "content").select("set_id", "original")
+
+
 def containing_baskets(sets: DataFrame, baskets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row of `set_id, basket, set_size` for each basket that holds a whole set.
 
@@ -25,9 +41,8 @@ def containing_baskets(sets: DataFrame, baskets: DataFrame, by: Sequence[str] =
     rarest = [*by, "rarest", "second_rarest"]
     held = [*by, "basket", "item"]
     probes = _rarest_items(sets, baskets, by)
-    holders = (
-        probes.select(*rarest)
-        .distinct()
+    holders = materialize(
+        spread(probes.select(*rarest).distinct(), rarest)
         .join(spread(baskets, held).withColumnRenamed("item", "rarest"), [*by, "rarest"])
         .withColumn("item", F.col("second_rarest"))
         .join(baskets, held, "left_semi")
@@ -38,14 +53,16 @@ def containing_baskets(sets: DataFrame, baskets: DataFrame, by: Sequence[str] =
     checks = sets.join(probes, [*by, "set_id"]).filter(
         F.when(is_short, F.col("item") == F.col("rarest")).otherwise(~is_probe)
     )
-    return (
-        checks.join(holders, rarest)
+    result = [*by, "set_id", "basket", "set_size"]
+    tried = salted_join(checks, holders, rarest)
+    verified = (
+        tried.filter(~is_short)
         .join(baskets, held, "left_semi")
-        .groupBy(*by, "set_id", "basket", "set_size")
+        .groupBy(*result)
         .count()
-        .filter(is_short | (F.col("count") == F.col("set_size") - 2))
-        .drop("count")
+        .filter(F.col("count") == F.col("set_size") - 2)
     )
+    return tried.filter(is_short).select(*result).union(verified.select(*result))
 
 
 def count_support(itemsets: DataFrame, baskets: DataFrame, by: Sequence[str] = ()) -> DataFrame:

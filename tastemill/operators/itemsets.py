@@ -15,7 +15,7 @@ from tastemill.kernels import itemsets as kernel
 from tastemill.operators.baskets import count_baskets
 from tastemill.operators.containment import count_support
 from tastemill.operators.overlap import overlaps
-from tastemill.plans.skew import suffixed, summarize
+from tastemill.plans.skew import spread, suffixed, summarize
 from tastemill.plans.stages import materialize, union_all
 from tastemill.plans.tasks import per_group
 
@@ -133,7 +133,7 @@ def local_itemsets(baskets: DataFrame, min_support: int, n_chunks: int) -> DataF
     """
     n_baskets = max(count_baskets(baskets), 1)
     chunked = baskets.withColumn("chunk_no", F.pmod("basket", F.lit(n_chunks)))
-    sizes = summarize(chunked, ["chunk_no"], chunk_size=F.count_distinct("basket"))
+    sizes = materialize(summarize(chunked, ["chunk_no"], chunk_size=F.count_distinct("basket")))
     scaled = quotient(F.col("chunk_size") * min_support + n_baskets - 1, n_baskets)
     local = frequent_itemsets(chunked.join(sizes, "chunk_no"), scaled, ["chunk_no", "chunk_size"])
     return local.select("chunk_no", "items", F.col("support").alias("local_support"), "chunk_size")
@@ -171,10 +171,13 @@ def next_candidates(level: DataFrame) -> DataFrame:
     """
     faces = without_each_item(level.select("items"))
     extensions = summarize(faces, ["subset"], n_extensions=F.count("*"))
-    grown = (
+    least_extensible = (
         faces.join(extensions, "subset")
         .groupBy("items")
-        .agg(F.min_by("subset", "n_extensions").alias("subset"))
+        .agg(F.min(F.struct("n_extensions", "subset"))["subset"].alias("subset"))
+    )
+    grown = (
+        spread(least_extensible, ["items"])
         .join(faces.drop("items"), "subset")
         .filter(F.col("item") > F.array_max("items"))
         .select(F.array_append("items", F.col("item")).alias("items"))

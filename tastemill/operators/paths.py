@@ -100,9 +100,9 @@ def _n_sources(max_sources: int | None) -> Column:
 
 
 def _shares(graph: DataFrame, n_sources: Column) -> DataFrame:
-    counted = graph.withColumns(
-        {"n_sources": n_sources, "n_shares": F.ceil(n_sources / SOURCES_PER_TASK)}
-    )
+    """Copy each component's edges once per share of its sources, but at most once per task."""
+    n_shares = F.least(F.ceil(n_sources / SOURCES_PER_TASK), F.lit(task_count(graph.sparkSession)))
+    counted = graph.withColumns({"n_sources": n_sources, "n_shares": n_shares})
     return counted.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("n_shares") - 1)))
 
 

@@ -1,10 +1,11 @@
-"""What a job accepts as an input: a DataFrame, or the location of Parquet or text files."""
+"""What a job accepts as an input: a DataFrame, or the location of a table or of text files."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tastemill.plans.stages import materialize
 from tastemill.sources import text
 from tastemill.sources.layouts import Layout
+from tastemill.sources.versioned import VersionedTable
 
 Source = DataFrame | str
 
@@ -15,15 +16,19 @@ def load(spark: SparkSession, source: Source, layout: Layout) -> DataFrame:
     Text must fit `layout` throughout, so that no job silently reports on a part of its input.
     Pass a dirty delivery through `jobs.deliveries.ingest` first.
     """
-    if isinstance(source, DataFrame):
-        return source
-    if _holds_parquet(spark, source):
-        return spark.read.parquet(source)
+    if (table := _as_table(spark, source)) is not None:
+        return table
     validated = materialize(text.validate(text.read_lines(spark, source), layout))
     text.refuse(text.rejected(validated))
     return text.accepted(validated, layout)
 
 
+def load_lines(spark: SparkSession, source: Source) -> DataFrame:
+    """The raw lines of a delivery: a table of `file_name, line_no, line`, or text files."""
+    table = _as_table(spark, source)
+    return text.read_lines(spark, source) if table is None else table
+
+
 def as_ratings(rows: DataFrame, user: str, movie: str, rating: str) -> DataFrame:
     """Any table as a rating log. Values that are not numbers become null, which jobs leave out."""
     return rows.select(
@@ -33,15 +38,11 @@ def as_ratings(rows: DataFrame, user: str, movie: str, rating: str) -> DataFrame
     )
 
 
-def load_lines(spark: SparkSession, source: Source) -> DataFrame:
-    """The raw lines of a delivery: a table of `file_name, line_no, line`, or text files."""
+def _as_table(spark: SparkSession, source: Source) -> DataFrame | None:
+    """The rows of a DataFrame, a versioned table or Parquet files; None for anything else."""
     if isinstance(source, DataFrame):
         return source
-    if _holds_parquet(spark, source):
-        return spark.read.parquet(source)
-    return text.read_lines(spark, source)
-
-
-def _holds_parquet(spark: SparkSession, location: str) -> bool:
-    files = spark.read.load(location, format="binaryFile", pathGlobFilter="*.parquet")
-    return not files.select("path").isEmpty()
+    if versioned := VersionedTable.find(spark, source):
+        return versioned.read()
+    files = spark.read.load(source, format="binaryFile", pathGlobFilter="*.parquet")
+    return None if files.select("path").isEmpty() else spark.read.parquet(source)

@@ -53,7 +53,7 @@ def validate(lines: DataFrame, layout: Layout) -> DataFrame:
     to it. Layouts without a header also work on streams.
     """
     if layout.has_header:
-        headers = lines.filter(F.col("line_no") == 1).select("file_name", "line")
+        headers = materialize(lines.filter(F.col("line_no") == 1).select("file_name", "line"))
         lines = lines.join(headers, ["file_name", "line"], "left_anti")
     content = F.regexp_replace("line", r"\r\z", "")
     split = lines.select(*ORIGIN, "line", F.split(content, layout.separator).alias("parts"))

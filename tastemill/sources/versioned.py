@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,9 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from tastemill.sources.filesystem import create_marker, matching_paths, replacing
 
+# A snapshot after this many commits bounds the number of folders that a read has to merge.
+COMPACT_EVERY = 50
+
 _MARKER = "_COMMITTED"
 _CHANGES = "changes"
 _SNAPSHOT = "snapshot"
@@ -20,13 +24,24 @@ class VersionedTable:
 
     A commit writes only its own rows, and counts once its marker file exists, so a stopped writer
     leaves the earlier state intact. With a `key`, readers get each key's newest row; without one,
-    rows add up. Nothing is ever deleted: folders older than a snapshot are simply no longer read.
+    rows add up. A table that `compacts` writes a snapshot now and then. Nothing is ever deleted:
+    folders older than the last snapshot are no longer read, and a retention policy may take them.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     key: Sequence[str] = ()
+    compacts: bool = True
+
+    @classmethod
+    def find(cls, spark: SparkSession, path: str) -> Self | None:
+        """Open the table at `path` with the schema and key of its last commit, if there is one."""
+        markers = matching_paths(spark, f"{path}/{_CHANGES}/*/{_MARKER}")
+        if not markers:
+            return None
+        *fields, version = spark.read.parquet(markers[-1].removesuffix(_MARKER)).schema
+        return cls(spark, path, StructType(fields), version.metadata["key"])
 
     def versions(self) -> list[int]:
         """The committed versions, ascending."""
@@ -40,7 +55,11 @@ class VersionedTable:
         versions = self.versions()
         if version in versions:
             return False
-        self._write(rows, _CHANGES, max(versions, default=-1) + 1 if version is None else version)
+        if version is None:
+            version = max(versions, default=-1) + 1
+        self._write(rows, _CHANGES, version)
+        if self.compacts and (version + 1) % COMPACT_EVERY == 0:
+            self.compact()
         return True
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -81,6 +100,6 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
         folder = self._folder(kind, version)
-        stamped = rows.select(*self.schema.names, F.lit(version).cast("bigint").alias("version"))
-        replacing(stamped, folder).parquet(folder)
+        stamp = F.lit(version).cast("bigint").alias("version", metadata={"key": list(self.key)})
+        replacing(rows.select(*self.schema.names, stamp), folder).parquet(folder)
         create_marker(self.spark, f"{folder}/{_MARKER}")

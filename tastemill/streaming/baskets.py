@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from tastemill.functions.ratings import PAIR
 from tastemill.operators.baskets import rated_pairs
-from tastemill.operators.containment import containing_baskets, watched_items
+from tastemill.operators.containment import containing_baskets, originals, watched_items
 from tastemill.operators.corating import MIN_SHARED
 from tastemill.operators.overlap import overlaps
 from tastemill.plans.skew import summarize
@@ -46,25 +46,22 @@ def corating_edges(ratings: DataFrame, folder: str, min_shared: int = MIN_SHARED
 
 
 def set_support(ratings: DataFrame, candidate_sets: DataFrame, folder: str) -> StreamJob:
-    """Keep the number of baskets that hold each watched movie set current."""
-    spark = ratings.sparkSession
-    sets = watched_items(candidate_sets)
+    """Keep the number of baskets that hold each watched movie set current.
+
+    Sets that are listed under several ids are matched only once.
+    """
+    listings = materialize(originals(watched_items(candidate_sets)))
+    distinct = listings.filter(F.col("set_id") == F.col("original"))
+    sets = materialize(watched_items(candidate_sets).join(distinct, "set_id", "left_semi"))
     watched = summarize(candidate_sets, ["movie_id"], n_listed=F.count("*"))
     unmatched = candidate_sets.groupBy("set_id").agg(
         F.count_distinct("movie_id").alias("set_size"), F.lit(0).cast("bigint").alias("support")
     )
-    supports = VersionedTable(spark, f"{folder}/result", unmatched.schema, ["set_id"])
-    match = StructType.fromDDL("set_id bigint, basket bigint")
-    matches = VersionedTable(spark, f"{folder}/matches", match)
+    supports = VersionedTable(sets.sparkSession, f"{folder}/result", unmatched.schema, ["set_id"])
 
     def count(batch: DataFrame, batch_id: int) -> None:
         pairs = _grow_baskets(batch.join(watched, "movie_id", "left_semi"), batch_id, folder)
-        active = summarize(pairs.filter("is_new"), ["user_id"], n_new=F.count("*"))
-        baskets = pairs.join(active, "user_id", "left_semi").select(*PAIR).toDF("basket", "item")
-        held = containing_baskets(sets, materialize(baskets))
-        matches.commit(held.join(matches.read(before=batch_id), match.names, "left_anti"), batch_id)
-
-        gains = matches.changes(batch_id).groupBy("set_id").agg(F.count("*").alias("gain"))
+        gains = listings.join(_gains(sets, pairs).toDF("original", "gain"), "original")
         if batch_id == 0:
             changed = unmatched.join(gains, "set_id", "left").fillna({"gain": 0})
         else:
@@ -74,6 +71,16 @@ def set_support(ratings: DataFrame, candidate_sets: DataFrame, folder: str) -> S
     return StreamJob(ratings, folder, count, supports)
 
 
+def _gains(sets: DataFrame, pairs: DataFrame) -> DataFrame:
+    """How many more baskets hold each set: the grown baskets count once, their former selves -1."""
+    active = summarize(pairs.filter("is_new"), ["user_id"], n_new=F.count("*"))
+    signs = F.when(F.col("is_new"), F.lit([1])).otherwise(F.lit([1, -1]))
+    baskets = pairs.join(active, "user_id", "left_semi").select(*PAIR, F.explode(signs))
+    baskets = materialize(baskets.toDF("basket", "item", "sign"))
+    held = containing_baskets(sets.withColumn("sign", F.explode(F.lit([1, -1]))), baskets, ["sign"])
+    return held.groupBy("set_id").agg(F.sum("sign").alias("gain")).filter(F.col("gain") > 0)
+
+
 def _grow_baskets(batch: DataFrame, batch_id: int, folder: str) -> DataFrame:
     """Store the batch's new pairs, and return all pairs so far, marked `is_new`."""
     arrived = rated_pairs(batch)

@@ -2,13 +2,15 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tastemill.plans.stages import materialize
 from tastemill.plans.tasks import side_by_side
 from tastemill.sources import text
 from tastemill.sources.layouts import RATINGS_DAT
+from tastemill.sources.tables import SCHEMAS
 from tastemill.sources.versioned import VersionedTable
 from tastemill.streaming.job import StreamJob
 
@@ -22,7 +24,7 @@ def ingest_ratings(lines: DataFrame, folder: str) -> StreamJob:
     """
     spark = lines.sparkSession
     validated = text.validate(lines, RATINGS_DAT)
-    typed, quarantine = ingested_tables(lines, folder)
+    typed, quarantine = ingested_tables(spark, folder)
     ledger = VersionedTable(spark, f"{folder}/result", _tally(validated).schema, ["file_name"])
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
@@ -40,13 +42,14 @@ def ingest_ratings(lines: DataFrame, folder: str) -> StreamJob:
     return StreamJob(validated, folder, ingest, ledger)
 
 
-def ingested_tables(lines: DataFrame, folder: str) -> tuple[VersionedTable, VersionedTable]:
-    """The typed table and the quarantine that `ingest_ratings` fills from `lines`."""
-    spark, validated = lines.sparkSession, text.validate(lines, RATINGS_DAT)
-    return (
-        VersionedTable(spark, f"{folder}/ratings", text.accepted(validated, RATINGS_DAT).schema),
-        VersionedTable(spark, f"{folder}/quarantine", text.rejected(validated).schema),
-    )
+def ingested_tables(spark: SparkSession, folder: str) -> tuple[VersionedTable, VersionedTable]:
+    """The typed table and the quarantine that `ingest_ratings` fills."""
+
+    def table(name: str, columns: str) -> VersionedTable:
+        schema = StructType.fromDDL(f"file_name string, line_no bigint, {columns}")
+        return VersionedTable(spark, f"{folder}/{name}", schema, compacts=False)
+
+    return table("ratings", SCHEMAS["ratings"]), table("quarantine", "status string, line string")
 
 
 def _tally(validated: DataFrame) -> DataFrame:

@@ -9,9 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from tastemill.plans.stages import temporary_stages
 from tastemill.sources.versioned import VersionedTable
 
-# A keyed table is compacted after this many batches, which bounds the cost of reading it.
-COMPACT_EVERY = 50
-
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -33,8 +30,6 @@ class StreamJob:
         def run_batch(rows: DataFrame, batch_id: int) -> None:
             with temporary_stages(rows.sparkSession):
                 self.handle_batch(rows, batch_id)
-            if self.table.key and (batch_id + 1) % COMPACT_EVERY == 0:
-                self.table.compact()
 
         writer = self.stream.writeStream.outputMode("update").foreachBatch(run_batch)
         return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")

@@ -9,7 +9,8 @@ from tastemill.streaming.job import StreamJob
 
 def nearest_centroid(points: DataFrame, centroids: LabelCentroids, folder: str) -> StreamJob:
     """Append each point's nearest label, and whether its recorded label agrees."""
-    table = VersionedTable(points.sparkSession, f"{folder}/result", centroids.assign(points).schema)
+    schema = centroids.assign(points).schema
+    table = VersionedTable(points.sparkSession, f"{folder}/result", schema, compacts=False)
 
     def assign(batch: DataFrame, batch_id: int) -> None:
         table.commit(centroids.assign(batch), batch_id)

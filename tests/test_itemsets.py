@@ -68,3 +68,10 @@ def test_support_is_counted_for_sets_of_any_size_and_with_unknown_items(spark, r
         frame(spark, [(s,) for s in sets], "items array<long>"), frame(spark, rows, SCHEMA)
     )
     assert_rows(counted, [(s, sum(basket.issuperset(s) for basket in baskets)) for s in sets])
+
+
+def test_only_equal_sets_share_an_original(spark):
+    sets = {5: [1, 2], 3: [2, 1], 4: [1], 6: range(30), 7: [*range(29), 99]}
+    rows = [(set_id, item) for set_id, items in sets.items() for item in items]
+    found = containment.originals(frame(spark, rows, "set_id long, item long"))
+    assert_rows(found, [(5, 3), (3, 3), (4, 4), (6, 6), (7, 7)])

@@ -7,10 +7,11 @@ from tastemill.jobs.averages import movie_report
 from tastemill.jobs.clusters import cluster_report
 from tastemill.jobs.itemsets import frequent_sets
 from tastemill.operators.factorization import FactorModel
+from tastemill.queries.holdout import HOLDOUT_TRUTH_SQL
 from tastemill.sources import reports
 from tastemill.sources.inputs import as_ratings
 from tastemill.sources.text import RejectedLineError
-from tests.comparing import report_text
+from tests.comparing import assert_matches_sql, report_text
 from tests.datasets import frame
 
 USERS = ["1::M::25::4::QA-1", "2::M::30::4::QA-1", "3::F::41::0::QB-2", "4::Male", "5::Female"]
@@ -47,6 +48,18 @@ def test_genre_averages_are_neither_split_nor_quoted(run, tmp_path):
     assert report_text(tmp_path / "out") == expected
 
 
+def test_the_genre_report_reads_the_merged_catalogue(run, tmp_path):
+    run("merge-catalog", ["1::A::Drama", "2::B::Crime"], "@catalog", "@quarantine")
+    run("merge-catalog", ["2::B::Comedy", "broken"], "@catalog", "@quarantine")
+    run("genre-averages", ["1::1::5", "1::2::4"], USERS, "@catalog", "@out")
+    assert report_text(tmp_path / "out") == "Comedy,M,4.0\nDrama,M,5.0\n"
+
+
+def test_an_analysis_is_written_as_a_table(spark, run, small_dir, tmp_path):
+    run("analyze", "holdout.holdout_truth", small_dir, "@out")
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "out")), HOLDOUT_TRUTH_SQL, small_dir)
+
+
 def test_a_bad_line_stops_a_job_until_the_delivery_is_ingested(run, tmp_path):
     ratings = ["1::10::5", "1;10;4"]
     with pytest.raises(RejectedLineError, match="line 2: missing_field"):

@@ -79,7 +79,7 @@ def test_every_line_is_ingested_exactly_once(spark, rough_dir, tmp_path, interru
     ledger = interrupted(deliveries.ingest_ratings(stream, f"{tmp_path}/job"))
     assert_matches_sql(ledger, streams.RATING_FILE_LEDGER_SQL, rough_dir)
 
-    typed, quarantine = deliveries.ingested_tables(stream, f"{tmp_path}/job")
+    typed, quarantine = deliveries.ingested_tables(spark, f"{tmp_path}/job")
     accepted = f"SELECT * EXCLUDE (status) FROM ({READ_RATINGS_DAT_SQL}) WHERE status = 'ok'"
     assert_matches_sql(typed.read(), accepted, rough_dir)
     origins = f"SELECT file_name, line_no, status FROM ({READ_RATINGS_DAT_SQL})"
@@ -94,7 +94,7 @@ def test_repeating_a_finished_backfill_counts_nothing_twice(spark, rough_dir, tm
 
 
 def test_a_running_job_takes_in_later_files_and_compacts_its_table(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("tastemill.streaming.job.COMPACT_EVERY", 2)
+    monkeypatch.setattr(versioned, "COMPACT_EVERY", 2)
 
     def deliver(rating, time):
         row = spark.sql(f"SELECT 1L user_id, 2L movie_id, {rating}D rating, {time} rated_at")
