@@ -6,7 +6,7 @@ inclusive, and no set size is left out.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemill.functions.numbers import quotient
@@ -90,16 +90,16 @@ def _divide_narrow(
     rows: DataFrame, counts: DataFrame, branch: Sequence[str], pivot: str
 ) -> tuple[DataFrame, DataFrame]:
     """The supports and rows of the sub-branches, named by `pivot`, from each basket's own pairs."""
-    rarest_first = F.sort_array(F.collect_list(F.struct("support", "item")))["item"]
+    commonest_first = Window.partitionBy("basket", *branch).orderBy(F.desc("support"), "item")
+    commoner = commonest_first.rowsBetween(Window.unboundedPreceding, -1)
     lists = materialize(
         rows.join(counts, [*branch, "item"])
-        .groupBy(*branch, "basket")
-        .agg(rarest_first.alias("items"))
-        .filter(F.size("items") > 1)
+        .withColumn("items", F.collect_list("item").over(commoner))
+        .filter(F.size("items") > 0)
+        .select(*branch, F.col("item").alias(pivot), "basket", "items")
     )
-    commoner = F.explode(F.slice("items", F.col("position") + 2, F.size("items"))).alias("item")
-    pivots = lists.select("*", F.posexplode("items").alias("position", pivot))
-    return _keep_frequent(pivots.select(*branch, pivot, "basket", commoner), [*branch, pivot])
+    together = lists.withColumn("item", F.explode("items")).drop("items")
+    return _keep_frequent(together, [*branch, pivot])
 
 
 def _divide_wide(

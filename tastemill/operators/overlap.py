@@ -10,7 +10,7 @@ looked up afterwards for the pairs that met. The result is exact.
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemill.plans.ordering import top_per_group
@@ -56,7 +56,7 @@ def overlaps(
         rows: one row per member and token. They are read several times, so pass a stored table.
         min_shared: the least overlap, as a number or an expression on the `by` columns.
         by: columns that divide the rows into independent problems.
-        value: a column that `sums` can refer to as `value_a` and `value_b`.
+        value: a column without nulls that `sums` can refer to as `value_a` and `value_b`.
         sums: further result columns, each the sum of an expression over the shared tokens.
         involving: a flag per member. Only pairs with a flagged member are returned, and that
             member comes first.
@@ -75,7 +75,8 @@ def overlaps(
     if hot_tokens is not None:
         certain = min_shared if certain_from is None else certain_from
         hot_rows, aside = _set_aside(rows.join(hot_tokens, [*by, "token"]), by, certain)
-        meeting = _without_aside(rows, hot_tokens, aside, by)
+        other_rows = rows.join(hot_tokens, [*by, "token"], "left_anti")
+        meeting = _without_aside(hot_rows, other_rows, aside, by)
 
     tiles = tiled(meeting, [*by, "token"], "member", F.col("n_members"), tile_members)
     pairs = _count_meetings(_partner_lists(tiles, by), prolific, by, min_shared, terms)
@@ -120,15 +121,18 @@ def _set_aside(hot_rows: DataFrame, by: Sequence[str], min_shared: int | Column)
 
 
 def _without_aside(
-    rows: DataFrame, hot_tokens: DataFrame, aside: DataFrame, by: Sequence[str]
+    hot_rows: DataFrame, other_rows: DataFrame, aside: DataFrame, by: Sequence[str]
 ) -> DataFrame:
-    """The rows on which members meet, with a bound on the token's members, and `n_aside`."""
+    """The rows on which members meet, with `n_aside`, and `n_members` left on each hot token."""
+    member, token = [*by, "member"], [*by, "token"]
+    kept = hot_rows.join(aside, member, "left").filter(
+        F.col("cut").isNull() | (F.struct("n_rows", "token") < F.col("cut"))
+    )
     return (
-        rows.join(hot_tokens, [*by, "token"], "left")
-        .join(aside, [*by, "member"], "left")
-        .filter(F.col("cut").isNull() | (F.struct("n_rows", "token") < F.col("cut")))
-        .withColumn("n_members", F.coalesce("n_rows", F.lit(1)))
-        .withColumn("n_aside", F.coalesce(F.array_size("aside"), F.lit(0)))
+        kept.join(summarize(kept, token, n_members=F.count("*")), token)
+        .unionByName(other_rows.join(aside, member, "left"), allowMissingColumns=True)
+        .select(*other_rows.columns, "n_members", F.array_size("aside").alias("n_aside"))
+        .fillna({"n_members": 1, "n_aside": 0})
     )
 
 
@@ -137,21 +141,13 @@ def _partner_lists(tiles: DataFrame, by: Sequence[str]) -> DataFrame:
 
     Shuffling these lists costs a fraction of shuffling one row per pair.
     """
-    entry = F.struct((~F.col("wanted")).alias("passive"), "member", "value", "n_aside")
-    later = F.col("position") + 2, F.size("members")
+    backwards = Window.partitionBy("token", *by, *TILE).orderBy("wanted", F.desc("member"))
+    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
+    lists = {f"{name}s": F.collect_list(name).over(later) for name in ("member", "value")}
     return (
-        tiles.groupBy(*by, "token", *TILE)
-        .agg(
-            F.sort_array(F.collect_list(entry)).alias("all"),
-            F.count_if("wanted").alias("n_wanted"),
-        )
-        .select(*by, "token", *TILE, "n_wanted", "all.member", "all.value", "all.n_aside")
-        .withColumnsRenamed({"member": "members", "value": "values"})
-        .select("*", F.posexplode("members").alias("position", "member_a"))
-        .filter(F.col("position") < F.least("n_wanted", F.size("members") - 1))
-        .withColumn("value_a", F.get("values", "position"))
-        .withColumn("n_aside", F.get("n_aside", "position"))
-        .withColumns({name: F.slice(name, *later) for name in ("members", "values")})
+        tiles.withColumns(lists)
+        .filter(F.col("wanted") & (F.size("members") > 0))
+        .withColumnsRenamed({"member": "member_a", "value": "value_a"})
     )
 
 
