@@ -74,4 +74,5 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
     elif parameter.annotation is bool:
         command.add_argument(option, action="store_true")
     else:
-        command.add_argument(option, type=convert, default=parameter.default, help="%(default)s")
+        hint = "a location" if parameter.default is None else "default: %(default)s"
+        command.add_argument(option, type=convert, default=parameter.default, help=hint)

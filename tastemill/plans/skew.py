@@ -52,7 +52,7 @@ def suffixed(rows: DataFrame, suffix: str, keep: Sequence[str] = ()) -> DataFram
 def salted_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], tile_members: int = TILE_MEMBERS
 ) -> DataFrame:
-    """An inner join of two stored tables whose result is far larger than they are.
+    """An inner join whose result is far larger than its inputs, which it reads twice.
 
     Adaptive execution finds hot keys by their input bytes, and so overlooks these. A key with many
     rows is salted on both sides instead, and every two salts meet under a join key of their own.

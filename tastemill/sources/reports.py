@@ -9,9 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.functions.numbers import full_text, short_text
+from tastemill.functions.numbers import full_text, quotient, short_text
 from tastemill.operators.evaluation import ERROR_BUCKETS
-from tastemill.plans.skew import task_count
+from tastemill.plans.ordering import numbered
+from tastemill.plans.skew import summarize, task_count
 from tastemill.plans.stages import union_all
 from tastemill.sources.filesystem import replacing
 
@@ -23,6 +24,9 @@ CLUSTER_CLOSING = "Number of points in this cluster:%d\n"
 MISASSIGNED_LINE = "Number of points wrongly assigned:%d"
 NO_LABEL = "None"
 
+# A line is built in one task. A longer list ends its line with a comma and goes on in the next.
+LINE_ENTRIES = 5_000_000
+
 
 def write_averages(averages: DataFrame, key: str, path: str) -> None:
     """Lines of 'key,gender,mean', ordered by key and gender."""
@@ -47,11 +51,8 @@ def write_error_summary(summary: DataFrame, path: str) -> None:
 
 def write_itemsets(itemsets: DataFrame, path: str) -> None:
     """One line per set size, such as '(4, 17), (4, 23)', with the sets in numeric order."""
-    by_size = itemsets.groupBy(F.size("items").alias("set_size")).agg(
-        F.sort_array(F.collect_list("items")).alias("sets")
-    )
-    line = F.array_join(F.transform("sets", lambda items: _listed("(%s)", items)), ", ")
-    _write(by_size, line, ["set_size"], path)
+    entries = itemsets.select(F.size("items"), "items", _listed("(%s)", F.col("items")))
+    _write_lists(entries, "", "", path)
 
 
 def write_betweenness(scores: DataFrame, path: str) -> None:
@@ -61,10 +62,8 @@ def write_betweenness(scores: DataFrame, path: str) -> None:
 
 def write_communities(members: DataFrame, path: str) -> None:
     """One line per community, such as '[7, 42]', ordered by smallest member."""
-    communities = members.groupBy("community_id").agg(
-        F.sort_array(F.collect_list("user_id")).alias("members")
-    )
-    _write(communities, _listed("[%s]", F.col("members")), ["community_id"], path)
+    entries = members.select("community_id", "user_id", F.col("user_id").cast("string"))
+    _write_lists(entries, "[", "]", path)
 
 
 def write_clusters(members: DataFrame, path: str) -> None:
@@ -106,5 +105,28 @@ def _listed(brackets: str, values: Column) -> Column:
     return F.format_string(brackets, F.array_join(values.cast("array<string>"), ", "))
 
 
+def _write_lists(entries: DataFrame, opening: str, closing: str, path: str) -> None:
+    """Write rows of a list's key, an entry's sort key and its text as comma-separated lists."""
+    entries = entries.toDF("list", "order", "text")
+    lengths = summarize(entries, ["list"], length=F.count("*"))
+    if lengths.filter(F.col("length") > LINE_ENTRIES).isEmpty():
+        part, goes_on = F.lit(0), F.lit(False)
+    else:
+        entries = numbered(entries, "position", ["order"], ["list"]).join(lengths, "list")
+        part = quotient(F.col("position"), LINE_ENTRIES)
+        goes_on = (part + 1) * LINE_ENTRIES < F.col("length")
+    lines = (
+        entries.withColumns({"part": part, "goes_on": goes_on})
+        .groupBy("list", "part", "goes_on")
+        .agg(F.sort_array(F.collect_list(F.struct("order", "text")))["text"].alias("texts"))
+    )
+    line = F.concat(
+        F.when(F.col("part") == 0, opening).otherwise(""),
+        F.array_join("texts", ", "),
+        F.when(F.col("goes_on"), ",").otherwise(closing),
+    )
+    _write(lines, line, ["list", "part"], path)
+
+
 def _write(rows: DataFrame, line: Column, order: Sequence[str | Column], path: str) -> None:
     replacing(rows.orderBy(*order).select(line), path).text(path)

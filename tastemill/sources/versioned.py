@@ -25,7 +25,7 @@ class VersionedTable:
     A commit writes only its own rows, and counts once its marker file exists, so a stopped writer
     leaves the earlier state intact. With a `key`, readers get each key's newest row; without one,
     rows add up. A table that `compacts` writes a snapshot now and then. Nothing is ever deleted:
-    folders older than the last snapshot are no longer read, and a retention policy may take them.
+    folders older than the last two snapshots are not needed, and a retention policy may take them.
     """
 
     spark: SparkSession

@@ -130,6 +130,13 @@ def test_communities_and_betweenness(run, tmp_path):
     assert report_text(tmp_path / "groups") == "[1, 2, 3]\n[9, 10, 11]\n"
 
 
+def test_a_list_too_long_for_one_line_goes_on_in_the_next(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(reports, "LINE_ENTRIES", 3)
+    rows = [*((8, user) for user in range(8, 15)), (1, 1), (1, 2), (1, 30)]
+    reports.write_communities(frame(spark, rows, "community_id long, user_id long"), str(tmp_path))
+    assert report_text(tmp_path) == "[1, 2, 30]\n[8, 9, 10,\n11, 12, 13,\n14]\n"
+
+
 def test_each_point_file_gets_its_own_cluster_report(run, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "a").write_text("0,0,0,0,x\n1,0,0,0,y\n\n2,0,0,0, y\n10,0,0,.5,z\n")
