@@ -4,16 +4,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+# The plans count on these. They can be set on a running session.
+PLAN_SETTINGS = {
     # Split a hot join key even when the next operator has to shuffle again because of it.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Iterative jobs build many similar plans: keep their generated code, skip call-site capture.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Rows may be long, so batches for Python workers are bounded in bytes as well as in rows.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
     # Streaming state grows with the number of ratings, so it is kept on disk and not in the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -21,6 +17,15 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+SETTINGS = {
+    **PLAN_SETTINGS,
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Iterative jobs build many similar plans: keep their generated code, skip call-site capture.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and partitions are left to `spark-submit`."""
@@ -29,3 +34,11 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
         .config(map={**SETTINGS, **(settings or {})})
         .getOrCreate()
     )
+
+
+def tuned(spark: SparkSession) -> SparkSession:
+    """Give a session that was built elsewhere the `PLAN_SETTINGS` that its owner left unset."""
+    for key, value in PLAN_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
