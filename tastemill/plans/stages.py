@@ -11,7 +11,8 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tastemill.sources.filesystem import locate
 
@@ -49,6 +50,13 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def with_overall(rows: DataFrame, **aggregates: Column) -> DataFrame:
+    """Store `rows`, and add each numeric aggregate over all of them to every row."""
+    rows = materialize(rows)
+    values = rows.agg(*aggregates.values()).first()
+    return rows.withColumns({name: F.lit(x).cast("double") for name, x in zip(aggregates, values)})
+
+
 @contextmanager
 def temporary_stages(spark: SparkSession) -> Iterator[None]:
     """Put the block's stages into a new folder of their own, and remove it afterwards."""

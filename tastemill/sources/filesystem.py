@@ -1,5 +1,7 @@
 """Access to whichever file system a path names, with the session's Hadoop settings."""
 
+from collections.abc import Iterable
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -27,9 +29,37 @@ def replacing(rows: DataFrame, location: str) -> DataFrameWriter:
 
     Anything else there is refused, so that a mistyped location cannot wipe out unrelated files.
     """
+    protect_inputs(rows.sparkSession, [rows], [location])
     filesystem, path = locate(rows.sparkSession, location)
     if filesystem.exists(path) and len(filesystem.listStatus(path)):
         _, traces = locate(rows.sparkSession, f"{location}/{{_SUCCESS,_temporary,part-*}}")
         if not filesystem.globStatus(traces):
             raise FileExistsError(f"{location} holds something other than an earlier output")
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
+
+def protect_inputs(
+    spark: SparkSession, inputs: Iterable[DataFrame | str], outputs: Iterable[str | None]
+) -> None:
+    """Refuse an output location that is one of the inputs, holds one, or lies inside one."""
+    read = [f"{root.rstrip('/')}/" for source in inputs for root in _roots(spark, source)]
+    for output in filter(None, outputs):
+        filesystem, path = locate(spark, output)
+        written = f"{filesystem.makeQualified(path).toString().rstrip('/')}/"
+        for root in read:
+            if root.startswith(written) or written.startswith(root):
+                raise FileExistsError(f"the output {output} overlaps the input {root[:-1]}")
+
+
+def _roots(spark: SparkSession, source: DataFrame | str) -> list[str]:
+    """The files and folders that a pattern matches, or that a DataFrame was opened on."""
+    if isinstance(source, str):
+        return matching_paths(spark, source)
+
+    def members(sequence: JavaObject) -> list[JavaObject]:
+        return [sequence.apply(place) for place in range(sequence.size())]
+
+    leaves = members(source._jdf.queryExecution().analyzed().collectLeaves())
+    relations = [leaf.relation() for leaf in leaves if leaf.nodeName() == "LogicalRelation"]
+    on_files = [r for r in relations if r.getClass().getSimpleName() == "HadoopFsRelation"]
+    return [root.toString() for r in on_files for root in members(r.location().rootPaths())]

@@ -1,9 +1,11 @@
 """The text reports.
 
 A report is a folder of part files, sorted and written in parallel. Read in the order of their
-names (`cat part-*`), they are the report. Writing one replaces whatever an earlier run left.
+names (`cat part-*`), they are the report; a long line runs on from one part into the next.
+Writing a report replaces whatever an earlier run left.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +15,7 @@ from tastemill.functions.numbers import full_text, quotient, short_text
 from tastemill.operators.evaluation import ERROR_BUCKETS
 from tastemill.plans.ordering import numbered
 from tastemill.plans.skew import summarize, task_count
-from tastemill.plans.stages import union_all
+from tastemill.plans.stages import materialize, union_all
 from tastemill.sources.filesystem import replacing
 
 # The fixed wording of the reports.
@@ -24,8 +26,9 @@ CLUSTER_CLOSING = "Number of points in this cluster:%d\n"
 MISASSIGNED_LINE = "Number of points wrongly assigned:%d"
 NO_LABEL = "None"
 
-# A line is built in one task. A longer list ends its line with a comma and goes on in the next.
-LINE_ENTRIES = 5_000_000
+# A task writes this many list entries, or more if five digits could not number the part files.
+TASK_ENTRIES = 500_000
+_MAX_STRETCHES = 50_000
 
 
 def write_averages(averages: DataFrame, key: str, path: str) -> None:
@@ -106,26 +109,45 @@ def _listed(brackets: str, values: Column) -> Column:
 
 
 def _write_lists(entries: DataFrame, opening: str, closing: str, path: str) -> None:
-    """Write rows of a list's key, an entry's sort key and its text as comma-separated lists."""
+    """Write rows of a list's key, an entry's sort key and its text as one line per list.
+
+    The entries are cut into stretches of equal length, each with two part files. The first has the
+    lists that end in the stretch. The second has the list that runs on, if any, and is written with
+    the separator of entries in place of the line feed.
+    """
     entries = entries.toDF("list", "order", "text")
-    lengths = summarize(entries, ["list"], length=F.count("*"))
-    if lengths.filter(F.col("length") > LINE_ENTRIES).isEmpty():
-        part, goes_on = F.lit(0), F.lit(False)
+    n_entries = entries.count()
+    length = max(TASK_ENTRIES, math.ceil(n_entries / _MAX_STRETCHES))
+    n_stretches = max(1, math.ceil(n_entries / length))
+    if n_stretches == 1:
+        entries = entries.withColumns(dict.fromkeys(["stretch", "first", "last"], F.lit(0)))
     else:
-        entries = numbered(entries, "position", ["order"], ["list"]).join(lengths, "list")
-        part = quotient(F.col("position"), LINE_ENTRIES)
-        goes_on = (part + 1) * LINE_ENTRIES < F.col("length")
-    lines = (
-        entries.withColumns({"part": part, "goes_on": goes_on})
-        .groupBy("list", "part", "goes_on")
-        .agg(F.sort_array(F.collect_list(F.struct("order", "text")))["text"].alias("texts"))
-    )
-    line = F.concat(
-        F.when(F.col("part") == 0, opening).otherwise(""),
-        F.array_join("texts", ", "),
-        F.when(F.col("goes_on"), ",").otherwise(closing),
-    )
-    _write(lines, line, ["list", "part"], path)
+        entries = numbered(entries, "position", ["list", "order"])
+        entries = materialize(entries.withColumn("stretch", quotient(F.col("position"), length)))
+        extents = summarize(entries, ["list"], first=F.min("stretch"), last=F.max("stretch"))
+        entries = entries.join(extents, "list")
+    runs_on = F.col("stretch") < F.col("last")
+
+    def pieces(rows: DataFrame, ending: str) -> DataFrame:
+        start = F.when(F.col("stretch") == F.col("first"), opening).otherwise("").alias("start")
+        texts = F.sort_array(F.collect_list(F.struct("order", "text")))["text"]
+        return (
+            rows.withColumn("part", (2 * F.col("stretch") + runs_on.cast("int")).cast("int"))
+            .repartitionById(2 * n_stretches - 1, "part")
+            .groupBy("part", "list", start)
+            .agg(F.array_join(texts, ", ").alias("texts"))
+            .sortWithinPartitions("list")
+            .select(F.concat("start", "texts", F.lit(ending)))
+        )
+
+    ended = pieces(entries.filter(~runs_on), closing)
+    if n_stretches == 1:
+        replacing(ended, path).text(path)
+    else:
+        unended = replacing(pieces(entries.filter(runs_on), ""), path)
+        unended.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        unended.text(path, lineSep=", ")
+        ended.write.mode("append").text(path)
 
 
 def _write(rows: DataFrame, line: Column, order: Sequence[str | Column], path: str) -> None:
