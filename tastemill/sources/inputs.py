@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastemill.plans.stages import materialize
+from tastemill.session import tuned
 from tastemill.sources import text
 from tastemill.sources.layouts import Layout
 from tastemill.sources.versioned import VersionedTable
@@ -16,16 +16,13 @@ def load(spark: SparkSession, source: Source, layout: Layout) -> DataFrame:
     Text must fit `layout` throughout, so that no job silently reports on a part of its input.
     Pass a dirty delivery through `jobs.deliveries.ingest` first.
     """
-    if (table := _as_table(spark, source)) is not None:
-        return table
-    validated = materialize(text.validate(text.read_lines(spark, source), layout))
-    text.refuse(text.rejected(validated))
-    return text.accepted(validated, layout)
+    table = _as_table(tuned(spark), source)
+    return text.read_rows(spark, source, layout) if table is None else table
 
 
 def load_lines(spark: SparkSession, source: Source) -> DataFrame:
     """The raw lines of a delivery: a table of `file_name, line_no, line`, or text files."""
-    table = _as_table(spark, source)
+    table = _as_table(tuned(spark), source)
     return text.read_lines(spark, source) if table is None else table
 
 

@@ -80,8 +80,12 @@ def _time(text: Column) -> Column:
     return F.lit("1970-01-01").cast("timestamp_ntz") + elapsed
 
 
+def _number(text: Column) -> Column:
+    return _read_as(text, _NUMBER, "double")
+
+
 def _coordinates(*texts: Column) -> Column:
-    numbers = F.array(*(_read_as(text, _NUMBER, "double") for text in texts))
+    numbers = F.array(*map(_number, texts))
     return F.when(F.forall(numbers, is_finite), numbers)
 
 
@@ -98,8 +102,14 @@ RATINGS_DAT = Layout("::", _RATING_FIELDS)
 USERS_DAT = Layout("::", (_USER, Field("gender", _verbatim)))
 MOVIES_DAT = Layout("::", (_MOVIE, Field("title", _verbatim), Field("genres", _verbatim)))
 RATINGS_CSV = Layout(",", _RATING_FIELDS, has_header=True)
+PAIRS_DAT = Layout("::", (_USER, _MOVIE))
 PAIRS_CSV = Layout(",", (_USER, _MOVIE), has_header=True)
 
+# Jobs take any number as a rating, and leave out those off the scale just as they do in a table.
+_LOG_FIELDS = (_USER, _MOVIE, Field("rating", _number, "bad_rating"))
+RATING_LOG_DAT = Layout("::", _LOG_FIELDS)
+RATING_LOG_CSV = Layout(",", _LOG_FIELDS, has_header=True)
+
 
 def labeled_points(dims: int = 4) -> Layout:
     """Headerless lines of `dims` coordinates and a label."""

@@ -22,6 +22,8 @@ MISSING_FIELD = "missing_field"
 # A long file is numbered in stretches of this many lines, each in a task of its own.
 STRETCH_LINES = 1_000_000
 
+_BYTE_ORDER_MARK = "\ufeff"
+
 
 class RejectedLineError(ValueError):
     """A strict read met a line that does not fit its layout."""
@@ -30,19 +32,32 @@ class RejectedLineError(ValueError):
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a file, a glob pattern or a folder tree, numbered from 1 within each file.
 
-    Large files are read in parallel splits. Carriage returns are kept; Spark's reader drops a
-    byte order mark at the start of a file.
+    Large files are read in parallel splits. Carriage returns and byte order marks are kept.
     """
-    splits = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("read_order"),
-        F.col("value").alias("line"),
-    )
-    lines = numbered(
-        materialize(splits), "line_no", ["read_order"], ["file_name"], F.col("split_start")
-    )
-    return lines.select("file_name", (F.col("line_no") + 1).alias("line_no"), "line")
+    marked = materialize(_marked_files(spark, path))
+    lines = _with_line_numbers(_read_splits(spark, path)).join(marked, ORIGIN, "left")
+    return lines.select(*ORIGIN, F.concat_ws("", "mark", "line").alias("line"))
+
+
+def read_rows(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
+    """The typed rows of text files that must fit `layout` throughout; byte order marks are ignored.
+
+    The text is checked in one pass, and then parsed where it lies. Its lines are numbered only if
+    the layout counts them, or to name a fault.
+    """
+    lines = _read_splits(spark, path).withColumn("line", F.ltrim("line", F.lit(_BYTE_ORDER_MARK)))
+    if not layout.counter:
+        body = lines.filter(trimmed(F.col("line")) != "")
+        if layout.has_header:
+            first_splits = lines.filter(F.col("split_start") == 0).groupBy("file_name")
+            headers = materialize(first_splits.agg(F.min_by("line", "read_order").alias("line")))
+            body = body.join(headers, ["file_name", "line"], "left_anti")
+        judged = _judge(body.select("line"), layout)
+        if judged.agg(F.count_if(F.col("status") != OK)).first()[0] == 0:
+            return judged.select(*layout.columns)
+    validated = materialize(validate(_with_line_numbers(lines), layout))
+    refuse(rejected(validated))
+    return accepted(validated, layout)
 
 
 def validate(lines: DataFrame, layout: Layout) -> DataFrame:
@@ -55,19 +70,8 @@ def validate(lines: DataFrame, layout: Layout) -> DataFrame:
     if layout.has_header:
         headers = materialize(lines.filter(F.col("line_no") == 1).select("file_name", "line"))
         lines = lines.join(headers, ["file_name", "line"], "left_anti")
-    content = F.regexp_replace("line", r"\r\z", "")
-    split = lines.select(*ORIGIN, "line", F.split(content, layout.separator).alias("parts"))
-
-    parts = (F.get("parts", position) for position in count())
-    values = [field.parse(*islice(parts, field.width)).alias(field.name) for field in layout.fields]
-    n_required = sum(field.width for field in layout.fields if field.required)
-    status = F.when(trimmed(F.col("line")) == "", BLANK)
-    status = status.when(F.size("parts") < n_required, MISSING_FIELD)
-    for field in layout.fields:
-        if field.fault:
-            status = status.when(F.col(field.name).isNull(), field.fault)
-    judged = split.select("*", *values).withColumn("status", status.otherwise(OK))
-    return judged.withColumn("line", F.when(F.col("status") != OK, F.col("line"))).drop("parts")
+    judged = _judge(lines.select(*ORIGIN, "line"), layout)
+    return judged.withColumn("line", F.when(F.col("status") != OK, F.col("line")))
 
 
 def accepted(validated: DataFrame, layout: Layout) -> DataFrame:
@@ -89,3 +93,51 @@ def refuse(rejected_lines: DataFrame) -> None:
     first = rejected_lines.orderBy(*ORIGIN).first()
     if first is not None:
         raise RejectedLineError(f"{first.file_name}, line {first.line_no}: {first.status}")
+
+
+def _read_splits(spark: SparkSession, path: str) -> DataFrame:
+    """The lines as Spark reads them, which is without a byte order mark at the start of a file."""
+    return spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("read_order"),
+        F.col("value").alias("line"),
+    )
+
+
+def _marked_files(spark: SparkSession, path: str) -> DataFrame:
+    """The origin of each first line that starts with a byte order `mark`.
+
+    With the mark as the line separator, such a file starts with an empty line. All longer lines are
+    skipped by the reader, so that no file is ever held in memory.
+    """
+    limit = len(_BYTE_ORDER_MARK.encode()) + 1
+    return (
+        spark.read.option("mapreduce.input.linerecordreader.line.maxlength", limit)
+        .text(path, lineSep=_BYTE_ORDER_MARK, recursiveFileLookup=True)
+        .filter((F.col("_metadata.file_block_start") == 0) & (F.col("value") == ""))
+        .select(F.col("_metadata.file_path"), F.lit(1).cast("bigint"), F.lit(_BYTE_ORDER_MARK))
+        .toDF(*ORIGIN, "mark")
+        .distinct()
+    )
+
+
+def _with_line_numbers(splits: DataFrame) -> DataFrame:
+    lines = numbered(
+        materialize(splits), "line_no", ["read_order"], ["file_name"], F.col("split_start")
+    )
+    return lines.select("file_name", (F.col("line_no") + 1).alias("line_no"), "line")
+
+
+def _judge(lines: DataFrame, layout: Layout) -> DataFrame:
+    content = F.regexp_replace("line", r"\r\z", "")
+    split = lines.withColumn("parts", F.split(content, layout.separator))
+    parts = (F.get("parts", position) for position in count())
+    values = [field.parse(*islice(parts, field.width)).alias(field.name) for field in layout.fields]
+    n_required = sum(field.width for field in layout.fields if field.required)
+    status = F.when(trimmed(F.col("line")) == "", BLANK)
+    status = status.when(F.size("parts") < n_required, MISSING_FIELD)
+    for field in layout.fields:
+        if field.fault:
+            status = status.when(F.col(field.name).isNull(), field.fault)
+    return split.select("*", *values).withColumn("status", status.otherwise(OK)).drop("parts")

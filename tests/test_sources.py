@@ -13,6 +13,7 @@ from tastemill.sources import layouts, text
 from tastemill.sources.versioned import VersionedTable
 from tests.comparing import assert_rows
 from tests.datasets import frame
+from tests.plans import executed_plan
 
 
 def test_lines_keep_their_numbers_across_splits_files_and_folders(spark, tmp_path):
@@ -48,6 +49,23 @@ def test_a_folder_is_split_into_a_typed_table_and_a_quarantine(spark, tmp_path):
     assert_rows(spark.read.parquet(table).drop("file_name"), accepted)
 
 
+def test_a_byte_order_mark_belongs_to_the_first_line_as_it_does_in_a_table(spark, tmp_path):
+    files = {"marked": "\ufeffu,m\n1,2\n\ufeffu,m\nu,m\n", "plain": "u,m\n\ufeffu,m\nu,m\n"}
+    for name, content in files.items():
+        (tmp_path / name).write_text(content, encoding="utf-8")
+    judged = text.validate(text.read_lines(spark, str(tmp_path)), layouts.PAIRS_CSV)
+    found = judged.select(F.substring_index("file_name", "/", -1), "line_no", "status")
+    assert_rows(found, [("marked", 2, "ok"), ("marked", 4, "bad_id"), ("plain", 2, "bad_id")])
+
+
+def test_sound_text_is_neither_copied_nor_shuffled(spark, tmp_path, written_plans):
+    (tmp_path / "ratings.dat").write_text("1::2::3\n\n4::5::10\n")
+    rows = text.read_rows(spark, str(tmp_path), layouts.RATING_LOG_DAT)
+    assert_rows(rows, [(1, 2, 3.0), (4, 5, 10.0)])
+    assert not written_plans
+    assert "Exchange" not in executed_plan(rows)
+
+
 def test_merging_is_idempotent_and_an_older_delivery_changes_nothing(spark, tmp_path):
     def merge(*lines):
         rows = [("ratings.dat", no, line) for no, line in enumerate(lines, start=1)]
