@@ -16,6 +16,7 @@ COMPACT_EVERY = 50
 _MARKER = "_COMMITTED"
 _CHANGES = "changes"
 _SNAPSHOT = "snapshot"
+_SEED = "seed"
 
 
 @dataclass(frozen=True)
@@ -62,16 +63,28 @@ class VersionedTable:
             self.compact()
         return True
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before a version."""
+    def seed(self, rows: DataFrame) -> None:
+        """Give the table the rows that it holds before its first version, unless it has them."""
+        if not self._committed(_SEED):
+            self._write(rows, _SEED, -1)
+
+    def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The current rows, or the rows as they were before a version.
+
+        Given a stored table `among`, only its keys are read, and only their versions are merged.
+        """
         versions = [v for v in self.versions() if before is None or v < before]
         base = max(set(versions).intersection(self._committed(_SNAPSHOT)), default=-1)
         folders = [self._folder(_CHANGES, version) for version in versions if version > base]
         if base >= 0:
             folders.append(self._folder(_SNAPSHOT, base))
+        elif self._committed(_SEED):
+            folders.append(self._folder(_SEED, base))
 
         names = self.schema.names
         rows = self._read(*folders)
+        if among is not None:
+            rows = rows.join(among.select(*self.key), list(self.key), "left_semi")
         if self.key and len(folders) > 1:
             newest = [F.max_by(n, "version").alias(n) for n in names if n not in self.key]
             rows = rows.groupBy(*self.key).agg(*newest)

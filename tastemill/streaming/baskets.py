@@ -13,6 +13,7 @@ from tastemill.operators.baskets import rated_pairs
 from tastemill.operators.containment import containing_baskets, originals, watched_items
 from tastemill.operators.corating import MIN_SHARED
 from tastemill.operators.overlap import overlaps
+from tastemill.plans.ordering import top_per_group
 from tastemill.plans.skew import summarize
 from tastemill.plans.stages import materialize
 from tastemill.sources.versioned import VersionedTable
@@ -25,12 +26,9 @@ def corating_edges(ratings: DataFrame, folder: str, min_shared: int = MIN_SHARED
     edges = VersionedTable(ratings.sparkSession, f"{folder}/result", schema, ["src", "dst"])
 
     def link(batch: DataFrame, batch_id: int) -> None:
-        pairs = _grow_baskets(batch, batch_id, folder)
-        active = summarize(pairs.filter("is_new"), ["user_id"], is_active=F.lit(True))
-        pairs = pairs.join(active, "user_id", "left").fillna({"is_active": False})
-        movies = summarize(pairs.filter("is_active"), ["movie_id"], n_active=F.count("*"))
+        pairs, grown = _grow_baskets(batch, batch_id, folder)
         touched = overlaps(
-            materialize(pairs.join(movies, "movie_id", "left_semi")),
+            materialize(_within_reach(pairs, grown, min_shared)),
             "user_id",
             "movie_id",
             min_shared,
@@ -58,34 +56,57 @@ def set_support(ratings: DataFrame, candidate_sets: DataFrame, folder: str) -> S
         F.count_distinct("movie_id").alias("set_size"), F.lit(0).cast("bigint").alias("support")
     )
     supports = VersionedTable(sets.sparkSession, f"{folder}/result", unmatched.schema, ["set_id"])
+    supports.seed(unmatched)
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        pairs = _grow_baskets(batch.join(watched, "movie_id", "left_semi"), batch_id, folder)
-        gains = listings.join(_gains(sets, pairs).toDF("original", "gain"), "original")
-        if batch_id == 0:
-            changed = unmatched.join(gains, "set_id", "left").fillna({"gain": 0})
-        else:
-            changed = supports.read(before=batch_id).join(gains, "set_id")
+        _, grown = _grow_baskets(batch.join(watched, "movie_id", "left_semi"), batch_id, folder)
+        gains = materialize(listings.join(_gains(sets, grown).toDF("original", "gain"), "original"))
+        changed = supports.read(before=batch_id, among=gains).join(gains, "set_id")
         supports.commit(changed.withColumn("support", F.col("support") + F.col("gain")), batch_id)
 
     return StreamJob(ratings, folder, count, supports)
 
 
-def _gains(sets: DataFrame, pairs: DataFrame) -> DataFrame:
+def _gains(sets: DataFrame, grown: DataFrame) -> DataFrame:
     """How many more baskets hold each set: the grown baskets count once, their former selves -1."""
-    active = summarize(pairs.filter("is_new"), ["user_id"], n_new=F.count("*"))
     signs = F.when(F.col("is_new"), F.lit([1])).otherwise(F.lit([1, -1]))
-    baskets = pairs.join(active, "user_id", "left_semi").select(*PAIR, F.explode(signs))
-    baskets = materialize(baskets.toDF("basket", "item", "sign"))
+    baskets = grown.select(*PAIR, F.explode(signs)).toDF("basket", "item", "sign")
     held = containing_baskets(sets.withColumn("sign", F.explode(F.lit([1, -1]))), baskets, ["sign"])
     return held.groupBy("set_id").agg(F.sum("sign").alias("gain")).filter(F.col("gain") > 0)
 
 
-def _grow_baskets(batch: DataFrame, batch_id: int, folder: str) -> DataFrame:
-    """Store the batch's new pairs, and return all pairs so far, marked `is_new`."""
-    arrived = rated_pairs(batch)
+def _within_reach(pairs: DataFrame, grown: DataFrame, min_shared: int) -> DataFrame:
+    """The pairs that can count towards an edge of a grown basket, whose user `is_active`.
+
+    A partner shares a movie beyond the basket's `min_shared - 1` most popular ones, so the audience
+    of a hit is only counted.
+    """
+
+    def stored(rows: DataFrame, key: str) -> DataFrame:
+        return materialize(rows.select(key).distinct())
+
+    touched = pairs.join(stored(grown, "movie_id"), "movie_id", "left_semi")
+    ranked = grown.join(summarize(touched, ["movie_id"], n_users=F.count("*")), "movie_id")
+    hits = top_per_group(ranked, ["user_id"], [F.desc("n_users"), "movie_id"], min_shared - 1)
+    others = stored(grown.join(hits, PAIR, "left_anti"), "movie_id")
+    partners = stored(pairs.join(others, "movie_id", "left_semi"), "user_id")
+    active = summarize(grown, ["user_id"], is_active=F.lit(True))
+    reached = touched.join(partners, "user_id", "left_semi").join(active, "user_id", "left")
+    return reached.fillna({"is_active": False})
+
+
+def _grow_baskets(batch: DataFrame, batch_id: int, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Store the batch's new pairs. Return all pairs, and those of grown baskets, marked `is_new`.
+
+    History only ever meets stored tables of keys, so for a small batch Spark broadcasts those and
+    filters the history as it scans it.
+    """
+    arrived = materialize(rated_pairs(batch))
     baskets = VersionedTable(batch.sparkSession, f"{folder}/baskets", arrived.schema)
-    earlier = baskets.read(before=batch_id)
-    baskets.commit(arrived.join(earlier, PAIR, "left_anti"), batch_id)
+    earlier = baskets.read(before=batch_id).withColumn("is_new", F.lit(False))
+    senders = summarize(arrived, ["user_id"], n_arrived=F.count("*"))
+    known = materialize(earlier.join(senders, "user_id", "left_semi"))
+    baskets.commit(arrived.join(known, PAIR, "left_anti"), batch_id)
     added = baskets.changes(batch_id).withColumn("is_new", F.lit(True))
-    return added.unionByName(earlier.withColumn("is_new", F.lit(False)))
+    former = known.join(summarize(added, ["user_id"], n_new=F.count("*")), "user_id", "left_semi")
+    return added.unionByName(earlier), materialize(added.unionByName(former))

@@ -29,8 +29,8 @@ def ingest_ratings(lines: DataFrame, folder: str) -> StreamJob:
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         batch = materialize(batch)
-        tally = _tally(batch)
-        earlier = ledger.read(before=batch_id).join(tally, "file_name", "left_semi")
+        tally = materialize(_tally(batch))
+        earlier = ledger.read(before=batch_id, among=tally)
         sums = [F.sum(name).alias(name) for name in tally.columns[1:]]
         side_by_side(
             spark,

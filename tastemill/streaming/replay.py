@@ -22,7 +22,7 @@ def replay(rows: DataFrame, folder: str, n_batches: int = BATCHES) -> DataFrame:
         dealt = rows.withColumn("delivery", F.monotonically_increasing_id() % n_batches)
         replacing(dealt, folder).partitionBy("delivery").parquet(folder)
         create_marker(spark, f"{folder}/{_MARKER}")
-    n_files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
+    n_files = spark.read.load(folder, format="binaryFile").count()
     reader = spark.readStream.schema(rows.schema).options(
         recursiveFileLookup=True, maxFilesPerTrigger=max(1, math.ceil(n_files / n_batches))
     )

@@ -13,7 +13,9 @@ from tastemill.sources import versioned
 from tastemill.sources.tables import read_table
 from tastemill.streaming import baskets, deliveries, points, ratings
 from tastemill.streaming.replay import replay
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, assert_rows
+from tests.datasets import frame
+from tests.plans import largest_shuffle
 
 
 @pytest.fixture
@@ -67,6 +69,31 @@ def test_set_support(spark, rough_dir, tmp_path, interrupted):
     assert_matches_sql(result, streams.CANDIDATE_SET_SUPPORT_SQL, rough_dir)
 
 
+def test_sets_have_no_support_before_any_rating_arrives(spark, rough_dir, empty_dir, tmp_path):
+    stream = replay(read_table(spark, empty_dir, "ratings"), f"{tmp_path}/in")
+    sets = read_table(spark, rough_dir, "candidate_sets")
+    result = baskets.set_support(stream, sets, f"{tmp_path}/job").catch_up()
+    assert_rows(result.select("set_id", "support"), {(row.set_id, 0) for row in sets.collect()})
+
+
+@pytest.mark.parametrize(("watches_sets", "changes"), [(True, [(1, 3, 2)]), (False, [(0, 1, 3)])])
+def test_a_tiny_batch_does_not_shuffle_the_history(spark, tmp_path, request, watches_sets, changes):
+    """Everybody has rated one hit, and two movies of their own."""
+    history = spark.range(20_000).selectExpr("id", "explode(array(-1, 2 * id, 2 * id + 1))")
+    history = history.toDF("user_id", "movie_id")
+    if watches_sets:
+        sets = frame(spark, [(1, -1), (1, 2), (1, 3), (2, -1)], "set_id long, movie_id long")
+        job = baskets.set_support(history, sets, str(tmp_path))
+    else:
+        job = baskets.corating_edges(history, str(tmp_path))
+    job.handle_batch(history, 0)
+
+    plans = request.getfixturevalue("written_plans")
+    job.handle_batch(frame(spark, [(0, -1), (0, 2), (0, 3)], "user_id long, movie_id long"), 1)
+    assert_rows(job.table.changes(1), changes)
+    assert largest_shuffle(plans) < 100
+
+
 def test_nearest_centroid(spark, rough_dir, tmp_path, interrupted):
     rows = specimens(spark, rough_dir)
     stream, centroids = replay(rows, f"{tmp_path}/in"), LabelCentroids.fit(rows, 4)
