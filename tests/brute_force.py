@@ -118,3 +118,35 @@ def majority(labels):
     """The most frequent label that is not null, the smallest of equals."""
     counts = Counter(label for label in labels if label is not None)
     return min(counts, key=lambda label: (-counts[label], label), default=None)
+
+
+def silhouettes(vectors, k: int) -> list[tuple]:
+    """Each point's position, cluster, place in it, the cluster's size, and silhouette."""
+    _, clusters = linkage(vectors, k)
+    rows = []
+    for number, members in clusters.items():
+        for place, point in enumerate(members):
+            sums = {
+                other: sum(math.dist(vectors[point], vectors[member]) for member in clusters[other])
+                for other in clusters
+            }
+            within = sums.pop(number) / max(len(members) - 1, 1)
+            apart = min((sums[other] / len(clusters[other]) for other in sums), default=within)
+            fit = 0.0 if len(members) == 1 else (apart - within) / (max(within, apart) or 1)
+            rows.append((point, number, place, len(members), fit))
+    return rows
+
+
+def modularity(edges, community: dict) -> Fraction:
+    """The textbook modularity of one graph under a division of its vertices."""
+    degrees = Counter(community[vertex] for edge in edges for vertex in edge)
+    inner = Fraction(sum(community[a] == community[b] for a, b in edges), len(edges))
+    return inner - sum(Fraction(degree, 2 * len(edges)) ** 2 for degree in degrees.values())
+
+
+def best_merge(edges, community: dict) -> tuple[Fraction, dict]:
+    """The highest modularity that merging two linked communities, or none, gives, and how."""
+    links = sorted({(community[a], community[b]) for a, b in edges})
+    options = [{v: a if c == b else c for v, c in community.items()} for a, b in links]
+    best = max([community, *options], key=lambda option: modularity(edges, option))
+    return modularity(edges, best), best
