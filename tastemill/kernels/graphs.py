@@ -30,12 +30,17 @@ def path_counts(share: int, n_shares: int, src: np.ndarray, dst: np.ndarray) ->
 
 
 def betweenness(
-    share: int, n_shares: int, n_sources: int, src: np.ndarray, dst: np.ndarray
+    share: int, n_shares: int, n_sources: int, src: np.ndarray, dst: np.ndarray, *loads: np.ndarray
 ) -> Iterator[tuple]:
-    """Yield `(src, dst, credit)` columns for one share of `n_sources` random sources."""
+    """Yield `(src, dst, credit)` columns for one share of `n_sources` random sources.
+
+    `loads` are the numbers of vertices that each edge's two ends stand for.
+    """
     ids, a, b = _renumber(src, dst)
+    weights = np.empty(len(ids))
+    weights[a], weights[b] = loads
     sources = np.random.default_rng(_SAMPLE_SEED).permutation(len(ids))[share:n_sources:n_shares]
-    yield src, dst, _credits(a, b, len(ids), sources)
+    yield src, dst, _credits(a, b, weights, sources)
 
 
 def split(src: np.ndarray, dst: np.ndarray) -> Iterator[tuple]:
@@ -46,7 +51,7 @@ def split(src: np.ndarray, dst: np.ndarray) -> Iterator[tuple]:
     ids, a, b = _renumber(src, dst)
     n_removals = 0
     while not (roots := _roots(a, b, len(ids))).any():
-        tenths = np.floor(np.round(_credits(a, b, len(ids), np.arange(len(ids))) * 10, 6))
+        tenths = np.floor(np.round(_credits(a, b, np.ones(len(ids)), np.arange(len(ids))) * 10, 6))
         stays = tenths < tenths.max()
         a, b = a[stays], b[stays]
         n_removals += 1
@@ -133,11 +138,12 @@ def _searches(a: np.ndarray, b: np.ndarray, n_vertices: int, sources: np.ndarray
         yield chosen, paths, levels
 
 
-def _credits(a: np.ndarray, b: np.ndarray, n_vertices: int, sources: np.ndarray) -> np.ndarray:
+def _credits(a: np.ndarray, b: np.ndarray, weights: np.ndarray, sources: np.ndarray) -> np.ndarray:
     """Each edge's share of the shortest paths from `sources`, halved (Brandes, 2001)."""
     credit = np.zeros(len(a))
-    for _, paths, levels in _searches(a, b, n_vertices, sources):
-        flow_per_path = 1 / np.maximum(paths, 1)
+    for chosen, paths, levels in _searches(a, b, len(weights), sources):
+        n_pairs = np.outer(weights, np.resize(weights[chosen], _LANES)).ravel()
+        flow_per_path = n_pairs / np.maximum(paths, 1)
         for edges, starts, parent, child in reversed(levels):
             flow = flow_per_path[child]
             np.add.at(flow_per_path, parent, flow)

@@ -5,9 +5,9 @@ components that are left are judged by their modularity on the remaining edges.
 """
 
 import math
+from fractions import Fraction
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tastemill.functions.numbers import cut_to_tenths, quotient
@@ -27,6 +27,8 @@ from tastemill.plans.tasks import per_group
 # A step runs only while more than this many edges remain.
 MIN_EDGES = 1000
 
+_SHORTLIST = 16
+
 
 def score_edges(edges: DataFrame, by_float_division: bool = False) -> DataFrame:
     """Store the edges with their component, exact `betweenness` and one-decimal `score`."""
@@ -51,10 +53,13 @@ def modularity_sweep(
     exact sum is returned as `squares`. No step's graph is ever built. Instead the edges are added
     back by ascending score, and running totals of what each one changes give all steps at once.
     """
-    a, b = (F.col(name).cast("decimal(16,0)") for name in ("edges_a", "edges_b"))
+    a, b, size = (F.col(name).cast("decimal(16,0)") for name in ("edges_a", "edges_b", "n_edges"))
+    totals = F.count("*"), F.sum("n_edges"), F.max("n_edges"), F.sum(size * size)
+    components = scored.select("component", "n_edges").distinct()
+    n_components, n_edges, largest, squares = (n or 0 for n in components.agg(*totals).first())
     levels = materialize(
         per_group(
-            _pieces(scored, task_edges),
+            _pieces(scored, largest, task_edges),
             ["component", "piece"],
             kernel.growth,
             ["score", "src", "dst", "src_load", "dst_load"],
@@ -67,11 +72,9 @@ def modularity_sweep(
             F.sum((a + b + 1) * (a + b + 1) - a * a - b * b).alias("growth"),
         )
     )
-    n_edges, squares = levels.agg(F.sum("n_removed"), F.sum("growth")).first()
-    n_components = scored.select("component").distinct().count()
     steps = _steps(
-        levels, n_edges or 0, min_edges, splits=F.col("n_splits"), lost_squares=F.col("growth")
-    ).withColumn("squares", F.lit(squares or 0) - F.col("lost_squares"))
+        levels, n_edges, min_edges, splits=F.col("n_splits"), lost_squares=F.col("growth")
+    ).withColumn("squares", F.lit(squares) - F.col("lost_squares"))
     concentration = F.try_divide(F.col("squares").cast("double"), F.pow("edges_left", 2))
     return steps.select(
         "cut_step",
@@ -88,26 +91,26 @@ def best_communities(scored: DataFrame, min_edges: int = MIN_EDGES) -> DataFrame
 
     If no step scores above 0, the communities are the components of the uncut graph.
     """
-
-    @F.arrow_udf("binary")
-    def concentration(squares: pa.Array, edges_left: pa.Array) -> pa.Array:
-        """squares / edges_left**2, to enough bits that unequal fractions always differ."""
-        pairs = zip(squares.to_pylist(), edges_left.to_pylist())
-        fractions = [((int(s) << 256) // (m * m)).to_bytes(33, "big") for s, m in pairs]
-        return pa.array(fractions, pa.binary())
-
-    best = (
-        modularity_sweep(scored, min_edges)
-        .filter(F.col("modularity") > 0)
-        .withColumn("concentration", concentration("squares", "edges_left"))
-        .orderBy("concentration", "cut_step")
-        .first()
-    )
+    best = _best_step(modularity_sweep(scored, min_edges))
     remaining = scored if best is None else scored.filter(F.col("score") < best.score)
     members = component_members(arcs(scored).select("id").distinct(), remaining)
     return members.toDF("user_id", "community_id", "community_size")
 
 
+def _best_step(sweep: DataFrame) -> Row | None:
+    """Shortlist the steps that doubles cannot tell from the best, and compare them exactly."""
+    concentration = F.col("squares").cast("double") / F.pow("edges_left", 2)
+    ranked = sweep.filter(F.col("modularity") > 0).withColumn("concentration", concentration)
+    count = _SHORTLIST
+    while len(steps := ranked.orderBy("concentration", "cut_step").take(count)) == count:
+        if steps[-1].concentration > steps[0].concentration * (1 + 1e-12):
+            break
+        count *= 2
+    return min(
+        steps, key=lambda s: (Fraction(int(s.squares), s.edges_left**2), s.cut_step), default=None
+    )
+
+
 def _steps(levels: DataFrame, n_edges: int, min_edges: int, **amounts: Column) -> DataFrame:
     """Number the distinct scores from the highest down, and keep the steps that run."""
     steps = running_sums(
@@ -116,7 +119,7 @@ def _steps(levels: DataFrame, n_edges: int, min_edges: int, **amounts: Column) -
     return steps.filter(F.col("edges_left") + F.col("n_removed") > min_edges)
 
 
-def _pieces(scored: DataFrame, task_edges: int) -> DataFrame:
+def _pieces(scored: DataFrame, largest: int, task_edges: int) -> DataFrame:
     """Cut each component's edges, in order of score, into pieces that tasks can add back alone.
 
     In a piece, whatever the earlier pieces connect is contracted into single vertices, each with
@@ -126,7 +129,6 @@ def _pieces(scored: DataFrame, task_edges: int) -> DataFrame:
     edges = scored.select("component", "n_edges", "score", "src", "dst").withColumns(
         {"piece": zero, "src_load": zero, "dst_load": zero}
     )
-    largest = scored.agg(F.max("n_edges")).first()[0] or 0
     if largest <= task_edges:
         return edges
     fits = F.col("n_edges") <= task_edges

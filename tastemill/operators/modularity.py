@@ -7,7 +7,7 @@ from tastemill.operators.averages import with_genres
 from tastemill.operators.baskets import rated_pairs
 from tastemill.operators.components import arcs
 from tastemill.plans.ordering import most_frequent
-from tastemill.plans.stages import materialize
+from tastemill.plans.stages import with_overall
 
 
 def group_terms(edges: DataFrame, membership: DataFrame, group: str) -> DataFrame:
@@ -39,9 +39,7 @@ def group_terms(edges: DataFrame, membership: DataFrame, group: str) -> DataFram
 
 def with_total(terms: DataFrame) -> DataFrame:
     """Add the sum of all groups' terms, the `modularity`, to every row."""
-    terms = materialize(terms)
-    total = terms.agg(F.sum("modularity_term")).first()[0]
-    return terms.withColumn("modularity", F.lit(total).cast("double"))
+    return with_overall(terms, modularity=F.sum("modularity_term"))
 
 
 def community_profiles(

@@ -2,11 +2,13 @@
 
 The work is divided by component and by source vertex. A component whose edges fit a task is copied
 to one task per share of its sources. A larger one is searched level by level with joins, for a
-bounded number of sources at a time. Both ways are exact.
+bounded number of sources at a time. Both ways are exact. For betweenness, the trees on the fringe
+of a large component are first stripped off, since their edges need no search.
 """
 
 import math
 from collections.abc import Iterator
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 from tastemill.kernels import graphs as kernel
 from tastemill.operators.components import arcs
 from tastemill.plans.ordering import top_per_group
-from tastemill.plans.skew import task_count
+from tastemill.plans.skew import summarize, task_count
 from tastemill.plans.stages import materialize, stage_path, temporary_stages, union_all
 from tastemill.plans.tasks import per_group
 
@@ -29,6 +31,11 @@ SOURCES_PER_TASK = 512
 # A search by joins visits about this many (source, edge) pairs per task before it starts afresh.
 VISITS_PER_TASK = 20_000_000
 
+# How many vertices each end of an edge stands for, once the trees that hang on it are stripped.
+_LOADS = ["src_load", "dst_load"]
+# Stripping goes on while it removes this share of the edges.
+_WORTHWHILE_LEAVES = 0.01
+
 
 def path_counts(graph: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
     """`hops` and `n_paths` of the shortest paths between all connected `src < dst`."""
@@ -59,25 +66,32 @@ def edge_betweenness(
     With `max_sources`, components with more vertices are estimated from that many random sources,
     which makes the work linear in the number of edges.
     """
-    fits = F.col("n_edges") <= task_edges
+    spark, credits = graph.sparkSession, []
+    graph = graph.select(*COMPONENT, "src", "dst", *(F.lit(1.0).alias(load) for load in _LOADS))
+    graph = graph.withColumn("n_searched", F.col("n_edges"))
+    fits = F.col("n_searched") <= task_edges
+    if not graph.filter(~fits).isEmpty():
+        if max_sources is None:
+            core, credits = _strip_trees(graph.filter(~fits))
+            graph = graph.filter(fits).unionByName(core)
+        large, so_far = graph.filter(~fits), []
+        for sources in _source_batches(large, max_sources):
+            totals = stage_path(spark)
+            with temporary_stages(spark):
+                so_far = [materialize(_credits(large, _levels(large, sources), so_far), totals)]
+        credits += so_far
+
     n_sources = _n_sources(max_sources)
-    credits = [
-        per_group(
-            _shares(graph.filter(fits), n_sources),
-            [*COMPONENT, "share", "n_shares", "n_sources"],
-            kernel.betweenness,
-            ["share", "n_shares", "n_sources", "src", "dst"],
-            "src bigint, dst bigint, credit double",
-            _turn(),
-        ).select(*COMPONENT, "src", "dst", "credit")
-    ]
-    large = graph.filter(~fits)
-    for sources in _source_batches(large, max_sources):
-        totals = stage_path(graph.sparkSession)
-        with temporary_stages(graph.sparkSession):
-            credits.append(materialize(_credits(large, _levels(large, sources)), totals))
-    estimate = F.sum("credit") * (F.col("n_vertices") / n_sources)
-    return union_all(credits).groupBy(*COMPONENT, "src", "dst").agg(estimate.alias("betweenness"))
+    in_tasks = per_group(
+        _shares(graph.filter(fits), n_sources),
+        [*COMPONENT, "share", "n_shares", "n_sources"],
+        kernel.betweenness,
+        ["share", "n_shares", "n_sources", "src", "dst", *_LOADS],
+        "src bigint, dst bigint, credit double",
+        _turn(),
+    ).select(*COMPONENT, "src", "dst", "credit")
+    estimate = (F.sum("credit") * (F.col("n_vertices") / n_sources)).alias("betweenness")
+    return union_all([in_tasks, *credits]).groupBy(*COMPONENT, "src", "dst").agg(estimate)
 
 
 def vertex_betweenness(scored: DataFrame) -> DataFrame:
@@ -138,24 +152,58 @@ def _levels(graph: DataFrame, sources: DataFrame) -> list[DataFrame]:
     return levels
 
 
-def _credits(graph: DataFrame, levels: list[DataFrame]) -> DataFrame:
+def _loaded_arcs(graph: DataFrame) -> DataFrame:
+    """Each edge both ways, with the `load` of `id` and the `neighbor_load`."""
+    ways = """inline(array(
+        struct(src AS id, dst AS neighbor, src_load AS load, dst_load AS neighbor_load),
+        struct(dst AS id, src AS neighbor, dst_load AS load, src_load AS neighbor_load)
+    ))"""
+    return graph.selectExpr(*COMPONENT, ways)
+
+
+def _edge_credit(ways: DataFrame, credit: Column) -> DataFrame:
+    ends = F.least("id", "neighbor").alias("src"), F.greatest("id", "neighbor").alias("dst")
+    return ways.select(*COMPONENT, *ends, credit.alias("credit"))
+
+
+def _strip_trees(graph: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+    """Fold leaves into their neighbours while that pays. Return the rest, and the leaves' credits.
+
+    A leaf's edge carries all paths between the vertices that the leaf stands for and the others.
+    """
+    credits, n_edges = [], graph.count()
+    while n_edges:
+        ends = _loaded_arcs(graph)
+        lone_ends = summarize(ends, ["id"], degree=F.count("*")).filter("degree = 1")
+        is_last_vertex = F.expr("load + neighbor_load = n_vertices AND id < neighbor")
+        leaves = materialize(ends.join(lone_ends, "id").filter(~is_last_vertex))
+        if (n_leaves := leaves.count()) < _WORTHWHILE_LEAVES * n_edges:
+            break
+        credits.append(_edge_credit(leaves, F.expr("load * (n_vertices - load)")))
+        gains = summarize(leaves, ["neighbor"], gain=F.sum("load"))
+        graph = graph.join(credits[-1], ["src", "dst"], "left_anti")
+        for end, load in zip(("src", "dst"), _LOADS):
+            graph = graph.join(gains.toDF(end, "gain"), end, "left").fillna({"gain": 0})
+            graph = graph.withColumn(load, F.col(load) + F.col("gain")).drop("gain")
+        graph, n_edges = materialize(graph), n_edges - n_leaves
+    sizes = summarize(graph, ["component"], n_searched=F.count("*"))
+    return materialize(graph.drop("n_searched").join(sizes, "component")), credits
+
+
+def _credits(graph: DataFrame, levels: list[DataFrame], so_far: list[DataFrame]) -> DataFrame:
     """Pass each vertex's flow back towards the source, and credit the edges that carry it."""
-    credits = [graph.select(*COMPONENT, "src", "dst", F.lit(0.0).alias("credit"))]
-    own_flow = (1 / F.col("paths")).alias("flow")
-    flows = levels[-1].select("source", "id", own_flow)
-    for level in reversed(levels[:-1]):
+    credits = [*so_far] or [graph.select(*COMPONENT, "src", "dst", F.lit(0.0).alias("credit"))]
+    ways = _loaded_arcs(graph)
+    sources = summarize(ways.join(levels[0], "id"), ["source"], source_load=F.max("load"))
+    passed_on = []
+    for level, deeper in reversed(list(pairwise(levels))):
+        flows = union_all([deeper.withColumn("flow", F.lit(0.0)), *passed_on])
         below = flows.groupBy("source", F.col("id").alias("neighbor")).agg(
-            F.sum("flow").alias("flow")
-        )
-        steps = level.join(arcs(graph, COMPONENT), "id").join(below, ["source", "neighbor"])
-        steps = materialize(steps)
-        credits.append(
-            steps.select(
-                *COMPONENT,
-                F.least("id", "neighbor").alias("src"),
-                F.greatest("id", "neighbor").alias("dst"),
-                (F.col("paths") * F.col("flow") / 2).alias("credit"),
-            )
+            F.sum("flow").alias("flow"), F.sum("paths").alias("neighbor_paths")
         )
-        flows = level.select("source", "id", own_flow).union(steps.select("source", "id", "flow"))
+        steps = level.join(ways, "id").join(below, ["source", "neighbor"]).join(sources, "source")
+        own_flow = F.expr("source_load * neighbor_load / neighbor_paths")
+        steps = materialize(steps.withColumn("flow", F.col("flow") + own_flow))
+        credits.append(_edge_credit(steps, F.col("paths") * F.col("flow") / 2))
+        passed_on = [steps.select("source", "id", F.lit(0.0).alias("paths"), "flow")]
     return union_all(credits).groupBy(*COMPONENT, "src", "dst").agg(F.sum("credit").alias("credit"))

@@ -5,7 +5,7 @@ from itertools import combinations
 
 import pytest
 
-from tastemill.operators import communities, components, modularity, paths, splitting
+from tastemill.operators import communities, components, louvain, modularity, paths, splitting
 from tests import brute_force
 from tests.comparing import assert_rows
 from tests.datasets import frame
@@ -118,6 +118,39 @@ def test_textbook_modularity_counts_the_cut_edge(spark):
     assert_rows(modularity.with_total(terms), expected)
 
 
+@pytest.mark.parametrize("task_edges", [8, 2])
+def test_trees_on_the_fringe_need_no_search(spark, task_edges):
+    fringe = [(1, 10), (10, 11), (10, 12), (12, 13), (5, 14), (5, 15)]
+    edges = [*BRIDGED_TRIANGLES, *fringe, (20, 21), (21, 22), (22, 23)]
+    graph = components.by_component(frame(spark, edges, SCHEMA))
+    found = paths.edge_betweenness(graph, task_edges=task_edges).select("src", "dst", "betweenness")
+    assert_rows(found, [(*e, float(b)) for e, b in brute_force.betweenness(edges).items()])
+
+
+@pytest.mark.parametrize("task_edges", [louvain.TASK_EDGES, 40])
+def test_modular_communities_are_connected_and_rival_greedy_merging(spark, edges, task_edges):
+    generator = random.Random(8)
+    pairs = combinations(range(100, 150), 2)
+    circles = [(a, b) for a, b in pairs if generator.random() < (0.5 if a % 5 == b % 5 else 0.04)]
+    graph = components.by_component(frame(spark, [*edges, *circles], SCHEMA))
+    rows = louvain.modular_communities(graph, task_edges).collect()
+    lead = 0
+    for members in brute_force.grouped((row.component_id, row) for row in rows).values():
+        community = {row.user_id: row.community_id for row in members}
+        own = [edge for edge in [*edges, *circles] if edge[0] in community]
+        inner = [(a, b) for a, b in own if community[a] == community[b]]
+        assert brute_force.roots(inner, community) == community
+        score, sizes = brute_force.modularity(own, community), Counter(community.values())
+        assert all(row[3:] == pytest.approx((sizes[row[2]], float(score))) for row in members)
+        assert brute_force.best_merge(own, community)[0] == score
+
+        greedy = {vertex: vertex for vertex in community}
+        while (merged := brute_force.best_merge(own, greedy)[1]) is not greedy:
+            greedy = merged
+        lead += len(own) * (score - brute_force.modularity(own, greedy))
+    assert lead / (len(edges) + len(circles)) > -0.01
+
+
 def test_splitting_rescores_after_each_removal(graph, edges):
     assert_rows(splitting.split_components(graph), brute_force.split(edges))
 
