@@ -5,21 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.functions.sampling import in_sample
 from tastemill.operators.baskets import rated_pairs
 from tastemill.operators.components import arcs, connected_components
-from tastemill.operators.overlap import HOT_MEMBERS, crowded, overlaps
+from tastemill.operators.overlap import overlaps
 from tastemill.plans.skew import suffixed, summarize
 from tastemill.plans.stages import materialize
 
 MIN_SHARED = 3
 
-# The approximate graph has every edge this strong, and may miss this share of all edges.
-_CERTAIN_FROM = 8
-_TOLERATED_LOSS = 0.04
-# The loss is estimated on about this many users.
-_AUDITED_USERS = 4000
-
 
 def users(ratings: DataFrame) -> DataFrame:
     """The `id` of everybody who rated a movie, linked or not."""
@@ -32,36 +25,16 @@ def edges(ratings: DataFrame, min_shared: int = MIN_SHARED) -> DataFrame:
     return overlaps(pairs, "user_id", "movie_id", min_shared).toDF("src", "dst", "n_shared")
 
 
-def approximate_edges(
-    ratings: DataFrame, min_shared: int = MIN_SHARED, hot_members: int = HOT_MEMBERS
-) -> DataFrame:
-    """Most edges, and all strong ones, each with its exact `n_shared`.
+def approximate_edges(ratings: DataFrame, min_shared: int = MIN_SHARED) -> DataFrame:
+    """The edges from fewer candidate pairs, each with its exact `n_shared`.
 
-    Users are not paired on their seven most popular hits, where nearly all pairs are formed and
-    hardly any become edges. That loses the weak edges that consist of hits alone. Their number is
-    estimated first, and if it is not negligible the exact graph is returned.
+    Where `edges` sets only hits aside, here every user sets the `min_shared - 1` most popular
+    movies aside, and they are looked up for the pairs that still meet. Setting any more aside
+    would, on some logs, lose most of the weak edges; as it is, none is lost.
     """
     pairs = materialize(rated_pairs(ratings))
-
-    def link(rows: DataFrame, certain_from: int | None = None) -> DataFrame:
-        limits = {"certain_from": certain_from, "hot_members": hot_members}
-        found = overlaps(rows, "user_id", "movie_id", min_shared, **limits)
-        return found.toDF("src", "dst", "n_shared")
-
-    hits = pairs.join(crowded(pairs, ["movie_id"], hot_members), "movie_id", "left_semi")
-    at_risk = hits.groupBy("user_id").count().filter(F.col("count") >= min_shared)
-    n_at_risk = at_risk.count()
-    found = link(pairs, max(_CERTAIN_FROM, min_shared))
-    if n_at_risk < 2:
-        return found
-
-    found = materialize(found)
-    tolerated = _TOLERATED_LOSS * found.count()
-    if n_at_risk * (n_at_risk - 1) / 2 <= tolerated:
-        return found
-    rate = min(1.0, _AUDITED_USERS / n_at_risk)
-    audited = hits.join(at_risk.filter(in_sample("user_id", rate)), "user_id", "left_semi")
-    return found if link(materialize(audited)).count() / rate**2 <= tolerated else link(pairs)
+    found = overlaps(pairs, "user_id", "movie_id", min_shared, hot_members=1)
+    return found.toDF("src", "dst", "n_shared")
 
 
 def user_overlaps(ratings: DataFrame, min_shared: int) -> DataFrame:

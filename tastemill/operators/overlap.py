@@ -45,7 +45,6 @@ def overlaps(
     value: str | None = None,
     sums: Mapping[str, Column] | None = None,
     involving: str | None = None,
-    certain_from: int | None = None,
     hot_members: int = HOT_MEMBERS,
     tile_members: int = TILE_MEMBERS,
     task_tokens: int = TASK_TOKENS,
@@ -60,7 +59,6 @@ def overlaps(
         sums: further result columns, each the sum of an expression over the shared tokens.
         involving: a flag per member. Only pairs with a flagged member are returned, and that
             member comes first.
-        certain_from: saves work by missing the pairs that share fewer tokens than this, all hot.
     """
     terms = {"n_shared": F.lit(1), **(sums or {})}
     rows = rows.select(
@@ -73,8 +71,7 @@ def overlaps(
     hot_tokens, prolific = _hot_keys(rows, by, hot_members, task_tokens)
     meeting = rows.withColumns({"n_members": F.lit(1), "n_aside": F.lit(0)})
     if hot_tokens is not None:
-        certain = min_shared if certain_from is None else certain_from
-        hot_rows, aside = _set_aside(rows.join(hot_tokens, [*by, "token"]), by, certain)
+        hot_rows, aside = _set_aside(rows.join(hot_tokens, [*by, "token"]), by, min_shared)
         other_rows = rows.join(hot_tokens, [*by, "token"], "left_anti")
         meeting = _without_aside(hot_rows, other_rows, aside, by)
 

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tastemill.operators import corating, overlap
+from tastemill.sources.tables import read_table
 from tests.comparing import assert_rows
 from tests.datasets import frame
 
@@ -93,13 +94,19 @@ def circles_and_hits(n_fans):
     return ratings | {-fan: dict.fromkeys(range(3), 3.0) for fan in range(1, n_fans + 1)}
 
 
-def test_approximate_edges_skip_the_few_that_consist_of_hits(spark):
-    ratings = circles_and_hits(n_fans=5)
-    found = corating.approximate_edges(as_frame(spark, ratings), hot_members=20)
-    assert_rows(found, [(a, b, len(s)) for a, b, s in shared_movies(ratings, 3) if a >= 0])
+@pytest.mark.parametrize("n_fans", [None, 5, 300])
+def test_approximate_edges_are_whole_from_fewer_pairs(spark, medium_dir, monkeypatch, n_fans):
+    partner_lists, n_formed = overlap._partner_lists, []
 
+    def counted(*arguments):
+        lists = partner_lists(*arguments)
+        n_formed.append(lists.agg(F.sum(F.size("members"))).first()[0])
+        return lists
 
-def test_approximate_edges_become_exact_when_hits_make_many_edges(spark):
-    ratings = circles_and_hits(n_fans=40)
-    found = corating.approximate_edges(as_frame(spark, ratings), hot_members=20)
-    assert_rows(found, [(a, b, len(shared)) for a, b, shared in shared_movies(ratings, 3)])
+    monkeypatch.setattr(overlap, "_partner_lists", counted)
+    if n_fans is None:
+        ratings = read_table(spark, medium_dir, "panel_ratings")
+    else:
+        ratings = as_frame(spark, circles_and_hits(n_fans))
+    assert_rows(corating.approximate_edges(ratings), corating.edges(ratings).collect())
+    assert n_formed[0] < n_formed[1]
