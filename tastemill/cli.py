@@ -19,11 +19,16 @@ JOBS = {
     "frequent-sets": itemsets.frequent_sets,
     "predict-factors": predictions.predict_with_factors,
     "predict-neighbors": predictions.predict_with_neighbors,
+    "add-users": predictions.add_users,
     "betweenness": communities.betweenness_report,
     "communities": communities.community_report,
+    "circles": communities.circle_report,
     "clusters": clusters.cluster_report,
+    "best-clusters": clusters.silhouette_report,
     "ingest": deliveries.ingest,
     "delivered-averages": deliveries.delivered_genre_report,
+    "delivered-sets": deliveries.delivered_movie_sets,
+    "refresh-recommenders": deliveries.refresh_recommenders,
     "merge-ratings": deliveries.merge_ratings,
     "merge-catalog": deliveries.merge_catalog,
     "analyze": analyze,
@@ -65,7 +70,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    convert = parameter.annotation if parameter.annotation in (int, float) else str
+    convert = {int: int, int | None: int, float: float}.get(parameter.annotation, str)
     option = "--" + parameter.name.replace("_", "-")
     if parameter.annotation is layouts.Layout:
         command.add_argument(parameter.name, choices=LAYOUTS)

@@ -2,4 +2,5 @@
 
 An input is a DataFrame, or the location of a table or of text files (see `sources.inputs`). A job
 checks its arguments before it reads anything, replaces its earlier output, and returns its result.
+It refuses an output location that overlaps one of its inputs.
 """

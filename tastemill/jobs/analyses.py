@@ -4,11 +4,13 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tastemill.sources.filesystem import protect_inputs
 from tastemill.sources.tables import write_table
 
 
 def analyze(spark: SparkSession, name: str, data_dir: str, output: str) -> DataFrame:
     """Write the result of a ready-made analysis, such as graph.corating_degrees, as a table."""
+    protect_inputs(spark, [f"{data_dir}/*.parquet"], [output])
     module, _, function = name.partition(".")
     analysis = getattr(import_module(f"tastemill.queries.{module}"), function)
     return write_table(analysis(spark, data_dir), output)

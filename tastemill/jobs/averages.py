@@ -5,14 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tastemill.operators import averages
 from tastemill.plans.stages import materialize
 from tastemill.sources import reports
+from tastemill.sources.filesystem import protect_inputs
 from tastemill.sources.inputs import Source, load
-from tastemill.sources.layouts import MOVIES_DAT, RATINGS_DAT, USERS_DAT
+from tastemill.sources.layouts import MOVIES_DAT, RATING_LOG_DAT, USERS_DAT
 
 
 def movie_report(spark: SparkSession, ratings: Source, users: Source, output: str) -> DataFrame:
     """Write the mean rating of every movie by viewer gender."""
+    protect_inputs(spark, [ratings, users], [output])
     means = averages.by_movie_and_gender(
-        load(spark, ratings, RATINGS_DAT), load(spark, users, USERS_DAT)
+        load(spark, ratings, RATING_LOG_DAT), load(spark, users, USERS_DAT)
     )
     return _publish(means, "movie_id", output)
 
@@ -21,8 +23,9 @@ def genre_report(
     spark: SparkSession, ratings: Source, users: Source, movies: Source, output: str
 ) -> DataFrame:
     """Write the mean rating of every genre combination by viewer gender."""
+    protect_inputs(spark, [ratings, users, movies], [output])
     means = averages.by_genres_and_gender(
-        load(spark, ratings, RATINGS_DAT),
+        load(spark, ratings, RATING_LOG_DAT),
         load(spark, users, USERS_DAT),
         load(spark, movies, MOVIES_DAT),
     )

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastemill.operators import communities, corating
+from tastemill.operators import communities, components, corating, louvain
 from tastemill.plans.stages import materialize
 from tastemill.plans.tasks import side_by_side
 from tastemill.sources import reports
+from tastemill.sources.filesystem import protect_inputs
 from tastemill.sources.inputs import Source, load
 from tastemill.sources.layouts import PAIRS_CSV
 
@@ -19,6 +20,7 @@ def betweenness_report(
     by_float_division: bool = False,
 ) -> DataFrame:
     """Write the exact betweenness of every edge between users who rated the same movies."""
+    protect_inputs(spark, [ratings], [output])
     scored = _score(spark, ratings, min_shared, by_float_division)
     reports.write_betweenness(scored, output)
     return scored
@@ -35,6 +37,7 @@ def community_report(
     by_float_division: bool = False,
 ) -> DataFrame:
     """Write the edges' betweenness, and the communities of the cut with the best modularity."""
+    protect_inputs(spark, [ratings], [betweenness_output, communities_output])
     scored = _score(spark, ratings, min_shared, by_float_division)
     members, _ = side_by_side(
         spark,
@@ -45,6 +48,17 @@ def community_report(
     return members
 
 
+def circle_report(
+    spark: SparkSession, ratings: Source, output: str, *, min_shared: int = corating.MIN_SHARED
+) -> DataFrame:
+    """Write communities of high modularity on the uncut graph, which needs no betweenness."""
+    protect_inputs(spark, [ratings], [output])
+    edges = materialize(corating.edges(load(spark, ratings, PAIRS_CSV), min_shared))
+    members = materialize(louvain.modular_communities(components.by_component(edges)))
+    reports.write_communities(members, output)
+    return members
+
+
 def _score(
     spark: SparkSession, ratings: Source, min_shared: int, by_float_division: bool
 ) -> DataFrame:

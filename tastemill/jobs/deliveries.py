@@ -1,5 +1,6 @@
 """Taking in raw, possibly dirty deliveries: text files, or tables of their lines."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,12 +9,26 @@ from pyspark.sql.types import StructType
 
 from tastemill.functions.ratings import PAIR
 from tastemill.jobs.averages import genre_report
+from tastemill.jobs.itemsets import MOVIE_SETS, case_baskets, report_sets
+from tastemill.jobs.predictions import predict_with_factors, predict_with_neighbors
 from tastemill.operators import upserts
-from tastemill.plans.stages import materialize, union_all
+from tastemill.operators.baskets import count_baskets, relative_support
+from tastemill.operators.evaluation import error, rmse
+from tastemill.plans.stages import materialize, union_all, with_overall
 from tastemill.plans.tasks import side_by_side
 from tastemill.sources import text
-from tastemill.sources.inputs import Source, load_lines
-from tastemill.sources.layouts import MOVIES_DAT, RATINGS_DAT, USERS_DAT, Layout
+from tastemill.sources.filesystem import protect_inputs
+from tastemill.sources.inputs import Source, load, load_lines
+from tastemill.sources.layouts import (
+    MOVIES_DAT,
+    PAIRS_CSV,
+    PAIRS_DAT,
+    RATING_LOG_CSV,
+    RATINGS_CSV,
+    RATINGS_DAT,
+    USERS_DAT,
+    Layout,
+)
 from tastemill.sources.tables import SCHEMAS, write_table
 from tastemill.sources.versioned import VersionedTable
 
@@ -32,6 +47,7 @@ def ingest(
     Returns one row per line that is neither blank nor a header, with its status. In strict mode a
     rejected line is an error, raised before the table is touched.
     """
+    protect_inputs(spark, [delivery], [table, quarantine])
     validated = _validate(spark, delivery, layout)
     if strict:
         text.refuse(text.rejected(validated))
@@ -57,21 +73,54 @@ def delivered_genre_report(
 
     Of a user or movie that is delivered more than once, the last line holds.
     """
-    validated = side_by_side(
-        spark,
-        partial(_validate, spark, ratings, RATINGS_DAT),
-        partial(_validate, spark, users, USERS_DAT),
-        partial(_validate, spark, movies, MOVIES_DAT),
-    )
-    write_table(union_all(map(text.rejected, validated)), quarantine)
-    rating_lines, user_lines, movie_lines = validated
-    return genre_report(
+    protect_inputs(spark, [ratings, users, movies], [output, quarantine])
+    delivered = [(ratings, RATINGS_DAT), (users, USERS_DAT), (movies, MOVIES_DAT)]
+    rated, viewers, catalog = _accept(spark, delivered, quarantine)
+    viewers = upserts.last_delivered(viewers, "user_id")
+    return genre_report(spark, rated, viewers, upserts.last_delivered(catalog, "movie_id"), output)
+
+
+def delivered_movie_sets(
+    spark: SparkSession, ratings: Source, users: Source, output: str, quarantine: str
+) -> DataFrame:
+    """Write the movie sets of a hundredth of the men, and at least five, from dirty deliveries.
+
+    Only the two ids of a '::' rating line are read, so no rating makes a line bad.
+    """
+    protect_inputs(spark, [ratings, users], [output, quarantine])
+    rated, viewers = _accept(spark, [(ratings, PAIRS_DAT), (users, USERS_DAT)], quarantine)
+    rows = materialize(case_baskets(MOVIE_SETS, rated, upserts.last_delivered(viewers, "user_id")))
+    return report_sets(rows, relative_support(count_baskets(rows), at_least=5), output)
+
+
+def refresh_recommenders(
+    spark: SparkSession,
+    ratings: Source,
+    pairs: Source,
+    delivered_ratings: Source,
+    delivered_pairs: Source,
+    output: str,
+) -> DataFrame:
+    """Add dirty comma-separated deliveries to the ratings and test pairs, and refit both methods.
+
+    Under `output` go the `quarantine`, the predictions `neighbors` and `factors`, and their errors.
+    """
+    protect_inputs(spark, [ratings, pairs, delivered_ratings, delivered_pairs], [output])
+    delivered = [(delivered_ratings, RATINGS_CSV), (delivered_pairs, PAIRS_CSV)]
+    additions = _accept(spark, delivered, f"{output}/quarantine")
+    inputs = [
+        load(spark, source, layout).select(layout.columns).union(added.select(layout.columns))
+        for source, layout, added in zip((ratings, pairs), (RATING_LOG_CSV, PAIRS_CSV), additions)
+    ]
+    cf, als = side_by_side(
         spark,
-        text.accepted(rating_lines, RATINGS_DAT),
-        upserts.last_delivered(text.accepted(user_lines, USERS_DAT), "user_id"),
-        upserts.last_delivered(text.accepted(movie_lines, MOVIES_DAT), "movie_id"),
-        output,
+        partial(predict_with_neighbors, spark, *inputs, f"{output}/neighbors"),
+        partial(predict_with_factors, spark, *inputs, f"{output}/factors"),
     )
+    als = als.select(*PAIR, "prediction", "source").toDF(*PAIR, "als_prediction", "als_source")
+    both = cf.select(*PAIR, "truth", F.col("prediction").alias("cf_prediction")).join(als, PAIR)
+    errors = {f"{name}_rmse": rmse(error(f"{name}_prediction")) for name in ("cf", "als")}
+    return with_overall(both, **errors)
 
 
 def ratings_table(spark: SparkSession, path: str) -> VersionedTable:
@@ -86,26 +135,31 @@ def catalog_table(spark: SparkSession, path: str) -> VersionedTable:
 
 def merge_ratings(spark: SparkSession, delivery: Source, table: str, quarantine: str) -> DataFrame:
     """Merge '::' rating lines into the table of current ratings; older ones change nothing."""
-    delivered = _accept(spark, delivery, RATINGS_DAT, quarantine)
+    protect_inputs(spark, [delivery, table], [quarantine])
+    [delivered] = _accept(spark, [(delivery, RATINGS_DAT)], quarantine)
     current = ratings_table(spark, table)
-    return _apply(current, upserts.rating_changes(current.read(), delivered))
+    return _apply(current, upserts.rating_changes(current.read(among=delivered), delivered))
 
 
 def merge_catalog(spark: SparkSession, delivery: Source, table: str, quarantine: str) -> DataFrame:
     """Merge '::' movie lines into the catalogue; a delivered entry replaces the stored one."""
-    delivered = _accept(spark, delivery, MOVIES_DAT, quarantine)
+    protect_inputs(spark, [delivery, table], [quarantine])
+    [delivered] = _accept(spark, [(delivery, MOVIES_DAT)], quarantine)
     catalog = catalog_table(spark, table)
-    return _apply(catalog, upserts.catalog_changes(catalog.read(), delivered))
+    return _apply(catalog, upserts.catalog_changes(catalog.read(among=delivered), delivered))
 
 
 def _validate(spark: SparkSession, delivery: Source, layout: Layout) -> DataFrame:
     return materialize(text.validate(load_lines(spark, delivery), layout))
 
 
-def _accept(spark: SparkSession, delivery: Source, layout: Layout, quarantine: str) -> DataFrame:
-    validated = _validate(spark, delivery, layout)
-    write_table(text.rejected(validated), quarantine)
-    return text.accepted(validated, layout)
+def _accept(
+    spark: SparkSession, deliveries: Sequence[tuple[Source, Layout]], quarantine: str
+) -> list[DataFrame]:
+    """The typed rows of each delivery. The bad lines of all go to one quarantine."""
+    validated = side_by_side(spark, *(partial(_validate, spark, *each) for each in deliveries))
+    write_table(union_all(map(text.rejected, validated)), quarantine)
+    return [text.accepted(lines, layout) for lines, (_, layout) in zip(validated, deliveries)]
 
 
 def _apply(table: VersionedTable, changes: DataFrame) -> DataFrame:

@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tastemill.operators import baskets, itemsets
 from tastemill.plans.stages import materialize
 from tastemill.sources import reports
+from tastemill.sources.filesystem import protect_inputs
 from tastemill.sources.inputs import Source, load
-from tastemill.sources.layouts import RATINGS_DAT, USERS_DAT
+from tastemill.sources.layouts import PAIRS_DAT, USERS_DAT
 
 MOVIE_SETS = 1
 VIEWER_SETS = 2
@@ -31,15 +32,22 @@ def frequent_sets(
 ) -> DataFrame:
     """Write the frequent sets of movies of men (case 1) or of women who share movies (case 2).
 
-    More than one chunk selects two-pass mining, which finds the same sets.
+    Only the two ids of a rating are read. More than one chunk selects two-pass mining, which finds
+    the same sets.
     """
     if case not in (MOVIE_SETS, VIEWER_SETS):
         raise ValueError(f"the case must be {MOVIE_SETS} or {VIEWER_SETS}, not {case!r}")
     if support < 1:
         raise ValueError(f"the support must be at least 1, not {support}")
-    rows = case_baskets(case, load(spark, ratings, RATINGS_DAT), load(spark, users, USERS_DAT))
+    protect_inputs(spark, [ratings, users], [output])
+    rows = case_baskets(case, load(spark, ratings, PAIRS_DAT), load(spark, users, USERS_DAT))
+    return report_sets(materialize(rows), support, output, chunks)
+
+
+def report_sets(rows: DataFrame, support: int, output: str, chunks: int = 1) -> DataFrame:
+    """Mine a stored table of baskets, and write one line per set size."""
     if chunks > 1:
-        found = itemsets.two_pass_itemsets(materialize(rows), support, chunks)
+        found = itemsets.two_pass_itemsets(rows, support, chunks)
     else:
         found = itemsets.frequent_itemsets(rows, support)
     found = materialize(found)

@@ -1,14 +1,19 @@
-"""Predicting held-out ratings, from comma-separated files with headers or from tables."""
+"""Predicting held-out ratings, from comma-separated files with headers or from tables.
+
+Both predicting jobs also write a report of their errors, by default to `<output>.errors`.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tastemill.operators import evaluation, factorization, holdout
-from tastemill.operators.factorization import RatingMatrix
+from tastemill.operators.factorization import FactorModel, RatingMatrix
 from tastemill.operators.neighborhood import NEIGHBOR_PCT, NeighborhoodModel
 from tastemill.plans.stages import materialize
+from tastemill.plans.tasks import side_by_side
 from tastemill.sources import reports
+from tastemill.sources.filesystem import protect_inputs
 from tastemill.sources.inputs import Source, load
-from tastemill.sources.layouts import PAIRS_CSV, RATINGS_CSV
+from tastemill.sources.layouts import PAIRS_CSV, RATING_LOG_CSV
 
 
 def predict_with_factors(
@@ -25,11 +30,14 @@ def predict_with_factors(
     score_all: bool = False,
 ) -> DataFrame:
     """Hold the test pairs out, fit a matrix factorization, and write its predictions for them."""
+    error_report = error_report or _beside(output)
+    protect_inputs(spark, [ratings, pairs], [output, error_report, save_model])
     train, targets = _split(spark, ratings, pairs)
-    model = RatingMatrix.of(train).factorize(rank, regularization, iterations)
+    matrix = RatingMatrix.of(train)
+    model = matrix.factorize(rank, regularization, iterations)
     if save_model:
         model.save(save_model)
-    return _publish(model.predict(targets, train, score_all), output, error_report)
+    return _publish(model.predict(targets, matrix.train, score_all), output, error_report)
 
 
 def predict_with_neighbors(
@@ -44,11 +52,21 @@ def predict_with_neighbors(
     """Hold the test pairs out, and write predictions from each movie's best-correlated raters."""
     if not 1 <= neighbor_pct <= 100:
         raise ValueError(f"the neighbours' share must be from 1 to 100, not {neighbor_pct}")
+    error_report = error_report or _beside(output)
+    protect_inputs(spark, [ratings, pairs], [output, error_report])
     train, targets = _split(spark, ratings, pairs)
-    predictions = NeighborhoodModel.fit(train).predict(materialize(targets), neighbor_pct)
+    targets = materialize(targets)
+    predictions = NeighborhoodModel.fit(train, only_for=targets).predict(targets, neighbor_pct)
     return _publish(predictions, output, error_report)
 
 
+def add_users(spark: SparkSession, model: str, ratings: Source, output: str) -> DataFrame:
+    """Extend a saved factorization to the unknown users of a rating log, without refitting it."""
+    protect_inputs(spark, [model, ratings], [output])
+    extended = FactorModel.load(spark, model).extended(load(spark, ratings, RATING_LOG_CSV))
+    return extended.save(output).factors
+
+
 def report_errors(predictions: DataFrame, output: str) -> DataFrame:
     """Write the error buckets and the root mean squared error, and return them as one row."""
     summary = materialize(evaluation.error_summary(predictions))
@@ -57,13 +75,19 @@ def report_errors(predictions: DataFrame, output: str) -> DataFrame:
 
 
 def _split(spark: SparkSession, ratings: Source, pairs: Source) -> tuple[DataFrame, DataFrame]:
-    inputs = load(spark, ratings, RATINGS_CSV), load(spark, pairs, PAIRS_CSV)
+    inputs = load(spark, ratings, RATING_LOG_CSV), load(spark, pairs, PAIRS_CSV)
     return holdout.training_rows(*inputs), holdout.targets(*inputs)
 
 
-def _publish(predictions: DataFrame, output: str, error_report: str | None) -> DataFrame:
+def _beside(output: str) -> str:
+    return f"{output.rstrip('/')}.errors"
+
+
+def _publish(predictions: DataFrame, output: str, error_report: str) -> DataFrame:
     predictions = materialize(predictions)
-    reports.write_predictions(predictions, output)
-    if error_report:
-        report_errors(predictions, error_report)
+    side_by_side(
+        predictions.sparkSession,
+        lambda: reports.write_predictions(predictions, output),
+        lambda: reports.write_error_summary(evaluation.error_summary(predictions), error_report),
+    )
     return predictions

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.numbers import denoised
 from tastemill.functions.ratings import PAIR
+from tastemill.plans.stages import with_overall
 
 # The error buckets in ascending order: each one's column, and its label in reports.
 ERROR_BUCKETS = {
@@ -85,6 +86,27 @@ def compare_by_history(baseline: DataFrame, others: Mapping[str, DataFrame]) ->
     )
 
 
+def hit_rates(liked: DataFrame, recommendations: Mapping[str, DataFrame]) -> DataFrame:
+    """How many of each user's `n_liked` pairs are on each recommender's list for that user.
+
+    A recommender's `user_id, place, movie_id` rows give `<name>_movie_ids`, `<name>_hits` and, over
+    all users, `<name>_hit_rate`.
+    """
+    users = liked.groupBy("user_id").agg(F.count("*").alias("n_liked"))
+    for name, listed in recommendations.items():
+        judged = listed.join(liked.select(*PAIR, F.lit(True).alias("hit")), PAIR, "left")
+        movies = F.sort_array(F.collect_list(F.struct("place", "movie_id"))).movie_id
+        lists = judged.groupBy("user_id").agg(movies.alias("movies"), F.count("hit").alias("hits"))
+        users = users.join(lists, "user_id", "left").select(
+            *users.columns,
+            F.coalesce("movies", F.array()).alias(f"{name}_movie_ids"),
+            F.coalesce("hits", F.lit(0)).alias(f"{name}_hits"),
+        )
+    columns = [f"{name}_{part}" for part in ("movie_ids", "hits") for name in recommendations]
+    rates = {f"{n}_hit_rate": F.sum(f"{n}_hits") / F.sum("n_liked") for n in recommendations}
+    return with_overall(users.select("user_id", "n_liked", *columns), **rates)
+
+
 def _scored(predictions: DataFrame) -> DataFrame:
     return predictions.filter(F.col("truth").isNotNull())
 

@@ -15,7 +15,7 @@ from tastemill.kernels import itemsets as kernel
 from tastemill.operators.baskets import count_baskets
 from tastemill.operators.containment import count_support
 from tastemill.operators.overlap import overlaps
-from tastemill.plans.skew import spread, suffixed, summarize
+from tastemill.plans.skew import salted_join, spread, suffixed, summarize
 from tastemill.plans.stages import materialize, union_all
 from tastemill.plans.tasks import per_group
 
@@ -120,7 +120,8 @@ def _divide_wide(
             F.col("n_shared").alias("support"),
         )
     )
-    holders = pairs.drop("support").join(rows.withColumnRenamed("item", pivot), [*branch, pivot])
+    pivots = rows.withColumnRenamed("item", pivot)
+    holders = salted_join(pairs.drop("support"), pivots, [*branch, pivot])
     return pairs, holders.join(rows, [*branch, "basket", "item"], "left_semi")
 
 
@@ -192,6 +193,11 @@ def next_candidates(level: DataFrame) -> DataFrame:
     )
 
 
+def with_sizes(itemsets: DataFrame, name: str) -> DataFrame:
+    """Each set as `name`, with its `set_size` and `support`."""
+    return itemsets.select(F.col("items").alias(name), F.size("items").alias("set_size"), "support")
+
+
 def without_each_item(itemsets: DataFrame) -> DataFrame:
     """One row per set and `item` in it, with the `subset` of its other items."""
     exploded = itemsets.withColumn("item", F.explode("items"))

@@ -2,12 +2,14 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tastemill.functions.numbers import denoised
 from tastemill.operators.baskets import has_gender, relative_support
-from tastemill.operators.containment import count_support
+from tastemill.operators.containment import containing_baskets, count_support
 from tastemill.operators.itemsets import frequent_itemsets, without_each_item
+from tastemill.plans.skew import salted_join
 from tastemill.plans.stages import materialize
 
 
@@ -50,6 +52,31 @@ def association_rules(itemsets: DataFrame, n_baskets: int, min_confidence: float
     )
 
 
+def apply_rules(rules: DataFrame, baskets: DataFrame) -> DataFrame:
+    """The items that rules suggest for each basket of a stored table, each with its best rule.
+
+    Returns `basket, item, place, n_rules, antecedent, confidence, lift`. The best rule is the most
+    confident, then the shortest, then the smallest. Rules with one antecedent are matched once.
+    """
+    rules = materialize(rules)
+    antecedents = rules.select("antecedent").distinct()
+    antecedents = materialize(antecedents.withColumn("set_id", F.monotonically_increasing_id()))
+    sets = antecedents.select("set_id", F.explode("antecedent").alias("item"))
+    holders = materialize(containing_baskets(sets, baskets).select("set_id", "basket"))
+    rule = ["antecedent", "confidence", "lift"]
+    merit = F.struct(-denoised("confidence"), F.size("antecedent"), *rule)
+    ranking = Window.partitionBy("basket").orderBy(denoised("best.confidence").desc(), "item")
+    return (
+        salted_join(rules.join(antecedents, "antecedent"), holders, ["set_id"])
+        .withColumnRenamed("consequent", "item")
+        .join(baskets, ["basket", "item"], "left_anti")
+        .groupBy("basket", "item")
+        .agg(F.count("*").alias("n_rules"), F.min(merit).alias("best"))
+        .withColumn("place", F.row_number().over(ranking))
+        .select("basket", "item", "place", "n_rules", *(f"best.{name}" for name in rule))
+    )
+
+
 def support_sweep(itemsets: DataFrame, thresholds: Sequence[int]) -> DataFrame:
     """`n_sets` and their distinct `n_items` per `min_support` and `set_size`."""
     return (

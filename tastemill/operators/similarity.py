@@ -15,10 +15,13 @@ from tastemill.plans.ordering import top_per_group
 _VARIANCE_NOISE = 1e-12
 
 
-def correlations(ratings: DataFrame, member: str, token: str, min_shared: int = 2) -> DataFrame:
+def correlations(
+    ratings: DataFrame, member: str, token: str, min_shared: int = 2, involving: str | None = None
+) -> DataFrame:
     """`member_a < member_b, n_shared`, both means over the shared tokens, and Pearson's `weight`.
 
-    The weight is 0 if either member's shared ratings are all alike.
+    The weight is 0 if either member's shared ratings are all alike. `involving` names a flag, of
+    which a pair must then have at least one.
     """
     n, sum_a, sum_b = F.col("n_shared"), F.col("sum_a"), F.col("sum_b")
 
@@ -31,7 +34,7 @@ def correlations(ratings: DataFrame, member: str, token: str, min_shared: int =
         scatter(sum_a, F.col("squares_a")),
         scatter(sum_b, F.col("squares_b")),
     )
-    return _shared_sums(ratings, member, token, min_shared).select(
+    return _shared_sums(ratings, member, token, min_shared, involving).select(
         "member_a",
         "member_b",
         "n_shared",
@@ -41,9 +44,10 @@ def correlations(ratings: DataFrame, member: str, token: str, min_shared: int =
     )
 
 
-def peers(ratings: DataFrame) -> DataFrame:
+def peers(ratings: DataFrame, involving: str | None = None) -> DataFrame:
     """`user_id, neighbor_id, weight, neighbor_mean` both ways, for the weights that are not 0."""
-    weighted = correlations(ratings, "user_id", "movie_id").filter(denoised("weight") != 0)
+    weighted = correlations(ratings, "user_id", "movie_id", involving=involving)
+    weighted = weighted.filter(denoised("weight") != 0)
     return _both_ways(weighted, "user_id", "neighbor_id").select(
         "user_id",
         "neighbor_id",
@@ -67,10 +71,14 @@ def similar_movies(ratings: DataFrame, count: int, min_shared: int) -> DataFrame
     return _nearest(pairs, "movie_id", "similar_id", "weight", count)
 
 
-def _shared_sums(ratings: DataFrame, member: str, token: str, min_shared: int) -> DataFrame:
+def _shared_sums(
+    ratings: DataFrame, member: str, token: str, min_shared: int, involving: str | None = None
+) -> DataFrame:
     a, b = F.col("value_a"), F.col("value_b")
     sums = {"sum_a": a, "sum_b": b, "squares_a": a * a, "squares_b": b * b, "product": a * b}
-    return overlaps(ratings, member, token, min_shared, value="rating", sums=sums)
+    return overlaps(
+        ratings, member, token, min_shared, value="rating", sums=sums, involving=involving
+    )
 
 
 def _both_ways(pairs: DataFrame, own: str, other: str) -> DataFrame:

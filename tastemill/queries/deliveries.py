@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.jobs import deliveries
+from tastemill.operators.itemsets import with_sizes
 from tastemill.operators.upserts import current_ratings
 from tastemill.plans.stages import fresh_path
 from tastemill.sources import layouts
-from tastemill.sources.tables import read_table
+from tastemill.sources.tables import read_table, read_tables
 
 _SPACE_SQL = "' ' || chr(9) || chr(13)"
 
@@ -157,6 +158,24 @@ DELIVERED_GENRE_AVERAGES_SQL = f"""
 """
 
 
+def delivered_movie_sets(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
+    """The frequent movie sets of men from raw deliveries; writes `report` and `quarantine`."""
+    output = output or fresh_path(spark, "delivered-sets")
+    lines = [dat_lines(spark, data_dir, kind) for kind in ("ratings", "users")]
+    outputs = f"{output}/report", f"{output}/quarantine"
+    return with_sizes(deliveries.delivered_movie_sets(spark, *lines, *outputs), "movie_ids")
+
+
+def delivered_recommender_refresh(
+    spark: SparkSession, data_dir: str, output: str = ""
+) -> DataFrame:
+    """Both recommenders' predictions and errors, once the raw deliveries are added to the panel."""
+    panel = read_tables(spark, data_dir, "panel_ratings", "holdout_pairs")
+    lines = [_csv_lines(spark, data_dir, kind) for kind in ("ratings", "pairs")]
+    output = output or fresh_path(spark, "refreshed-recommenders")
+    return deliveries.refresh_recommenders(spark, *panel, *lines, output)
+
+
 def upsert_delivered_ratings(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
     """The current ratings after merging the deliveries; keeps `table`, writes `quarantine`."""
     output = output or fresh_path(spark, "current-ratings")

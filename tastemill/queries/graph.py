@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastemill.jobs.communities import betweenness_report, community_report
+from tastemill.jobs.communities import betweenness_report, circle_report, community_report
 from tastemill.operators import communities, components, corating, modularity, paths, splitting
 from tastemill.plans.stages import fresh_path, materialize
 from tastemill.queries.neighbors import OVERLAP_SQL
@@ -105,7 +105,7 @@ CORATING_EDGES_SQL = f"{_GRAPH_SQL} FROM edges"
 
 
 def approx_corating_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly all edges, and all strong ones, without pairing users on their most popular movies."""
+    """The edges from fewer candidates: users are not paired on their two most popular movies."""
     return corating.approximate_edges(_ratings(spark, data_dir))
 
 
@@ -245,6 +245,11 @@ def corating_communities(spark: SparkSession, data_dir: str, output: str = "") -
 CORATING_COMMUNITIES_SQL = f"{_SWEEP_SQL} FROM members"
 
 
+def high_modularity_communities(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
+    """Circles of taste with a high modularity in each component; also written as a report."""
+    return circle_report(spark, _ratings(spark, data_dir), output or fresh_path(spark, "circles"))
+
+
 def community_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each community's size, its modularity on the uncut graph and its favourite genres."""
     scored = _scored(spark, data_dir)

@@ -5,9 +5,16 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemill.jobs.itemsets import MOVIE_SETS, VIEWER_SETS, case_baskets, frequent_sets
+from tastemill.jobs.itemsets import (
+    MOVIE_SETS,
+    VIEWER_SETS,
+    case_baskets,
+    frequent_sets,
+    report_sets,
+)
 from tastemill.operators import baskets, containment, itemsets, patterns
 from tastemill.plans.stages import fresh_path, materialize
+from tastemill.sources.filesystem import protect_inputs
 from tastemill.sources.tables import read_table, read_tables
 
 PAIR_SUPPORT = 10
@@ -107,8 +114,12 @@ MOVIE_SUPPORT_SQL = f"""
 
 def frequent_movie_sets(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
     """The movie sets that 1% of the men, and at least 20, rated; also written as a report."""
-    support = baskets.relative_support(baskets.count_baskets(_male_baskets(spark, data_dir)))
-    return _report(spark, data_dir, MOVIE_SETS, support, "movie_ids", output)
+    rows = _male_baskets(spark, data_dir)
+    protect_inputs(spark, [rows], [output])
+    rows = materialize(rows)
+    support = baskets.relative_support(baskets.count_baskets(rows))
+    sets = report_sets(rows, support, output or fresh_path(spark, "movie-sets"))
+    return itemsets.with_sizes(sets, "movie_ids")
 
 
 FREQUENT_MOVIE_SETS_SQL = f"""
@@ -118,7 +129,10 @@ FREQUENT_MOVIE_SETS_SQL = f"""
 
 def frequent_viewer_sets(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
     """The sets of women who all rated 20 of the same movies; also written as a report."""
-    return _report(spark, data_dir, VIEWER_SETS, VIEWER_SET_SUPPORT, "user_ids", output)
+    tables = read_tables(spark, data_dir, "ratings", "viewers")
+    output = output or fresh_path(spark, "viewer-sets")
+    sets = frequent_sets(spark, VIEWER_SETS, *tables, VIEWER_SET_SUPPORT, output)
+    return itemsets.with_sizes(sets, "user_ids")
 
 
 FREQUENT_VIEWER_SETS_SQL = f"""
@@ -251,10 +265,7 @@ VIEWER_SET_SUPPORT_SWEEP_SQL = f"""
 
 def movie_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rules that at least half of the men who rated some movies also rated another one."""
-    rows = _male_baskets(spark, data_dir)
-    n_baskets = baskets.count_baskets(rows)
-    sets = materialize(itemsets.frequent_itemsets(rows, baskets.relative_support(n_baskets)))
-    return patterns.association_rules(sets, n_baskets, min_confidence=0.5)
+    return _rules(materialize(_male_baskets(spark, data_dir)))
 
 
 MOVIE_ASSOCIATION_RULES_SQL = f"""
@@ -269,6 +280,13 @@ MOVIE_ASSOCIATION_RULES_SQL = f"""
 """
 
 
+def rule_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The movies that each man lacks by `movie_association_rules`, with the rule that says so."""
+    rows = materialize(_male_baskets(spark, data_dir))
+    suggested = patterns.apply_rules(_rules(rows), rows)
+    return suggested.withColumnsRenamed({"basket": "user_id", "item": "movie_id"})
+
+
 def movie_sets_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movie sets frequent among men or among women, with their exact support in both."""
     audiences = {"male": baskets.MALE, "female": baskets.FEMALE}
@@ -314,13 +332,10 @@ def _first_pass(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
     return itemsets.local_itemsets(rows, support, n_chunks), rows, support
 
 
-def _report(
-    spark: SparkSession, data_dir: str, case: int, support: int, name: str, output: str
-) -> DataFrame:
-    tables = read_tables(spark, data_dir, "ratings", "viewers")
-    output = output or fresh_path(spark, "frequent-sets")
-    sets = frequent_sets(spark, case, *tables, support, output)
-    return sets.select(F.col("items").alias(name), F.size("items").alias("set_size"), "support")
+def _rules(rows: DataFrame) -> DataFrame:
+    n_baskets = baskets.count_baskets(rows)
+    sets = materialize(itemsets.frequent_itemsets(rows, baskets.relative_support(n_baskets)))
+    return patterns.association_rules(sets, n_baskets, min_confidence=0.5)
 
 
 def _spelled_out(letters: str) -> list[Column]:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tastemill.functions.numbers import denoised
 from tastemill.functions.ratings import is_usable
 from tastemill.jobs.predictions import predict_with_neighbors, report_errors
-from tastemill.operators import corating, evaluation, holdout, similarity
+from tastemill.operators import backtest, corating, evaluation, holdout, similarity
 from tastemill.operators.baskets import rated_pairs
 from tastemill.operators.neighborhood import NeighborhoodModel
 from tastemill.plans.stages import fresh_path, materialize
@@ -183,7 +183,7 @@ USER_CF_ERROR_REPORT_SQL = f"""
 def holdout_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raters behind each neighbourhood prediction, with their places, weights and ratings."""
     pairs = rated_pairs(read_table(spark, data_dir, "holdout_pairs"))
-    return _model(spark, data_dir).neighbors(pairs)
+    return _model(spark, data_dir, pairs).neighbors(pairs)
 
 
 HOLDOUT_NEIGHBORS_SQL = f"""
@@ -211,7 +211,8 @@ CF_ERRORS_BY_GENRE_GENDER_SQL = f"""
 
 def cf_neighborhood_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holdout error with 10, 20, 50 and 100 percent of a movie's raters as neighbours."""
-    return _model(spark, data_dir).sweep(_targets(spark, data_dir), (10, 20, 50, 100))
+    targets = _targets(spark, data_dir)
+    return _model(spark, data_dir, targets).sweep(targets, (10, 20, 50, 100))
 
 
 CF_NEIGHBORHOOD_SWEEP_SQL = f"""
@@ -224,6 +225,11 @@ CF_NEIGHBORHOOD_SWEEP_SQL = f"""
 """
 
 
+def cf_quarterly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each quarter's new ratings would have been predicted from all earlier ones."""
+    return backtest.by_quarter(read_table(spark, data_dir, "panel_ratings"))
+
+
 def user_cf_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten unseen movies for every user, from the ratings of like-minded users."""
     return _model(spark, data_dir).recommend(count=10)
@@ -252,15 +258,18 @@ USER_CF_TOP_MOVIES_SQL = f"""
 
 def neighborhood_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of `user_cf_predict_holdout`, without writing them."""
-    return _model(spark, data_dir).predict(_targets(spark, data_dir))
+    targets = _targets(spark, data_dir)
+    return _model(spark, data_dir, targets).predict(targets)
 
 
 def _training_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(holdout.highest_ratings(holdout.training_rows(*panel(spark, data_dir))))
 
 
-def _model(spark: SparkSession, data_dir: str) -> NeighborhoodModel:
-    return NeighborhoodModel.fit(holdout.training_rows(*panel(spark, data_dir)))
+def _model(
+    spark: SparkSession, data_dir: str, only_for: DataFrame | None = None
+) -> NeighborhoodModel:
+    return NeighborhoodModel.fit(holdout.training_rows(*panel(spark, data_dir)), only_for)
 
 
 def _targets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """The whole jobs through the command line, from made-up text files to their exact reports."""
 
+import re
+
 import pytest
 
 from tastemill import cli
@@ -11,7 +13,7 @@ from tastemill.queries.holdout import HOLDOUT_TRUTH_SQL
 from tastemill.sources import reports
 from tastemill.sources.inputs import as_ratings
 from tastemill.sources.text import RejectedLineError
-from tests.comparing import assert_matches_sql, report_text
+from tests.comparing import assert_matches_sql, assert_rows, report_text
 from tests.datasets import frame
 
 USERS = ["1::M::25::4::QA-1", "2::M::30::4::QA-1", "3::F::41::0::QB-2", "4::Male", "5::Female"]
@@ -130,11 +132,89 @@ def test_communities_and_betweenness(run, tmp_path):
     assert report_text(tmp_path / "groups") == "[1, 2, 3]\n[9, 10, 11]\n"
 
 
-def test_a_list_too_long_for_one_line_goes_on_in_the_next(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(reports, "LINE_ENTRIES", 3)
-    rows = [*((8, user) for user in range(8, 15)), (1, 1), (1, 2), (1, 30)]
-    reports.write_communities(frame(spark, rows, "community_id long, user_id long"), str(tmp_path))
-    assert report_text(tmp_path) == "[1, 2, 30]\n[8, 9, 10,\n11, 12, 13,\n14]\n"
+@pytest.mark.parametrize("task_entries", [1, 3, 4, 100])
+def test_a_list_is_one_line_however_many_tasks_write_it(spark, tmp_path, monkeypatch, task_entries):
+    monkeypatch.setattr(reports, "TASK_ENTRIES", task_entries)
+    rows = [*((8, user) for user in range(8, 15)), (1, 1), (1, 2), (1, 30), (5, 5), (6, 6)]
+    members = frame(spark, rows, "community_id long, user_id long").repartition(task_entries)
+    reports.write_communities(members, str(tmp_path))
+    assert report_text(tmp_path) == "[1, 2, 30]\n[5]\n[6]\n[8, 9, 10, 11, 12, 13, 14]\n"
+    assert max(len(part.read_text().split()) for part in tmp_path.glob("part-*")) <= task_entries
+    assert (tmp_path / "_SUCCESS").exists()
+
+
+def test_points_of_different_files_have_different_ids(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for name in "ab":
+        (tmp_path / "in" / name).write_text("0,0,0,0,x\n1,0,0,0,y\n")
+    members = cluster_report(spark, f"{tmp_path}/in", 10**30, f"{tmp_path}/out")
+    found = members.select("point_id", "batch_id", "cluster_size")
+    assert_rows(found, [(0, 0, 1), (1, 0, 1), (2, 1, 1), (3, 1, 1)])
+
+
+@pytest.mark.parametrize(
+    "command",
+    [
+        "movie-averages ratings.dat users.dat",
+        "genre-averages ratings.dat users.dat movies.dat",
+        "frequent-sets 1 ratings.dat users.dat 3",
+        "predict-neighbors ratings.csv pairs.csv",
+        "predict-factors --iterations 2 ratings.csv pairs.csv",
+        "betweenness ratings.csv",
+    ],
+)
+def test_text_and_tables_give_the_same_report(spark, run, tmp_path, command):
+    stars = [1.0, 10.0, 4.5, -1.0, 3.0, 0.0, 5.0]
+    log = [(u, m, stars[(u * m + u) % 7]) for u in range(1, 6) for m in range(1, 5)]
+    tables = {
+        "ratings": (log, "user_id long, movie_id long, rating double"),
+        "pairs": ([(1, 1), (2, 3), (4, 1)], "user_id long, movie_id long"),
+        "users": (list(enumerate("FMMFM")), "user_id long, gender string"),
+        "movies": ([(1, "A", "Drama"), (3, "B", "")], "movie_id long, title string, genres string"),
+    }
+    for name, (rows, schema) in tables.items():
+        for suffix, separator, header in [("dat", "::", ""), ("csv", ",", "\ufeffsome,names\n")]:
+            frame(spark, rows, schema).write.parquet(f"{tmp_path}/table-{name}.{suffix}")
+            lines = "".join(f"{separator.join(map(str, row))}\n" for row in rows)
+            (tmp_path / f"text-{name}.{suffix}").write_text(header + lines + header)
+    for kind in ("text", "table"):
+        run(*(f"@{kind}-{word}" if "." in word else word for word in command.split()), f"@{kind}")
+    text, table = (re.split(r"[,()\s]+", report_text(tmp_path / k)) for k in ("text", "table"))
+    assert len(text) > 4
+    for one, other in zip(text, table, strict=True):
+        assert one == other or float(one) == pytest.approx(float(other), abs=1e-4)
+
+
+def test_an_input_survives_being_named_as_the_output(spark, run, tmp_path):
+    run("ingest", "ratings-dat", ["1::10::5"], "@data/ratings", "@quarantine")
+    for output in ("@data/ratings", "@data/../data/ratings/", "@data", "@data/ratings/inner"):
+        with pytest.raises(FileExistsError, match="overlaps"):
+            run("movie-averages", "@data/ratings", USERS, output)
+    ratings = spark.read.parquet(f"{tmp_path}/data/ratings").filter("rating > 0")
+    with pytest.raises(FileExistsError, match="overlaps"):
+        movie_report(spark, ratings, "unused", f"{tmp_path}/data/ratings")
+    assert ratings.count() == 1
+
+
+def test_delivered_sets_ignore_the_rating_and_take_the_last_gender(spark, run, tmp_path):
+    ratings = [f"{user}::{rest}" for user in range(1, 7) for rest in ("4", " 17::11::x")]
+    users = [f"{user}::M" for user in range(1, 7)] + ["6::F"]
+    run("delivered-sets", [*ratings, "1::x::5", "6::9", "5::9"], users, "@out", "@quarantine")
+    assert report_text(tmp_path / "out") == "(4), (17)\n(4, 17)\n"
+    rejected = spark.read.parquet(f"{tmp_path}/quarantine").select("line_no", "status")
+    assert_rows(rejected, [(13, "bad_id")])
+
+
+def test_a_refresh_holds_out_pairs_of_either_source_in_both(spark, run, tmp_path):
+    ratings = ["u,m,r", "1,1,1", "1,2,3", "1,10,2.5", *(f"{user},10,5" for user in range(2, 7))]
+    delivered = ["u,m,r", "02,1,2", "2,2,4", "1,9,0", "1,3,eleven"]
+    run("refresh-recommenders", ratings, ["u,m", "1,9"], delivered, ["u,m", "1,10", "1"], "@out")
+    assert report_text(tmp_path / "out/neighbors") == "userID,movieID,rating\n1,9,2.0\n1,10,4.0\n"
+    assert report_text(tmp_path / "out/factors").splitlines()[1] == "1,9,2.0"
+    assert report_text(tmp_path / "out/neighbors.errors").endswith(f"RMSE = {3.125**0.5}\n")
+    assert len(report_text(tmp_path / "out/factors.errors").splitlines()) == 6
+    rejected = spark.read.parquet(f"{tmp_path}/out/quarantine").select("status")
+    assert_rows(rejected, [("bad_rating",), ("missing_field",)])
 
 
 def test_each_point_file_gets_its_own_cluster_report(run, tmp_path):

@@ -1,14 +1,17 @@
 from collections import defaultdict
+from datetime import date
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tastemill.operators import evaluation, holdout, top_scores
+from tastemill.operators import evaluation, factorization, holdout, top_scores
 from tastemill.operators.factorization import FactorModel, RatingMatrix
 from tastemill.operators.neighborhood import NeighborhoodModel
 from tastemill.queries import factors
 from tastemill.queries.holdout import baseline_error_metrics, panel, user_mean_baseline
+from tastemill.queries.neighbors import cf_quarterly_backtest
+from tastemill.sources.tables import read_tables
 from tests import brute_force
 from tests.comparing import assert_rows
 from tests.datasets import frame
@@ -82,12 +85,61 @@ def test_the_factors_fit_the_training_rows(model, train):
     assert_fits_and_is_optimal(model, train, "user", "movie")
 
 
-def test_hot_users_and_movies_are_sharded_and_still_get_one_vector_each(model, train):
-    matrix = RatingMatrix.of(train, shard_rows=24)
-    assert matrix.indexes.filter("shards.count > 1").select("kind").distinct().count() == 2
-    sharded = matrix.factorize()
-    assert_rows(sharded.factors.drop("factors"), model.factors.drop("factors").collect())
-    assert_fits_and_is_optimal(sharded, train, "movie", "user")
+def test_hot_keys_change_the_plan_but_not_the_quality(spark, rough_dir, train, monkeypatch):
+    matrix = RatingMatrix.of(train)
+    targets = holdout.targets(*panel(spark, rough_dir))
+
+    def holdout_error(model):
+        return evaluation.error_summary(model.predict(targets, train)).first().rmse
+
+    usual = [holdout_error(matrix.factorize(seed=seed)) for seed in range(4)]
+    monkeypatch.setattr(factorization, "TASK_ROWS", 24)
+    monkeypatch.delattr(factorization, "ALS")
+    summed = matrix.factorize()
+    assert_fits_and_is_optimal(summed, train, "user", "movie")
+    assert holdout_error(summed) <= max(usual)
+
+
+def test_new_users_get_their_best_vectors_and_can_be_scored(spark, rough_dir, tmp_path):
+    extended = factors.als_new_user_factors(spark, rough_dir, str(tmp_path))
+    saved = FactorModel.load(spark, f"{tmp_path}/model")
+    assert_rows(extended.filter("kind != 'new_user'"), saved.factors.collect())
+
+    users, movies, rated = vectors(saved, "user"), vectors(saved, "movie"), defaultdict(list)
+    log = holdout.training_rows(*read_tables(spark, rough_dir, "ratings", "holdout_pairs"))
+    for user, movie, rating in log.collect():
+        if user not in users and movie in movies:
+            rated[user].append((movies[movie], rating))
+    added = {row.id: row for row in extended.filter("kind = 'new_user'").collect()}
+    assert added.keys() == rated.keys() != set()
+    for user, rows in rated.items():
+        traits, ratings = map(np.array, zip(*rows))
+        best = np.linalg.solve(traits.T @ traits + 0.1 * len(rows) * np.eye(10), traits.T @ ratings)
+        assert added[user][2:] == (len(rows), pytest.approx(best, abs=1e-4))
+    pair = frame(spark, [(min(added), min(movies), None)], TARGETS)
+    assert FactorModel.load(spark, f"{tmp_path}/extended").score(pair).first().score is not None
+
+
+def test_the_backtest_equals_a_fit_of_its_own_for_a_quarter(spark, rough_dir):
+    firsts = {}
+    for user, movie, rating, time in panel(spark, rough_dir)[0].dropna().collect():
+        if 0 <= rating <= 5:
+            firsts[user, movie] = min(firsts.get((user, movie), (time, -rating)), (time, -rating))
+    quarters = brute_force.grouped(
+        (date(time.year, (time.month - 1) // 3 * 3 + 1, 1), (*pair, -negated))
+        for pair, (time, negated) in firsts.items()
+    )
+    found = {row[0]: row[1:] for row in cf_quarterly_backtest(spark, rough_dir).collect()}
+    assert {s: found[s][1] for s in found} == {s: len(quarters[s]) for s in quarters}
+    assert found[min(found)] == (0, len(quarters[min(found)]), 0, 0, None, None)
+
+    start = sorted(quarters)[-3]
+    earlier = [row for other, rows in quarters.items() if other < start for row in rows]
+    train, targets = frame(spark, earlier, RATINGS), frame(spark, quarters[start], TARGETS)
+    _, *outcome = NeighborhoodModel.fit(train).sweep(targets, [20]).first()
+    means = holdout.with_user_means(targets, train).withColumnRenamed("user_mean", "prediction")
+    mean_rmse = evaluation.error_summary(means).first().rmse
+    assert found[start] == pytest.approx((len(earlier), len(quarters[start]), *outcome, mean_rmse))
 
 
 def test_held_out_values_do_not_influence_the_model(spark, rough_dir, model):
