@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tastemill.plans import ordering, skew, stages
-from tastemill.queries import averages, holdout, itemsets, neighbors
+from tastemill.queries import averages, graph, holdout, itemsets, neighbors, points
+from tastemill.session import PLAN_SETTINGS
 from tastemill.sources.filesystem import matching_paths
 from tests.comparing import assert_rows
 from tests.datasets import frame
@@ -93,10 +94,30 @@ def test_a_hot_key_is_split_when_a_summary_is_joined_back(spark, capsys):
         neighbors.holdout_neighbors,
     ],
 )
-def test_joins_are_equi_joins_without_python_or_a_single_partition(spark, small_dir, query, capsys):
-    plan = final_plan(query(spark, small_dir), capsys)
+def test_joins_are_equi_joins_without_python_or_a_single_partition(
+    spark, small_dir, query, written_plans
+):
+    stages.materialize(query(spark, small_dir))
     for operator in ("Cartesian", "NestedLoop", "Python", "InArrow", "SinglePartition"):
-        assert operator not in plan
+        assert operator not in "".join(written_plans)
+
+
+@pytest.mark.parametrize(
+    "query", [itemsets.frequent_viewer_sets, graph.corating_communities, points.nearest_specimen]
+)
+def test_no_stage_of_an_iterative_query_is_a_cross_join(spark, small_dir, query, written_plans):
+    stages.materialize(query(spark, small_dir))
+    assert len(written_plans) > 1
+    assert not any("Cartesian" in plan or "NestedLoop" in plan for plan in written_plans)
+
+
+def test_a_foreign_session_gets_the_settings_that_it_left_unset(spark, small_dir):
+    unset, own, *_ = PLAN_SETTINGS
+    session = spark.newSession()
+    session.conf.unset(unset)
+    session.conf.set(own, "1000")
+    holdout.holdout_truth(session, small_dir)
+    assert (session.conf.get(unset), session.conf.get(own)) == (PLAN_SETTINGS[unset], "1000")
 
 
 def test_scans_read_only_what_is_needed(spark, small_dir, capsys):
