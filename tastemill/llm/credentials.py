@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.llm.corpus import document_key, per_text, store
@@ -22,7 +22,10 @@ ROLES = ("identifier", "secret", "endpoint")
 
 @dataclass(frozen=True)
 class Kind:
-    """A kind of part. Its span is the pattern's last group, which must match each of `needs`."""
+    """A kind of part. Its value is the pattern's last group, which must match each of `needs`.
+
+    A strong part spans its whole match, name included, and a weak one just its value.
+    """
 
     name: str
     role: str
@@ -36,7 +39,7 @@ class Kind:
         for match in re.finditer(self.pattern, text, re.ASCII):
             value = match[match.re.groups]
             if len(value) >= self.min_length and all(re.search(n, value) for n in self.needs):
-                yield match.span(match.re.groups)
+                yield match.span(0 if self.strong else match.re.groups)
 
 
 def _assignment(names: str, value: str) -> str:
@@ -73,9 +76,8 @@ def scan_credentials(docs: DataFrame, reach: int = 200) -> DataFrame:
 
     A finding has its `kind`, `role`, whether it is `strong`, its `start` and exclusive `end` in
     code points, and as `identifier_at`, `secret_at` and `endpoint_at` the start of the nearest
-    linked part of that role. The span of an assignment is its value. Parts link if just one of them
-    is a secret, they lie in one scope without overlapping, and at most `reach` code points part
-    them.
+    linked part of that role. Parts link if just one of them is a secret, they lie in one scope
+    without overlapping, and at most `reach` code points part them.
 
     Texts are scanned whole. A null or empty text has no findings. Repeated rows each get their
     findings, rows with a null or shared id are kept apart, and other columns are ignored.
@@ -85,7 +87,7 @@ def scan_credentials(docs: DataFrame, reach: int = 200) -> DataFrame:
     candidates = per_text(_candidates, _PARTS, "text")
     scanned = store(docs.select(document_key().alias("document"), candidates.alias("parts")))
 
-    def of_kind(attribute: str):
+    def of_kind(attribute: str) -> Column:
         return F.lit([getattr(kind, attribute) for kind in KINDS])[F.col("kind_no")]
 
     parts = scanned.select("document", F.inline("parts")).withColumns(
@@ -131,9 +133,10 @@ def _candidates(texts: pa.Array) -> pa.Array:
     found = [[] for _ in range(len(texts))]
     for kind_no, kind in enumerate(KINDS):
         for row in np.flatnonzero(pc.match_substring_regex(texts, kind.pattern)):
-            taken = set() if kind.strong else {(start, end) for start, _, end in found[row]}
-            spans = set(kind.spans(texts[row].as_py())) - taken
-            found[row] += [(start, kind_no, end) for start, end in sorted(spans)]
+            known = {end for _, other, end in found[row] if KINDS[other].role == kind.role}
+            for start, end in kind.spans(texts[row].as_py()):
+                if kind.strong or end not in known:
+                    found[row].append((start, kind_no, end))
     for row, parts in enumerate(found):
         if parts:
             breaks = [match.start() for match in re.finditer(_SCOPE_BREAK, texts[row].as_py())]

@@ -7,7 +7,7 @@ from itertools import product
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.llm import texts
@@ -133,7 +133,7 @@ def _sample_excerpts(docs: DataFrame, sample_docs: int, seed: int) -> pa.Table:
     rates = [F.lit(value) for lang, n in counts for value in (lang, (1.2 * share + 20) / max(n, 1))]
     rate = F.try_element_at(F.create_map(*rates).cast("map<string, double>"), "lang")
 
-    def excerpt(n_chars: int):
+    def excerpt(n_chars: int) -> Column:
         slack = F.greatest(F.length("text") - n_chars, F.lit(0))
         return F.substring("text", (draw(n_chars, "draw") * slack).cast("int") + 1, n_chars)
 

@@ -23,9 +23,8 @@ def strong_spans(text):
     found = []
     for order, (kind, pattern, min_length) in enumerate(STRONG):
         for match in re.finditer(pattern, text or ""):
-            start, end = match.span(match.lastindex)
-            if end - start >= min_length:
-                found.append((start, order, f"{kind}:{start}:{end}"))
+            if len(match[match.lastindex]) >= min_length:
+                found.append((match.start(), order, f"{kind}:{match.start()}:{match.end()}"))
     return [span for *_, span in sorted(found)]
 
 
@@ -46,6 +45,7 @@ def test_weak_parts_need_a_complementary_part_in_their_scope(spark):
         "pwd: hunter2 on 10.0.0.1:22": [("password", "hunter2"), ("address", "10.0.0.1:22")],
         f"😀 {ACCESS} {RANDOM}": [("access", ACCESS), ("random", RANDOM)],
         ACCESS: [("access", ACCESS)],
+        "login=bob token=made.up.token": [("user", "bob"), ("assign", "token=made.up.token")],
         "see db://bob:pw@db.example.org:5432/x": [
             ("url_user", "bob"),
             ("url_password", "pw"),
