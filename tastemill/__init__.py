@@ -1,3 +1,3 @@
-"""Spark jobs and operators for rating logs and labelled measurements."""
+"""Spark jobs and operators for rating logs, labelled measurements and text corpora."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
