@@ -34,11 +34,11 @@ def betweenness(
 ) -> Iterator[tuple]:
     """Yield `(src, dst, credit)` columns for one share of `n_sources` random sources.
 
-    `loads` are the numbers of vertices that each edge's two ends stand for.
+    `loads` are the numbers of vertices that each edge's two ends stand for, if not one.
     """
     ids, a, b = _renumber(src, dst)
     weights = np.empty(len(ids))
-    weights[a], weights[b] = loads
+    weights[a], weights[b] = loads or (1, 1)
     sources = np.random.default_rng(_SAMPLE_SEED).permutation(len(ids))[share:n_sources:n_shares]
     yield src, dst, _credits(a, b, weights, sources)
 
