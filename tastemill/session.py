@@ -9,7 +9,7 @@ PLAN_SETTINGS = {
     # Split a hot join key even when the next operator has to shuffle again because of it.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Rows may be long, so batches for Python workers are bounded in bytes as well as in rows.
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2 << 20),
     # Streaming state grows with the number of ratings, so it is kept on disk and not in the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
