@@ -14,8 +14,9 @@ from tastemill.llm import texts
 from tastemill.llm.corpus import per_text, with_fields
 from tastemill.llm.pretokenizer import Pretokenizer
 
-# A task remembers the tokens of about this many pieces, and then starts afresh.
-CACHE_PIECES = 300_000
+# A task remembers the tokens of this many bytes of pieces. Then it forgets the half that came last,
+# since common pieces come early.
+CACHE_BYTES = 2 << 20
 # Pieces up to this many bytes are merged side by side in arrays; longer ones with a heap.
 _SHORT_PIECE = 48
 _NO_MERGE = np.iinfo(np.int32).max
@@ -107,7 +108,9 @@ class _Encoder:
         )
         self._pairs, self._merged = np.array([*merges, (2**63 - 1, _NO_MERGE)]).T.copy()
         self._merged_bytes = self._rank_of(self._byte_ids[:, None], self._byte_ids)
-        self._cache: dict[bytes, bytes] = {}
+        # The cache starts with the vocabulary, since a piece that is a token is never merged.
+        self._pieces = pa.array(list(ranks), pa.binary())
+        self._tokens = texts.pack(np.fromiter(ranks.values(), np.int32), np.arange(len(ranks) + 1))
 
     def encode(self, batch: pa.Array) -> pa.Array:
         pieces, piece_offsets = self._pretokenizer.split(batch)
@@ -121,20 +124,23 @@ class _Encoder:
         )
 
     def _tokens_of(self, distinct: pa.Array) -> pa.Array:
-        """The packed ids of each piece. A piece that is itself a token is never merged."""
-        if len(self._cache) > CACHE_PIECES:
-            self._cache.clear()
-        pieces = np.asarray(distinct)
-        found = np.fromiter(map(self._cache.get, pieces), object, len(pieces))
-        missing = np.flatnonzero(~found.astype(bool))
-        is_token = np.fromiter(map(self._ranks.__contains__, pieces[missing]), bool, len(missing))
-        is_long = np.asarray(pc.binary_length(distinct))[missing] > _SHORT_PIECE
-        whole, short, long = (missing[m] for m in (is_token, ~is_token & ~is_long, is_long))
-        found[long] = [np.fromiter(self._merge_long(p), np.int32).tobytes() for p in pieces[long]]
-        found[whole] = [np.int32(self._ranks[piece]).tobytes() for piece in pieces[whole]]
-        found[short] = np.asarray(self._merge_short(distinct.take(short)))
-        self._cache.update(zip(pieces[missing[~is_long]], found[missing[~is_long]]))
-        return pa.array(found, pa.binary())
+        """The packed ids of each piece. Only those that are not in the cache are merged."""
+        while self._pieces.nbytes > CACHE_BYTES and len(self._pieces) > len(self._ranks):
+            n_kept = (len(self._ranks) + len(self._pieces)) // 2
+            self._pieces, self._tokens = self._pieces[:n_kept], self._tokens[:n_kept]
+        hits = pc.index_in(self._pieces, distinct)
+        places = np.full(len(distinct), -1)
+        places[hits.drop_null()] = np.flatnonzero(hits.is_valid())
+
+        is_long = np.asarray(pc.binary_length(distinct)) > _SHORT_PIECE
+        short, long = (np.flatnonzero((places < 0) & kind) for kind in (~is_long, is_long))
+        added = np.concatenate([short, long])
+        places[added] = len(self._pieces) + np.arange(len(added))
+        singly = [np.fromiter(self._merge_long(distinct[at].as_py()), np.int32) for at in long]
+        merged = self._merge_short(distinct.take(short)), pa.array(map(bytes, singly), pa.binary())
+        self._pieces = pa.concat_arrays([self._pieces, distinct.take(added)])
+        self._tokens = pa.concat_arrays([self._tokens, *merged])
+        return self._tokens.take(places)
 
     def _rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         pairs = left << 32 | right

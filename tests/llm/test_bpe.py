@@ -44,7 +44,7 @@ def test_pieces_are_the_matches_of_the_pattern(texts):
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k", "byte_bpe_multi_50k"])
 def test_ids_offsets_and_round_trip_of_odd_rows(spark, monkeypatch, name):
-    monkeypatch.setattr(bpe, "CACHE_PIECES", 100)
+    monkeypatch.setattr(bpe, "CACHE_BYTES", 600_000)
     generator = random.Random(6)
     texts = ["".join(generator.choices(TRICKY, k=200)) for _ in range(200)]
     texts += [unit * count for unit in ("a", "ab", "=", " ", "\n", "日") for count in range(1, 70)]
