@@ -30,8 +30,9 @@ BROADCAST_LINES = 1_000_000
 # Half a tile holds about this many lines, or this many bytes if the lines are long.
 BLOCK_LINES, BLOCK_BYTES = 256, 1 << 18
 
-_SHARD_ENTRIES = 1 << 19
+_SHARD_TEXT_BYTES = 4 << 20
 _PAIR_BYTES = 1 << 16
+_PRODUCT_LINES = 64
 
 
 def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
@@ -64,18 +65,19 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
 
 def surplus_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
     """The `document, line_no` of every line to remove, and as `kept` the place of its stand-in."""
-    lines = (
+    members = store(_shared_buckets(docs, similarity))
+    has_rival = F.bool_or(F.col("bucket") != F.col("id")).alias("has_rival")
+    suspects = store(members.groupBy("id").agg(has_rival))
+    place = F.struct("document", "line_no").alias("place")
+    places = store(
         docs.select(document_key().alias("document"), F.split("text", "\n").alias("lines"))
         .select("document", F.posexplode("lines").alias("line_no", "line"))
-        .filter(F.ltrim("line", F.lit(" \t\v\f\r")) != "")
         .withColumn("id", F.xxhash64("line"))
+        .join(_broadcast_if_few(suspects, suspects.count()), "id")
+        .select("id", _checksum(), place, F.when(F.col("has_rival"), F.col("line")).alias("line"))
     )
-    place = F.struct("document", "line_no").alias("place")
-    places = store(lines.select("id", _checksum(), place))
-    members = store(_shared_buckets(lines, places.count(), similarity))
-    wanted = _broadcast_if_few(ids := store(members.select("id").distinct()), ids.count())
-    candidates = store(lines.join(wanted, "id", "left_semi").select("id", "line").distinct())
-    roots = _components(members, candidates, similarity)
+    candidates = store(places.select("id", "line").dropna().distinct())
+    roots = _components(members.filter("bucket != id"), candidates, similarity)
 
     # Among billions of lines some share a 64-bit id; the checksum tells those apart.
     linked = candidates.select("id", _checksum()).join(roots, "id")
@@ -95,14 +97,14 @@ def _broadcast_if_few(rows: DataFrame, n_lines: int) -> DataFrame:
     return F.broadcast(rows) if n_lines <= BROADCAST_LINES else rows
 
 
-def _shared_buckets(lines: DataFrame, n_lines: int, similarity: LineSimilarity) -> DataFrame:
-    """`bucket, id` for the buckets that hold different lines.
+def _shared_buckets(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """`bucket, id` for the buckets that hold different lines, and `id, id` for repeated lines.
 
     Nearly all buckets hold one line, so their entries cross the shuffle packed, not as rows.
     """
-    n_entries = n_lines * similarity.bands
-    n_shards = max(4 * task_count(lines.sparkSession), math.ceil(n_entries / _SHARD_ENTRIES))
-    entries = lines.select("id", whole_text("line").alias("line")).mapInArrow(
+    n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_shards = max(4 * task_count(docs.sparkSession), math.ceil(n_bytes / _SHARD_TEXT_BYTES))
+    entries = docs.select(whole_text().alias("text")).mapInArrow(
         partial(_pack_entries, similarity=similarity, n_shards=n_shards),
         "shard bigint, entries binary",
     )
@@ -118,17 +120,25 @@ def _pack_entries(
     Entries that it has itself seen to share a bucket need no further proof. They go to negative
     shards, salted by line.
     """
-    for batch in batches:
-        ids, seen_at = np.unique(batch["id"], return_index=True)
-        buckets = similarity.buckets(batch["line"].take(seen_at)).ravel().view(np.int64)
+    for batch in texts.gathered(batches):
+        lines = pc.split_pattern(batch, "\n").flatten()
+        filled = np.flatnonzero(pc.and_not(pc.not_equal(lines, ""), pc.ascii_is_space(lines)))
+        if not len(filled):
+            continue
+        hashes = texts.spark_hashes(np.asarray(lines.cast(pa.large_binary()))[filled])
+        ids, seen_at, counts = np.unique(hashes, return_index=True, return_counts=True)
+        bands = similarity.buckets(lines.take(filled[seen_at])).view(np.int64)
+        buckets = np.column_stack([ids, bands]).ravel()
         order = np.argsort(buckets)
-        entries = np.column_stack([buckets[order], ids[order // similarity.bands]])
+        entries = np.column_stack([buckets[order], ids[order // (1 + similarity.bands)]])
+
         runs = texts.run_offsets(entries[:, 0])
         heads, shared = entries[runs[:-1]], entries[np.repeat(np.diff(runs) > 1, np.diff(runs))]
+        shared = np.concatenate([shared, np.column_stack([ids, ids])[counts > 1]])
         shards = np.concatenate([heads[:, 0] % n_shards, ~(shared[:, 1] % n_shards)])
         order = np.argsort(shards)
         runs = texts.run_offsets(shards[order])
-        packed = texts.pack(np.concatenate([heads, shared])[order].ravel(), 2 * runs)
+        packed = texts.pack(np.concatenate([heads, shared]).take(order, axis=0).ravel(), 2 * runs)
         yield pa.record_batch({"shard": shards[order[runs[:-1]]], "entries": packed})
 
 
@@ -136,9 +146,11 @@ def _keep_shared(shard: pa.Table) -> pa.Table:
     buckets, ids = texts.unpack(shard["entries"].combine_chunks(), np.int64)[0].reshape(-1, 2).T
     order = np.argsort(buckets)
     if shard["shard"][0].as_py() >= 0:
-        runs = texts.run_offsets(buckets[order])
-        low, high = (ufunc.reduceat(ids[order], runs[:-1]) for ufunc in (np.minimum, np.maximum))
-        order = order[np.repeat(low != high, np.diff(runs))]
+        sizes = np.diff(texts.run_offsets(buckets[order]))
+        order, sizes = order[np.repeat(sizes > 1, sizes)], sizes[sizes > 1]
+        starts = texts.offsets_of(sizes)[:-1]
+        low, high = (ufunc.reduceat(ids[order], starts) for ufunc in (np.minimum, np.maximum))
+        order = order[np.repeat(low != high, sizes) | (buckets[order] == ids[order])]
     return pa.table({"bucket": buckets[order], "id": ids[order]})
 
 
@@ -210,13 +222,14 @@ def _links_in_tiles(members: DataFrame, lines: DataFrame, similarity: LineSimila
 def _verify_tiles(
     batches: Iterator[pa.RecordBatch], similarity: LineSimilarity
 ) -> Iterator[pa.RecordBatch]:
-    """Reduce the verified pairs of each tile to a spanning forest."""
+    """Reduce the verified pairs of the tiles to a spanning forest. Tiny tiles share one product."""
     for batch in batches:
-        links = []
-        for tile in batch[0]:
-            roots, lines = tile.values.flatten()
+        for rows in texts.slices(np.diff(batch[0].offsets), _PRODUCT_LINES):
+            tiles = batch[0][rows]
+            roots, lines = tiles.flatten().flatten()
             roots, nodes = np.unique(roots, return_inverse=True)
+            tile = texts.owners(np.asarray(tiles.offsets))
             first, second = similarity.alike_pairs(lines)
-            links.append([roots[unite(nodes[first], nodes[second], len(roots))], roots])
-        src, dst = np.hstack(links)
-        yield pa.record_batch({"src": src[src != dst], "dst": dst[src != dst]})
+            met = tile[first] == tile[second]
+            parents = roots[unite(nodes[first[met]], nodes[second[met]], len(roots))]
+            yield pa.record_batch({"src": parents, "dst": roots}).filter(parents != roots)

@@ -86,8 +86,8 @@ class LineSimilarity:
         for shift in range(self.shingle_chars):
             hashes += points[shift : shift + len(hashes)]
             hashes *= np.uint32(0x9E3779B1)
-            hashes ^= hashes >> 15
-        hashes = hashes[starts_shingle]
+        hashes = (hashes ^ (hashes >> 15)) * np.uint32(0x85EBCA6B)
+        hashes = (hashes ^ (hashes >> 13))[starts_shingle]
         permuted = np.empty_like(hashes)
         signatures = np.empty((len(factors), len(lines)), np.uint32)
         for factor, minima in zip(factors, signatures):

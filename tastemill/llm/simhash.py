@@ -13,12 +13,11 @@ finer groups. No link is lost at any step.
 
 import math
 from functools import partial, reduce
-from itertools import combinations, repeat
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +31,7 @@ CELL_ROWS = 128
 
 _N_PIVOTS, _N_CELL_PIVOTS = 64, 32
 _MAX_CELLS_PER_ROW = 128
-_HASH_SEED = 42
+_PIVOT_SEED = 42
 
 
 def simhash(text: Column | str = "text", shingle_words: int = 3) -> Column:
@@ -114,7 +113,7 @@ def _members(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
 
 def _pivots() -> list[int]:
     """The first pivot, the cell pivots around it, and then independent random ones."""
-    pivots = np.random.default_rng(_HASH_SEED).integers(2**64, size=_N_PIVOTS, dtype=np.uint64)
+    pivots = np.random.default_rng(_PIVOT_SEED).integers(2**64, size=_N_PIVOTS, dtype=np.uint64)
     own_bits = np.uint64(3) << 2 * np.arange(_N_CELL_PIVOTS, dtype=np.uint64)
     pivots[1 : _N_CELL_PIVOTS + 1] = pivots[0] ^ own_bits
     return pivots.view(np.int64).tolist()
@@ -140,8 +139,7 @@ def _fingerprints(batch: pa.Array, width: int) -> pa.Array:
     spaced, word_starts = texts.unpack(pc.binary_join_element_wise(words, nothing, space))
     first, beyond, offsets = texts.windows(offsets, width)
     spans = map(slice, word_starts[first].tolist(), (word_starts[beyond] - 1).tolist())
-    shingles = map(spaced.tobytes().__getitem__, spans)
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_HASH_SEED)), "<u8")
+    hashes = texts.spark_hashes(map(spaced.tobytes().__getitem__, spans))
 
     # Votes are tallied a byte at a time: how often each value occurs, times the bits of that value.
     bits_of = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.int64)

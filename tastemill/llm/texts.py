@@ -3,8 +3,8 @@
 Many sequences are held as one flat array and `offsets`: row i is `offsets[i]:offsets[i + 1]`.
 """
 
-from collections.abc import Iterator
-from itertools import pairwise
+from collections.abc import Iterable, Iterator
+from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -57,6 +57,19 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     return slices(np.asarray(pc.binary_length(texts)), limit)
 
 
+def gathered(batches: Iterable[pa.RecordBatch], limit: int = 8 << 20) -> Iterator[pa.Array]:
+    """A task's `text` column in arrays of about `limit` bytes, enough to pre-aggregate."""
+    parts = []
+    for batch in batches:
+        for rows in text_slices(batch["text"]):
+            parts.append(batch["text"][rows])
+            if sum(part.nbytes for part in parts) >= limit:
+                yield pa.concat_arrays(parts)
+                parts = []
+    if parts:
+        yield pa.concat_arrays(parts)
+
+
 def unpack(blobs: pa.Array, dtype: type | np.dtype = np.uint8) -> tuple[np.ndarray, np.ndarray]:
     """The items and offsets of a string or binary column."""
     blobs = blobs.cast(pa.large_binary())
@@ -115,6 +128,11 @@ def word_hashes(words: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))[codes]
 
 
+def spark_hashes(values: Iterable[bytes]) -> np.ndarray:
+    """What Spark's `xxhash64` gives for each value: its XXH64 with seed 42, as a signed number."""
+    return np.fromiter(map(xxhash.xxh64_intdigest, values, repeat(42)), "<u8").view("<i8")
+
+
 def windows(offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The start and end of every `width` consecutive items, and the offsets of each row's windows.
 
