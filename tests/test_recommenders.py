@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tastemill.operators import evaluation, factorization, holdout, top_scores
+from tastemill.operators import evaluation, factorization, holdout, neighborhood, top_scores
 from tastemill.operators.factorization import FactorModel, RatingMatrix
 from tastemill.operators.neighborhood import NeighborhoodModel
 from tastemill.queries import factors
@@ -41,7 +41,11 @@ def vectors(model, kind):
     return {key: np.array(vector) for key, vector in model.vectors(kind).collect()}
 
 
-def test_unrelated_raters_count_towards_the_fifth_and_outrank_opposed_ones(spark):
+@pytest.mark.parametrize("task_rows", [neighborhood.TASK_ROWS, 0])
+def test_unrelated_raters_count_towards_the_fifth_and_outrank_opposed_ones(
+    spark, monkeypatch, task_rows
+):
+    monkeypatch.setattr(neighborhood, "TASK_ROWS", task_rows)
     alike = [(2, 1, 2.0), (2, 2, 4.0)]
     opposed = [(user, movie, r) for user in range(3, 8) for movie, r in [(1, 4.0), (2, 2.0)]]
     raters = {
