@@ -2,11 +2,6 @@
 
 Equal lines collapse into one node first. MinHash bands put the nodes into buckets, exact Jaccard
 similarity decides which members of a bucket are linked, and union-find joins the links.
-
-A bucket is never expanded into pairs. Its members are compared with one leader, which settles a
-dense group of near copies in linear work. Only the members that are then still outside the
-bucket's largest component are compared with the rest, in tiles of bounded size. The components are
-the same as if every pair in every bucket had been verified.
 """
 
 import math
@@ -21,18 +16,14 @@ from pyspark.sql import functions as F
 
 from tastemill.llm import texts
 from tastemill.llm.corpus import document_key, store, unused_name, whole_text
+from tastemill.llm.line_links import line_components
 from tastemill.llm.minhash import LineSimilarity
-from tastemill.llm.union_find import components, unite
-from tastemill.plans.skew import spread, summarize, task_count
+from tastemill.plans.skew import summarize, task_count
 
 # A list of lines is broadcast up to this many entries of under 64 bytes, and shuffled beyond.
 BROADCAST_LINES = 1_000_000
-# Half a tile holds about this many lines, or this many bytes if the lines are long.
-BLOCK_LINES, BLOCK_BYTES = 256, 1 << 18
 
 _SHARD_TEXT_BYTES = 4 << 20
-_PAIR_BYTES = 1 << 16
-_PRODUCT_LINES = 64
 
 
 def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
@@ -77,7 +68,7 @@ def surplus_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()
         .select("id", _checksum(), place, F.when(F.col("has_rival"), F.col("line")).alias("line"))
     )
     candidates = store(places.select("id", "line").dropna().distinct())
-    roots = _components(members.filter("bucket != id"), candidates, similarity)
+    roots = line_components(members.filter("bucket != id"), candidates, similarity)
 
     # Among billions of lines some share a 64-bit id; the checksum tells those apart.
     linked = candidates.select("id", _checksum()).join(roots, "id")
@@ -152,84 +143,3 @@ def _keep_shared(shard: pa.Table) -> pa.Table:
         low, high = (ufunc.reduceat(ids[order], starts) for ufunc in (np.minimum, np.maximum))
         order = order[np.repeat(low != high, sizes) | (buckets[order] == ids[order])]
     return pa.table({"bucket": buckets[order], "id": ids[order]})
-
-
-def _components(members: DataFrame, lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """`id, root` for the lines that are like another line in one of their buckets."""
-    leaders = summarize(members, ["bucket"], leader=F.min("id"), n_members=F.count("*"))
-    followers = store(members.join(leaders, "bucket").filter("id != leader"))
-    links = store(_links_to_leaders(followers, lines, similarity))
-    sizes = lines.select("id", F.octet_length("line").alias("n_bytes"))
-    rooted = sizes.join(components(links), "id", "left")
-    rooted = rooted.withColumn("root", F.coalesce("root", "id"))
-    unsettled = followers.filter("n_members > 2").select("bucket", "id").join(rooted, "id")
-    return components(links.union(store(_links_in_tiles(store(unsettled), lines, similarity))))
-
-
-def _links_to_leaders(
-    followers: DataFrame, lines: DataFrame, similarity: LineSimilarity
-) -> DataFrame:
-    @F.arrow_udf("boolean")
-    def alike(first: pa.Array, second: pa.Array) -> pa.Array:
-        sizes = np.add(pc.binary_length(first), pc.binary_length(second))
-        parts = texts.slices(sizes, _PAIR_BYTES)
-        return pa.array(np.concatenate([similarity.are_alike(first[p], second[p]) for p in parts]))
-
-    pairs = followers.select(F.col("leader").alias("src"), F.col("id").alias("dst")).distinct()
-    for end in ("src", "dst"):
-        pairs = pairs.join(lines.toDF(end, f"{end}_line"), end)
-    return pairs.filter(alike(whole_text("src_line"), whole_text("dst_line"))).select("src", "dst")
-
-
-def _links_in_tiles(members: DataFrame, lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Links between the different `root`s that remain in a bucket."""
-    sizes = [F.count("*").alias("n_lines"), F.sum("n_bytes").alias("n_bytes")]
-    groups = members.groupBy("bucket", "root").agg(*sizes, F.bit_xor("id").alias("ids"))
-    buckets = groups.groupBy("bucket").agg(
-        F.struct(*(F.sum(name).alias(name) for name in ("n_lines", "n_bytes"))).alias("whole"),
-        F.max(F.struct("n_lines", "n_bytes", "root")).alias("largest"),
-        F.bit_xor("ids").alias("ids"),
-    )
-    # Near copies meet in many bands; of the buckets with the same members one is enough.
-    mixed = buckets.filter("largest.n_lines < whole.n_lines")
-    mixed = mixed.groupBy("ids", "whole", "largest").agg(F.min("bucket").alias("bucket"))
-
-    def n_blocks(n_lines: Column, n_bytes: Column) -> Column:
-        wanted = F.ceil(F.greatest(n_lines / BLOCK_LINES, n_bytes / BLOCK_BYTES))
-        return F.least(wanted, n_lines)
-
-    # The blocks of outsiders come first. Each faces all others; the rest face only outsiders.
-    whole, largest = F.col("whole"), F.col("largest")
-    n_inside = n_blocks(largest.n_lines, largest.n_bytes)
-    n_outside = n_blocks(whole.n_lines - largest.n_lines, whole.n_bytes - largest.n_bytes)
-    outside = F.col("root") != largest.root
-    block = F.when(outside, F.pmod("id", n_outside)).otherwise(n_outside + F.pmod("id", n_inside))
-    n_facing = F.when(outside, n_outside + n_inside).otherwise(n_outside)
-    tile = F.struct("bucket", F.least("block", "facing"), F.greatest("block", "facing"))
-    placed = (
-        members.join(mixed, "bucket")
-        .withColumn("block", block)
-        .withColumn("facing", F.explode(F.sequence(F.lit(0), n_facing - 1)))
-        .filter("block != facing")
-        .select(tile.alias("tile"), "id", "root")
-    )
-    member = F.struct("root", whole_text("line").alias("line"))
-    tiles = spread(placed.join(lines, "id"), ["tile"]).groupBy("tile").agg(F.collect_list(member))
-    verify = partial(_verify_tiles, similarity=similarity)
-    return tiles.drop("tile").mapInArrow(verify, "src bigint, dst bigint").distinct()
-
-
-def _verify_tiles(
-    batches: Iterator[pa.RecordBatch], similarity: LineSimilarity
-) -> Iterator[pa.RecordBatch]:
-    """Reduce the verified pairs of the tiles to a spanning forest. Tiny tiles share one product."""
-    for batch in batches:
-        for rows in texts.slices(np.diff(batch[0].offsets), _PRODUCT_LINES):
-            tiles = batch[0][rows]
-            roots, lines = tiles.flatten().flatten()
-            roots, nodes = np.unique(roots, return_inverse=True)
-            tile = texts.owners(np.asarray(tiles.offsets))
-            first, second = similarity.alike_pairs(lines)
-            met = tile[first] == tile[second]
-            parents = roots[unite(nodes[first[met]], nodes[second[met]], len(roots))]
-            yield pa.record_batch({"src": parents, "dst": roots}).filter(parents != roots)

@@ -47,6 +47,14 @@ class LineSimilarity:
             keys = texts.scramble(keys + values)
         return keys.T
 
+    def shingles(self, lines: pa.Array) -> pa.Array:
+        """For every line, a 64-bit hash of each of its shingles, repeats included."""
+        points, starts_shingle, offsets = self._characters(lines)
+        hashes = np.zeros(len(starts_shingle), np.uint64)
+        for shift in range(self.shingle_chars):
+            hashes = texts.scramble(hashes + points[shift : shift + len(hashes)])
+        return texts.lists(hashes[starts_shingle].view(np.int64), offsets)
+
     def are_alike(self, first: pa.Array, second: pa.Array) -> np.ndarray:
         """Whether each line of `first` is like the line of `second` at the same place."""
         n_pairs = len(first)

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tastemill.llm import line_dedup
+from tastemill.llm import line_dedup, line_links
 from tastemill.llm.minhash import LineSimilarity
 from tests.llm import corpora
 from tests.llm.corpora import by_id, documents, edited, prose
@@ -35,10 +35,11 @@ def brute_force(texts):
         yield "\n".join(kept)
 
 
-@pytest.mark.parametrize("small_limits", [False, True])
-def test_matches_brute_force_on_families_around_the_threshold(spark, monkeypatch, small_limits):
-    if small_limits:
-        monkeypatch.setattr(line_dedup, "BLOCK_LINES", 5)
+@pytest.mark.parametrize("crowded_lines", [None, 2, 1000])
+def test_matches_brute_force_on_families_around_the_threshold(spark, monkeypatch, crowded_lines):
+    if crowded_lines:
+        monkeypatch.setattr(line_links, "CROWDED_LINES", crowded_lines)
+        monkeypatch.setattr(line_links, "BLOCK_LINES", 5)
         monkeypatch.setattr(line_dedup, "BROADCAST_LINES", 0)
     generator = random.Random(2)
     lines = [prose(generator, generator.randint(1, 60)) for _ in range(150)] + ["", " "] * 10
@@ -55,6 +56,24 @@ def test_matches_brute_force_on_families_around_the_threshold(spark, monkeypatch
     assert [row.text for row in result] == list(brute_force(texts))
 
 
+def test_large_families_are_not_compared_pair_by_pair(spark, monkeypatch):
+    """One family fills in a template and has no links; the other is linked through its origin."""
+    generator, links_in_tiles, n_tiled = random.Random(4), line_links._links_in_tiles, []
+
+    def counted(tiled, *arguments):
+        n_tiled.append(tiled.count())
+        return links_in_tiles(tiled, *arguments)
+
+    monkeypatch.setattr(line_links, "_links_in_tiles", counted)
+    monkeypatch.setattr(line_links, "CROWDED_LINES", 50)
+    template, origin = (generator.randbytes(n_bytes).hex(" ", 3) for n_bytes in (40, 90))
+    texts = [f"{template} {generator.randbytes(10).hex()}" for _ in range(2000)]
+    texts += [origin, *(edited(generator, origin, 1) for _ in range(2000))]
+    kept = line_dedup.dedup_lines(documents(spark, texts)).filter("n_removed_lines = 0")
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(2001))
+    assert n_tiled[0] < len(texts)
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = [*corpora.odd_rows(), (300, "same\n" * 30_000, None, None), (301, "same", None, None)]
     docs = corpora.with_clutter(corpora.table(spark, rows), "line", "n_removed_lines")
