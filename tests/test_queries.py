@@ -1,6 +1,7 @@
 """Every query that SQL can state is held to that statement, on tables with odd rows added."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -32,43 +33,48 @@ STATEMENTS = {
     streams.stream_corating_edges: graph.CORATING_EDGES_SQL,
     streams.stream_nearest_centroid: streams.NEAREST_CENTROID_SQL,
 }
+WITH_HOT_KEYS_AND_CHUNKS = [
+    itemsets.verified_chunk_candidates,
+    neighbors.user_overlap_histogram,
+    neighbors.holdout_neighbors,
+    neighbors.similar_movies,
+]
+ON_EMPTY_TABLES = [
+    averages.rating_integrity_audit,
+    deliveries.upsert_movie_catalog,
+    itemsets.verified_chunk_candidates,
+    holdout.baseline_error_metrics,
+    neighbors.user_overlap_histogram,
+    neighbors.cf_neighborhood_sweep,
+    graph.corating_threshold_sweep,
+    graph.community_profiles,
+    points.nearest_specimen,
+    streams.stream_nearest_centroid,
+]
+CASES = [
+    *((query, "rough_dir") for query in STATEMENTS),
+    *((query, "medium_dir") for query in WITH_HOT_KEYS_AND_CHUNKS),
+    *((query, "empty_dir") for query in ON_EMPTY_TABLES),
+]
 
 
-@pytest.mark.parametrize("query", STATEMENTS)
-def test_query_matches_its_statement(spark, rough_dir, query):
-    assert_matches_sql(query(spark, rough_dir), STATEMENTS[query], rough_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected cases, run side by side, since a small query leaves most cores idle."""
 
+    def compare(query, data_dir):
+        assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        itemsets.verified_chunk_candidates,
-        neighbors.user_overlap_histogram,
-        neighbors.holdout_neighbors,
-        neighbors.similar_movies,
-    ],
-)
-def test_query_matches_its_statement_with_hot_keys_and_chunks(spark, medium_dir, query):
-    assert_matches_sql(query(spark, medium_dir), STATEMENTS[query], medium_dir)
+    tests = [test for test in request.session.items if "comparisons" in test.fixturenames]
+    cases = [(test.callspec.params["query"], test.callspec.params["folder"]) for test in tests]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(compare, case[0], request.getfixturevalue(case[1])) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        averages.rating_integrity_audit,
-        deliveries.upsert_movie_catalog,
-        itemsets.verified_chunk_candidates,
-        holdout.baseline_error_metrics,
-        neighbors.user_overlap_histogram,
-        neighbors.cf_neighborhood_sweep,
-        graph.corating_threshold_sweep,
-        graph.community_profiles,
-        points.nearest_specimen,
-        streams.stream_nearest_centroid,
-    ],
-)
-def test_query_matches_its_statement_on_empty_tables(spark, empty_dir, query):
-    assert_matches_sql(query(spark, empty_dir), STATEMENTS[query], empty_dir)
+@pytest.mark.parametrize(("query", "folder"), CASES)
+def test_query_matches_its_statement(comparisons, query, folder):
+    comparisons[query, folder].result()
 
 
 @pytest.mark.parametrize(
