@@ -22,6 +22,9 @@ _LONGEST_SUBWORD = 4
 # Each sampled document gives one excerpt of each of these lengths, from a random place.
 _EXCERPT_CHARS = (12, 30, 80, 300)
 _STEPS, _BATCH, _LEARNING_RATE = 300, 64, 0.5
+# Quotations and boilerplate put some excerpts into another language than their label. Training
+# allows for the largest of these shares, and calibration finds the one that fits.
+_LABEL_NOISES = (0.001, 0.005, 0.01, 0.02, 0.05, 0.1, 0.2)
 _PREDICTION = "lang_pred string, score double, rejected boolean"
 
 
@@ -56,17 +59,18 @@ class LanguageModel:
         """This model with its temperature and thresholds fitted to texts it did not learn from."""
         logits, familiarity, n_subwords = self._evidence(batch)
 
-        def loss(model: LanguageModel) -> float:
-            chances = _softmax(logits * model._scale(n_subwords))
-            return -np.log(chances[np.arange(len(labels)), labels] + 1e-9).mean()
+        def loss(option: tuple[LanguageModel, float]) -> float:
+            model, noise = option
+            chances = _softmax(logits * model._scale(n_subwords))[np.arange(len(labels)), labels]
+            return -np.log((1 - noise) * chances + noise / len(self.languages)).mean()
 
         grid = product(np.geomspace(0.1, 10, 21), (0, 0.25, 0.5, 0.75, 1))
-        model = min((replace(self, sharpness=s, length_power=p) for s, p in grid), key=loss)
+        models = [replace(self, sharpness=s, length_power=p) for s, p in grid]
+        model, noise = min(product(models, _LABEL_NOISES), key=loss)
         scores = _softmax(logits * model._scale(n_subwords)).max(axis=1)
         surest = np.argsort(-scores, kind="stable")
         errors = np.cumsum(logits.argmax(axis=1)[surest] != labels[surest])
-        accepted = surest[errors <= np.ceil(max_error * np.arange(1, len(labels) + 1))]
-        # Wrong labels can put the error rate out of reach; a text at 0.9 is accepted regardless.
+        accepted = surest[errors <= np.ceil((max_error + noise) * np.arange(1, len(labels) + 1))]
         min_score = 0.5 if accepted[-1] == surest[-1] else np.clip(scores[accepted[-1]], 0.5, 0.9)
         floor = np.quantile(familiarity, 0.05) / 2
         return replace(model, min_score=float(min_score), min_familiarity=float(floor))
@@ -111,8 +115,9 @@ def fit_languages(
 
     The sample is divided evenly among the languages, and only its excerpts, under 500 characters a
     document, are collected. A fifth of it is kept out of training. On that part the scores are
-    calibrated, and the rejection threshold is set so that at most `max_error` of the accepted
-    excerpts are wrong. Rows without a language or a letter teach nothing.
+    calibrated, and the rejection threshold is set, from 0.5 to 0.9, so that at most `max_error` of
+    the accepted excerpts are wrong for another reason than their label. Rows without a language or
+    a letter teach nothing.
     """
     sample = _sample_excerpts(docs, sample_docs, seed)
     languages, labels = np.unique(np.asarray(sample["lang"]), return_inverse=True)
@@ -194,7 +199,9 @@ def _descend(
 
         means = shares @ table[used, :-2]
         errors = _softmax(means @ weights)
+        agreement = errors[np.arange(_BATCH), labels[chosen]][:, None]
         errors[np.arange(_BATCH), labels[chosen]] -= 1
+        errors *= agreement / (agreement + max(_LABEL_NOISES) / n_languages)
         by_bucket, by_weight = shares.T @ (errors @ weights.T), means.T @ errors
         bucket_squares[used] += np.square(by_bucket).mean(axis=1)
         weight_squares += np.square(by_weight).mean()
