@@ -3,7 +3,7 @@
 A count is rounded down to a level on a logarithmic scale, and a key is inserted once for every
 level up to its own. Reading probes level after level until one is absent, so a count is never
 underestimated by more than its rounding, and each level too many is another false positive.
-All bits of one probe lie in one 64-bit block, which makes a probe a single memory access.
+The bits of a probe lie in two 64-bit blocks, so that it takes at most two memory accesses.
 """
 
 import math
@@ -12,8 +12,8 @@ import numpy as np
 
 from tastemill.llm.texts import scramble
 
-# Together these give about one false positive in a hundred probes.
-_BITS_PER_ENTRY, _BITS_PER_PROBE = 12, 5
+# Together these give about three false positives in a thousand probes.
+_BITS_PER_ENTRY, _BLOCKS_PER_PROBE, _BITS_PER_BLOCK = 14, 2, 5
 
 
 class LogFrequencyScale:
@@ -37,7 +37,8 @@ class LogFrequencyScale:
         blocks = np.zeros(levels.sum() * _BITS_PER_ENTRY // 64 + 1, np.uint64)
         for level in range(1, levels.max(initial=0) + 1):
             keys, levels = keys[levels >= level], levels[levels >= level]
-            np.bitwise_or.at(blocks, *_probe(keys, level, len(blocks)))
+            for salt in _salts(level):
+                np.bitwise_or.at(blocks, *_bits(keys, salt, len(blocks)))
         return blocks
 
     def read(
@@ -47,18 +48,23 @@ class LogFrequencyScale:
         levels = np.zeros(len(keys), np.uint8)
         present = np.flatnonzero(sizes)
         for level in range(1, len(self._floors) - 1):
-            places, masks = _probe(keys[present], level, sizes[present])
-            present = present[blocks[starts[present] + places] & masks == masks]
+            for salt in _salts(level):
+                places, masks = _bits(keys[present], salt, sizes[present])
+                present = present[blocks[starts[present] + places] & masks == masks]
             if not len(present):
                 break
             levels[present] = level
         return levels
 
 
-def _probe(keys: np.ndarray, level: int, n_blocks: int | np.ndarray) -> tuple[np.ndarray, ...]:
-    """The block of each key at a level, and the bits that it sets there."""
-    hashes = scramble(keys + np.uint64(level * 0x9E3779B97F4A7C15 % 2**64))
+def _salts(level: int) -> range:
+    return range(level * _BLOCKS_PER_PROBE, (level + 1) * _BLOCKS_PER_PROBE)
+
+
+def _bits(keys: np.ndarray, salt: int, n_blocks: int | np.ndarray) -> tuple[np.ndarray, ...]:
+    """A block for each key, and the bits that the key sets there."""
+    hashes = scramble(keys + np.uint64(salt * 0x9E3779B97F4A7C15 % 2**64))
     masks = np.zeros_like(hashes)
-    for bit in range(_BITS_PER_PROBE):
+    for bit in range(_BITS_PER_BLOCK):
         masks |= np.uint64(1) << (hashes >> 6 * bit & 63)
     return (hashes >> 33).view(np.int64) * n_blocks >> 31, masks

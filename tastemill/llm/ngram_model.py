@@ -25,7 +25,7 @@ from tastemill.plans.skew import spread
 
 BROADCAST_BYTES = 256 << 20
 
-_SHARD_TEXT_BYTES, _MIN_SHARDS = 16 << 20, 256
+_BATCH_BYTES, _SHARD_TEXT_BYTES, _MIN_SHARDS = 8 << 20, 16 << 20, 256
 _ARRAYS = {"blocks": np.uint64, "words": np.uint64, "counts": np.int64}
 _ANSWER = np.dtype([("level", np.uint8), ("count", np.int64)])
 # The key of the end token, which is also the context of a text's first word. Words have odd keys,
@@ -103,10 +103,11 @@ class NgramModel:
         for shard, *n_bytes in self.shards.select("shard", *map(F.octet_length, _ARRAYS)).collect():
             sizes[:, shard] = np.array(n_bytes) // 8
         offsets = [texts.offsets_of(row) for row in sizes]
-        arrays = [np.empty(ends[-1], dtype) for ends, dtype in zip(offsets, _ARRAYS.values())]
+        narrow = {**_ARRAYS, "counts": np.min_scalar_type(self.n_tokens)}
+        arrays = [np.empty(ends[-1], dtype) for ends, dtype in zip(offsets, narrow.values())]
         for shard, *blobs in self.shards.select("shard", *_ARRAYS).toLocalIterator(True):
-            for array, ends, blob in zip(arrays, offsets, blobs):
-                array[ends[shard] : ends[shard + 1]] = np.frombuffer(blob, array.dtype)
+            for array, ends, blob, dtype in zip(arrays, offsets, blobs, _ARRAYS.values()):
+                array[ends[shard] : ends[shard + 1]] = np.frombuffer(blob, dtype)
         return offsets[0], *arrays
 
     def _score_at_shards(self, docs: DataFrame, scorer: Callable) -> DataFrame:
@@ -156,8 +157,8 @@ def _by_shard(keys: np.ndarray, n_shards: int, **columns: np.ndarray) -> dict:
 def _tally(
     batches: Iterator[pa.RecordBatch], order: int, n_shards: int
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        parts = (batch["text"][rows] for rows in texts.text_slices(batch["text"]))
+    for batch in texts.gathered(batches, _BATCH_BYTES):
+        parts = (batch[rows] for rows in texts.text_slices(batch))
         keys = np.sort(np.concatenate([_ngrams(part, order)[0].ravel() for part in parts]))
         runs = texts.run_offsets(keys)
         counts = np.diff(runs).astype(np.uint32)

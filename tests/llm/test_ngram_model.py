@@ -2,6 +2,7 @@ import math
 import random
 import zlib
 from collections import Counter
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -22,6 +23,14 @@ def tokens(text):
     return [*corpora.words(corpora.ascii_lower(text)), END]
 
 
+@cache
+def quantized(count):
+    low, beyond = 0, 1
+    while beyond <= count:
+        low, beyond = beyond, math.ceil(1.5 * beyond)
+    return (low + beyond - 1) / 2
+
+
 def test_the_filter_errs_rarely_and_only_upwards():
     generator, scale = np.random.default_rng(9), LogFrequencyScale(1.5)
     keys = generator.integers(2**64, size=100_000, dtype=np.uint64)
@@ -30,7 +39,7 @@ def test_the_filter_errs_rarely_and_only_upwards():
     starts = np.zeros(len(keys), int)
     read = scale.count_at(scale.read(keys, blocks, starts, starts + len(blocks)))
     assert (read >= counts / 1.25).all()
-    assert (read > counts * 1.25).mean() < 0.015
+    assert (read > counts * 1.25).mean() < 0.004
 
 
 def test_query_matches_exact_counting(spark, medium_dir):
@@ -45,7 +54,9 @@ def test_query_matches_exact_counting(spark, medium_dir):
         return (singles[token] + 1) / (n_tokens + len(singles) + 1)
 
     def bigram(context, token):
-        return (pairs[context, token] + 1000 * unigram(token)) / (singles[context] + 1000)
+        lower = (quantized(singles[token]) + 1) / (n_tokens + len(singles) + 1)
+        seen, chances = quantized(pairs[context, token]), quantized(singles[context])
+        return (seen + 1000 * lower) / (chances + 1000)
 
     found = by_id(queries.language_model_scores(spark, medium_dir))
     for doc in docs:
@@ -56,7 +67,7 @@ def test_query_matches_exact_counting(spark, medium_dir):
         exact = sum(math.log10(bigram(*pair)) for pair in pairwise([END, *text]))
         # The filter errs per distinct n-gram, so a text that repeats itself repeats the error.
         repetition = len(text) / len(set(pairwise([END, *text])))
-        assert row.score == pytest.approx(exact, abs=3 * repetition + 0.04 * len(text))
+        assert row.score == pytest.approx(exact, abs=3 * repetition + 0.01 * len(text))
     assert sum(found[doc_id].score - found[doc_id].base_score for doc_id in held_out) > 0
 
 
