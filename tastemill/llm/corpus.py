@@ -66,7 +66,9 @@ def per_text(routine: Callable[[pa.Array], pa.Array], returns: str, text: Column
     """One value per text, from a vectorized routine that gets bounded slices of whole texts."""
 
     def run(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([routine(texts[rows]) for rows in text_slices(texts)])
+        values = pa.concat_arrays([routine(texts[rows]) for rows in text_slices(texts)])
+        pa.default_memory_pool().release_unused()
+        return values
 
     # The flag keeps Catalyst from running the routine a second time inside a later filter.
     return F.arrow_udf(run, returns).asNondeterministic()(whole_text(text))

@@ -23,7 +23,7 @@ from tastemill.plans.skew import summarize, task_count
 # A list of lines is broadcast up to this many entries of under 64 bytes, and shuffled beyond.
 BROADCAST_LINES = 1_000_000
 
-_SHARD_TEXT_BYTES = 4 << 20
+_BATCH_BYTES, _SHARD_TEXT_BYTES = 2 << 20, 4 << 20
 
 
 def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
@@ -111,7 +111,7 @@ def _pack_entries(
     Entries that it has itself seen to share a bucket need no further proof. They go to negative
     shards, salted by line.
     """
-    for batch in texts.gathered(batches):
+    for batch in texts.gathered(batches, _BATCH_BYTES):
         lines = pc.split_pattern(batch, "\n").flatten()
         filled = np.flatnonzero(pc.and_not(pc.not_equal(lines, ""), pc.ascii_is_space(lines)))
         if not len(filled):

@@ -30,8 +30,8 @@ BLOCK_LINES, BLOCK_BYTES = 256, 1 << 18
 # A bucket with more lines than this outside its largest component is divided.
 CROWDED_LINES = 1024
 
-_PAIR_BYTES = 1 << 16
-_PRODUCT_LINES = 64
+# Lines are verified so many bytes at a time. In a product, short lines count for more.
+_SLICE_BYTES, _LEAST_LINE_BYTES = 1 << 16, 1 << 10
 
 
 def line_components(members: DataFrame, lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -68,7 +68,7 @@ def _links_to_leaders(
     @F.arrow_udf("boolean")
     def alike(first: pa.Array, second: pa.Array) -> pa.Array:
         sizes = np.add(pc.binary_length(first), pc.binary_length(second))
-        parts = texts.slices(sizes, _PAIR_BYTES)
+        parts = texts.slices(sizes, _SLICE_BYTES)
         return pa.array(np.concatenate([similarity.are_alike(first[p], second[p]) for p in parts]))
 
     pairs = followers.toDF("src", "dst")
@@ -157,7 +157,8 @@ def _verify_tiles(
 ) -> Iterator[pa.RecordBatch]:
     """Reduce the verified pairs of the tiles to a spanning forest. Tiny tiles share one product."""
     for batch in batches:
-        for rows in texts.slices(np.diff(batch[0].offsets), _PRODUCT_LINES):
+        sizes = np.maximum(pc.binary_length(batch[0].values.field("line")), _LEAST_LINE_BYTES)
+        for rows in texts.slices(np.diff(texts.offsets_of(sizes)[batch[0].offsets]), _SLICE_BYTES):
             tiles = batch[0][rows]
             roots, lines = tiles.flatten().flatten()
             roots, nodes = np.unique(roots, return_inverse=True)

@@ -57,8 +57,11 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     return slices(np.asarray(pc.binary_length(texts)), limit)
 
 
-def gathered(batches: Iterable[pa.RecordBatch], limit: int = 8 << 20) -> Iterator[pa.Array]:
-    """A task's `text` column in arrays of about `limit` bytes, enough to pre-aggregate."""
+def gathered(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.Array]:
+    """A task's `text` column in arrays of about `limit` bytes, enough to pre-aggregate.
+
+    Workers are reused, so the memory that the task no longer needs is handed back at the end.
+    """
     parts = []
     for batch in batches:
         for rows in text_slices(batch["text"]):
@@ -68,6 +71,7 @@ def gathered(batches: Iterable[pa.RecordBatch], limit: int = 8 << 20) -> Iterato
                 parts = []
     if parts:
         yield pa.concat_arrays(parts)
+    pa.default_memory_pool().release_unused()
 
 
 def unpack(blobs: pa.Array, dtype: type | np.dtype = np.uint8) -> tuple[np.ndarray, np.ndarray]:
