@@ -140,4 +140,6 @@ def _judge(lines: DataFrame, layout: Layout) -> DataFrame:
     for field in layout.fields:
         if field.fault:
             status = status.when(F.col(field.name).isNull(), field.fault)
-    return split.select("*", *values).withColumn("status", status.otherwise(OK)).drop("parts")
+    # Catalyst copies a projection's parsing into every later filter, but stops at a generator.
+    parsed = split.select("*", F.inline(F.array(F.struct(*values))))
+    return parsed.withColumn("status", status.otherwise(OK)).drop("parts")

@@ -29,6 +29,14 @@ def test_lines_keep_their_numbers_across_splits_files_and_folders(spark, tmp_pat
     assert_rows(found.withColumn("file_name", F.substring_index("file_name", "/", -1)), expected)
 
 
+def test_filters_on_typed_rows_do_not_parse_the_lines_again(spark, tmp_path):
+    (tmp_path / "ratings.dat").write_text("1::2::3\n4::5::10\n")
+    rows = text.read_rows(spark, str(tmp_path), layouts.RATING_LOG_DAT)
+    filtered = rows.filter("user_id > 0 AND movie_id > 0 AND rating BETWEEN 0 AND 5")
+    assert_rows(filtered, [(1, 2, 3.0)])
+    assert executed_plan(filtered).count("RLIKE") == len(rows.columns)
+
+
 def test_a_folder_is_split_into_a_typed_table_and_a_quarantine(spark, tmp_path):
     (tmp_path / "in").mkdir()
     lines = [b"u,m,r,t", b"01,2,3.5,60", b"", b"u,m,r,t", b"1,2,11,0", b""]
