@@ -24,6 +24,10 @@ SETTINGS = {
     # Iterative jobs build many similar plans: keep their generated code, skip call-site capture.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job is alone in its application, so its sessions may share class loaders and that code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Adaptive execution describes the plan anew after every stage; the short form is enough.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
