@@ -62,6 +62,25 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     return rows.withColumns({name: F.col(holder)[name] for name in names}).drop(holder)
 
 
+def with_copies(docs: DataFrame, key: Column, counts: DataFrame) -> DataFrame:
+    """The rows of `docs`, dropped or repeated as the `key, n_rows, copies` of `counts` say.
+
+    The `n_rows` that share a key share its copies evenly, and one of them supplies the rest. So
+    only such repeated rows are grouped; all others just look their key up among the exceptions.
+    """
+    name = unused_name(docs)
+    count = f"{name}count"
+    exceptions = counts.filter("copies != n_rows")
+    shares = store(exceptions.selectExpr("key", "copies div n_rows each", "copies % n_rows rest"))
+    keyed = docs.withColumn(name, key)
+    rows = keyed.join(shares.drop("rest").toDF(name, count), name, "left")
+    rests = shares.filter("rest > 0").drop("each").toDF(name, count)
+    if not rests.isEmpty():
+        rows = rows.union(keyed.join(rests, name).dropDuplicates([name]))
+    repeats = F.array_repeat(F.lit(True), F.coalesce(count, F.lit(1)).cast("int"))
+    return rows.withColumn(count, F.explode(repeats)).drop(name, count)
+
+
 def per_text(routine: Callable[[pa.Array], pa.Array], returns: str, text: Column | str) -> Column:
     """One value per text, from a vectorized routine that gets bounded slices of whole texts."""
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemill.llm import flow
-from tastemill.llm.corpus import WORD, document_key, draw, store, unused_name, whole_text
+from tastemill.llm.corpus import WORD, document_key, draw, store, whole_text, with_copies
 from tastemill.llm.union_find import components
 from tastemill.plans.ordering import numbered, running_sums
 from tastemill.plans.skew import summarize
@@ -36,11 +36,8 @@ class Mix:
 
     def documents(self) -> DataFrame:
         """The input rows, with their columns unchanged, each as often as the mix takes it."""
-        key = unused_name(self._docs)
-        count = f"{key}count"
-        chosen = self.selection.filter("copies > 0").groupBy("key").sum("copies").toDF(key, count)
-        rows = self._docs.withColumn(key, self._key).join(chosen, key).dropDuplicates([key])
-        return rows.withColumn(count, F.explode(F.sequence(F.lit(1), count))).drop(key, count)
+        totals = [F.count("*").alias("n_rows"), F.sum("copies").alias("copies")]
+        return with_copies(self._docs, self._key, self.selection.groupBy("key").agg(*totals))
 
 
 def plan_mix(

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.llm import texts
-from tastemill.llm.corpus import document_key, per_text, store, unused_name
+from tastemill.llm.corpus import document_key, per_text, store, with_copies
 from tastemill.llm.union_find import components
 from tastemill.plans.skew import salted_join, suffixed, summarize
 
@@ -60,11 +60,12 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """One row of `docs`, unchanged, for each of its `near_duplicate_groups`: the first by id."""
-    key = unused_name(docs)
-    first = F.min(F.struct(F.isnull("document.doc_id"), "document")).document.alias(key)
-    keepers = _members(docs, shingle_words, max_bits).groupBy("root").agg(first)
-    kept = docs.withColumn(key, document_key()).join(keepers, key, "left_semi")
-    return kept.dropDuplicates([key]).drop(key)
+    members = _members(docs, shingle_words, max_bits).withColumnRenamed("document", "key")
+    members = store(members.groupBy("root", "key").agg(F.count("*").alias("n_rows")))
+    first = F.min(F.struct(F.isnull("key.doc_id"), "key")).key
+    counts = members.join(summarize(members, ["root"], first=first), "root")
+    copies = (F.col("key") == F.col("first")).cast("bigint")
+    return with_copies(docs, document_key(), counts.withColumn("copies", copies))
 
 
 def close_pairs(fingerprints: DataFrame, max_bits: int) -> DataFrame:
