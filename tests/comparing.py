@@ -19,17 +19,19 @@ def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
     assert len(got) == len(wanted), f"got {len(got)} rows, expected {len(wanted)}"
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
+def assert_matches_sql(
+    result: DataFrame, statement: str, data_dir: str, tables: Iterable[str] = SCHEMAS
+) -> None:
     """The same column names, column types and rows as a DuckDB statement gives."""
-    table = database(data_dir).sql(statement).to_arrow_table()
+    table = database(data_dir, tables).sql(statement).to_arrow_table()
     assert result.schema.simpleString() == from_arrow_schema(table.schema, True).simpleString()
     assert_rows(result, zip(*table.to_pydict().values()))
 
 
-def database(data_dir: str) -> duckdb.DuckDBPyConnection:
+def database(data_dir: str, tables: Iterable[str] = SCHEMAS) -> duckdb.DuckDBPyConnection:
     """An in-memory connection with a view of each table in the folder."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
+    for name in tables:
         connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
     return connection
 
