@@ -1,16 +1,22 @@
-"""Ready-made runs of the corpus operators over the `documents` table of a data folder."""
+"""Ready-made runs of the corpus operators over the tables of a data folder."""
 
 import os
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemill.llm import credentials, line_dedup, mixing, quality, simhash
+from tastemill.functions.numbers import is_finite
+from tastemill.llm import collocations, credentials, line_dedup, mixing, quality, simhash
 from tastemill.llm.bpe import BytePairCodec, packed_ids
-from tastemill.llm.corpus import fold, read_documents
+from tastemill.llm.corpus import fold, read_documents, store
+from tastemill.llm.exact_dedup import ExactDeduplicator
 from tastemill.llm.language import fit_languages
 from tastemill.llm.licenses import LicenseClassifier
 from tastemill.llm.ngram_model import NgramModel
+from tastemill.llm.whitening import Whitening, identity_error
+from tastemill.plans.stages import stage_path
+from tastemill.sources.tables import read_table
 
 
 def standard_mix(docs: DataFrame) -> mixing.Mix:
@@ -112,3 +118,106 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "base_score",
         "score",
     )
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 best phrases of two or three words that occur ten times or more.
+
+    `a` counts the phrase, `l` and `r` the two parts of its weakest cut, and `n` all words.
+    """
+    counts = store(collocations.count_phrases(read_documents(spark, data_dir)))
+    return collocations.best_collocations(collocations.score_phrases(counts), 2000).selectExpr(
+        "lang",
+        "bigint(rank) AS rank",
+        "phrase",
+        "count AS a",
+        "head_count AS l",
+        "tail_count AS r",
+        "n_words AS n",
+        "score",
+    )
+
+
+TOP_COLLOCATIONS_SQL = r"""
+    WITH pieces AS (
+        SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(unnest(regexp_split_to_array(
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[.,;:!?\x0A-\x0D]'
+        )), '[^\x20\x09]+') AS words
+        FROM documents
+    ),
+    sizes AS (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang),
+    counts AS (
+        SELECT lang, words[start : start + size - 1] AS words, count(*) AS f
+        FROM (SELECT *, unnest(range(1, len(words) + 1)) AS start FROM pieces), range(1, 4) s(size)
+        WHERE start + size - 1 <= len(words) GROUP BY ALL HAVING f >= 10
+    ),
+    cuts AS (
+        SELECT whole.lang, whole.words, whole.f AS a, head.f AS l, tail.f AS r,
+            (1000000::HUGEINT * a * a // (l::HUGEINT * r))::BIGINT AS score
+        FROM (SELECT *, unnest(range(1, len(words))) AS k FROM counts) AS whole
+        JOIN counts AS head ON head.lang = whole.lang AND head.words = whole.words[:k]
+        JOIN counts AS tail ON tail.lang = whole.lang AND tail.words = whole.words[k + 1:]
+        QUALIFY row_number() OVER (PARTITION BY whole.lang, whole.words ORDER BY score, k) = 1
+    ),
+    inner_parts AS (SELECT lang, unnest([words[:-2], words[2:]]) AS words, f FROM counts)
+    SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+        phrase, a, l, r, n, score
+    FROM (
+        SELECT *, array_to_string(words, ' ') AS phrase FROM cuts ANTI JOIN inner_parts AS part
+        ON part.lang = cuts.lang AND part.words = cuts.words AND 100 * part.f >= 50 * a
+    ) JOIN sizes USING (lang)
+    QUALIFY rank <= 2000
+"""
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the size of its group of identical texts, of which the last id stays."""
+    deduplicator = ExactDeduplicator(spark, f"{data_dir}/documents.parquet", stage_path(spark))
+    groups = deduplicator.catch_up().groups().withColumn("text_sha256", F.lower(F.hex("digest")))
+    return groups.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+EXACT_DUPLICATES_SQL = """
+    SELECT doc_id, max(doc_id) OVER equal AS keep_id, count(*) OVER equal AS group_size,
+        doc_id = keep_id AS kept, sha256(coalesce(text, '')) AS text_sha256
+    FROM documents WINDOW equal AS (PARTITION BY coalesce(text, ''))
+"""
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every complete embedding, in fixed point, along its table's eight principal components.
+
+    An entry c is read as the whole number x = floor(1024 c) + 100000; a vector for which that does
+    not fit a bigint counts as incomplete. Of n vectors with the sums S, each has the exact
+    `wide_deviation` |n x - S|², and `deviation` is the same as a bigint, or null if it exceeds one.
+    """
+
+    def fixed_point(entry: Column) -> Column:
+        scaled = F.floor(entry.cast("double") * 1024)
+        return F.when(is_finite(entry), F.try_add(scaled, F.lit(100_000)))
+
+    rows = read_table(spark, data_dir, "embeddings")
+    rows = rows.select("vec_id", F.transform("embedding", fixed_point).alias("x"))
+    model = Whitening.fit(rows, "x", n_components=8)
+
+    n, wide = model.n_vectors, "decimal(38,0)"
+    sums = F.array(*(F.lit(Decimal(total)) for total in model.sums)).cast(f"array<{wide}>")
+    deviation = F.aggregate(
+        F.zip_with("x", sums, lambda x, total: x.cast(wide) * n - total),
+        F.lit(0).cast(wide),
+        lambda squares, gap: F.try_add(squares, F.try_multiply(gap, gap)),
+    )
+    rows = rows.withColumn("coordinates", model.whiten("x"))
+    rows = store(rows.select("vec_id", deviation.alias("wide_deviation"), "coordinates"))
+    shares = F.lit(model.explained.tolist()).cast("array<double>")
+    return rows.select("*", F.posexplode("coordinates").alias("axis", "whitened")).select(
+        "vec_id",
+        (F.col("axis") + 1).alias("component"),
+        F.lit(n).cast("bigint").alias("n"),
+        F.col("wide_deviation").try_cast("bigint").alias("deviation"),
+        "whitened",
+        F.get(shares, "axis").alias("explained"),
+        F.lit(identity_error(rows, "coordinates", len(model.variances))).alias("identity_error"),
+        "wide_deviation",
+    )
