@@ -3,11 +3,12 @@
 import math
 from dataclasses import dataclass, replace
 from itertools import product
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.llm import texts
@@ -19,9 +20,14 @@ UNDETERMINED = "und"
 _BUCKET_BITS = 17
 _DIMENSIONS = 14
 _LONGEST_SUBWORD = 4
-# Each sampled document gives one excerpt of each of these lengths, from a random place.
+# A sampled text is an example as a whole. To learn about short texts too, it also gives one excerpt
+# of each of these lengths.
 _EXCERPT_CHARS = (12, 30, 80, 300)
-_STEPS, _BATCH, _LEARNING_RATE = 300, 64, 0.5
+_BATCH, _LEARNING_RATE = 64, 0.5
+# A small sample is gone over as often as it takes to make this many steps.
+_MIN_STEPS = 200
+# A subword is familiar if it is among those that make up this share of some language's text.
+_FAMILIAR_SHARE = 0.9
 # Quotations and boilerplate put some excerpts into another language than their label. Training
 # allows for the largest of these shares, and calibration finds the one that fits.
 _LABEL_NOISES = (0.001, 0.005, 0.01, 0.02, 0.05, 0.1, 0.2)
@@ -32,7 +38,7 @@ _PREDICTION = "lang_pred string, score double, rejected boolean"
 class LanguageModel:
     """A linear softmax over the mean embedding of a text's subwords. Its size is fixed, at 8 MB.
 
-    A row of `embeddings` ends in two tallies: whether training saw the bucket, and a one that
+    A row of `embeddings` ends in two tallies: whether the bucket is familiar, and a one that
     counts subwords. The last row is all zero, and stands for "no subword here".
     """
 
@@ -43,21 +49,23 @@ class LanguageModel:
     length_power: float = 0.0
     min_score: float = 0.5
     min_familiarity: float = 0.0
+    leeway: float = 0.0
 
     def identify(self, docs: DataFrame) -> DataFrame:
         """`docs` with `lang_pred`, its probability `score`, and whether it is `rejected`.
 
         Only the text counts, and all of it. It is rejected if the score is below the calibrated
-        threshold, or if too few of its subwords were seen in training, as in an unknown script. A
-        text that is null or has no letter is `und`, scores 0 and is rejected; so is every text if
-        nothing was learned. Ties go to the first language by name. Rows map one to one, and columns
-        of the added names are replaced.
+        threshold, or if too few of its subwords are familiar, as in a language that was never
+        learned. A text that is null or has no letter is `und`, scores 0 and is rejected; so is every
+        text if nothing was learned. Ties go to the first language by name. Rows map one to one, and
+        columns of the added names are replaced. A task needs some fifty times a text's size in memory.
         """
         return with_fields(docs, per_text(self._predict, _PREDICTION, "text"))
 
-    def calibrated(self, batch: pa.Array, labels: np.ndarray, max_error: float) -> "LanguageModel":
-        """This model with its temperature and thresholds fitted to texts it did not learn from."""
-        logits, familiarity, n_subwords = self._evidence(batch)
+    def calibrated(self, batch: pa.Array, labels: np.ndarray, max_error: float) -> Self:
+        """This model with its temperature and least score fitted to texts it did not learn from."""
+        parts = (self._evidence(batch[rows]) for rows in texts.text_slices(batch))
+        logits, _, n_subwords = map(np.concatenate, zip(*parts))
 
         def loss(option: tuple[LanguageModel, float]) -> float:
             model, noise = option
@@ -72,8 +80,7 @@ class LanguageModel:
         errors = np.cumsum(logits.argmax(axis=1)[surest] != labels[surest])
         accepted = surest[errors <= np.ceil((max_error + noise) * np.arange(1, len(labels) + 1))]
         min_score = 0.5 if accepted[-1] == surest[-1] else np.clip(scores[accepted[-1]], 0.5, 0.9)
-        floor = np.quantile(familiarity, 0.05) / 2
-        return replace(model, min_score=float(min_score), min_familiarity=float(floor))
+        return replace(model, min_score=float(min_score))
 
     def _predict(self, batch: pa.Array) -> pa.Array:
         logits, familiarity, n_subwords = self._evidence(batch)
@@ -82,10 +89,11 @@ class LanguageModel:
         chances = np.column_stack([chances, np.zeros(len(batch))])
         best = np.where(judged, chances.argmax(axis=1), len(self.languages))
         score = chances.max(axis=1)
+        is_foreign = familiarity + self.leeway / np.sqrt(n_subwords + 1) < self.min_familiarity
         return texts.struct(
             lang_pred=pa.array([*self.languages, UNDETERMINED]).take(best),
             score=score,
-            rejected=(score < self.min_score) | (familiarity < self.min_familiarity),
+            rejected=(score < self.min_score) | is_foreign,
         )
 
     def _evidence(self, batch: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -108,47 +116,124 @@ class LanguageModel:
         return self.sharpness * (calibrated[:, None] / 100) ** self.length_power
 
 
+@dataclass(frozen=True)
+class _Bags:
+    """Labelled examples, each as its distinct subword `buckets` and their `counts`."""
+
+    labels: np.ndarray
+    buckets: np.ndarray
+    counts: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def of(cls, examples: pa.Array, labels: np.ndarray) -> Self:
+        parts = [(np.empty(0, np.int32), np.empty(0, np.float32), np.empty(0, np.int64))]
+        for rows in texts.text_slices(examples, 1 << 17):
+            buckets, offsets = _subwords(examples[rows])
+            keys = (texts.owners(offsets) << _BUCKET_BITS) + buckets
+            keys = np.sort(keys[buckets < 1 << _BUCKET_BITS])
+            runs = texts.run_offsets(keys)
+            owners, buckets = np.divmod(keys[runs[:-1]], 1 << _BUCKET_BITS)
+            sizes = np.bincount(owners, minlength=len(offsets) - 1)
+            parts.append((buckets.astype(np.int32), np.diff(runs).astype(np.float32), sizes))
+        buckets, counts, sizes = map(np.concatenate, zip(*parts))
+        return cls(labels, buckets, counts, texts.offsets_of(sizes))
+
+    def entries(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The buckets and counts of some examples, and the place among `rows` that each is of."""
+        offsets = texts.offsets_of(np.diff(self.offsets)[rows])
+        owners = texts.owners(offsets)
+        places = np.arange(offsets[-1]) + (self.offsets[rows] - offsets[:-1])[owners]
+        return self.buckets[places], self.counts[places], owners
+
+    def common_buckets(self, label: int) -> np.ndarray:
+        """Which buckets are among the most frequent of a language, up to the familiar share."""
+        buckets, counts, _ = self.entries(np.flatnonzero(self.labels == label))
+        totals = np.bincount(buckets, counts, 1 << _BUCKET_BITS)
+        rising = np.sort(totals)
+        n_rare = np.cumsum(rising).searchsorted((1 - _FAMILIAR_SHARE) * totals.sum())
+        return totals >= max(rising[n_rare], 1)
+
+
 def fit_languages(
-    docs: DataFrame, sample_docs: int = 4000, max_error: float = 0.02, seed: int = 1
+    docs: DataFrame, sample_docs: int = 4000, passes: int = 1, max_error: float = 0.02, seed: int = 1
 ) -> LanguageModel:
-    """Learn from the `text` and `lang` of at most `sample_docs` documents, or one per language.
+    """Learn from the whole `text` and the `lang` of at most `sample_docs` documents.
+
+    The sample is divided evenly among the languages, or if there are more of them than that, among
+    the most common ones. Training goes over all of it at least `passes` times, but for a fifth, on
+    which rejection is calibrated in two ways:
 
-    The sample is divided evenly among the languages, and only its excerpts, under 500 characters a
-    document, are collected. A fifth of it is kept out of training. On that part the scores are
-    calibrated, and the rejection threshold is set, from 0.5 to 0.9, so that at most `max_error` of
-    the accepted excerpts are wrong for another reason than their label. Rows without a language or
-    a letter teach nothing.
+    - The least score is set, from 0.5 to 0.9, so that at most `max_error` of the accepted examples
+      are wrong for another reason than their label.
+    - Each language in turn is treated as unknown, to see how familiar a foreign text can look.
+
+    Rows without a language or a letter teach nothing, and equal texts of a language count once.
     """
-    sample = _sample_excerpts(docs, sample_docs, seed)
-    languages, labels = np.unique(np.asarray(sample["lang"]), return_inverse=True)
-    excerpts, spare = sample["excerpt"].combine_chunks(), np.asarray(sample["spare"], bool)
-    trained = _descend(excerpts.filter(~spare), labels[~spare], len(languages), seed)
-    model = LanguageModel(tuple(languages), *trained)
-    if not spare.any():
-        return model
-    return model.calibrated(excerpts.filter(spare), labels[spare], max_error)
+    return _learn(_sample(docs, sample_docs, seed), passes, max_error, seed)
 
 
-def _sample_excerpts(docs: DataFrame, sample_docs: int, seed: int) -> pa.Table:
-    """`lang, spare, excerpt` rows that depend on the data and the seed, not on the partitioning."""
+def _sample(docs: DataFrame, sample_docs: int, seed: int) -> pa.Table:
+    """`lang, place, text` rows that depend on the data and the seed, not on the partitioning."""
     labelled = docs.filter(F.col("lang").isNotNull()).select("lang", whole_text().alias("text"))
     labelled = labelled.withColumn("draw", draw(seed, "text")).filter(F.col("text").rlike(r"\p{L}"))
-    counts = labelled.groupBy("lang").agg(F.approx_count_distinct("draw")).collect()
-    share = max(1, sample_docs // max(1, len(counts)))
+    counts = labelled.groupBy("lang").agg(F.approx_count_distinct("draw").alias("n_texts"))
+    counts = counts.orderBy(F.desc("n_texts"), "lang").limit(sample_docs).collect()
+    share = sample_docs // max(1, len(counts))
     rates = [F.lit(value) for lang, n in counts for value in (lang, (1.2 * share + 20) / max(n, 1))]
     rate = F.try_element_at(F.create_map(*rates).cast("map<string, double>"), "lang")
+    drawn = labelled.filter(F.col("draw") < rate).distinct()
+    sample = top_per_group(drawn, ["lang"], ["draw", "text"], share).drop("draw").toArrow()
+    return sample.sort_by([("lang", "ascending"), ("place", "ascending")])
+
 
-    def excerpt(n_chars: int) -> Column:
-        slack = F.greatest(F.length("text") - n_chars, F.lit(0))
-        return F.substring("text", (draw(n_chars, "draw") * slack).cast("int") + 1, n_chars)
+def _learn(sample: pa.Table, passes: int, max_error: float, seed: int) -> LanguageModel:
+    random = np.random.default_rng(seed)
+    languages, labels = np.unique(np.asarray(sample["lang"]), return_inverse=True)
+
+    def with_excerpts(text: str) -> list[str]:
+        starts = random.integers(np.maximum(len(text) - np.array(_EXCERPT_CHARS), 0) + 1)
+        return [text, *(text[at : at + n] for at, n in zip(starts, _EXCERPT_CHARS))]
+
+    examples = (example for text in sample["text"] for example in with_excerpts(text.as_py()))
+    examples = pa.array(examples, pa.string())
+    usable = np.flatnonzero(pc.match_substring_regex(examples, r"\pL"))
+    examples, origins = examples.take(usable), usable // (1 + len(_EXCERPT_CHARS))
+    labels, spare = labels[origins], np.asarray(sample["place"])[origins] % 5 == 0
+
+    training = _Bags.of(examples.filter(~spare), labels[~spare])
+    table, weights = _descend(training, len(languages), passes, random)
+    n_users = sum(training.common_buckets(label) for label in range(len(languages)))
+    table[:-1, -2] = n_users > 0
+    model = LanguageModel(tuple(languages), table, weights)
+    if not spare.any():
+        return model
+    examples, labels = examples.filter(spare), labels[spare]
+    least, leeway = _familiarity_bound(training, _Bags.of(examples, labels), n_users)
+    model = replace(model, min_familiarity=least, leeway=leeway)
+    return model.calibrated(examples, labels, max_error)
 
-    excerpts = F.array(*map(excerpt, _EXCERPT_CHARS)).alias("excerpts")
-    drawn = labelled.filter(F.col("draw") < rate).select("lang", "draw", excerpts).distinct()
-    sample = top_per_group(drawn, ["lang"], ["draw", "excerpts"], share).select(
-        "lang", (F.col("place") % 5 == 0).alias("spare"), F.explode("excerpts").alias("excerpt")
-    )
-    sample = sample.filter(F.col("excerpt").rlike(r"\p{L}")).toArrow()
-    return sample.sort_by([(name, "ascending") for name in sample.column_names])
+
+def _familiarity_bound(training: _Bags, spare: _Bags, n_users: np.ndarray) -> tuple[float, float]:
+    """The share of familiar subwords that a long text needs, and the leeway of a short one.
+
+    The bound lies between the least familiar language and the one that stays most familiar when its
+    own subwords are forgotten, but at least a tenth below the former. A text of n subwords may fall
+    short of it by the leeway over the root of n. `n_users` counts each bucket's languages.
+    """
+    native, foreign, deviations = [], [], []
+    for label in np.unique(spare.labels):
+        buckets, counts, owners = spare.entries(np.flatnonzero(spare.labels == label))
+        sizes = np.maximum(np.bincount(owners, counts, 1), 1)
+        known, forgotten = (
+            np.bincount(owners, counts * (users > 0)[buckets], 1) / sizes
+            for users in (n_users, n_users - training.common_buckets(label))
+        )
+        native.append(np.median(known))
+        foreign.append(np.median(forgotten))
+        deviations.append(np.abs(known - native[-1]) * np.sqrt(sizes))
+    least = min(0.6 * min(native) + 0.4 * max(foreign), 0.9 * min(native))
+    return float(least), float(np.quantile(np.concatenate(deviations), 0.95))
 
 
 def _subwords(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -178,34 +263,32 @@ def _subwords(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _descend(
-    excerpts: pa.Array, labels: np.ndarray, n_languages: int, seed: int
+    bags: _Bags, n_languages: int, passes: int, random: np.random.Generator
 ) -> tuple[np.ndarray, np.ndarray]:
     """Stochastic gradient descent on the cross-entropy, with AdaGrad step sizes per bucket."""
-    random = np.random.default_rng(seed)
     table = np.zeros(((1 << _BUCKET_BITS) + 1, _DIMENSIONS + 2), np.float32)
     table[:-1, -1] = 1
     weights = random.normal(0, 1 / math.sqrt(_DIMENSIONS), (_DIMENSIONS, n_languages))
-    buckets, offsets = _subwords(excerpts)
-    examples = [part[part < len(table) - 1] for part in np.split(buckets, offsets[1:-1], axis=1)]
     bucket_squares, weight_squares = np.full(len(table), 1e-3), 1e-3
-    for step in range(_STEPS if len(labels) else 0):
-        chosen = random.integers(len(labels), size=_BATCH)
-        sizes = np.array([len(examples[row]) for row in chosen])
-        columns, used = texts.number(pa.array(np.concatenate([examples[row] for row in chosen])))
-        used = np.asarray(used)
-        cells = np.repeat(np.arange(_BATCH) * len(used), sizes) + columns
-        counts = np.bincount(cells, minlength=_BATCH * len(used)).reshape(_BATCH, -1)
-        shares = counts / np.maximum(sizes, 1)[:, None]
+    passes = max(passes, math.ceil(_MIN_STEPS * _BATCH / max(len(bags.labels), _BATCH)))
+    order = np.concatenate([random.permutation(len(bags.labels)) for _ in range(passes)])
+    for start in range(0, len(order), _BATCH):
+        chosen = order[start : start + _BATCH]
+        buckets, counts, owners = bags.entries(chosen)
+        columns, used = map(np.asarray, texts.number(pa.array(buckets)))
+        shares = np.zeros((len(chosen), len(used)), np.float32)
+        shares[owners, columns] = counts / np.bincount(owners, counts)[owners]
+        truth = np.arange(len(chosen)), bags.labels[chosen]
 
         means = shares @ table[used, :-2]
         errors = _softmax(means @ weights)
-        agreement = errors[np.arange(_BATCH), labels[chosen]][:, None]
-        errors[np.arange(_BATCH), labels[chosen]] -= 1
+        agreement = errors[truth][:, None]
+        errors[truth] -= 1
         errors *= agreement / (agreement + max(_LABEL_NOISES) / n_languages)
-        by_bucket, by_weight = shares.T @ (errors @ weights.T), means.T @ errors
+        by_bucket, by_weight = shares.T @ (errors @ weights.T).astype(np.float32), means.T @ errors
         bucket_squares[used] += np.square(by_bucket).mean(axis=1)
         weight_squares += np.square(by_weight).mean()
-        rate = _LEARNING_RATE * (1 - step / _STEPS)
+        rate = _LEARNING_RATE * (1 - start / len(order))
         table[used, :-2] -= rate * by_bucket / np.sqrt(bucket_squares[used, None])
         table[used, -2] = 1
         weights -= rate * by_weight / np.sqrt(weight_squares)

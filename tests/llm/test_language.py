@@ -1,5 +1,7 @@
 import random
+import re
 import zlib
+from dataclasses import replace
 from statistics import mean
 
 import numpy as np
@@ -34,6 +36,44 @@ def test_held_out_accuracy(spark, medium_dir):
     assert mean(row.rejected for row in rows if row.n_chars > 100) < 0.005
 
 
+@pytest.mark.parametrize("unknown", ["de", "en", "es", "fr"])
+def test_a_language_that_was_never_learned_is_rejected(spark, medium_dir, unknown):
+    docs = read_documents(spark, medium_dir)
+    rows = fit_languages(docs.filter(docs.lang != unknown)).identify(docs).collect()
+    assert mean(row.rejected for row in rows if row.lang == unknown) > 0.9
+    assert mean(row.rejected for row in rows if row.lang != unknown) < 0.005
+
+
+def test_scores_match_a_plain_loop_over_the_subwords(spark, model):
+    def bucket(subword):
+        code = 1
+        for letter in subword:
+            code = ((code ^ code >> 15) + ord(letter)) * 0x9E3779B1 % 2**32
+        return code >> 15
+
+    texts = ["The", "ge-ED, 12 jo", "Üb er", "st", prose(random.Random(4), 3, "fi")]
+    found = by_id(model.identify(documents(spark, texts)))
+    for number, text in enumerate(texts):
+        words = [f"\0{word}\0" for word in re.findall(r"[^\W\d_]+", text.lower())]
+        parts = [w[at : at + n] for w in words for n in range(1, 5) for at in range(len(w) - n + 1)]
+        buckets = [bucket(part) for part in parts if part != "\0"]
+        scale = model.sharpness * (len(buckets) / 100) ** model.length_power
+        odds = np.exp(scale * model.embeddings[buckets, :-2].mean(axis=0) @ model.weights)
+        assert found[number].lang_pred == model.languages[odds.argmax()]
+        assert found[number].score == pytest.approx(odds.max() / odds.sum(), abs=1e-5)
+
+
+def test_ties_go_to_the_first_language(spark, model):
+    undecided = replace(model, weights=0 * model.weights)
+    assert undecided.identify(documents(spark, ["the"])).first()[-3:] == ("de", 1 / 3, True)
+
+
+def test_a_dirty_label_column_cannot_enlarge_the_sample(spark):
+    rows = [(n, f"word {n}", "en" if n < 50 else f"label {n}", None) for n in range(300)]
+    languages = fit_languages(corpora.table(spark, rows), sample_docs=10).languages
+    assert len(languages) == 10 and "en" in languages
+
+
 def test_scores_of_short_texts_are_calibrated(spark, model):
     generator = random.Random(2)
     langs = [*SYLLABLES] * 400
