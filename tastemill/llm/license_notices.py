@@ -1,4 +1,7 @@
-"""The wordings that the licence classifier learns from and is confirmed against."""
+"""The wordings that the licence classifier learns from and is confirmed against.
+
+Braces enclose the words that name the licence. A paragraph must hold these in a row to be confirmed.
+"""
 
 
 def _named(*names: str) -> tuple[str, ...]:
@@ -7,74 +10,96 @@ def _named(*names: str) -> tuple[str, ...]:
     return tuple(f"{phrase} under {name}." for name in names for phrase in phrases)
 
 
+def _tagged(*tags: str) -> tuple[str, ...]:
+    """The usual ways to state a licence by these short names."""
+    phrases = ("SPDX-License-Identifier:", "License:", "Licensed under")
+    return tuple(f"{phrase} {{{tag}}}" for tag in tags for phrase in phrases)
+
+
+def _gnu(name: str, tag: str) -> tuple[str, ...]:
+    return (
+        *_named(f"the GNU {{{name}}}, version 3", f"the GNU {{{tag}}}"),
+        *_tagged(tag, f"{tag}v2", f"{tag}v3"),
+        f"You can redistribute it and/or modify it under the terms of the GNU {{{name}}}",
+    )
+
+
+def _commons(tag: str, name: str) -> tuple[str, ...]:
+    in_full = f"a {{Creative Commons {name}}} 4.0 International License"
+    return (*_named(f"{{CC {tag}}} 4.0", in_full), *_tagged(f"CC-{tag}"))
+
+
 # By licence family: one-line notices, SPDX tags and the telling sentence of the standard header.
 NOTICES = {
     "MIT": (
-        *_named("the MIT License"),
-        "SPDX-License-Identifier: MIT",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
+        *_named("the {MIT} License"),
+        *_tagged("MIT"),
+        "Use of this source code is governed by an {MIT}-style license",
+        "{Permission is hereby granted, free of charge}, to any person obtaining a copy of this "
         "software and associated documentation files",
     ),
     "Apache": (
-        *_named("the Apache License, Version 2.0", "the Apache 2.0 License"),
-        "SPDX-License-Identifier: Apache-2.0",
+        *_named("the {Apache} License, Version 2.0", "the {Apache} 2.0 License"),
+        *_tagged("Apache"),
     ),
     "BSD": (
-        *_named("the BSD License", "the BSD 2-Clause License", "the BSD 3-Clause License"),
-        "SPDX-License-Identifier: BSD",
-        "Redistribution and use in source and binary forms, with or without modification, are "
+        *_named("the {BSD} License", "the {BSD} 2-Clause License", "the {BSD} 3-Clause License"),
+        *_tagged("BSD"),
+        "It is governed by a {BSD}-style license",
+        "{Redistribution and use in source and binary forms}, with or without modification, are "
         "permitted provided that the following conditions are met",
     ),
     "ISC": (
-        *_named("the ISC License"),
-        "SPDX-License-Identifier: ISC",
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
+        *_named("the {ISC} License"),
+        *_tagged("ISC"),
+        "{Permission to use, copy, modify}, and/or distribute this software for any purpose with or "
         "without fee is hereby granted",
     ),
     "MPL": (
-        *_named("the Mozilla Public License"),
-        "SPDX-License-Identifier: MPL-2.0",
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        *_named("the {Mozilla Public License}"),
+        *_tagged("MPL"),
+        "This Source Code Form is subject to the terms of the {Mozilla Public License}, v. 2.0.",
     ),
-    "GPL": (
-        *_named("the GNU General Public License, version 3", "the GNU GPL"),
-        "SPDX-License-Identifier: GPL",
-        "You can redistribute it and/or modify it under the terms of the GNU General Public "
-        "License",
-    ),
-    "LGPL": (
-        *_named("the GNU Lesser General Public License, version 3", "the GNU LGPL"),
-        "SPDX-License-Identifier: LGPL",
-        "You can redistribute it and/or modify it under the terms of the GNU Lesser General Public "
-        "License",
-    ),
-    "AGPL": (
-        *_named("the GNU Affero General Public License, version 3", "the GNU AGPL"),
-        "SPDX-License-Identifier: AGPL",
-        "You can redistribute it and/or modify it under the terms of the GNU Affero General Public "
-        "License",
-    ),
-    "CC-BY": _named("CC BY 4.0", "a Creative Commons Attribution 4.0 International License"),
-    "CC-BY-SA": _named("CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 License"),
-    "CC-BY-NC": _named("CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 License"),
-    "CC-BY-ND": _named("CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 License"),
+    "GPL": _gnu("General Public License", "GPL"),
+    "LGPL": _gnu("Lesser General Public License", "LGPL"),
+    "AGPL": _gnu("Affero General Public License", "AGPL"),
+    "CC-BY": _commons("BY", "Attribution"),
+    "CC-BY-SA": _commons("BY-SA", "Attribution-ShareAlike"),
+    "CC-BY-ND": _commons("BY-ND", "Attribution-NoDerivatives"),
+    "CC-BY-NC": _commons("BY-NC", "Attribution-NonCommercial"),
+    "CC-BY-NC-SA": _commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    "CC-BY-NC-ND": _commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
     "public-domain": (
-        *_named("CC0 1.0 Universal"),
-        "This work is dedicated to the public domain.",
-        "This is free and unencumbered software released into the public domain.",
+        *_named("{CC0} 1.0 Universal"),
+        *_tagged("CC0"),
+        "This work is dedicated to the {public domain}.",
+        "This is free and unencumbered software released into the {public domain}.",
     ),
     "proprietary": (
-        "All rights reserved.",
-        "Alle Rechte vorbehalten.",
-        "Tous droits réservés.",
-        "Todos los derechos reservados.",
-        "No part of this publication may be reproduced without prior written permission.",
+        "{All rights reserved}.",
+        "{Alle Rechte vorbehalten}.",
+        "{Tous droits réservés}.",
+        "{Todos los derechos reservados}.",
+        "No part of this publication {may be reproduced} without prior written permission.",
     ),
 }
 
+# The family that grants nothing, and so gives way to a grant that stands next to it.
+RESERVATION = "proprietary"
+
+# Other spellings of a word in a licence's name, as patterns, by the spelling that they stand for.
+SPELLINGS = {
+    "license": "licence",
+    "noncommercial": "non[- ]commercial",
+    "sharealike": "share[- ]alike",
+    "noderivatives": "no[- ]?deriv(?:atives?|s)",
+}
+
 # Sentences that share words with the notices but grant none of these licences.
 LOOK_ALIKES = (
     *_named("the Example License, Version 2.0", "a special license", "a public license, v3"),
+    *_tagged("Custom", "other terms"),
+    "Use of this source code is governed by a house-style license",
     "SPDX-License-Identifier: LicenseRef-Custom",
     "You can redistribute it and/or modify it under the terms of your contract.",
     "Anglers need a fishing license, which is granted free of charge to any person under 16.",

@@ -2,7 +2,8 @@
 
 A multinomial logistic regression over the presence of words and word pairs gives each paragraph a
 licence family or the class `unknown`. Presence does not fade with length, so a notice is found in
-the middle of other prose too. A prediction is then compared with its family's templates.
+the middle of other prose too. Every family that is likelier than `unknown` is then compared with
+its templates, and must be named in the paragraph, by no longer name and in no denial.
 """
 
 import json
@@ -10,6 +11,7 @@ import re
 import zlib
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import pairwise, product
 
 from pyspark.ml.classification import LogisticRegression
@@ -18,13 +20,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.llm.corpus import document_key, draw, store, whole_text, with_fields
-from tastemill.llm.license_notices import LOOK_ALIKES, NOTICES
+from tastemill.llm.license_notices import LOOK_ALIKES, NOTICES, RESERVATION, SPELLINGS
+from tastemill.plans.tasks import side_by_side
 
 UNKNOWN = "unknown"
 
 # A paragraph ends at a blank line or with a line that ends a sentence; wrapped lines stay together.
 _PARAGRAPH_BREAK = r"\n(?<=[.!?\n]\r?\n)"
 _LICENCE_TALK = r"(?i)licen[sc]|copyright|rights|rechte|droits|derechos|permission|redistrib|domain"
+_BETWEEN_WORDS = "[^a-z0-9à-ÿ]+"
+# A clause that says which licence does not apply.
+_DENIAL = r"(?:\bnot|n['’]t|\bnever|\bno longer)\s+(?:\w+\s+){0,2}(?:under|by)\b(?:[^.,;]|\.\d)*+"
+# Words between the names of a choice of licences, as in "the Apache License, Version 2.0 or MIT".
+_CHOICE = r" (?:(?:license|version|clause|only|[0-9]+) )*+(?:or|and) (?:the )?"
+# A grant overrides a reservation of rights up to this many paragraphs away.
+_HEADER_PARAGRAPHS = 2
 _VARIANTS = 16
 _TABLE_BUCKETS = 256
 
@@ -51,8 +61,8 @@ class LicenseClassifier:
 
         Every wording gives a fixed number of examples, some with words left out and some set in
         prose. The prose is a sample of at most `sample_paragraphs` paragraphs that do not speak of
-        licences. A quarter of the examples is kept out of training, to calibrate the temperature
-        and the bias of the unknown class.
+        licences. A second model learns without a fifth of the wordings and of the prose, and the
+        temperature and the bias of the unknown class are calibrated on how it judges those.
         """
         wordings = [look_alikes, *notices.values()]
         vocabulary = sorted({g for texts in wordings for text in texts for g in _grams_of(text)})
@@ -63,24 +73,34 @@ class LicenseClassifier:
         examples = store(examples.repartition(1).sortWithinPartitions(*examples.columns))
 
         vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "grams", "features")
-        regression = LogisticRegression(
-            family="multinomial", regParam=1e-4, standardization=False, maxIter=40
-        )
-        fitted = regression.fit(vectorizer.transform(examples.filter("NOT spare")))
-        weights = dict(zip(vocabulary, fitted.coefficientMatrix.toArray().T.round(4).tolist()))
-        model = cls(notices, weights, fitted.interceptVector.toArray().round(4).tolist())
-        return model._calibrated(examples.filter("spare"))
+        classes = {"ml_attr": {"type": "nominal", "num_vals": len(wordings)}}
+
+        def trained(rows: DataFrame) -> LicenseClassifier:
+            fitted = LogisticRegression(
+                family="multinomial", regParam=1e-4, standardization=False, maxIter=40
+            ).fit(vectorizer.transform(rows).withMetadata("label", classes))
+            weights = dict(zip(vocabulary, fitted.coefficientMatrix.toArray().T.round(4).tolist()))
+            return cls(notices, weights, fitted.interceptVector.toArray().round(4).tolist())
+
+        fits = (partial(trained, rows) for rows in (examples, examples.filter("NOT spare")))
+        model, trial = side_by_side(docs.sparkSession, *fits)
+        sharpness, shift = trial._calibration(examples.filter("spare"))
+        biases = [model.biases[0] + shift, *model.biases[1:]]
+        return replace(model, biases=biases, sharpness=sharpness)
 
     def scan(self, docs: DataFrame, min_likeness: float = 0.7) -> DataFrame:
         """`docs` with the `notices` found in each whole text, and its confirmed `licenses`, sorted.
 
-        A notice is a paragraph whose likeliest class is not `unknown`. It has its `paragraph`
-        number from 0, its `text`, the `family` and its `probability`, and the family's `template`
-        of which it holds the largest share of word pairs. It is `confirmed` if that share, the
-        `likeness`, reaches `min_likeness`.
+        A paragraph whose likeliest class is not `unknown` gives a notice of that family, and one of
+        every other family that is confirmed in it. A notice has its `paragraph` number from 0, its
+        `text`, the `family` and its `probability`, and the family's `template` of which it holds the
+        largest share of word pairs. It is `confirmed` if that share, the `likeness`, reaches
+        `min_likeness` and the template's licence is named. A reservation of rights is not confirmed
+        right beside a grant.
 
         Ties go to `unknown`, then to the earlier family. A null or blank text has empty arrays.
-        Rows map one to one without a shuffle, and columns of the added names are replaced.
+        Rows, be there none or repeated ones, map one to one without a shuffle, and
+        columns of the added names are replaced.
         """
 
         def predict(text: Column, number: Column) -> Column:
@@ -97,8 +117,8 @@ class LicenseClassifier:
 
         paragraphs = F.transform(F.split(whole_text(), _PARAGRAPH_BREAK), predict)
         known = F.filter(paragraphs, lambda p: F.array_max(p.logits) > p.logits[0])
-        notices = F.transform(known, lambda paragraph: self._notice(paragraph, min_likeness))
-        return with_fields(docs, _let(notices, summary))
+        notices = F.transform(known, lambda paragraph: self._notices(paragraph, min_likeness))
+        return with_fields(docs, _let(_let(F.flatten(notices), _overruled), summary))
 
     def _logits(self, grams: Column) -> Column:
         """Spark searches a map from end to end, so the weights are hashed into many small maps."""
@@ -113,32 +133,53 @@ class LicenseClassifier:
 
         return F.aggregate(grams, _constant(self.biases, "array<double>"), add)
 
-    def _notice(self, paragraph: Column, min_likeness: float) -> Column:
+    def _notices(self, paragraph: Column, min_likeness: float) -> Column:
         logits = paragraph.logits
-        label = F.array_position(logits, F.array_max(logits)).cast("int") - 1
-        templates = [
-            [{"text": text, "pairs": [g for g in _grams_of(text) if " " in g]} for text in texts]
-            for texts in self.notices.values()
-        ]
-        templates = _constant(templates, "array<array<struct<text: string, pairs: array<string>>>>")
-
-        def compare(template: Column) -> Column:
-            n_shared = F.size(F.array_intersect(template.pairs, paragraph.grams))
-            likeness = n_shared / F.greatest(F.size(template.pairs), F.lit(1))
-            return F.struct(likeness.alias("likeness"), n_shared, template.text.alias("text"))
-
-        closest = F.array_max(F.transform(templates[label - 1], compare))
-        return F.struct(
-            paragraph.number.alias("paragraph"),
-            paragraph.text.alias("text"),
-            F.lit([UNKNOWN, *self.notices])[label].alias("family"),
-            _probability(logits, label, F.lit(self.sharpness)).alias("probability"),
-            closest.text.alias("template"),
-            closest.likeness.alias("likeness"),
-            (closest.likeness >= min_likeness).alias("confirmed"),
-        )
-
-    def _calibrated(self, examples: DataFrame) -> "LicenseClassifier":
+        likeliest = F.array_position(logits, F.array_max(logits)) - 1
+        families = F.lit([UNKNOWN, *self.notices])
+        labels = F.filter(F.lit([*range(1, len(self.biases))]), lambda n: logits[n] > logits[0])
+        templates = [list(map(_template, wordings)) for wordings in self.notices.values()]
+        titles = {template["title"] for family in templates for template in family} - {""}
+        title = rf"\b(?:{'|'.join(sorted(titles, reverse=True))})\b"
+        fields = "text: string, title: string, pairs: array<string>"
+        templates = _constant(templates, f"array<array<struct<{fields}>>>")
+
+        def read(words: Column) -> Column:
+            """Each licence of a choice is also read as if it stood right after the grant."""
+            named = F.array_append(F.regexp_extract_all(words, F.lit(title), 0), "")
+            later_choices = F.regexp_replace(words, f"{title}{_CHOICE}(?={title})", "")
+            grams = F.concat(paragraph.grams, _known_grams(later_choices, self.weights))
+            return F.struct(named.alias("named"), grams.alias("grams"))
+
+        def notice(reading: Column, label: Column) -> Column:
+            def compare(template: Column) -> Column:
+                n_shared = F.size(F.array_intersect(template.pairs, reading.grams))
+                return F.struct(
+                    F.array_contains(reading.named, template.title).alias("is_named"),
+                    (n_shared / F.greatest(F.size(template.pairs), F.lit(1))).alias("likeness"),
+                    n_shared,
+                    template.text.alias("text"),
+                )
+
+            def describe(closest: Column) -> Column:
+                return F.struct(
+                    paragraph.number.alias("paragraph"),
+                    paragraph.text.alias("text"),
+                    families[label].alias("family"),
+                    _probability(logits, label, F.lit(self.sharpness)).alias("probability"),
+                    closest.text.alias("template"),
+                    closest.likeness.alias("likeness"),
+                    (closest.is_named & (closest.likeness >= min_likeness)).alias("confirmed"),
+                )
+
+            return _let(F.array_max(F.transform(templates[label - 1], compare)), describe)
+
+        affirmed = F.regexp_replace(_respelled(paragraph.text), _DENIAL, " ")
+        reading = _let(F.regexp_replace(affirmed, _BETWEEN_WORDS, " "), read)
+        notices = _let(reading, lambda r: F.transform(labels, lambda label: notice(r, label)))
+        return F.filter(notices, lambda n: n.confirmed | (n.family == families[likeliest]))
+
+    def _calibration(self, examples: DataFrame) -> tuple[float, float]:
         """The temperature and the shift of the unknown class with the least log loss."""
         grid = product((0.5, 0.7, 1.0, 1.4, 2.0), (-2.0, -1.0, -0.5, 0.0, 0.5, 1.0, 2.0))
         settings = [{"sharpness": sharpness, "shift": shift} for sharpness, shift in grid]
@@ -149,8 +190,7 @@ class LicenseClassifier:
         loss = -F.avg(F.log(_probability(F.col("logits"), F.col("label"), F.col("sharpness"))))
         losses = tried.withColumn("logits", shifted).groupBy("sharpness", "shift")
         losses = losses.agg(F.round(loss, 9).alias("loss"))
-        sharpness, shift, _ = losses.orderBy("loss", "sharpness", "shift").first()
-        return replace(self, biases=[self.biases[0] + shift, *self.biases[1:]], sharpness=sharpness)
+        return (losses.orderBy("loss", "sharpness", "shift").first() or (1.0, 0.0))[:2]
 
 
 def _constant(value: object, data_type: str) -> Column:
@@ -168,15 +208,49 @@ def _probability(logits: Column, label: Column, sharpness: Column) -> Column:
     return 1 / F.aggregate(odds, F.lit(0.0), lambda total, term: total + term)
 
 
+def _overruled(notices: Column) -> Column:
+    """Withdraw the confirmation of each reservation of rights that is part of a licence's header."""
+
+    def review(notice: Column) -> Column:
+        def overrides(other: Column) -> Column:
+            is_near = F.abs(other.paragraph - notice.paragraph) <= _HEADER_PARAGRAPHS
+            return other.confirmed & (other.family != RESERVATION) & is_near
+
+        yields = (notice.family == RESERVATION) & F.exists(notices, overrides)
+        return notice.withField("confirmed", notice.confirmed & ~yields)
+
+    return F.transform(notices, review)
+
+
+def _respelled(text: Column) -> Column:
+    text = F.lower(text)
+    for spelling, pattern in SPELLINGS.items():
+        text = F.regexp_replace(text, pattern, spelling)
+    return text
+
+
+def _words_of(wording: str) -> list[str]:
+    wording = wording.lower()
+    for spelling, pattern in SPELLINGS.items():
+        wording = re.sub(pattern, spelling, wording)
+    return re.sub(_BETWEEN_WORDS, " ", wording).split()
+
+
+def _template(wording: str) -> dict:
+    name = " ".join(_words_of(wording.partition("{")[2].partition("}")[0]))
+    pairs = [gram for gram in _grams_of(wording) if " " in gram]
+    return {"text": re.sub("[{}]", "", wording), "title": name, "pairs": pairs}
+
+
 def _grams_of(wording: str) -> list[str]:
-    words = re.findall("[a-z0-9à-ÿ]+", wording.lower().replace("licence", "license"))
+    words = _words_of(wording)
     return list(dict.fromkeys([*words, *map(" ".join, pairwise(words))]))
 
 
 def _known_grams(text: Column, vocabulary: Iterable[str]) -> Column:
     """The distinct words and word pairs of a text that are in the vocabulary."""
     singles, pairs = ([g for g in vocabulary if (" " in g) == paired] for paired in (False, True))
-    words = F.split(F.replace(F.lower(text), F.lit("licence"), F.lit("license")), "[^a-z0-9à-ÿ]+")
+    words = F.split(_respelled(text), _BETWEEN_WORDS)
 
     def grams(known: Column) -> Column:
         following = F.slice(known, 2, F.size(known))
@@ -214,6 +288,6 @@ def _examples(
     preamble = F.when((variant % 8 == 5) & (F.col("label") > 0), "All rights reserved.")
     text = F.concat_ws(" ", preamble, worn, F.when(variant % 3 > 0, F.col("prose")))
     prose = store(prose)
-    notices = variants.join(prose, "slot", "left").select("label", variant % 4 == 3, text)
-    plain = prose.select(F.lit(0), F.col("slot") % 4 == 3, "prose")
+    notices = variants.join(prose, "slot", "left").select("label", draw(seed, "wording") < 0.2, text)
+    plain = prose.select(F.lit(0), F.col("slot") % 5 == 0, "prose")
     return notices.union(plain).toDF("label", "spare", "text")

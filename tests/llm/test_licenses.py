@@ -1,5 +1,9 @@
 import random
+import re
+from dataclasses import replace
+from itertools import pairwise
 
+import numpy as np
 import pytest
 
 from tastemill.llm.corpus import read_documents
@@ -49,6 +53,56 @@ def test_wordings_that_training_never_saw(spark, classifier):
     assert all(0 < notice.probability <= 1 for row in found.values() for notice in row.notices)
 
 
+def test_restrictions_choices_denials_and_headers(spark, classifier):
+    commons = "This work is licensed under a Creative Commons Attribution{} 4.0 International License"
+    owner = "Copyright 2019 The Example Authors. All rights reserved.\n"
+    cases = {
+        commons.format(""): ["CC-BY"],
+        commons.format("-NonCommercial-ShareAlike"): ["CC-BY-NC-SA"],
+        commons.format("-NonCommercial-NoDerivatives"): ["CC-BY-NC-ND"],
+        commons.format(" Non-Commercial No Derivs"): ["CC-BY-NC-ND"],
+        commons.format("-Share Alike"): ["CC-BY-SA"],
+        "Licensed under CC BY-NC-SA 3.0": ["CC-BY-NC-SA"],
+        f"{owner}Use of this source code is governed by a BSD-style license.": ["BSD"],
+        f"{owner}\nLicensed under the Apache License, Version 2.0 (the 'License');\nyou may not "
+        "use this file except in compliance with the License.": ["Apache"],
+        f"{owner}One.\nTwo.\nThree.\nThe icons: released under the MIT License.": ["MIT", "proprietary"],
+        "SPDX-License-Identifier: MIT OR Apache-2.0": ["Apache", "MIT"],
+        "SPDX-License-Identifier: Apache-2.0 OR MIT": ["Apache", "MIT"],
+        "Licensed under the Apache License, Version 2.0 or the MIT license.": ["Apache", "MIT"],
+        "This code is not licensed under the MIT License.": [],
+        "It isn't released under the GNU GPL, but licensed under the MIT License.": ["MIT"],
+        "License: MIT": ["MIT"],
+        "Licensed under GPLv3.": ["GPL"],
+        "governed by a BSD-style license": ["BSD"],
+    }
+    found = by_id(classifier.scan(documents(spark, cases)))
+    assert {text: found[number].licenses for number, text in enumerate(cases)} == cases
+
+
+def test_probabilities_match_a_plain_scorer(spark, medium_dir, classifier):
+    families = ["unknown", *classifier.notices]
+    for row in classifier.scan(read_documents(spark, medium_dir)).collect():
+        expected = {}
+        for number, text in enumerate(re.split(r"(?<=[.!?\n])\n|(?<=[.!?\n]\r)\n", row.text)):
+            words = re.split("[^a-z0-9à-ÿ]+", text.lower())
+            grams = {*words, *map(" ".join, pairwise(words))} & classifier.weights.keys()
+            logits = np.sum([classifier.biases, *map(classifier.weights.get, grams)], axis=0)
+            if logits.argmax():
+                odds = np.exp(classifier.sharpness * logits)
+                expected[number, families[logits.argmax()]] = odds.max() / odds.sum()
+        found = {(notice.paragraph, notice.family): notice.probability for notice in row.notices}
+        assert {key: found.get(key) for key in expected} == pytest.approx(expected)
+        assert {number for number, _ in found} == {number for number, _ in expected}
+
+
+def test_ties_go_to_unknown_and_then_to_the_earlier_family(spark, classifier):
+    docs, others = documents(spark, ["zzz"]), [0.0] * len(classifier.notices)
+    for unknown, expected in [(0.0, []), (-1.0, ["MIT"])]:
+        [row] = replace(classifier, biases=[unknown, *others]).scan(docs).collect()
+        assert [notice.family for notice in row.notices] == expected
+
+
 def test_a_prediction_without_a_template_is_not_confirmed(spark, classifier):
     [row] = classifier.scan(documents(spark, ["the MIT license"])).collect()
     assert [(notice.family, notice.confirmed) for notice in row.notices] == [("MIT", False)]
