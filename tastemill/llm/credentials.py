@@ -8,6 +8,7 @@ everywhere, and are reported only where a complementary part stands close by in
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -80,7 +81,8 @@ def scan_credentials(docs: DataFrame, reach: int = 200) -> DataFrame:
     without overlapping, and at most `reach` code points part them.
 
     Texts are scanned whole. A null or empty text has no findings. Repeated rows each get their
-    findings, rows with a null or shared id are kept apart, and other columns are ignored.
+    findings, rows with a null or shared id are kept apart, and other columns are ignored. Of
+    equally near parts the earlier is named. An empty table gives no rows.
     """
     if reach < 1:
         raise ValueError("reach must be at least 1")
@@ -90,7 +92,8 @@ def scan_credentials(docs: DataFrame, reach: int = 200) -> DataFrame:
     def of_kind(attribute: str) -> Column:
         return F.lit([getattr(kind, attribute) for kind in KINDS])[F.col("kind_no")]
 
-    parts = scanned.select("document", F.inline("parts")).withColumns(
+    parts = scanned.select("document", F.inline("parts")).distinct()
+    parts = parts.withColumns(
         {"kind": of_kind("name"), "role": of_kind("role"), "strong": of_kind("strong")}
     )
     partners = [f"{role}_at" for role in ROLES]
@@ -130,16 +133,16 @@ def _link(parts: DataFrame, reach: int) -> DataFrame:
 
 def _candidates(texts: pa.Array) -> pa.Array:
     """Arrow's automaton finds the texts that hold a kind; only those are searched for its spans."""
-    found = [[] for _ in range(len(texts))]
+    found, decoded = [[] for _ in range(len(texts))], cache(lambda row: texts[row].as_py())
     for kind_no, kind in enumerate(KINDS):
-        for row in np.flatnonzero(pc.match_substring_regex(texts, kind.pattern)):
+        for row in np.flatnonzero(pc.match_substring_regex(texts, kind.pattern)).tolist():
             known = {end for _, other, end in found[row] if KINDS[other].role == kind.role}
-            for start, end in kind.spans(texts[row].as_py()):
+            for start, end in kind.spans(decoded(row)):
                 if kind.strong or end not in known:
                     found[row].append((start, kind_no, end))
     for row, parts in enumerate(found):
         if parts:
-            breaks = [match.start() for match in re.finditer(_SCOPE_BREAK, texts[row].as_py())]
+            breaks = [match.start() for match in re.finditer(_SCOPE_BREAK, decoded(row))]
             scopes = np.searchsorted(breaks, [start for start, _, _ in parts])
             found[row] = [(*part, scope) for part, scope in zip(parts, scopes)]
     fields = {"start": pa.int64(), "kind_no": pa.int32(), "end": pa.int64(), "scope": pa.int64()}

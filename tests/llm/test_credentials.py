@@ -1,11 +1,14 @@
 """Every key, password, user and host in this file is made up for the tests."""
 
 import hashlib
+import random
 import re
 
+from pyspark.sql import functions as F
+
 from tastemill.llm import queries
 from tastemill.llm.corpus import read_documents
-from tastemill.llm.credentials import scan_credentials
+from tastemill.llm.credentials import ROLES, scan_credentials
 from tests.llm import corpora
 from tests.llm.corpora import by_id, documents
 
@@ -67,6 +70,36 @@ def test_a_long_dump_links_each_secret_to_its_own_user(spark):
     assert [f.identifier_at for f in row.findings[1::2]] == [f.start for f in row.findings[::2]]
 
 
+def test_links_match_nested_loops(spark):
+    pieces = {"10.0.0.1": "endpoint", RANDOM: "secret", ACCESS: "identifier", "\n\n": None, "é": None}
+    generator, texts, expected = random.Random(6), [], []
+    for _ in range(150):
+        text, parts, findings = "", [], []
+        for piece in generator.choices(list(pieces), k=12):
+            if pieces[piece]:
+                parts.append((len(text), len(text) + len(piece), pieces[piece], text.count("\n\n")))
+            text += piece + " !" * generator.randint(1, 12)
+        for start, end, role, scope in parts:
+            links = sorted(
+                (max(other_start - end, start - other_end), other_start, other_role)
+                for other_start, other_end, other_role, other_scope in parts
+                if other_scope == scope and (role == "secret") != (other_role == "secret")
+            )
+            nearest = {other: at for gap, at, other in reversed(links) if gap <= 40}
+            if nearest or role == "identifier":
+                findings.append((start, end, *map(nearest.get, ROLES)))
+        texts.append(text)
+        expected.append(findings)
+    rows = by_id(scan_credentials(documents(spark, texts), reach=40))
+    assert [[(*f[:2], *f[-3:]) for f in rows[n].findings] for n in range(len(texts))] == expected
+
+
+def test_repeated_rows_are_linked_once(spark):
+    text = F.lit(f"user=alice password=hunter2 {ACCESS} {RANDOM}").alias("text")
+    copies = spark.range(100_000).select(F.lit(1).cast("bigint").alias("doc_id"), text)
+    assert scan_credentials(copies).groupBy(F.size("findings")).count().collect() == [(4, 100_000)]
+
+
 def test_query_matches_plain_regular_expressions(spark, medium_dir, tmp_path):
     texts = [
         "é😀 API_KEY' :  \"0123456789abcdef0\" Token=short secret=elevenchars passwd:twelve.chars",
