@@ -2,7 +2,8 @@
 
 Documents with the same sources form a pool. A min-cost flow decides how many words each pool gives
 to each source. A pool then lays its documents out in a seeded order, pass after pass, and its
-sources take consecutive stretches of that tape.
+sources take consecutive stretches of that tape. Around the end of the tape, documents are picked to
+fit, so that one long document there cannot leave the pool far from its words.
 """
 
 from collections.abc import Sequence
@@ -12,6 +13,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tastemill.functions.numbers import quotient
 from tastemill.llm import flow
 from tastemill.llm.corpus import WORD, document_key, draw, store, whole_text, with_copies
 from tastemill.llm.union_find import components
@@ -19,6 +21,9 @@ from tastemill.plans.ordering import numbered, running_sums
 from tastemill.plans.skew import summarize
 from tastemill.plans.tasks import per_group
 
+# So many documents on either side of a tape's end are picked by size instead of by their turn.
+_FITTED_DOCS = 32
+
 
 @dataclass(frozen=True)
 class Mix:
@@ -57,7 +62,8 @@ def plan_mix(
 
     Null is a source like any other. A source without a positive weight gets nothing, and repeated
     weights add up. A document without sources, or with a null or blank text, is never taken.
-    Repeated rows count separately. Other columns are ignored. Reruns with one seed agree.
+    Repeated rows count separately. Other columns are ignored, and an empty table gives an empty mix.
+    Reruns with one seed agree.
     """
     if budget < 0 or max_passes < 1:
         raise ValueError("budget must not be negative, and max_passes must be at least 1")
@@ -124,20 +130,50 @@ def _select(sized: DataFrame, routes: DataFrame, seed: int) -> DataFrame:
     reach = F.sum("words").over(Window.partitionBy("pool").orderBy("id"))
     stretches = F.sort_array(F.collect_list(F.struct("reach", "source")))
     tapes = summarize(routes.withColumn("reach", reach), ["pool", "pool_size"], stretches=stretches)
+    words = F.array_max("stretches.reach")
+    laps = {"laps": quotient(words, F.col("pool_size")), "rest": words % F.col("pool_size")}
     drawn = sized.withColumn("draw", draw(seed, "key"))
-    placed = running_sums(drawn, ["draw", "key"], ["pool"], end=F.col("size"))
+    placed = running_sums(drawn, ["draw", "key"], ["pool"], end=F.col("size"), place=F.lit(1))
+    placed = store(placed.join(store(tapes.withColumns(laps)), "pool", "left"))
 
-    middle, pool_size = F.col("end") - F.col("size") / 2, F.col("pool_size")
-    n_passes = F.ceil((F.array_max("stretches.reach") - middle) / pool_size)
-    copies = F.coalesce(F.when(F.col("size") > 0, n_passes), F.lit(0))
+    in_last_lap = (F.col("place") < F.col("first_place")) | F.array_contains("picked", F.col("place"))
+    copies = F.zeroifnull(F.when(F.col("size") > 0, F.col("laps") + in_last_lap.cast("int")))
 
     def taker(_: Column, lap: Column) -> Column:
-        return F.filter("stretches", lambda s: s.reach > middle + lap * pool_size)[0].source
+        middle = F.col("end") - F.col("size") / 2 + lap * F.col("pool_size")
+        return F.filter("stretches", lambda s: s.reach > F.least(middle, words - 1))[0].source
 
     return (
-        placed.join(store(tapes), "pool", "left")
+        placed.join(_fitted_ends(placed), "pool", "left")
         .withColumn("copies", copies)
         .withColumn("taken", F.col("copies") * F.col("size"))
         .withColumn("credited", F.transform(F.array_repeat("size", copies.cast("int")), taker))
         .select("key", "key.document.doc_id", "sources", "size", "copies", "taken", "credited")
     )
+
+
+def _fitted_ends(placed: DataFrame) -> DataFrame:
+    """Per pool, the places `picked` for its last, partial lap among those from `first_place` on.
+
+    The longest documents that fit are picked first, and then one more if that comes closer.
+    """
+    borders = placed.filter("rest BETWEEN end - size AND end - 1").selectExpr("pool", "place border")
+    near = placed.join(borders, "pool").filter(F.expr("abs(place - border)") <= _FITTED_DOCS)
+
+    def consider(state: Column, doc: Column) -> Column:
+        picked = state.withField("picked", F.array_append(state.picked, doc.place))
+        fitted = picked.withField("room", state.room - doc.size)
+        return F.when(doc.size <= state.room, fitted).otherwise(state.withField("passed", doc))
+
+    def finish(state: Column) -> Column:
+        one_more = F.array_append(state.picked, state.passed.place)
+        return F.when(state.passed.size < 2 * state.room, one_more).otherwise(state.picked)
+
+    start = F.struct(
+        F.expr("max(rest - end + size) AS room"),
+        F.array().cast("array<bigint>").alias("picked"),
+        F.lit(None).cast("struct<size: bigint, place: bigint>").alias("passed"),
+    )
+    longest_first = F.sort_array(F.collect_list(F.struct("size", "place")), asc=False)
+    picked = F.aggregate(longest_first, start, consider, finish)
+    return summarize(near, ["pool"], first_place=F.min("place"), picked=picked)

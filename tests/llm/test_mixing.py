@@ -50,6 +50,19 @@ def test_query_meets_the_reshared_targets_and_reruns_agree(spark, tmp_path):
         assert row.taken in (0, size, 2 * size)
 
 
+def test_a_long_document_at_the_end_of_the_tape_does_not_spoil_the_target(spark):
+    generator = random.Random(8)
+    sizes = [(source, generator.randint(5, 90)) for source in "abcdefghijkl" for _ in range(100)]
+    sizes += [(source, 2500) for source in "abcdefghijkl"]
+    docs = corpora.table(spark, [(n, "w " * size, None, x) for n, (x, size) in enumerate(sizes)])
+    mix = mixing.plan_mix(docs, F.array("source"), mixing.repeating_weights(docs, [1]), budget=1.5)
+    taken = Counter()
+    for row in mix.selection.collect():
+        assert row.credited in (row.sources, 2 * row.sources)
+        taken[row.sources[0]] += row.taken
+    assert taken == pytest.approx({row.source: row.target for row in mix.quotas.collect()}, abs=10)
+
+
 def test_shared_documents_go_to_the_source_that_would_have_to_repeat(spark):
     memberships = ["big"] * 100 + ["big small"] * 80 + ["small"] * 20 + ["unweighted"] * 50
     rows = [(n, f"text number {n}", None, names) for n, names in enumerate(memberships)]
