@@ -1,7 +1,8 @@
 """From raw documents to a tokenized training mix: python corpus_pipeline.py DATA_DIR OUTPUT
 
 Every stage is a function of (spark, docs, data_dir). It works on all that the stage before it kept,
-and all but the last return the columns that they were given.
+and all but the last return the columns that they were given, whatever their names. Any column may
+hold nulls, texts are read whole, and an empty table stays empty.
 """
 
 import argparse
@@ -14,21 +15,28 @@ from tastemill.llm.language import fit_languages
 from tastemill.llm.line_dedup import dedup_lines
 from tastemill.llm.queries import standard_codec, standard_mix
 from tastemill.llm.simhash import drop_near_duplicates
+from tastemill.plans.stages import stage_path, temporary_stages
 from tastemill.session import build_session
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that a model of the corpus's own languages rejects.
+    """Set `lang` by a model of the corpus's own languages, and drop the documents that it rejects.
 
-    Texts that are null or have no letter go. A document needs no `lang` of its own to stay, but if
-    none has one, there is no language to accept.
+    Texts that are null or have no letter go, and repeated rows fare alike. If no document has a
+    `lang` to learn from, none can be rejected for its language, and all that have a letter stay.
     """
-    identified = fit_languages(docs).identify(_boxed(docs))
-    return identified.filter("NOT rejected").select("row.*")
+    model = fit_languages(docs)
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    row = F.col("row").withField("lang", F.col("lang_pred"))
+    return model.identify(_boxed(docs)).filter("NOT rejected").select(row.alias("row")).select("row.*")
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one of every group of alike lines, and drop the documents that lose all their words."""
+    """Keep one of every group of alike lines, and drop the documents that lose all their words.
+
+    Null and blank texts have no line to lose, and stay.
+    """
     shortened = dedup_lines(_boxed(docs))
     untouched = F.col("n_removed_lines") == 0
     n_chars = F.when(untouched, F.col("row.n_chars")).otherwise(F.length("text"))
@@ -38,17 +46,26 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document of smallest id among those whose SimHashes link within two bits."""
+    """Keep the document of smallest id among those whose SimHashes link within two bits.
+
+    Texts without a word, null included, are one group. Of repeated rows one stays.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_bits=2)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Take each document up to twice, under its own id, so that the sources meet their weights."""
+    """Take each document up to twice, under its own id, so that the sources meet their weights.
+
+    Null is a source like any other, texts without a word go, and repeated rows each count.
+    """
     return standard_mix(docs).documents()
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The `token_ids` of every row of the mix, and whether they decode to its text again."""
+    """The `token_ids` of every row of the mix, and whether they decode to its text again.
+
+    A null text is encoded as the empty one, and repeated rows each give a row.
+    """
     codec = standard_codec()
     original = F.coalesce("text", F.lit("")).cast("binary")
     return codec.encode(docs).select(
@@ -71,10 +88,21 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a data folder's documents, storing each one's result as Parquet."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+    """Apply the stages to a data folder's documents, and return the stored table of tokens."""
+    return write_tokens(spark, sf_dir, stage_path(spark))
+
+
+def write_tokens(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
+    """Apply the stages, each to the Parquet table of the one before, and the last into `output`.
+
+    What a stage stores for itself is released when it ends, and the earlier tables at the end.
+    """
+    docs = read_documents(spark, data_dir)
+    with temporary_stages(spark):
+        locations = [*(stage_path(spark) for _ in STAGES[1:]), output]
+        for (_, stage), location in zip(STAGES, locations):
+            with temporary_stages(spark):
+                docs = store(stage(spark, docs, data_dir), location)
     return docs
 
 
@@ -88,7 +116,7 @@ def main() -> None:
     parser.add_argument("data_dir", help="the folder that holds documents.parquet")
     parser.add_argument("output", help="a new location for the Parquet table of tokens")
     arguments = parser.parse_args()
-    run(build_session("corpus pipeline"), arguments.data_dir).write.parquet(arguments.output)
+    write_tokens(build_session("corpus pipeline"), arguments.data_dir, arguments.output)
 
 
 if __name__ == "__main__":

@@ -93,7 +93,7 @@ def per_text(routine: Callable[[pa.Array], pa.Array], returns: str, text: Column
     return F.arrow_udf(run, returns).asNondeterministic()(whole_text(text))
 
 
-def store(rows: DataFrame) -> DataFrame:
+def store(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Store a stage in the shared folder, and have Spark release the shuffles that led to it.
 
     Shuffles of a corpus are as large as the corpus, too large to wait for garbage collection.
@@ -102,6 +102,6 @@ def store(rows: DataFrame) -> DataFrame:
     before = settings.get(_SHUFFLE_CLEANUP)
     settings.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(rows)
+        return materialize(rows, path)
     finally:
         settings.set(_SHUFFLE_CLEANUP, before)

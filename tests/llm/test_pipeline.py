@@ -32,11 +32,17 @@ def test_every_stage_takes_effect(spark, tmp_path):
     expected = {doc_id: text for doc_id, text, *_ in rows[:60]} | {103: fresh_line}
     assert {row.doc_id: row.text for row in result} == expected
     assert all(row.round_trips for row in result)
+    assert {row.lang for row in result if row.doc_id == 103} == {"en"}
     assert set(Counter(row.doc_id for row in result).values()) == {1, 2}
     n_words = sum(len(corpora.words(row.text)) for row in result)
     assert n_words == pytest.approx(1.5 * (60 * 150 + 50), abs=75)
 
 
+def test_an_unlabelled_corpus_keeps_its_texts(spark):
+    docs = corpora.table(spark, [(n, x, None, "web") for n, x in enumerate(["words", "12", None])])
+    assert [row.text for row in corpus_pipeline.identify_languages(spark, docs, "").collect()] == ["words"]
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_stages_take_odd_rows_clashing_columns_and_empty_tables(spark, name, stage):
     clutter = ("score", "rejected", "n_removed_lines", "fingerprint", "copies", "token_ids")
