@@ -1,8 +1,8 @@
 """Exact deduplication of a growing set of Parquet files, as a stateful stream.
 
 The stream's state is keyed by digest, lies in RocksDB and never expires. For each digest it retains
-the id and the locator, a file and a row, of the original: the document that brought the text in.
-No text is kept in the state. When a digest is hit again, the texts are fetched by their locators and
+the id and the locator, a file and a row, of the original: the document that brought the text in. No
+text is kept in the state. When a digest is hit again, the texts are fetched by their locators and
 compared byte for byte, so not even a collision of digests can make different texts equal.
 """
 
@@ -23,6 +23,7 @@ from tastemill.streaming.job import StreamJob
 
 BATCH_BYTES = 256 << 30
 
+_BITMAP_WORDS = 1 << 21
 _COLUMNS = "doc_id bigint, text string"
 _LOCATOR = "struct<file: string, row: bigint>"
 _DECISION = (
@@ -47,7 +48,8 @@ class ExactDeduplicator:
     Texts are equal if their bytes are, and null equals the empty text. Rows are told apart by their
     locators, so repeated rows and rows that share an id are separate documents. A null id ranks
     below all others, and of equal ids the later row ranks higher. Only `doc_id` and `text` are read
-    to decide. An empty source gives empty results. A task needs a few times a text's size in memory.
+    to decide. An empty source gives empty results. A task needs a few times a text's size in
+    memory.
     """
 
     spark: SparkSession
@@ -93,7 +95,7 @@ class ExactDeduplicator:
         return self._log().read().withColumn("duplicate", duplicate)
 
     def groups(self) -> DataFrame:
-        """The decisions with their `group_size`, its largest id `keep_id`, and the one row `kept`."""
+        """The decisions with their `group_size`, largest id `keep_id`, and the one row `kept`."""
         rows = self.decisions()
         groups = summarize(rows, ["original"], group_size=F.count("*"), keeper=F.max(_identity()))
         outcome = {"keep_id": F.col("keeper.doc_id"), "kept": F.expr("locator = keeper.locator")}
@@ -135,10 +137,19 @@ class ExactDeduplicator:
         return texts.filter("NOT is_known").join(originals, "content").drop("content", "is_known")
 
     def _with_content(self, wanted: DataFrame) -> DataFrame:
-        """Add the `content` at each `locator`. Files that hold none of them are not opened."""
+        """Add the `content` at each `locator`.
+
+        Files that hold none of them are not opened. In the others, a bitmap of bounded size keeps
+        nearly all unwanted texts out of the shuffle.
+        """
         wanted = materialize(wanted)
+        word = F.pmod(F.expr("xxhash64(locator.file, locator.row div 64)"), F.lit(_BITMAP_WORDS))
+        bit = F.expr("shiftleft(1L, int(locator.row % 64))")
+        bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
         rows = self._files(wanted.select("locator.file").distinct())
-        return rows.select(_locator(rows), _content().alias("content")).join(wanted, "locator")
+        rows = rows.select(_locator(rows), _content().alias("content"))
+        is_marked = (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0)
+        return rows.join(F.broadcast(bitmap), is_marked, "left_semi").join(wanted, "locator")
 
     def _files(self, names: DataFrame) -> DataFrame:
         rows = names.sparkSession.read.schema(_COLUMNS).parquet(self.source)
