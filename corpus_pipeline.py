@@ -29,7 +29,8 @@ def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
     if not model.languages:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
     row = F.col("row").withField("lang", F.col("lang_pred"))
-    return model.identify(_boxed(docs)).filter("NOT rejected").select(row.alias("row")).select("row.*")
+    accepted = model.identify(_boxed(docs)).filter("NOT rejected")
+    return accepted.select(row.alias("row")).select("row.*")
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

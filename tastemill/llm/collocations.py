@@ -50,9 +50,8 @@ def count_phrases(
     rows each count, and an empty table gives no rows. A text is never cut: a task needs about
     sixty times the larger of its size and `shard_bytes` in memory.
     """
-    rows = docs.select(
-        whole_text().alias("text"), whole_text(F.coalesce("lang", F.lit(UNDETERMINED))).alias("lang")
-    )
+    known_lang = F.coalesce("lang", F.lit(UNDETERMINED))
+    rows = docs.select(whole_text().alias("text"), whole_text(known_lang).alias("lang"))
     n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     routing = Routing(math.ceil(n_bytes * max_words / (3 * shard_bytes)), fan_out)
 
@@ -162,7 +161,7 @@ def _tallies(shard: pa.RecordBatch, max_words: int, n_buckets: int) -> Iterator[
 
 
 def _pieces(batch: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The lower-cased words of some texts, and the offsets of each text's and each piece's words."""
+    """The lower-cased words of some texts, and their offsets by text and by piece."""
     letters, offsets = texts.unpack(pc.binary_join_element_wise(pc.ascii_lower(batch), "", "\n"))
     in_word = ~np.isin(np.arange(256), list(PIECE_ENDS + BLANKS))[letters]
     starts, ends = np.flatnonzero(np.diff(in_word, prepend=False)).reshape(-1, 2).T

@@ -36,7 +36,8 @@ class BidirectionalIndex:
 
     def __init__(self, words: np.ndarray, offsets: np.ndarray):
         self._n_rows = len(words) + len(offsets) - 1
-        self._sides = _transform(words, offsets), _transform(words[::-1], len(words) - offsets[::-1])
+        backwards = words[::-1], len(words) - offsets[::-1]
+        self._sides = _transform(words, offsets), _transform(*backwards)
 
     def root(self) -> Phrases:
         """The empty phrase, whose intervals are the whole index."""
@@ -59,7 +60,7 @@ class BidirectionalIndex:
         parent = owner[heads]
         starts = np.empty((2, len(heads)), np.int64)
         starts[side] = stepped[heads]
-        # On the other side the extensions divide their parent's interval, in the order of the words.
+        # On the other side the extensions divide their parent's interval, word by word.
         starts[1 - side] = (phrases.starts[1 - side] - offsets[:-1])[parent] + heads
         parts = [word[None, heads], phrases.words[:, parent]]
         return Phrases(np.concatenate(parts if side == LEFT else parts[::-1]), starts, counts)

@@ -56,9 +56,10 @@ class LanguageModel:
 
         Only the text counts, and all of it. It is rejected if the score is below the calibrated
         threshold, or if too few of its subwords are familiar, as in a language that was never
-        learned. A text that is null or has no letter is `und`, scores 0 and is rejected; so is every
-        text if nothing was learned. Ties go to the first language by name. Rows map one to one, and
-        columns of the added names are replaced. A task needs some fifty times a text's size in memory.
+        learned. A text that is null or has no letter is `und`, scores 0 and is rejected; so is
+        every text if nothing was learned. Ties go to the first language by name. Rows map one to
+        one, and columns of the added names are replaced. A task needs some fifty times a text's
+        size in memory.
         """
         return with_fields(docs, per_text(self._predict, _PREDICTION, "text"))
 
@@ -156,7 +157,11 @@ class _Bags:
 
 
 def fit_languages(
-    docs: DataFrame, sample_docs: int = 4000, passes: int = 1, max_error: float = 0.02, seed: int = 1
+    docs: DataFrame,
+    sample_docs: int = 4000,
+    passes: int = 1,
+    max_error: float = 0.02,
+    seed: int = 1,
 ) -> LanguageModel:
     """Learn from the whole `text` and the `lang` of at most `sample_docs` documents.
 

@@ -1,6 +1,7 @@
 """The wordings that the licence classifier learns from and is confirmed against.
 
-Braces enclose the words that name the licence. A paragraph must hold these in a row to be confirmed.
+Braces enclose the words that name the licence. A paragraph must hold these in a row to be
+confirmed.
 """
 
 
@@ -52,8 +53,8 @@ NOTICES = {
     "ISC": (
         *_named("the {ISC} License"),
         *_tagged("ISC"),
-        "{Permission to use, copy, modify}, and/or distribute this software for any purpose with or "
-        "without fee is hereby granted",
+        "{Permission to use, copy, modify}, and/or distribute this software for any purpose with "
+        "or without fee is hereby granted",
     ),
     "MPL": (
         *_named("the {Mozilla Public License}"),

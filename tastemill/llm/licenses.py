@@ -93,8 +93,8 @@ class LicenseClassifier:
 
         A paragraph whose likeliest class is not `unknown` gives a notice of that family, and one of
         every other family that is confirmed in it. A notice has its `paragraph` number from 0, its
-        `text`, the `family` and its `probability`, and the family's `template` of which it holds the
-        largest share of word pairs. It is `confirmed` if that share, the `likeness`, reaches
+        `text`, the `family` and its `probability`, and the family's `template` of which it holds
+        the largest share of word pairs. It is `confirmed` if that share, the `likeness`, reaches
         `min_likeness` and the template's licence is named. A reservation of rights is not confirmed
         right beside a grant.
 
@@ -209,7 +209,7 @@ def _probability(logits: Column, label: Column, sharpness: Column) -> Column:
 
 
 def _overruled(notices: Column) -> Column:
-    """Withdraw the confirmation of each reservation of rights that is part of a licence's header."""
+    """Leave each reservation of rights unconfirmed that is part of a licence's header."""
 
     def review(notice: Column) -> Column:
         def overrides(other: Column) -> Column:
@@ -288,6 +288,7 @@ def _examples(
     preamble = F.when((variant % 8 == 5) & (F.col("label") > 0), "All rights reserved.")
     text = F.concat_ws(" ", preamble, worn, F.when(variant % 3 > 0, F.col("prose")))
     prose = store(prose)
-    notices = variants.join(prose, "slot", "left").select("label", draw(seed, "wording") < 0.2, text)
+    is_spare = draw(seed, "wording") < 0.2
+    notices = variants.join(prose, "slot", "left").select("label", is_spare, text)
     plain = prose.select(F.lit(0), F.col("slot") % 5 == 0, "prose")
     return notices.union(plain).toDF("label", "spare", "text")

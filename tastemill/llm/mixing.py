@@ -62,8 +62,8 @@ def plan_mix(
 
     Null is a source like any other. A source without a positive weight gets nothing, and repeated
     weights add up. A document without sources, or with a null or blank text, is never taken.
-    Repeated rows count separately. Other columns are ignored, and an empty table gives an empty mix.
-    Reruns with one seed agree.
+    Repeated rows count separately. Other columns are ignored, and an empty table gives an empty
+    mix. Reruns with one seed agree.
     """
     if budget < 0 or max_passes < 1:
         raise ValueError("budget must not be negative, and max_passes must be at least 1")
@@ -136,7 +136,7 @@ def _select(sized: DataFrame, routes: DataFrame, seed: int) -> DataFrame:
     placed = running_sums(drawn, ["draw", "key"], ["pool"], end=F.col("size"), place=F.lit(1))
     placed = store(placed.join(store(tapes.withColumns(laps)), "pool", "left"))
 
-    in_last_lap = (F.col("place") < F.col("first_place")) | F.array_contains("picked", F.col("place"))
+    in_last_lap = F.expr("place < first_place OR array_contains(picked, place)")
     copies = F.zeroifnull(F.when(F.col("size") > 0, F.col("laps") + in_last_lap.cast("int")))
 
     def taker(_: Column, lap: Column) -> Column:
@@ -157,7 +157,8 @@ def _fitted_ends(placed: DataFrame) -> DataFrame:
 
     The longest documents that fit are picked first, and then one more if that comes closer.
     """
-    borders = placed.filter("rest BETWEEN end - size AND end - 1").selectExpr("pool", "place border")
+    borders = placed.filter("rest BETWEEN end - size AND end - 1")
+    borders = borders.selectExpr("pool", "place AS border")
     near = placed.join(borders, "pool").filter(F.expr("abs(place - border)") <= _FITTED_DOCS)
 
     def consider(state: Column, doc: Column) -> Column:

@@ -42,7 +42,8 @@ def ranked_one_by_one(counts, top):
     by_lang = {}
     for (lang, words), a in counts.items():
         if len(words) > 1 and 100 * longest[lang, words] < 50 * a:
-            cuts = [(counts[lang, words[:k]], counts[lang, words[k:]]) for k in range(1, len(words))]
+            places = range(1, len(words))
+            cuts = [(counts[lang, words[:k]], counts[lang, words[k:]]) for k in places]
             head, tail = min(cuts, key=lambda cut: 10**6 * a * a // (cut[0] * cut[1]))
             score = 10**6 * a * a // (head * tail)
             by_lang.setdefault(lang, []).append((-score, -a, " ".join(words).encode(), head, tail))

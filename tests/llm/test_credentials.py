@@ -71,7 +71,7 @@ def test_a_long_dump_links_each_secret_to_its_own_user(spark):
 
 
 def test_links_match_nested_loops(spark):
-    pieces = {"10.0.0.1": "endpoint", RANDOM: "secret", ACCESS: "identifier", "\n\n": None, "é": None}
+    pieces = {"10.0.0.1": "endpoint", RANDOM: "secret", ACCESS: "identifier", "\n\n": "", "é": ""}
     generator, texts, expected = random.Random(6), [], []
     for _ in range(150):
         text, parts, findings = "", [], []

@@ -100,7 +100,7 @@ def test_an_interrupted_batch_counts_once(deduplicator, monkeypatch, after_commi
 def test_odd_rows_and_clashing_columns(spark, deduplicator):
     rows = corpora.odd_rows()
     rows += [(201, *rows[-1][1:]), (202, rows[-1][1] + ".", None, None), (None, "one", None, None)]
-    docs = corpora.with_clutter(corpora.table(spark, rows), "locator", "digest", "kept", "_metadata")
+    docs = corpora.with_clutter(corpora.table(spark, rows), "locator", "kept", "_metadata")
     docs.write.parquet(deduplicator.source)
     assert_groups(deduplicator.catch_up(), rows)
     kept = deduplicator.documents()

@@ -54,7 +54,9 @@ def test_wordings_that_training_never_saw(spark, classifier):
 
 
 def test_restrictions_choices_denials_and_headers(spark, classifier):
-    commons = "This work is licensed under a Creative Commons Attribution{} 4.0 International License"
+    commons = (
+        "This work is licensed under a Creative Commons Attribution{} 4.0 International License"
+    )
     owner = "Copyright 2019 The Example Authors. All rights reserved.\n"
     cases = {
         commons.format(""): ["CC-BY"],
@@ -66,7 +68,7 @@ def test_restrictions_choices_denials_and_headers(spark, classifier):
         f"{owner}Use of this source code is governed by a BSD-style license.": ["BSD"],
         f"{owner}\nLicensed under the Apache License, Version 2.0 (the 'License');\nyou may not "
         "use this file except in compliance with the License.": ["Apache"],
-        f"{owner}One.\nTwo.\nThree.\nThe icons: released under the MIT License.": ["MIT", "proprietary"],
+        f"{owner}One.\nTwo.\nThree.\nReleased under the MIT License.": ["MIT", "proprietary"],
         "SPDX-License-Identifier: MIT OR Apache-2.0": ["Apache", "MIT"],
         "SPDX-License-Identifier: Apache-2.0 OR MIT": ["Apache", "MIT"],
         "Licensed under the Apache License, Version 2.0 or the MIT license.": ["Apache", "MIT"],

@@ -40,7 +40,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
 
 def test_an_unlabelled_corpus_keeps_its_texts(spark):
     docs = corpora.table(spark, [(n, x, None, "web") for n, x in enumerate(["words", "12", None])])
-    assert [row.text for row in corpus_pipeline.identify_languages(spark, docs, "").collect()] == ["words"]
+    kept = corpus_pipeline.identify_languages(spark, docs, "unused")
+    assert [row.text for row in kept.collect()] == ["words"]
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
