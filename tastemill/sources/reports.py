@@ -8,7 +8,7 @@ Writing a report replaces whatever an earlier run left.
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.functions.numbers import full_text, quotient, short_text
@@ -21,6 +21,7 @@ from tastemill.sources.filesystem import replacing
 # The fixed wording of the reports.
 PREDICTIONS_HEADER = "userID,movieID,rating"
 RMSE_LINE = "RMSE = %s"
+ELAPSED_LINE = "Elapsed: %.3f seconds"
 CLUSTER_HEADING = "cluster:%s"
 CLUSTER_CLOSING = "Number of points in this cluster:%d\n"
 MISASSIGNED_LINE = "Number of points wrongly assigned:%d"
@@ -52,6 +53,12 @@ def write_error_summary(summary: DataFrame, path: str) -> None:
     replacing(summary.select(F.explode(lines)), path).text(path)
 
 
+def write_elapsed(spark: SparkSession, seconds: float, path: str) -> None:
+    """One line with a run's duration."""
+    line = spark.range(1, numPartitions=1).select(F.lit(ELAPSED_LINE % seconds))
+    replacing(line, path).text(path)
+
+
 def write_itemsets(itemsets: DataFrame, path: str) -> None:
     """One line per set size, such as '(4, 17), (4, 23)', with the sets in numeric order."""
     entries = itemsets.select(F.size("items"), "items", _listed("(%s)", F.col("items")))
@@ -69,12 +76,12 @@ def write_communities(members: DataFrame, path: str) -> None:
     _write_lists(entries, "[", "]", path)
 
 
-def write_clusters(members: DataFrame, path: str) -> None:
-    """A report per batch, in `batch_id=<id>`: each cluster's points, then the wrong count."""
+def write_clusters(members: DataFrame, path: str, by: Sequence[str] = ("batch_id",)) -> None:
+    """Each cluster's points, then the wrong count: one report, or one in each `batch_id=<id>`."""
 
     def section(rows: DataFrame, cluster_no: Column, position: Column, line: Column) -> DataFrame:
         return rows.select(
-            "batch_id", cluster_no.alias("section"), position.alias("position"), line.alias("line")
+            *by, cluster_no.alias("section"), position.alias("position"), line.alias("line")
         )
 
     label = F.coalesce(F.concat(F.lit("'"), "label", F.lit("'")), F.lit(NO_LABEL))
@@ -83,7 +90,7 @@ def write_clusters(members: DataFrame, path: str) -> None:
     closing = F.format_string(CLUSTER_CLOSING, "cluster_size")
     clusters = members.filter(F.col("member_pos") == 0)
     faulty_batches = (
-        members.groupBy("batch_id")
+        members.groupBy(*by)
         .agg(F.max("cluster_no").alias("cluster_no"), F.count_if("misassigned").alias("n_wrong"))
         .filter(F.col("n_wrong") > 0)
     )
@@ -94,14 +101,14 @@ def write_clusters(members: DataFrame, path: str) -> None:
         section(clusters, number, F.col("cluster_size"), closing),
         section(faulty_batches, number + 1, F.lit(0), F.format_string(MISASSIGNED_LINE, "n_wrong")),
     ]
-    order = ["batch_id", "section", "position"]
+    order = [*by, "section", "position"]
     lines = (
         union_all(sections)
         .repartitionByRange(task_count(members.sparkSession), *order)
         .sortWithinPartitions(*order)
-        .select("batch_id", "line")
+        .select(*by, "line")
     )
-    replacing(lines, path).partitionBy("batch_id").text(path)
+    replacing(lines, path).partitionBy(*by).text(path)
 
 
 def _listed(brackets: str, values: Column) -> Column:

@@ -64,5 +64,5 @@ def test_itemsets(rows, min_support):
 @given(lattice_points)
 def test_linkage(vectors):
     n = len(vectors)
-    found = linkage.all_merges(np.arange(n), np.ones(n, dtype=int), np.array(vectors))
+    found = linkage.all_merges(None, np.arange(n), np.ones(n, dtype=int), np.array(vectors))
     assert rows_of(found) == brute_force.linkage(vectors)[0]
