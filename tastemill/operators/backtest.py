@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.ratings import PAIR, is_usable
 from tastemill.operators.evaluation import error, rmse
-from tastemill.operators.neighborhood import NeighborhoodModel
+from tastemill.operators.fans import fit_predictor
 from tastemill.plans.ordering import numbered
 from tastemill.plans.skew import summarize
 from tastemill.plans.stages import materialize
@@ -40,7 +40,7 @@ def by_quarter(ratings: DataFrame) -> DataFrame:
     later = F.explode(F.sequence(F.col("quarter") + 1, F.lit(n_quarters - 1)))
     train = indexed.filter(F.col("quarter") < n_quarters - 1).withColumn("quarter", later)
     targets = indexed.select(*own_ids, F.col("rating").alias("truth"))
-    model = NeighborhoodModel.fit(train.select(*own_ids, "rating"), only_for=targets)
+    model = fit_predictor(train.select(*own_ids, "rating"), only_for=targets)
 
     errors = summarize(
         model.explained_predictions(targets).withColumn("quarter", F.col("user_id") % n_quarters),

@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastemill.functions.numbers import quotient
 from tastemill.operators.baskets import rated_pairs
 from tastemill.operators.components import arcs, connected_components
+from tastemill.operators.hits import partner_counts
 from tastemill.operators.overlap import overlaps
 from tastemill.plans.skew import suffixed, summarize
 from tastemill.plans.stages import materialize
@@ -51,29 +53,9 @@ def user_overlaps(ratings: DataFrame, min_shared: int) -> DataFrame:
 
 
 def overlap_histogram(ratings: DataFrame) -> DataFrame:
-    """`n_pairs` of users for every `n_shared`, including 0 and 1.
-
-    Only pairs that share two movies are ever formed. The audience sizes tell how often any two
-    users meet on a movie; the meetings that those pairs leave over are pairs that share just one.
-    """
-    pairs = materialize(rated_pairs(ratings))
-    n_users = users(pairs).count()
-    audience = F.col("count").cast("decimal(19,0)")
-    ordered_meetings = pairs.groupBy("movie_id").count().agg(F.sum(audience * (audience - 1)))
-    n_meetings = int(ordered_meetings.first()[0] or 0) // 2
-
-    formed = materialize(
-        overlaps(pairs, "user_id", "movie_id", 2)
-        .groupBy("n_shared")
-        .agg(F.count("*").alias("n_pairs"))
-    )
-    share_one = n_meetings - F.coalesce(F.sum(F.col("n_shared") * F.col("n_pairs")), F.lit(0))
-    share_any = share_one + F.coalesce(F.sum("n_pairs"), F.lit(0))
-    share_none = n_users * (n_users - 1) // 2 - share_any
-    derived = formed.agg(F.array(share_none, share_one).alias("counts")).select(
-        F.posexplode("counts").alias("n_shared", "n_pairs")
-    )
-    return formed.unionByName(derived.filter(F.col("n_pairs") > 0))
+    """`n_pairs` of users for every `n_shared`, including 0 and 1. Fans of hits are never paired."""
+    partners = partner_counts(materialize(rated_pairs(ratings)))
+    return partners.groupBy("n_shared").agg(quotient(F.sum("n_partners"), 2).alias("n_pairs"))
 
 
 def degrees(vertices: DataFrame, links: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 All functions take a stored table with one rating per `user_id, movie_id`.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,24 +25,34 @@ def correlations(
     The weight is 0 if either member's shared ratings are all alike. `involving` names a flag, of
     which a pair must then have at least one.
     """
-    n, sum_a, sum_b = F.col("n_shared"), F.col("sum_a"), F.col("sum_b")
+    pairs = shared_sums(ratings, member, token, min_shared, involving)
+    return pairs.select(
+        "member_a",
+        "member_b",
+        "n_shared",
+        (F.col("sum_a") / F.col("n_shared")).alias("mean_a"),
+        (F.col("sum_b") / F.col("n_shared")).alias("mean_b"),
+        pearson({name: F.col(name) for name in pairs.columns}).alias("weight"),
+    )
+
+
+def terms(a: Column, b: Column) -> dict[str, Column]:
+    """What two ratings of the same thing add to the sums behind a correlation."""
+    return {"sum_a": a, "sum_b": b, "squares_a": a * a, "squares_b": b * b, "product": a * b}
+
+
+def pearson(sums: Mapping[str, Column]) -> Column:
+    """The correlation, given `n_shared` and the summed `terms`; 0 if either side does not vary."""
+    n = sums["n_shared"]
 
     def scatter(total: Column, squares: Column) -> Column:
         scaled_variance = n * squares - total * total
         return F.when(scaled_variance > _VARIANCE_NOISE * n * squares, scaled_variance)
 
-    weight = cosine_of_sums(
-        n * F.col("product") - sum_a * sum_b,
-        scatter(sum_a, F.col("squares_a")),
-        scatter(sum_b, F.col("squares_b")),
-    )
-    return _shared_sums(ratings, member, token, min_shared, involving).select(
-        "member_a",
-        "member_b",
-        "n_shared",
-        (sum_a / n).alias("mean_a"),
-        (sum_b / n).alias("mean_b"),
-        weight.alias("weight"),
+    return cosine_of_sums(
+        n * sums["product"] - sums["sum_a"] * sums["sum_b"],
+        scatter(sums["sum_a"], sums["squares_a"]),
+        scatter(sums["sum_b"], sums["squares_b"]),
     )
 
 
@@ -61,7 +73,7 @@ def peers(ratings: DataFrame, involving: str | None = None) -> DataFrame:
 def cosine_neighbors(ratings: DataFrame, count: int, min_shared: int) -> DataFrame:
     """Each user's `count` nearest users by the cosine of their uncentred shared ratings."""
     cosine = cosine_of_sums(F.col("product"), F.col("squares_a"), F.col("squares_b"))
-    pairs = _shared_sums(ratings, "user_id", "movie_id", min_shared).withColumn("cosine", cosine)
+    pairs = shared_sums(ratings, "user_id", "movie_id", min_shared).withColumn("cosine", cosine)
     return _nearest(pairs, "user_id", "neighbor_id", "cosine", count)
 
 
@@ -71,11 +83,11 @@ def similar_movies(ratings: DataFrame, count: int, min_shared: int) -> DataFrame
     return _nearest(pairs, "movie_id", "similar_id", "weight", count)
 
 
-def _shared_sums(
+def shared_sums(
     ratings: DataFrame, member: str, token: str, min_shared: int, involving: str | None = None
 ) -> DataFrame:
-    a, b = F.col("value_a"), F.col("value_b")
-    sums = {"sum_a": a, "sum_b": b, "squares_a": a * a, "squares_b": b * b, "product": a * b}
+    """The pairs of `overlaps`, with the `terms` summed over their shared tokens."""
+    sums = terms(F.col("value_a"), F.col("value_b"))
     return overlaps(
         ratings, member, token, min_shared, value="rating", sums=sums, involving=involving
     )
