@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tastemill.operators import communities, components, corating, louvain
+from tastemill.operators.blocks import Blocks
 from tastemill.plans.stages import materialize
 from tastemill.plans.tasks import side_by_side
 from tastemill.sources import reports
 from tastemill.sources.filesystem import protect_inputs
 from tastemill.sources.inputs import Source, load
 from tastemill.sources.layouts import PAIRS_CSV
+from tastemill.sources.tables import write_table
 
 
 def betweenness_report(
@@ -59,6 +61,16 @@ def circle_report(
     return members
 
 
+def block_table(
+    spark: SparkSession, ratings: Source, output: str, *, min_shared: int = corating.MIN_SHARED
+) -> DataFrame:
+    """Store the groups that survive the loss of any one user, and whom each loss would cut off."""
+    protect_inputs(spark, [ratings], [output])
+    edges = materialize(corating.edges(load(spark, ratings, PAIRS_CSV), min_shared))
+    members = Blocks.of(components.by_component(edges)).described()
+    return write_table(members.withColumnRenamed("id", "user_id"), output)
+
+
 def _score(
     spark: SparkSession, ratings: Source, min_shared: int, by_float_division: bool
 ) -> DataFrame:

@@ -17,6 +17,40 @@ def components(src: np.ndarray, dst: np.ndarray) -> Iterator[tuple]:
     yield ids, ids[_roots(a, b, len(ids))]
 
 
+def block_tree(src: np.ndarray, dst: np.ndarray) -> Iterator[tuple]:
+    """Yield `(vertex, parent, depth, size of its subtree, block of the edge between)` columns.
+
+    The tree is that of a depth-first search of a connected graph (Hopcroft and Tarjan, 1973). A
+    block starts, and is named, at each vertex from whose subtree no edge leads above its parent.
+    """
+    ids, a, b = _renumber(src, dst)
+    tails, n = np.concatenate([a, b]), len(ids)
+    heads = np.split(np.concatenate([b, a])[np.argsort(tails)], np.cumsum(np.bincount(tails)))
+    parent, depth, size, order = [0] * n, [0] + [-1] * (n - 1), [1] * n, []
+    path = [(0, iter(heads[0].tolist()))]
+    while path:
+        vertex, neighbors = path[-1]
+        child = next((neighbor for neighbor in neighbors if depth[neighbor] < 0), None)
+        if child is None:
+            path.pop()
+            continue
+        parent[child], depth[child] = vertex, len(path)
+        order.append(child)
+        path.append((child, iter(heads[child].tolist())))
+
+    highest = np.array(depth)
+    np.minimum.at(highest, tails, highest[np.concatenate([b, a])])
+    highest, block = highest.tolist(), list(range(n))
+    for vertex in reversed(order):
+        size[parent[vertex]] += size[vertex]
+        highest[parent[vertex]] = min(highest[parent[vertex]], highest[vertex])
+    for vertex in order:
+        if highest[vertex] < depth[vertex] - 1:
+            block[vertex] = block[parent[vertex]]
+    parent, depth, size, block = np.array([parent, depth, size, block])[:, order]
+    yield ids[order], ids[parent], depth, size, ids[block]
+
+
 def path_counts(share: int, n_shares: int, src: np.ndarray, dst: np.ndarray) -> Iterator[tuple]:
     """Yield `(source, later vertex, hops, paths)` columns for one share of the sources."""
     ids, a, b = _renumber(src, dst)

@@ -1,9 +1,12 @@
 """Shortest paths and edge betweenness, on edges as `components.by_component` stores them.
 
-The work is divided by component and by source vertex. A component whose edges fit a task is copied
-to one task per share of its sources. A larger one is searched level by level with joins, for a
-bounded number of sources at a time. Both ways are exact. For betweenness, the trees on the fringe
-of a large component are first stripped off, since their edges need no search.
+A graph is searched in pieces, which are its components. For betweenness, a costly component is
+first split into its blocks: a shortest path crosses a block between two of its vertices, so each
+block is searched alone, with every vertex standing for all that hangs on it.
+
+A piece whose edges fit a task is copied to one task per share of its sources. A larger one is
+searched level by level with joins, in which a row carries a whole bundle of sources. Both ways are
+exact.
 """
 
 import math
@@ -14,8 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.kernels import graphs as kernel
+from tastemill.operators.blocks import Blocks
 from tastemill.operators.components import arcs
-from tastemill.plans.ordering import top_per_group
+from tastemill.plans.ordering import numbered
 from tastemill.plans.skew import summarize, task_count
 from tastemill.plans.stages import materialize, stage_path, temporary_stages, union_all
 from tastemill.plans.tasks import per_group
@@ -31,30 +35,42 @@ SOURCES_PER_TASK = 512
 # A search by joins visits about this many (source, edge) pairs per task before it starts afresh.
 VISITS_PER_TASK = 20_000_000
 
-# How many vertices each end of an edge stands for, once the trees that hang on it are stripped.
+# Splitting a component into blocks pays if a search of the whole would visit this many pairs.
+SPLIT_VISITS = 2_000_000_000
+
+# How many vertices each end of an edge stands for.
 _LOADS = ["src_load", "dst_load"]
-# Stripping goes on while it removes this share of the edges.
-_WORTHWHILE_LEAVES = 0.01
+# In a search by joins, each source of a bundle has a lane: a column of its own.
+_LANES = [f"lane_{lane}" for lane in range(32)]
+_BUNDLE = ["piece", "bundle"]
+# Added to a lane's sum, this keeps the lane closed at a vertex.
+_CLOSED = "double('-inf')"
 
 
 def path_counts(graph: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
     """`hops` and `n_paths` of the shortest paths between all connected `src < dst`."""
-    fits = F.col("n_edges") <= task_edges
+    pieces = _whole_components(graph).withColumn("n_sources", F.col("piece_size"))
+    fits = F.col("piece_edges") <= task_edges
     parts = [
         per_group(
-            _shares(graph.filter(fits), F.col("n_vertices")),
-            ["component", "share", "n_shares"],
+            _shares(pieces.filter(fits)),
+            ["piece", "share", "n_shares"],
             kernel.path_counts,
             ["share", "n_shares", "src", "dst"],
             "src bigint, dst bigint, hops int, n_paths double",
             _turn(),
         ).select("src", "dst", "hops", "n_paths")
     ]
-    large = graph.filter(~fits)
-    for sources in _source_batches(large, None):
-        for hops, level in enumerate(_levels(large, sources)):
-            later = level.filter(F.col("source") < F.col("id"))
-            parts.append(later.select("source", "id", F.lit(hops), "paths").toDF(*parts[0].columns))
+    large = pieces.filter(~fits)
+    for sources in _source_batches(large):
+        levels = enumerate(_levels(large, sources))
+        reached = union_all(level.withColumn("hops", F.lit(hops)) for hops, level in levels)
+        parts.append(
+            reached.join(_by_lane(sources, "id"), _BUNDLE)
+            .select("*", F.posexplode(F.array(*_LANES)).alias("lane", "n_paths"))
+            .selectExpr("by_lane[lane] AS src", "id AS dst", "hops", "n_paths")
+            .filter("n_paths > 0 AND src < dst")
+        )
     return union_all(parts)
 
 
@@ -66,31 +82,38 @@ def edge_betweenness(
     With `max_sources`, components with more vertices are estimated from that many random sources,
     which makes the work linear in the number of edges.
     """
-    spark, credits = graph.sparkSession, []
-    graph = graph.select(*COMPONENT, "src", "dst", *(F.lit(1.0).alias(load) for load in _LOADS))
-    graph = graph.withColumn("n_searched", F.col("n_edges"))
-    fits = F.col("n_searched") <= task_edges
-    if not graph.filter(~fits).isEmpty():
-        if max_sources is None:
-            core, credits = _strip_trees(graph.filter(~fits))
-            graph = graph.filter(fits).unionByName(core)
-        large, so_far = graph.filter(~fits), []
-        for sources in _source_batches(large, max_sources):
-            totals = stage_path(spark)
-            with temporary_stages(spark):
-                so_far = [materialize(_credits(large, _levels(large, sources), so_far), totals)]
+    pieces, credits = _whole_components(graph), []
+    n_visits = F.col("n_vertices").cast("double") * F.col("n_edges")
+    is_costly = (F.col("n_edges") > task_edges) | (n_visits > SPLIT_VISITS)
+    has_costly = not graph.filter(is_costly).isEmpty()
+    if has_costly and max_sources is None:
+        names = {"block": "piece", "block_size": "piece_size", "block_edges": "piece_edges"}
+        blocks = Blocks.of(graph.filter(is_costly), task_edges).loaded_edges()
+        blocks = materialize(blocks.withColumnsRenamed(names).select(*pieces.columns))
+        crossing = (F.col("src_load").cast("double") * F.col("dst_load")).alias("credit")
+        credits.append(blocks.filter("piece_edges = 1").select(*COMPONENT, "src", "dst", crossing))
+        pieces = pieces.filter(~is_costly).unionByName(blocks.filter("piece_edges > 1"))
+
+    n_sources = F.least("piece_size", F.lit(max_sources))
+    pieces, fits = pieces.withColumn("n_sources", n_sources), F.col("piece_edges") <= task_edges
+    if has_costly:
+        large, so_far = pieces.filter(~fits), []
+        for sources in _source_batches(large):
+            totals = stage_path(graph.sparkSession)
+            with temporary_stages(graph.sparkSession):
+                so_far = [materialize(_credits(large, sources, so_far), totals)]
         credits += so_far
 
-    n_sources = _n_sources(max_sources)
     in_tasks = per_group(
-        _shares(graph.filter(fits), n_sources),
-        [*COMPONENT, "share", "n_shares", "n_sources"],
+        _shares(pieces.filter(fits)),
+        [*COMPONENT, "piece", "share", "n_shares", "n_sources"],
         kernel.betweenness,
         ["share", "n_shares", "n_sources", "src", "dst", *_LOADS],
         "src bigint, dst bigint, credit double",
         _turn(),
     ).select(*COMPONENT, "src", "dst", "credit")
-    estimate = (F.sum("credit") * (F.col("n_vertices") / n_sources)).alias("betweenness")
+    scale = F.col("n_vertices") / F.least("n_vertices", F.lit(max_sources))
+    estimate = (F.sum("credit") * scale).alias("betweenness")
     return union_all([in_tasks, *credits]).groupBy(*COMPONENT, "src", "dst").agg(estimate)
 
 
@@ -108,102 +131,97 @@ def vertex_betweenness(scored: DataFrame) -> DataFrame:
     )
 
 
-def _n_sources(max_sources: int | None) -> Column:
-    n_vertices = F.col("n_vertices")
-    return n_vertices if max_sources is None else F.least(n_vertices, F.lit(max_sources))
+def _whole_components(graph: DataFrame) -> DataFrame:
+    piece = "component AS piece", "n_vertices AS piece_size", "n_edges AS piece_edges"
+    return graph.selectExpr(*COMPONENT, "src", "dst", *piece, *(f"1D AS {x}" for x in _LOADS))
 
 
-def _shares(graph: DataFrame, n_sources: Column) -> DataFrame:
-    """Copy each component's edges once per share of its sources, but at most once per task."""
-    n_shares = F.least(F.ceil(n_sources / SOURCES_PER_TASK), F.lit(task_count(graph.sparkSession)))
-    counted = graph.withColumns({"n_sources": n_sources, "n_shares": n_shares})
+def _shares(pieces: DataFrame) -> DataFrame:
+    """Copy each piece's edges once per share of its `n_sources`, but at most once per task."""
+    n_tasks = F.lit(task_count(pieces.sparkSession))
+    n_shares = F.least(F.ceil(F.col("n_sources") / SOURCES_PER_TASK), n_tasks)
+    counted = pieces.withColumn("n_shares", n_shares)
     return counted.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("n_shares") - 1)))
 
 
 def _turn() -> Column:
-    return F.hash("component") + F.col("share")
+    return F.hash("piece") + F.col("share")
 
 
-def _source_batches(graph: DataFrame, max_sources: int | None) -> Iterator[DataFrame]:
-    n_visits = graph.agg(F.sum(_n_sources(max_sources).cast("double"))).first()[0]
+def _source_batches(pieces: DataFrame) -> Iterator[DataFrame]:
+    """Each piece's `n_sources` random vertices with their `load`, by `bundle` and `lane`."""
+    n_visits = pieces.agg(F.sum(F.col("n_sources").cast("double"))).first()[0]
     if n_visits is None:
         return
-    sources = arcs(graph, ["component"]).select("component", "id").distinct()
-    if max_sources is not None:
-        sources = top_per_group(sources, ["component"], [F.xxhash64("id")], max_sources)
-    sources = materialize(sources.select("id"))
-    n_batches = math.ceil(n_visits / (VISITS_PER_TASK * task_count(graph.sparkSession)))
-    for batch in range(n_batches):
-        yield sources.filter(F.pmod(F.xxhash64(F.lit("batch"), "id"), F.lit(n_batches)) == batch)
-
-
-def _levels(graph: DataFrame, sources: DataFrame) -> list[DataFrame]:
-    """Per depth, the `source, id` pairs at that distance and their number of shortest `paths`."""
-    levels = []
-    level = sources.select(F.col("id").alias("source"), "id", F.lit(1.0).alias("paths"))
-    while not levels or not level.isEmpty():
-        levels.append(level)
-        reached = (
-            level.join(arcs(graph), "id")
-            .groupBy("source", F.col("neighbor").alias("id"))
-            .agg(F.sum("paths").alias("paths"))
-        )
-        level = materialize(reached.join(union_all(levels[-2:]), ["source", "id"], "left_anti"))
-    return levels
+    n_batches = math.ceil(n_visits / (VISITS_PER_TASK * task_count(pieces.sparkSession)))
+    vertices = _loaded_arcs(pieces).select("piece", "n_sources", "id", "load").distinct()
+    places = f"place div {len(_LANES)} AS bundle", f"place % {len(_LANES)} AS lane"
+    sources = materialize(
+        numbered(vertices, "place", [F.xxhash64("id")], ["piece"])
+        .filter("place < n_sources")
+        .selectExpr("piece", "id", "load", *places)
+        .withColumn("batch", F.col("bundle") % n_batches)
+    )
+    for batch in range(sources.agg(F.max("batch")).first()[0] + 1):
+        yield sources.filter(F.col("batch") == batch)
 
 
-def _loaded_arcs(graph: DataFrame) -> DataFrame:
+def _loaded_arcs(pieces: DataFrame) -> DataFrame:
     """Each edge both ways, with the `load` of `id` and the `neighbor_load`."""
     ways = """inline(array(
         struct(src AS id, dst AS neighbor, src_load AS load, dst_load AS neighbor_load),
         struct(dst AS id, src AS neighbor, dst_load AS load, src_load AS neighbor_load)
     ))"""
-    return graph.selectExpr(*COMPONENT, ways)
+    return pieces.selectExpr(*COMPONENT, "piece", "n_sources", "src", "dst", ways)
 
 
-def _edge_credit(ways: DataFrame, credit: Column) -> DataFrame:
-    ends = F.least("id", "neighbor").alias("src"), F.greatest("id", "neighbor").alias("dst")
-    return ways.select(*COMPONENT, *ends, credit.alias("credit"))
+def _by_lane(sources: DataFrame, column: str) -> DataFrame:
+    """Per bundle, a column of its sources as the array `by_lane`."""
+    values = (f"max(if(lane = {lane}, {column}, NULL))" for lane in range(len(_LANES)))
+    return summarize(sources, _BUNDLE, by_lane=F.expr(f"array({', '.join(values)})"))
 
 
-def _strip_trees(graph: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
-    """Fold leaves into their neighbours while that pays. Return the rest, and the leaves' credits.
+def _lanewise(rows: DataFrame, vertex: str, load: str, value: str) -> DataFrame:
+    """Rows for `vertex` whose lanes are the expression `value` of a `{lane}` and its `{number}`."""
+    lanes = (f"{value.format(lane=lane, number=n)} AS {lane}" for n, lane in enumerate(_LANES))
+    return rows.selectExpr(*_BUNDLE, f"{vertex} AS id", f"double({load}) AS load", *lanes)
 
-    A leaf's edge carries all paths between the vertices that the leaf stands for and the others.
-    """
-    credits, n_edges = [], graph.count()
-    while n_edges:
-        ends = _loaded_arcs(graph)
-        lone_ends = summarize(ends, ["id"], degree=F.count("*")).filter("degree = 1")
-        is_last_vertex = F.expr("load + neighbor_load = n_vertices AND id < neighbor")
-        leaves = materialize(ends.join(lone_ends, "id").filter(~is_last_vertex))
-        if (n_leaves := leaves.count()) < _WORTHWHILE_LEAVES * n_edges:
-            break
-        credits.append(_edge_credit(leaves, F.expr("load * (n_vertices - load)")))
-        gains = summarize(leaves, ["neighbor"], gain=F.sum("load"))
-        graph = graph.join(credits[-1], ["src", "dst"], "left_anti")
-        for end, load in zip(("src", "dst"), _LOADS):
-            graph = graph.join(gains.toDF(end, "gain"), end, "left").fillna({"gain": 0})
-            graph = graph.withColumn(load, F.col(load) + F.col("gain")).drop("gain")
-        graph, n_edges = materialize(graph), n_edges - n_leaves
-    sizes = summarize(graph, ["component"], n_searched=F.count("*"))
-    return materialize(graph.drop("n_searched").join(sizes, "component")), credits
-
-
-def _credits(graph: DataFrame, levels: list[DataFrame], so_far: list[DataFrame]) -> DataFrame:
-    """Pass each vertex's flow back towards the source, and credit the edges that carry it."""
-    credits = [*so_far] or [graph.select(*COMPONENT, "src", "dst", F.lit(0.0).alias("credit"))]
-    ways = _loaded_arcs(graph)
-    sources = summarize(ways.join(levels[0], "id"), ["source"], source_load=F.max("load"))
-    passed_on = []
-    for level, deeper in reversed(list(pairwise(levels))):
-        flows = union_all([deeper.withColumn("flow", F.lit(0.0)), *passed_on])
-        below = flows.groupBy("source", F.col("id").alias("neighbor")).agg(
-            F.sum("flow").alias("flow"), F.sum("paths").alias("neighbor_paths")
-        )
-        steps = level.join(ways, "id").join(below, ["source", "neighbor"]).join(sources, "source")
-        own_flow = F.expr("source_load * neighbor_load / neighbor_paths")
-        steps = materialize(steps.withColumn("flow", F.col("flow") + own_flow))
-        credits.append(_edge_credit(steps, F.col("paths") * F.col("flow") / 2))
-        passed_on = [steps.select("source", "id", F.lit(0.0).alias("paths"), "flow")]
-    return union_all(credits).groupBy(*COMPONENT, "src", "dst").agg(F.sum("credit").alias("credit"))
+
+def _gathered(*parts: DataFrame) -> DataFrame:
+    """Store the sums of the lanes, at the vertices that got a load and have an open lane."""
+    sums = (F.expr(f"greatest(nanvl(sum({lane}), 0), 0) AS {lane}") for lane in _LANES)
+    rows = union_all(parts).groupBy(*_BUNDLE, "id").agg(F.max("load").alias("load"), *sums)
+    return materialize(rows.filter(F.col("load").isNotNull() & (F.greatest(*_LANES) > 0)))
+
+
+def _levels(pieces: DataFrame, sources: DataFrame) -> list[DataFrame]:
+    """Per depth, the vertices that far from a source, with its number of shortest paths there."""
+    ways, levels = _loaded_arcs(pieces), []
+    level = _lanewise(sources, "id", "load", "double(lane = {number})")
+    while not level.isEmpty():
+        levels.append(level)
+        steps = _lanewise(level.join(ways, ["piece", "id"]), "neighbor", "neighbor_load", "{lane}")
+        seen = _lanewise(union_all(levels[-2:]), "id", "NULL", f"if({{lane}} > 0, {_CLOSED}, 0)")
+        level = _gathered(steps, seen)
+    return levels
+
+
+def _credits(pieces: DataFrame, sources: DataFrame, so_far: list[DataFrame]) -> DataFrame:
+    """Pass each vertex's flow back towards the sources, and credit the edges that carry it."""
+    ways, source_loads = _loaded_arcs(pieces), materialize(_by_lane(sources, "load"))
+    own_flow = f"if({{lane}} > 0, by_lane[{{number}}] * load / {{lane}}, {_CLOSED})"
+    flows, paths, passed_on = [], [], []
+    for depth, (level, deeper) in reversed(list(enumerate(pairwise(_levels(pieces, sources))))):
+        ending_here = _lanewise(deeper.join(source_loads, _BUNDLE), "id", "load", own_flow)
+        flow = _gathered(ending_here, *passed_on)
+        passed_on = [_lanewise(flow.join(ways, ["piece", "id"]), "neighbor", "NULL", "{lane}")]
+        flows.append(flow.withColumn("depth", F.lit(depth)))
+        paths.append(level.select(*_BUNDLE, "id", F.lit(depth).alias("depth"), F.array(*_LANES)))
+
+    step = [*_BUNDLE, "neighbor", "depth"]
+    steps = union_all(flows).join(ways, ["piece", "id"])
+    steps = steps.join(union_all(paths).toDF(*step, "paths"), step)
+    carried = " + ".join(f"{lane} * paths[{number}]" for number, lane in enumerate(_LANES))
+    credits = steps.selectExpr(*COMPONENT, "src", "dst", f"({carried}) / 2 AS credit")
+    edges = union_all([credits, *so_far]).groupBy(*COMPONENT, "src", "dst")
+    return edges.agg(F.sum("credit").alias("credit"))

@@ -2,7 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastemill.jobs.communities import betweenness_report, circle_report, community_report
+from tastemill.jobs.communities import (
+    betweenness_report,
+    block_table,
+    circle_report,
+    community_report,
+)
 from tastemill.operators import communities, components, corating, modularity, paths, splitting
 from tastemill.plans.stages import fresh_path, materialize
 from tastemill.queries.neighbors import OVERLAP_SQL
@@ -137,6 +142,12 @@ CORATING_COMPONENTS_SQL = f"""
 """
 
 
+def corating_blocks(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
+    """The members of every block of the graph, and how many users losing each would cut off."""
+    output = output or fresh_path(spark, "blocks")
+    return block_table(spark, read_table(spark, data_dir, "panel_ratings"), output)
+
+
 def corating_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the graph thins out and breaks up as more shared movies are required."""
     return corating.threshold_sweep(_ratings(spark, data_dir), (3, 5, 8, 12, 16))

@@ -150,3 +150,21 @@ def best_merge(edges, community: dict) -> tuple[Fraction, dict]:
     options = [{v: a if c == b else c for v, c in community.items()} for a, b in links]
     best = max([community, *options], key=lambda option: modularity(edges, option))
     return modularity(edges, best), best
+
+
+def blocks(edges) -> list[tuple]:
+    """Per block and member: the smallest edge, the member, both sizes, its blocks, and its loss.
+
+    Two edges share a block if no vertex's removal puts what is left of them into different pieces.
+    """
+    home = roots(edges)
+    without = {v: roots([e for e in edges if v not in e], home.keys() - {v}) for v in home}
+    sides = {(a, b): tuple(without[v][b if v == a else a] for v in home) for a, b in edges}
+    rows = []
+    for block in grouped((side, edge) for edge, side in sides.items()).values():
+        members = {vertex for edge in block for vertex in edge}
+        for v in members:
+            pieces = Counter(root for root in without[v].values() if home[root] == home[v])
+            n_cut_off = pieces.total() - max(pieces.values())
+            rows.append((*min(block), v, len(members), len(block), len(pieces), n_cut_off))
+    return rows
