@@ -1,19 +1,22 @@
 """Predicting held-out ratings, from comma-separated files with headers or from tables.
 
-Both predicting jobs also write a report of their errors, by default to `<output>.errors`.
+The predicting jobs also write a report of their errors, by default to `<output>.errors`.
 """
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tastemill.operators import evaluation, factorization, holdout
+from tastemill.operators import blending, evaluation, factorization, holdout
 from tastemill.operators.factorization import FactorModel, RatingMatrix
-from tastemill.operators.neighborhood import NEIGHBOR_PCT, NeighborhoodModel
+from tastemill.operators.fans import fit_predictor
+from tastemill.operators.neighborhood import NEIGHBOR_PCT
 from tastemill.plans.stages import materialize
 from tastemill.plans.tasks import side_by_side
 from tastemill.sources import reports
 from tastemill.sources.filesystem import protect_inputs
 from tastemill.sources.inputs import Source, load
-from tastemill.sources.layouts import PAIRS_CSV, RATING_LOG_CSV
+from tastemill.sources.layouts import DATED_LOG_CSV, PAIRS_CSV, RATING_LOG_CSV
 
 
 def predict_with_factors(
@@ -56,10 +59,26 @@ def predict_with_neighbors(
     protect_inputs(spark, [ratings, pairs], [output, error_report])
     train, targets = _split(spark, ratings, pairs)
     targets = materialize(targets)
-    predictions = NeighborhoodModel.fit(train, only_for=targets).predict(targets, neighbor_pct)
+    predictions = fit_predictor(train, targets).predict(targets, neighbor_pct)
     return _publish(predictions, output, error_report)
 
 
+def predict_with_blend(
+    spark: SparkSession, ratings: Source, pairs: Source, output: str
+) -> DataFrame:
+    """Learn how to weigh both recommenders, and write their blended predictions of the test pairs.
+
+    The seconds that the run took are written to `<output>.time`.
+    """
+    started = time.monotonic()
+    error_report, time_report = _beside(output), _beside(output, "time")
+    protect_inputs(spark, [ratings, pairs], [output, error_report, time_report])
+    rows = blending.blend(load(spark, ratings, DATED_LOG_CSV), load(spark, pairs, PAIRS_CSV))
+    _publish(rows.filter("part = 'test'"), output, error_report)
+    reports.write_elapsed(spark, time.monotonic() - started, time_report)
+    return rows
+
+
 def add_users(spark: SparkSession, model: str, ratings: Source, output: str) -> DataFrame:
     """Extend a saved factorization to the unknown users of a rating log, without refitting it."""
     protect_inputs(spark, [model, ratings], [output])
@@ -79,8 +98,8 @@ def _split(spark: SparkSession, ratings: Source, pairs: Source) -> tuple[DataFra
     return holdout.training_rows(*inputs), holdout.targets(*inputs)
 
 
-def _beside(output: str) -> str:
-    return f"{output.rstrip('/')}.errors"
+def _beside(output: str, suffix: str = "errors") -> str:
+    return f"{output.rstrip('/')}.{suffix}"
 
 
 def _publish(predictions: DataFrame, output: str, error_report: str) -> DataFrame:

@@ -91,12 +91,8 @@ def _coordinates(*texts: Column) -> Column:
 
 _USER = Field("user_id", _id, "bad_id")
 _MOVIE = Field("movie_id", _id, "bad_id")
-_RATING_FIELDS = (
-    _USER,
-    _MOVIE,
-    Field("rating", _rating, "bad_rating"),
-    Field("rated_at", _time, required=False),
-)
+_TIME = Field("rated_at", _time, required=False)
+_RATING_FIELDS = (_USER, _MOVIE, Field("rating", _rating, "bad_rating"), _TIME)
 
 RATINGS_DAT = Layout("::", _RATING_FIELDS)
 USERS_DAT = Layout("::", (_USER, Field("gender", _verbatim)))
@@ -109,6 +105,8 @@ PAIRS_CSV = Layout(",", (_USER, _MOVIE), has_header=True)
 _LOG_FIELDS = (_USER, _MOVIE, Field("rating", _number, "bad_rating"))
 RATING_LOG_DAT = Layout("::", _LOG_FIELDS)
 RATING_LOG_CSV = Layout(",", _LOG_FIELDS, has_header=True)
+DATED_LOG_CSV = Layout(",", (*_LOG_FIELDS, _TIME), has_header=True)
+VISITS_DAT = Layout("::", (_USER, _MOVIE, Field("rating", _number, required=False), _TIME))
 
 
 def labeled_points(dims: int = 4) -> Layout:

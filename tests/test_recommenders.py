@@ -1,3 +1,4 @@
+import re
 from collections import defaultdict
 from datetime import date
 
@@ -5,16 +6,17 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tastemill.operators import evaluation, factorization, holdout, neighborhood, top_scores
+from tastemill.operators import blending, evaluation, holdout, neighborhood, top_scores
 from tastemill.operators.factorization import FactorModel, RatingMatrix
 from tastemill.operators.neighborhood import NeighborhoodModel
 from tastemill.queries import factors
 from tastemill.queries.holdout import baseline_error_metrics, panel, user_mean_baseline
-from tastemill.queries.neighbors import cf_quarterly_backtest
+from tastemill.queries.neighbors import cf_quarterly_backtest, neighborhood_predictions
 from tastemill.sources.tables import read_tables
 from tests import brute_force
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, database, report_text
 from tests.datasets import frame
+from tests.plans import largest_shuffle
 
 RATINGS = "user_id long, movie_id long, rating double"
 TARGETS = "user_id long, movie_id long, truth double"
@@ -89,19 +91,26 @@ def test_the_factors_fit_the_training_rows(model, train):
     assert_fits_and_is_optimal(model, train, "user", "movie")
 
 
-def test_hot_keys_change_the_plan_but_not_the_quality(spark, rough_dir, train, monkeypatch):
-    matrix = RatingMatrix.of(train)
-    targets = holdout.targets(*panel(spark, rough_dir))
+def test_splitting_hot_keys_over_many_blocks_changes_no_vector(model, train):
+    matrix = RatingMatrix.of(train, block_rows=96)
+    assert matrix.n_blocks > 10
+    split = matrix.factorize()
+    assert_fits_and_is_optimal(split, train, "user", "movie")
+    for kind in ("user", "movie"):
+        assert train.groupBy(f"{kind}_id").count().filter("count > 96 / 4").count()
+        whole, pieced = vectors(model, kind), vectors(split, kind)
+        assert pieced.keys() == whole.keys()
+        assert all(np.allclose(pieced[key], whole[key], atol=1e-5) for key in whole)
 
-    def holdout_error(model):
-        return evaluation.error_summary(model.predict(targets, train)).first().rmse
 
-    usual = [holdout_error(matrix.factorize(seed=seed)) for seed in range(4)]
-    monkeypatch.setattr(factorization, "TASK_ROWS", 24)
-    monkeypatch.delattr(factorization, "ALS")
-    summed = matrix.factorize()
-    assert_fits_and_is_optimal(summed, train, "user", "movie")
-    assert holdout_error(summed) <= max(usual)
+def test_an_iteration_moves_only_vectors(train, written_plans):
+    matrix = RatingMatrix.of(train, block_rows=1000)
+    written_plans.clear()
+    matrix.factorize(iterations=3)
+    assert largest_shuffle(written_plans) <= 2 * matrix.n_blocks**2
+    final_plan = written_plans[0].split("\n+- == Initial Plan")[0]
+    assert final_plan.count("FlatMapCoGroupsInArrow") == 4
+    assert not re.search(r"Exchange[^\n]*\n[^\n]*TableCacheQueryStage", final_plan)
 
 
 def test_new_users_get_their_best_vectors_and_can_be_scored(spark, rough_dir, tmp_path):
@@ -167,6 +176,48 @@ def test_predictions_come_from_the_model_or_else_from_the_user_mean(spark, rough
     assert not found
 
 
+def test_the_blend_is_tuned_on_each_users_latest_training_rating(
+    spark, rough_dir, model, train, baseline, tmp_path
+):
+    rows = factors.blended_predict_holdout(spark, rough_dir, f"{tmp_path}/out")
+    tune, test = (rows.filter(F.col("part") == part) for part in ("tune", "test"))
+    latest = """
+        SELECT user_id, first(movie_id ORDER BY rated_at DESC NULLS LAST, movie_id)
+        FROM panel_ratings ANTI JOIN holdout_pairs USING (user_id, movie_id)
+        WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND rating BETWEEN 0 AND 5
+        GROUP BY user_id HAVING count(DISTINCT movie_id) > 1
+    """
+    pair = ["user_id", "movie_id"]
+    assert_rows(tune.select(*pair), database(rough_dir).sql(latest).fetchall())
+    untuned = NeighborhoodModel.fit(train.join(tune, pair, "left_anti"))
+    for part, column, expected in [
+        (tune, "cf_prediction", untuned.predict(tune.select(*pair, "truth"))),
+        (test, "cf_prediction", neighborhood_predictions(spark, rough_dir)),
+        (test, "als_prediction", model.predict(holdout.targets(*panel(spark, rough_dir)), train)),
+    ]:
+        assert_rows(part.select(*pair, column, "truth"), expected.drop("source").collect())
+
+    [[weight]] = rows.select("als_weight").distinct().collect()
+    truth, cf, als = np.array(tune.select("truth", "cf_prediction", "als_prediction").collect()).T
+    tried = np.linspace(0, 1, 10_001)[:, None]
+    errors = np.square(tried * als + (1 - tried) * cf - truth).sum(axis=1)
+    assert weight == pytest.approx(tried[errors.argmin(), 0], abs=1e-4)
+    rmse = evaluation.error_summary(test).first().rmse
+    assert float(report_text(tmp_path / "out.errors").split()[-1]) == pytest.approx(rmse)
+    assert rmse < baseline.rmse
+    assert len(report_text(tmp_path / "out").splitlines()) == 1 + test.count()
+    assert re.fullmatch(r"Elapsed: [0-9.]+ seconds\n", report_text(tmp_path / "out.time"))
+
+
+@pytest.mark.parametrize(
+    ("rows", "weight"),
+    [([], 0.5), ([(4, 3, 3)], 0.5), ([(5, 3, 4)], 1), ([(2, 3, 4)], 0), ([(2, 1, 5)], 0.25)],
+)
+def test_the_blends_weight_stays_between_zero_and_one(spark, rows, weight):
+    predictions = frame(spark, rows, "truth double, cf_prediction double, als_prediction double")
+    assert blending.best_weight(predictions) == weight
+
+
 def test_pairs_without_a_truth_can_be_scored_on_request(model, train):
     unrated = frame(train.sparkSession, [(*train.first()[:2], None)], TARGETS)
     assert model.predict(unrated, train).first().source == "user_mean"
