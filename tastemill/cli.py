@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import time
 from collections.abc import Sequence
 from functools import partial
 
@@ -9,21 +10,27 @@ from pyspark.sql import SparkSession
 
 from tastemill.jobs import averages, clusters, communities, deliveries, itemsets, predictions
 from tastemill.jobs.analyses import analyze
+from tastemill.jobs.screening import screen_raters
 from tastemill.plans.stages import temporary_stages
 from tastemill.session import build_session
-from tastemill.sources import layouts
+from tastemill.sources import layouts, reports
 
 JOBS = {
     "movie-averages": averages.movie_report,
     "genre-averages": averages.genre_report,
     "frequent-sets": itemsets.frequent_sets,
+    "frequent-sequences": itemsets.frequent_sequences,
     "predict-factors": predictions.predict_with_factors,
     "predict-neighbors": predictions.predict_with_neighbors,
+    "predict-blend": predictions.predict_with_blend,
+    "screen-raters": screen_raters,
     "add-users": predictions.add_users,
     "betweenness": communities.betweenness_report,
     "communities": communities.community_report,
     "circles": communities.circle_report,
+    "blocks": communities.block_table,
     "clusters": clusters.cluster_report,
+    "table-clusters": clusters.table_report,
     "best-clusters": clusters.silhouette_report,
     "ingest": deliveries.ingest,
     "delivered-averages": deliveries.delivered_genre_report,
@@ -62,11 +69,12 @@ def parse(argv: Sequence[str] | None = None) -> partial:
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    """Run one job, and remove its intermediate results afterwards."""
-    job = parse(argv)
+    """Run one job, remove its intermediate results afterwards, and print how long it took."""
+    job, started = parse(argv), time.monotonic()
     spark = spark or build_session(f"tastemill {job.func.__name__}")
     with temporary_stages(spark):
         job(spark)
+    print(reports.ELAPSED_LINE % (time.monotonic() - started))
 
 
 def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:

@@ -1,13 +1,14 @@
-"""The report of frequent sets, from headerless '::' files or tables."""
+"""Frequent sets and sequences, from headerless '::' files or tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastemill.operators import baskets, itemsets
+from tastemill.operators import baskets, itemsets, sequences
 from tastemill.plans.stages import materialize
 from tastemill.sources import reports
 from tastemill.sources.filesystem import protect_inputs
 from tastemill.sources.inputs import Source, load
-from tastemill.sources.layouts import PAIRS_DAT, USERS_DAT
+from tastemill.sources.layouts import PAIRS_DAT, USERS_DAT, VISITS_DAT
+from tastemill.sources.tables import write_table
 
 MOVIE_SETS = 1
 VIEWER_SETS = 2
@@ -37,8 +38,7 @@ def frequent_sets(
     """
     if case not in (MOVIE_SETS, VIEWER_SETS):
         raise ValueError(f"the case must be {MOVIE_SETS} or {VIEWER_SETS}, not {case!r}")
-    if support < 1:
-        raise ValueError(f"the support must be at least 1, not {support}")
+    _check_support(support)
     protect_inputs(spark, [ratings, users], [output])
     rows = case_baskets(case, load(spark, ratings, PAIRS_DAT), load(spark, users, USERS_DAT))
     return report_sets(materialize(rows), support, output, chunks)
@@ -53,3 +53,18 @@ def report_sets(rows: DataFrame, support: int, output: str, chunks: int = 1) ->
     found = materialize(found)
     reports.write_itemsets(found, output)
     return found
+
+
+def frequent_sequences(
+    spark: SparkSession, ratings: Source, support: int, output: str
+) -> DataFrame:
+    """Store every order in which at least `support` viewers came to the same movies, as a table."""
+    _check_support(support)
+    protect_inputs(spark, [ratings], [output])
+    visits = materialize(sequences.first_visits(load(spark, ratings, VISITS_DAT)))
+    return write_table(sequences.frequent_sequences(visits, support), output)
+
+
+def _check_support(support: int) -> None:
+    if support < 1:
+        raise ValueError(f"the support must be at least 1, not {support}")

@@ -9,10 +9,11 @@ from tastemill.jobs.itemsets import (
     MOVIE_SETS,
     VIEWER_SETS,
     case_baskets,
+    frequent_sequences,
     frequent_sets,
     report_sets,
 )
-from tastemill.operators import baskets, containment, itemsets, patterns
+from tastemill.operators import baskets, containment, itemsets, patterns, sequences
 from tastemill.plans.stages import fresh_path, materialize
 from tastemill.sources.filesystem import protect_inputs
 from tastemill.sources.tables import read_table, read_tables
@@ -20,6 +21,8 @@ from tastemill.sources.tables import read_table, read_tables
 PAIR_SUPPORT = 10
 VIEWER_SET_SUPPORT = 20
 BASKETS_PER_CHUNK = 2000
+MIN_FOLLOWERS = 20
+VIEWERS_PER_FOLLOWER = 1000
 
 _RATED_SQL = """rated AS (
     SELECT DISTINCT user_id, movie_id, gender FROM ratings LEFT JOIN viewers USING (user_id)
@@ -287,6 +290,35 @@ def rule_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return suggested.withColumnsRenamed({"basket": "user_id", "item": "movie_id"})
 
 
+def frequent_movie_sequences(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
+    """The orders of movies that a thousandth of the viewers, and at least 20, followed; stored."""
+    ratings = read_table(spark, data_dir, "ratings")
+    n_viewers = sequences.first_visits(ratings).select("user_id").distinct().count()
+    support = max(MIN_FOLLOWERS, math.ceil(n_viewers / VIEWERS_PER_FOLLOWER))
+    return frequent_sequences(spark, ratings, support, output or fresh_path(spark, "sequences"))
+
+
+FREQUENT_MOVIE_SEQUENCES_SQL = """
+    WITH RECURSIVE visits AS (
+        SELECT user_id, movie_id, min(rated_at) AS rated_at FROM ratings
+        WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND rated_at IS NOT NULL GROUP BY ALL
+    ),
+    needed AS (SELECT greatest(20, ceil(count(DISTINCT user_id) / 1000)) FROM visits),
+    grown(movie_ids, followers, confidence) AS (
+        SELECT [movie_id], list({'user_id': user_id, 'since': rated_at}), NULL::DOUBLE
+        FROM visits GROUP BY movie_id HAVING count(*) >= (FROM needed)
+        UNION ALL
+        SELECT list_append(movie_ids, movie_id), list({'user_id': user_id, 'since': rated_at}),
+            count(*) / n
+        FROM (SELECT movie_ids, len(followers) AS n, unnest(followers, max_depth := 2) FROM grown)
+        JOIN visits USING (user_id) WHERE rated_at > since
+        GROUP BY movie_ids, n, movie_id HAVING count(*) >= (FROM needed)
+    )
+    SELECT movie_ids, len(movie_ids)::INT AS n_movies, len(followers) AS support, confidence
+    FROM grown
+"""
+
+
 def movie_sets_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movie sets frequent among men or among women, with their exact support in both."""
     audiences = {"male": baskets.MALE, "female": baskets.FEMALE}

@@ -6,9 +6,12 @@ from pyspark.sql import functions as F
 from tastemill.functions.numbers import denoised
 from tastemill.functions.ratings import is_usable
 from tastemill.jobs.predictions import predict_with_neighbors, report_errors
+from tastemill.jobs.screening import screen_raters
 from tastemill.operators import backtest, corating, evaluation, holdout, similarity
 from tastemill.operators.baskets import rated_pairs
-from tastemill.operators.neighborhood import NeighborhoodModel
+from tastemill.operators.fans import fit_predictor
+from tastemill.operators.hits import partner_counts
+from tastemill.operators.neighborhood import NeighborhoodModel, Predictor
 from tastemill.plans.stages import fresh_path, materialize
 from tastemill.queries.holdout import SPLIT_SQL, error_summary_sql, panel
 from tastemill.sources.tables import read_table, read_tables, write_table
@@ -98,6 +101,45 @@ USER_OVERLAP_HISTOGRAM_SQL = f"""
 """
 
 
+def user_partner_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """With how many others each user shares no, one, two or more movies, to see who lacks peers."""
+    return partner_counts(materialize(rated_pairs(read_table(spark, data_dir, "panel_ratings"))))
+
+
+USER_PARTNER_COUNTS_SQL = f"""
+    WITH {OVERLAP_SQL}, users AS (SELECT DISTINCT user_id FROM rated)
+    SELECT a.user_id, coalesce(n_shared, 0) AS n_shared, count(*) AS n_partners
+    FROM users AS a JOIN users AS b ON a.user_id <> b.user_id
+    LEFT JOIN shared
+        ON user_a = least(a.user_id, b.user_id) AND user_b = greatest(a.user_id, b.user_id)
+    GROUP BY ALL
+"""
+
+
+def contrary_rater_screen(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
+    """How far each user agrees with the others; the log is stored without those who go against."""
+    output = output or fresh_path(spark, "screened-ratings")
+    return screen_raters(spark, read_table(spark, data_dir, "panel_ratings"), output)
+
+
+CONTRARY_RATER_SCREEN_SQL = """
+    WITH kept AS (
+        SELECT user_id, movie_id, max(rating) AS rating, count(*) AS n_rows FROM panel_ratings
+        WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND rating BETWEEN 0 AND 5 GROUP BY ALL
+    ),
+    compared AS (
+        SELECT a.*, round(avg(b.rating), 13) AS consensus
+        FROM kept AS a LEFT JOIN kept AS b ON a.movie_id = b.movie_id AND a.user_id <> b.user_id
+        GROUP BY ALL
+    )
+    SELECT user_id, sum(n_rows)::BIGINT AS n_rows, count(consensus) AS n_compared,
+        if(regr_sxx(rating, consensus) > 1e-20 AND regr_syy(rating, consensus) > 1e-20,
+            round(corr(rating, consensus), 9), 0) AS agreement,
+        n_compared >= 5 AND agreement < 0 AS is_contrary
+    FROM compared GROUP BY user_id
+"""
+
+
 def user_pearson_similarity(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
     """The users' correlations and co-rated means over the training ratings, stored as a table."""
     weights = (
@@ -212,7 +254,7 @@ CF_ERRORS_BY_GENRE_GENDER_SQL = f"""
 def cf_neighborhood_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holdout error with 10, 20, 50 and 100 percent of a movie's raters as neighbours."""
     targets = _targets(spark, data_dir)
-    return _model(spark, data_dir, targets).sweep(targets, (10, 20, 50, 100))
+    return _predictor(spark, data_dir, targets).sweep(targets, (10, 20, 50, 100))
 
 
 CF_NEIGHBORHOOD_SWEEP_SQL = f"""
@@ -259,7 +301,7 @@ USER_CF_TOP_MOVIES_SQL = f"""
 def neighborhood_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of `user_cf_predict_holdout`, without writing them."""
     targets = _targets(spark, data_dir)
-    return _model(spark, data_dir, targets).predict(targets)
+    return _predictor(spark, data_dir, targets).predict(targets)
 
 
 def _training_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -272,5 +314,9 @@ def _model(
     return NeighborhoodModel.fit(holdout.training_rows(*panel(spark, data_dir)), only_for)
 
 
+def _predictor(spark: SparkSession, data_dir: str, targets: DataFrame) -> Predictor:
+    return fit_predictor(holdout.training_rows(*panel(spark, data_dir)), targets)
+
+
 def _targets(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(holdout.targets(*panel(spark, data_dir)))

@@ -261,3 +261,44 @@ def test_bad_arguments_are_refused_before_anything_is_read(spark):
         frequent_sets(spark, 3, "missing", "missing", 10, "unused")
     with pytest.raises(ValueError, match="number of clusters"):
         cluster_report(spark, "missing", 0, "unused")
+
+
+def test_sequences_need_strictly_rising_first_times(spark, run, tmp_path):
+    orders = {
+        1: [(7, 10), (8, 20), (9, 30), (7, 40)],
+        2: [(7, 1), (8, 2), (9, 3)],
+        3: [(7, 5), (8, 5)],
+    }
+    lines = [f"{user}::{movie}::?::{time}" for user in orders for movie, time in orders[user]]
+    for support in (1, 2):
+        run("frequent-sequences", [*lines, "3::9::4"], support, "@out")
+    singles = [([7], 1, 3, None), ([8], 1, 3, None), ([9], 1, 2, None)]
+    longer = [([7, 8], 2, 2, 2 / 3), ([7, 9], 2, 2, 2 / 3), ([8, 9], 2, 2, 2 / 3)]
+    assert_rows(spark.read.parquet(f"{tmp_path}/out"), [*singles, *longer, ([7, 8, 9], 3, 2, 1.0)])
+
+
+def test_a_contrary_raters_usable_rows_go_to_the_quarantine(spark, run, tmp_path):
+    honest = [(user, movie, float(movie)) for user in (1, 2, 3, 4) for movie in range(1, 6)]
+    brief = [(5, movie, 6.0 - movie) for movie in range(1, 5)]
+    contrary = [(6, movie, 6.0 - movie) for movie in (1, 1, 2, 3, 4, 5)]
+    lines = [f"{u},{m},{r},60" for u, m, r in [*honest, *brief, *contrary, (6, 9, 99), (1, 9, -1)]]
+    for _ in range(2):
+        run("screen-raters", ["user,movie,rating,time", *lines], "@out")
+    for name, rows in {"screened": honest + brief, "quarantine": contrary}.items():
+        stored = spark.read.parquet(f"{tmp_path}/out/{name}")
+        stored = stored.selectExpr("user_id", "movie_id", "rating", "minute(rated_at)")
+        assert_rows(stored, [(*row, 1) for row in rows])
+
+
+def test_point_files_are_clustered_as_one_table(run, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a").write_text("0,0,0,0,x\n9,0,0,0,y\n")
+    (tmp_path / "in" / "b").write_text("1,0,0,0,x\n")
+    run("table-clusters", "@in", 2, "@out")
+    assert report_text(tmp_path / "out") == (
+        "cluster:y\n[9.0, 0.0, 0.0, 0.0, 'y']\nNumber of points in this cluster:1\n\n"
+        "cluster:x\n[0.0, 0.0, 0.0, 0.0, 'x']\n[1.0, 0.0, 0.0, 0.0, 'x']\n"
+        "Number of points in this cluster:2\n\n"
+    )
+    with pytest.raises(ValueError, match="number of clusters"):
+        run("table-clusters", "@missing", 0, "@unused")

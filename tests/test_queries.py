@@ -35,6 +35,8 @@ STATEMENTS = {
 }
 WITH_HOT_KEYS_AND_CHUNKS = [
     itemsets.verified_chunk_candidates,
+    itemsets.frequent_movie_sequences,
+    neighbors.contrary_rater_screen,
     neighbors.user_overlap_histogram,
     neighbors.holdout_neighbors,
     neighbors.similar_movies,
@@ -43,7 +45,9 @@ ON_EMPTY_TABLES = [
     averages.rating_integrity_audit,
     deliveries.upsert_movie_catalog,
     itemsets.verified_chunk_candidates,
+    itemsets.frequent_movie_sequences,
     holdout.baseline_error_metrics,
+    neighbors.contrary_rater_screen,
     neighbors.user_overlap_histogram,
     neighbors.cf_neighborhood_sweep,
     graph.corating_threshold_sweep,
@@ -85,6 +89,9 @@ def test_query_matches_its_statement(comparisons, query, folder):
         factors.als_top_movies,
         points.batch_cluster_report,
         points.cluster_all_specimens,
+        points.exact_specimen_clusters,
+        factors.blended_predict_holdout,
+        graph.corating_blocks,
     ],
 )
 def test_empty_tables_give_no_rows(spark, empty_dir, query):
