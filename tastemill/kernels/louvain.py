@@ -1,59 +1,67 @@
-"""The Louvain method (Blondel et al., 2008) on a bounded list of weighted edges."""
+"""The Louvain method (Blondel et al., 2008) on a bounded list of weighted edges.
+
+Vertices move together, half of them at a time, so that the cluster can take the very same steps.
+"""
 
-from collections import Counter, deque
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 
 from tastemill.kernels.graphs import components
 
+# Vertices keep moving until none wants to, or for so many sweeps, before the graph is contracted.
+MAX_SWEEPS = 20
+
+
+def coin_bit(level: int, sweep: int) -> int:
+    """Which bit of its coin tells in which of two sweeps a vertex has its turn."""
+    return (11 * level + sweep // 2) % 64
+
 
-def communities(src: np.ndarray, dst: np.ndarray, weight: np.ndarray) -> Iterator[tuple]:
-    """Yield `(vertex, a vertex of its community)` columns for one connected graph.
+def communities(first_level: int, *edges: np.ndarray) -> Iterator[tuple]:
+    """Yield `(vertex, smallest vertex of its community)` columns for one connected graph.
 
-    Communities are split into their connected parts before each contraction, and the search ends
-    when no two of them gain by merging. A second search starts from the first one's result, so that
-    single vertices can still change sides.
+    `edges` are both ends, both ends' random coins, and the weights. Communities are split into
+    their connected parts before each contraction, and the search ends when no two gain by merging.
     """
-    ids, ends = np.unique(np.concatenate([src, dst]), return_inverse=True)
-    graph = *ends.reshape(2, -1), weight
-    yield ids, ids[_search(*graph, _search(*graph, np.arange(len(ids))))]
-
-
-def _search(a: np.ndarray, b: np.ndarray, weight: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    labels, nodes = _move_nodes(a, b, weight, labels.tolist()), np.arange(len(labels))
-    inner = labels[a] == labels[b]
-    [(_, labels)] = components(np.append(nodes, a[inner]), np.append(nodes, b[inner]))
-    roots, merged = np.unique(labels, return_inverse=True)
-    if len(roots) == len(nodes):
-        return labels
-    return roots[_search(merged[a], merged[b], weight, np.arange(len(roots)))[merged]]
-
-
-def _move_nodes(a: np.ndarray, b: np.ndarray, weight: np.ndarray, labels: list) -> np.ndarray:
-    """Move one node at a time to the neighbouring community that gains most, while any gains."""
-    n_nodes = len(labels)
-    tails, heads, weights = np.append(a, b), np.append(b, a), np.tile(weight, 2)
-    degrees = np.bincount(tails, weights).astype(np.int64).tolist()
-    arcs, places = np.unique(tails * n_nodes + heads, return_inverse=True)
-    links = [[] for _ in degrees]
-    for arc, strength in zip(arcs.tolist(), np.bincount(places, weights).astype(np.int64).tolist()):
-        if arc // n_nodes != arc % n_nodes:
-            links[arc // n_nodes].append((arc % n_nodes, strength))
-
-    totals, n_ends = np.bincount(labels, degrees).astype(np.int64).tolist(), sum(degrees)
-    queue, queued = deque(range(n_nodes)), set(range(n_nodes))
-    while queue:
-        queued.remove(node := queue.popleft())
-        pulls = Counter({labels[node]: 0})
-        for neighbor, strength in links[node]:
-            pulls[labels[neighbor]] += strength
-        totals[labels[node]] -= degrees[node]
-        best = max(pulls, key=lambda label: n_ends * pulls[label] - degrees[node] * totals[label])
-        totals[best] += degrees[node]
-        if best != labels[node]:
-            labels[node] = best
-            woken = [other for other, _ in links[node] if other not in queued]
-            queue.extend(woken)
-            queued.update(woken)
-    return np.array(labels)
+    ids, places, ends = np.unique(np.append(*edges[:2]), return_index=True, return_inverse=True)
+    (a, b), coins, weight = ends.reshape(2, -1), np.append(*edges[2:4])[places], edges[4]
+    names, members = ids, np.arange(len(ids))
+    for level in count(first_level):
+        a, b, weight = _summed(np.minimum(a, b), np.maximum(a, b), weight)
+        degrees = np.bincount(np.append(a, b), np.tile(weight, 2))
+        if not ((a != b) & (degrees.sum() * weight > degrees[a] * degrees[b])).any():
+            break
+        labels = _moved(level, coins, degrees, a[a != b], b[a != b], weight[a != b])
+        nodes, inner = np.arange(len(coins)), labels[a] == labels[b]
+        [(_, labels)] = components(np.append(nodes, a[inner]), np.append(nodes, b[inner]))
+        roots, merged = np.unique(labels, return_inverse=True)
+        a, b, members = merged[a], merged[b], merged[members]
+        coins, names = coins[roots], names[roots]
+    yield ids, names[members]
+
+
+def _moved(level: int, coins: np.ndarray, degrees: np.ndarray, *links: np.ndarray) -> np.ndarray:
+    """Each node's community, after moves to a neighbour's or back to its own that gain most."""
+    labels = nodes = np.arange(len(degrees))
+    a, b, weight = links
+    tails = np.concatenate([a, b, nodes, nodes])
+    weights = np.concatenate([weight, weight, np.zeros(2 * len(nodes))])
+    for sweep in range(MAX_SWEEPS):
+        options = np.concatenate([labels[b], labels[a], labels, nodes])
+        node, option, pull = _summed(tails, options, weights)
+        stays = option == labels[node]
+        others = np.bincount(labels, degrees, len(nodes))[option] - stays * degrees[node]
+        ranking = np.lexsort((option, stays, degrees.sum() * pull - others * degrees[node], node))
+        best = option[ranking[np.cumsum(np.bincount(node)) - 1]]
+        if (best == labels).all():
+            break
+        labels = np.where(coins >> coin_bit(level, sweep) & 1 == sweep % 2, best, labels)
+    return labels
+
+
+def _summed(first: np.ndarray, second: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct pairs of two columns, with their total weights."""
+    pairs, places = np.unique(first << 32 | second, return_inverse=True)
+    return *np.divmod(pairs, 1 << 32), np.bincount(places, weight)

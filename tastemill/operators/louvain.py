@@ -1,10 +1,13 @@
 """Connected communities of high textbook modularity, within each component alone.
 
-A task finishes a component of bounded size. A larger one is first contracted by the cluster: its
-vertices move to their best neighbouring communities, half of them at a time, and the connected
-parts of these become the vertices of a smaller, weighted graph.
+Vertices move to their best neighbouring communities, half of them at a time, and the connected
+parts of these become the vertices of a smaller, weighted graph. The cluster does so until a
+component fits a task, which goes on by the same rules. Where that happens makes no difference to
+the result.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +20,6 @@ from tastemill.plans.tasks import per_group
 
 TASK_EDGES = 1_000_000
 
-# Vertices keep moving until under this share of them wants to, or for so many sweeps.
-_RESTLESS_SHARE, _MAX_SWEEPS = 0.01, 20
 _COMPONENT = ["component", "n_edges"]
 
 
@@ -29,22 +30,28 @@ def modular_communities(graph: DataFrame, task_edges: int = TASK_EDGES) -> DataF
     """
     members = arcs(graph, _COMPONENT).groupBy(*_COMPONENT, "id").agg(F.count("*").alias("degree"))
     members = members.withColumn("node", F.col("id"))
-    edges = graph.select(*_COMPONENT, "src", "dst", F.lit(1).cast("bigint").alias("weight"))
-    level = 0
-    while True:
+    edges = graph.selectExpr(*_COMPONENT, "0 AS level", "src", "dst", "1L AS weight")
+    for level in count():
         oversized = crowded(edges, ["component"], task_edges)
         large = edges.join(oversized, "component", "left_semi")
         if oversized.isEmpty() or not _can_gain(large):
             break
-        roots = _move_vertices(large, seed=(level := level + 1))
+        roots = _move_vertices(large, level)
         members = materialize(_redirect(members, "node", roots))
-        moved = _redirect(_redirect(edges, "src", roots), "dst", roots)
+        moved = _redirect(_redirect(large, "src", roots), "dst", roots)
         ends = F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
-        edges = materialize(moved.groupBy(*_COMPONENT, *ends).agg(F.sum("weight").alias("weight")))
-
-    fitting, returns = edges.join(oversized, "component", "left_anti"), "id bigint, root bigint"
-    roots = per_group(fitting, ["component"], kernel.communities, ["src", "dst", "weight"], returns)
-    return _describe(materialize(_redirect(members, "node", roots.drop("component"))), graph)
+        moved = moved.groupBy(*_COMPONENT, F.lit(level + 1).alias("level"), *ends).sum("weight")
+        edges = materialize(edges.join(oversized, "component", "left_anti").union(moved))
+
+    coins = {f"{end}_coin": F.xxhash64(end) for end in ("src", "dst")}
+    roots = per_group(
+        edges.join(oversized, "component", "left_anti").withColumns(coins),
+        ["component", "level"],
+        kernel.communities,
+        ["level", "src", "dst", *coins, "weight"],
+        "id bigint, root bigint",
+    )
+    return _describe(materialize(_redirect(members, "node", roots.select("id", "root"))), graph)
 
 
 def _degrees(edges: DataFrame) -> DataFrame:
@@ -62,29 +69,29 @@ def _can_gain(edges: DataFrame) -> bool:
     return not _at_both_ends(edges, _degrees(edges), "degree").filter(gains).isEmpty()
 
 
-def _move_vertices(edges: DataFrame, seed: int) -> DataFrame:
+def _move_vertices(edges: DataFrame, level: int) -> DataFrame:
     """`id, root` for the vertices that end up connected to others of their community."""
     links = arcs(edges.filter("src != dst"), ["weight"])
     vertices = materialize(_degrees(edges).withColumn("label", F.col("id")))
-    for sweep in range(_MAX_SWEEPS):
+    for sweep in range(kernel.MAX_SWEEPS):
         totals = summarize(vertices, ["label"], total=F.sum("degree")).toDF("option", "total")
         options = vertices.select("id", "label").toDF("neighbor", "option")
         pulls = links.join(options, "neighbor").select("id", "option", "weight")
-        pulls = pulls.union(vertices.select("id", "label", F.lit(0)))
-        stays = F.col("option") == F.col("label")
-        others = F.col("total") - F.when(stays, F.col("degree")).otherwise(0)
-        gain = F.col("pull") - others / (2 * F.col("n_edges")) * F.col("degree")
-        has_turn = F.pmod(F.xxhash64("id", F.lit(seed), F.lit(sweep // 2)), F.lit(2)) == sweep % 2
+        pulls = pulls.union(vertices.select("id", F.explode(F.array("label", "id")), F.lit(0)))
+        others = "zeroifnull(total) - if(option = label, degree, 0)"
+        gain = f"2.0D * n_edges * pull - double({others}) * degree"
+        best = F.expr(f"max(struct({gain}, option = label, option)).option AS best")
+        has_turn = f"getbit(xxhash64(id), {kernel.coin_bit(level, sweep)}) = {sweep % 2}"
         vertices = materialize(
             summarize(pulls, ["id", "option"], pull=F.sum("weight"))
             .join(vertices, "id")
-            .join(totals, "option")
+            .join(totals, "option", "left")
             .groupBy("id", "n_edges", "degree", "label")
-            .agg(F.max(F.struct(gain, stays, "option")).option.alias("best"))
-            .withColumn("restless", (F.col("best") != F.col("label")).cast("int"))
-            .withColumn("label", F.when(has_turn, F.col("best")).otherwise(F.col("label")))
+            .agg(best)
+            .withColumn("restless", F.expr("best != label"))
+            .withColumn("label", F.expr(f"if({has_turn}, best, label)"))
         )
-        if vertices.agg(F.avg("restless")).first()[0] < _RESTLESS_SHARE:
+        if vertices.filter("restless").isEmpty():
             break
     inner = _at_both_ends(edges, vertices, "label").filter("src_label = dst_label")
     return connected_components(materialize(inner.select("src", "dst")))

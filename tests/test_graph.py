@@ -134,6 +134,7 @@ def test_modular_communities_are_connected_and_rival_greedy_merging(spark, edges
     circles = [(a, b) for a, b in pairs if generator.random() < (0.5 if a % 5 == b % 5 else 0.04)]
     graph = components.by_component(frame(spark, [*edges, *circles], SCHEMA))
     rows = louvain.modular_communities(graph, task_edges).collect()
+    assert_rows(louvain.modular_communities(graph), rows)
     lead = 0
     for members in brute_force.grouped((row.component_id, row) for row in rows).values():
         community = {row.user_id: row.community_id for row in members}
