@@ -1,14 +1,26 @@
-"""Replaying history, to see how the neighbourhood method would have done live."""
+"""Replaying history, to see how the neighbourhood method would have done live.
 
-from pyspark.sql import DataFrame, Window
+Whenever two users share a movie, the earlier rater is a possible neighbour of the later one, with a
+weight that rests on the movies they shared before. So each pair's terms are summed per quarter
+once, and running sums give the weights of all quarters. No rating is copied into a later quarter.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tastemill.functions.numbers import denoised
 from tastemill.functions.ratings import PAIR, is_usable
+from tastemill.operators import similarity
 from tastemill.operators.evaluation import error, rmse
 from tastemill.operators.fans import fit_predictor
-from tastemill.plans.ordering import numbered
-from tastemill.plans.skew import summarize
-from tastemill.plans.stages import materialize
+from tastemill.operators.hits import Hits
+from tastemill.operators.neighborhood import NEIGHBOR_PCT, prediction, shifts_among
+from tastemill.operators.overlap import overlaps
+from tastemill.plans.skew import suffixed, summarize
+from tastemill.plans.stages import materialize, union_all
+
+# A weight takes two shared movies, and a third one to be of use.
+_MIN_SHARED = 3
 
 
 def by_quarter(ratings: DataFrame) -> DataFrame:
@@ -16,40 +28,85 @@ def by_quarter(ratings: DataFrame) -> DataFrame:
 
     Returns `quarter_start, n_train, n_test`, the `n_scored` ratings of known users, the
     `n_fallback` of these that no neighbour bears on, and the errors `cf_rmse` and, for the user's
-    mean, `mean_rmse`. Every quarter gets users and movies of its own, so one fit serves them all.
+    mean, `mean_rmse`. With three hits or more, pairs are too many, and each quarter gets a fit.
     """
     dated = ratings.filter(is_usable() & F.col("rated_at").isNotNull())
     first = F.min(F.struct("rated_at", -F.col("rating"), "rating"))
-    start = F.trunc(first.rated_at.cast("date"), "quarter").alias("quarter_start")
-    rows = materialize(dated.groupBy(*PAIR).agg(start, first.rating.alias("rating")))
-    quarters = materialize(rows.groupBy("quarter_start").agg(F.count("*").alias("n_test")))
-    in_order = Window.orderBy("quarter_start")
-    quarters = quarters.withColumns(
-        {
-            "quarter": F.row_number().over(in_order) - 1,
-            "n_train": F.sum("n_test").over(in_order) - F.col("n_test"),
-        }
+    quarter = F.trunc(first.rated_at.cast("date"), "quarter").alias("quarter")
+    rows = materialize(dated.groupBy(*PAIR).agg(quarter, first.rating.alias("rating")))
+    find_shifts = _by_running_sums if len(Hits.of(rows).movie_ids) < _MIN_SHARED else _by_fits
+
+    histories = _before(rows, ["user_id"], n_rated=F.lit(1), total=F.col("rating"))
+    scored = (
+        rows.withColumnRenamed("rating", "truth")
+        .join(histories, ["user_id", "quarter"])
+        .join(find_shifts(rows).toDF(*PAIR, "shift"), PAIR, "left")
+        .withColumn("user_mean", F.col("total") / F.col("n_rated"))
+        .withColumn("prediction", prediction("shift"))
     )
-    n_quarters = max(quarters.count(), 1)
-
-    indexed = rows.join(quarters.select("quarter_start", "quarter"), "quarter_start")
-    for key in PAIR:
-        indexed = indexed.join(numbered(rows.select(key).distinct(), f"{key}_no", [key]), key)
-    indexed = materialize(indexed)
-    own_ids = [(F.col(f"{key}_no") * n_quarters + F.col("quarter")).alias(key) for key in PAIR]
-    later = F.explode(F.sequence(F.col("quarter") + 1, F.lit(n_quarters - 1)))
-    train = indexed.filter(F.col("quarter") < n_quarters - 1).withColumn("quarter", later)
-    targets = indexed.select(*own_ids, F.col("rating").alias("truth"))
-    model = fit_predictor(train.select(*own_ids, "rating"), only_for=targets)
-
-    errors = summarize(
-        model.explained_predictions(targets).withColumn("quarter", F.col("user_id") % n_quarters),
-        ["quarter"],
-        n_scored=F.count("*"),
-        n_fallback=F.count_if(F.col("shift").isNull()),
-        cf_rmse=rmse(error()),
-        mean_rmse=rmse(error("user_mean")),
+    quarters = scored.groupBy(F.col("quarter").alias("quarter_start")).agg(
+        F.count("*").alias("n_test"),
+        F.count("user_mean").alias("n_scored"),
+        (F.count("user_mean") - F.count("shift")).alias("n_fallback"),
+        rmse(error()).alias("cf_rmse"),
+        rmse(error("user_mean")).alias("mean_rmse"),
     )
-    counts = ["n_train", "n_test", "n_scored", "n_fallback"]
-    scored = quarters.join(errors, "quarter", "left").fillna(0, counts)
-    return scored.select("quarter_start", *counts, "cf_rmse", "mean_rmse")
+    n_train = F.sum("n_test").over(Window.orderBy("quarter_start")) - F.col("n_test")
+    return quarters.select("quarter_start", n_train.alias("n_train"), *quarters.columns[1:])
+
+
+def _before(rows: DataFrame, keys: list[str], **amounts: Column) -> DataFrame:
+    """For each key's `quarter`s, the totals over its earlier ones; null in its first."""
+    in_order = Window.partitionBy(*keys).orderBy("quarter")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    totals = rows.groupBy(*keys, "quarter").agg(*(F.sum(x).alias(n) for n, x in amounts.items()))
+    return totals.withColumns({name: F.sum(name).over(earlier) for name in amounts})
+
+
+def _by_running_sums(rows: DataFrame) -> DataFrame:
+    shared = _shared_movies(rows).withColumn("quarter", F.greatest("quarter_a", "quarter_b"))
+    shared, users = materialize(shared), ["user_id_a", "user_id_b"]
+    terms = {"n_shared": F.lit(1), **similarity.terms(F.col("rating_a"), F.col("rating_b"))}
+
+    def of_earlier(name: str) -> Column:
+        return F.expr(f"if(quarter_a < quarter_b, {name}_a, {name}_b)")
+
+    raters = (
+        shared.filter("quarter_a != quarter_b")
+        .join(_before(shared, users, **terms).filter("n_shared > 1"), [*users, "quarter"])
+        .select(
+            F.expr("if(quarter_a > quarter_b, user_id_a, user_id_b) AS user_id"),
+            "movie_id",
+            "quarter",
+            of_earlier("user_id").alias("neighbor_id"),
+            of_earlier("rating").alias("neighbor_rating"),
+            (of_earlier("sum") / F.col("n_shared")).alias("neighbor_mean"),
+            similarity.pearson({name: F.col(name) for name in terms}).alias("weight"),
+        )
+        .withColumn("ranked_weight", denoised("weight"))
+        .filter("ranked_weight != 0")
+        .join(_before(rows, ["movie_id"], n_raters=F.lit(1)), ["movie_id", "quarter"])
+    )
+    return shifts_among(raters, [NEIGHBOR_PCT])
+
+
+def _shared_movies(rows: DataFrame) -> DataFrame:
+    """Both ratings of every movie of a comparable pair, found from the user who rated fewer."""
+    sizes = summarize(rows.selectExpr("user_id AS member"), ["member"], size=F.count("*"))
+    pairs = overlaps(rows, *PAIR, _MIN_SHARED)
+    for side in "ab":
+        pairs = pairs.join(suffixed(sizes, side), f"member_{side}")
+    pairs = pairs.selectExpr(
+        "if(size_a <= size_b, member_a, member_b) AS user_id_a",
+        "if(size_a <= size_b, member_b, member_a) AS user_id_b",
+    )
+    own, other = (suffixed(rows, side, keep=["movie_id"]) for side in "ab")
+    return pairs.join(own, "user_id_a").join(other, ["user_id_b", "movie_id"])
+
+
+def _by_fits(rows: DataFrame) -> DataFrame:
+    shifts = []
+    for [quarter] in rows.select("quarter").distinct().collect():
+        train, targets = rows.filter(rows.quarter < quarter), rows.filter(rows.quarter == quarter)
+        shifts.append(materialize(fit_predictor(train, targets).shifts(targets, [NEIGHBOR_PCT])))
+    return union_all(shifts)

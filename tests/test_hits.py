@@ -2,11 +2,12 @@
 
 import random
 from collections import Counter
+from datetime import datetime
 from itertools import permutations
 
 import pytest
 
-from tastemill.operators import corating, hits, neighborhood
+from tastemill.operators import backtest, corating, hits, neighborhood
 from tastemill.operators.fans import FanModel, fit_predictor
 from tastemill.operators.neighborhood import NeighborhoodModel
 from tastemill.plans.stages import materialize
@@ -67,3 +68,14 @@ def test_the_fans_of_three_hits_are_never_paired(spark, written_plans):
     stored = neighborhood.stored_ratings(ratings, ratings)
     assert FanModel.of(stored, hits.Hits.of(stored)).acquainted.peers.count() < 3 * len(rows)
     assert largest_shuffle(written_plans) < 3 * len(rows)
+
+
+def test_the_backtest_is_the_same_by_running_sums_and_by_classes(spark, monkeypatch):
+    times = [datetime(2024, month, 1) for month in (1, 2, 3, 5)]
+    rows = [(*row, random.Random(place).choice(times)) for place, row in enumerate(panel(200, 4))]
+    ratings = frame(spark, rows, f"{RATINGS}, rated_at timestamp_ntz")
+    monkeypatch.setattr(hits, "PAIRS_PER_ROW", len(rows))
+    by_running_sums = backtest.by_quarter(ratings).collect()
+    assert max(row.n_scored - row.n_fallback for row in by_running_sums) > 50
+    monkeypatch.setattr(hits, "PAIRS_PER_ROW", 4)
+    assert_rows(backtest.by_quarter(ratings), by_running_sums)
