@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from tastemill.sources.filesystem import locate
 
+# Parquet would otherwise buffer a hundred rows before it looks at their size.
+_BULKY_ROWS = {"parquet.page.size.row.check.min": 1, "parquet.block.size": 16 << 20}
+
 _stage_folder: ContextVar[str | None] = ContextVar("stage_folder", default=None)
 
 
@@ -43,10 +46,10 @@ def stage_path(spark: SparkSession) -> str:
     return f"{_stage_folder.get() or _application_stages(spark)}/{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Compute `rows` once, now, and return the stored copy."""
+def materialize(rows: DataFrame, path: str | None = None, bulky: bool = False) -> DataFrame:
+    """Compute `rows` once, now, and return the stored copy. `bulky` rows are of megabytes."""
     path = path or stage_path(rows.sparkSession)
-    rows.write.parquet(path)
+    rows.write.options(**_BULKY_ROWS if bulky else {}).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
