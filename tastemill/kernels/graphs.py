@@ -55,14 +55,22 @@ def path_counts(share: int, n_shares: int, src: np.ndarray, dst: np.ndarray) ->
     """Yield `(source, later vertex, hops, paths)` columns for one share of the sources."""
     ids, a, b = _renumber(src, dst)
     for sources, paths, levels in _searches(a, b, len(ids), np.arange(share, len(ids), n_shares)):
-        hops = np.zeros(len(paths), dtype=np.int32)
-        for depth, (_, _, _, child) in enumerate(levels, start=1):
-            hops[child] = depth
+        hops = _hops(levels, len(paths))
         reached = np.flatnonzero(hops)
         reached = reached[sources[reached % _LANES] < reached // _LANES]
         yield ids[sources[reached % _LANES]], ids[reached // _LANES], hops[reached], paths[reached]
 
 
+def hop_counts(share: int, n_shares: int, src: np.ndarray, dst: np.ndarray) -> Iterator[tuple]:
+    """Yield `(source, hops, number of vertices so far away)` columns for a share of the sources."""
+    ids, a, b = _renumber(src, dst)
+    for sources, paths, levels in _searches(a, b, len(ids), np.arange(share, len(ids), n_shares)):
+        slots = np.arange(len(paths))
+        counts = np.bincount(_hops(levels, len(paths)) * _LANES + slots % _LANES)
+        found = _LANES + np.flatnonzero(counts[_LANES:])
+        yield ids[sources[found % _LANES]], found // _LANES, counts[found]
+
+
 def betweenness(
     share: int, n_shares: int, n_sources: int, src: np.ndarray, dst: np.ndarray, *loads: np.ndarray
 ) -> Iterator[tuple]:
@@ -172,6 +180,14 @@ def _searches(a: np.ndarray, b: np.ndarray, n_vertices: int, sources: np.ndarray
         yield chosen, paths, levels
 
 
+def _hops(levels: list[tuple], n_slots: int) -> np.ndarray:
+    """The depth at which a search reached each slot; 0 for its sources and its unused lanes."""
+    hops = np.zeros(n_slots, dtype=np.int32)
+    for depth, (_, _, _, child) in enumerate(levels, start=1):
+        hops[child] = depth
+    return hops
+
+
 def _credits(a: np.ndarray, b: np.ndarray, weights: np.ndarray, sources: np.ndarray) -> np.ndarray:
     """Each edge's share of the shortest paths from `sources`, halved (Brandes, 2001)."""
     credit = np.zeros(len(a))

@@ -74,6 +74,43 @@ def path_counts(graph: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
     return union_all(parts)
 
 
+def closeness(graph: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+    """Each `id` with the `n_reached` vertices, `mean_hops` and `max_hops` to them, and `closeness`.
+
+    That is the sum of one over every distance. Distances are counted where they are found, so
+    unlike with `path_counts` no row is made for a pair.
+    """
+    pieces = _whole_components(graph).withColumn("n_sources", F.col("piece_size"))
+    fits, columns = F.col("piece_edges") <= task_edges, ["id", "hops", "n"]
+    counts = [
+        per_group(
+            _shares(pieces.filter(fits)),
+            ["piece", "share", "n_shares"],
+            kernel.hop_counts,
+            ["share", "n_shares", "src", "dst"],
+            "id bigint, hops int, n bigint",
+            _turn(),
+        ).select(*columns)
+    ]
+    large, so_far = pieces.filter(~fits), []
+    n_open = F.expr(" + ".join(f"int({lane} > 0)" for lane in _LANES))
+    for sources in _source_batches(large):
+        totals = stage_path(graph.sparkSession)
+        with temporary_stages(graph.sparkSession):
+            levels = enumerate(_levels(large, sources)[1:], start=1)
+            found = (rows.select("id", F.lit(hops), n_open).toDF(*columns) for hops, rows in levels)
+            found = union_all([*found, *so_far]).groupBy("id", "hops").agg(F.sum("n").alias("n"))
+            so_far = [materialize(found, totals)]
+    return summarize(
+        union_all([*counts, *so_far]),
+        ["id"],
+        n_reached=F.sum("n"),
+        mean_hops=F.expr("sum(n * hops) / sum(n)"),
+        max_hops=F.max("hops"),
+        closeness=F.expr("sum(n / hops)"),
+    )
+
+
 def edge_betweenness(
     graph: DataFrame, max_sources: int | None = None, task_edges: int = TASK_EDGES
 ) -> DataFrame:

@@ -145,7 +145,34 @@ CORATING_COMPONENTS_SQL = f"""
 def corating_blocks(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
     """The members of every block of the graph, and how many users losing each would cut off."""
     output = output or fresh_path(spark, "blocks")
-    return block_table(spark, read_table(spark, data_dir, "panel_ratings"), output)
+    return block_table(spark, _ratings(spark, data_dir), output)
+
+
+_WITHOUT_EACH_USER_SQL = """
+    SELECT source, id, if(neighbor = source, id, neighbor) FROM paths JOIN arcs USING (id)
+    WHERE id <> source
+"""
+
+CORATING_BLOCKS_SQL = f"""
+    {_PATHS_SQL}, {_roots_sql(_WITHOUT_EACH_USER_SQL)},
+    losses AS (
+        SELECT graph AS user_id, count(*) AS n_blocks, (sum(size) - max(size))::BIGINT AS n_cut_off
+        FROM (SELECT graph, root, count(*) AS size FROM roots GROUP BY ALL) GROUP BY graph
+    ),
+    sides AS (
+        SELECT src, dst, list_sort(list(DISTINCT [graph, root])) AS pieces
+        FROM arcs JOIN roots USING (id) JOIN losses ON user_id = graph
+        WHERE n_blocks > 1 OR graph IN (SELECT min(id) FROM paths GROUP BY source) GROUP BY ALL
+    ),
+    blocks AS (
+        SELECT min([src, dst]) AS name, list_distinct(list(src) || list(dst)) AS members,
+            count(*) AS block_edges
+        FROM sides GROUP BY pieces
+    )
+    SELECT name[1] AS block_src, name[2] AS block_dst, user_id, len(members) AS block_size,
+        block_edges, n_blocks, n_cut_off
+    FROM (SELECT *, unnest(members) AS user_id FROM blocks) JOIN losses USING (user_id)
+"""
 
 
 def corating_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,6 +224,19 @@ SHORTEST_PATH_COUNTS_SQL = f"""
 """
 
 
+def user_closeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How near each linked user is to all others, to find the centres and fringes of circles."""
+    return paths.closeness(_by_component(spark, data_dir)).withColumnRenamed("id", "user_id")
+
+
+USER_CLOSENESS_SQL = f"""
+    {_PATHS_SQL}
+    SELECT source AS user_id, count(*) AS n_reached, avg(hops) AS mean_hops, max(hops) AS max_hops,
+        sum(1 / hops) AS closeness
+    FROM paths WHERE hops > 0 GROUP BY source
+"""
+
+
 def corating_edge_betweenness(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
     """Every edge's exact betweenness and one-decimal score; also written as a sorted report."""
     output = output or fresh_path(spark, "betweenness")

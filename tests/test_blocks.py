@@ -2,6 +2,7 @@
 
 import random
 from itertools import combinations
+from statistics import fmean
 
 import pytest
 
@@ -53,3 +54,12 @@ def test_a_search_by_joins_moves_far_fewer_rows_than_sources_times_edges(spark,
     by_joins = paths.path_counts(graph, task_edges=0)
     assert largest_shuffle(written_plans) < 256 * len(edges) / 15
     assert_rows(by_joins, paths.path_counts(graph).collect())
+
+
+@pytest.mark.parametrize("task_edges", [TASK_EDGES, 40])
+def test_closeness_in_tasks_and_by_joins(graph, edges, task_edges):
+    expected = []
+    for source, reached in brute_force.shortest_paths(edges).items():
+        hops = [distance for distance, _ in reached.values() if distance]
+        expected.append((source, len(hops), fmean(hops), max(hops), sum(1 / n for n in hops)))
+    assert_rows(paths.closeness(graph, task_edges), expected)
