@@ -61,3 +61,11 @@ def test_odd_rows_clashing_columns_and_an_empty_table(spark):
     assert [found[doc_id].n_shingles for doc_id in (100, 101, 102, 104, 109)] == [0, 0, 0, 1, 1]
     assert found[200].n_shingles == pytest.approx(120_000, rel=0.3)
     assert fingerprints.fingerprint_documents(documents(spark, [])).collect() == []
+
+
+def test_a_sketch_holds_the_smallest_hashes_of_its_single_shingles(spark):
+    words = f"{run(0, 9000)} {run(4000, 4500)}".split()
+    shingles = documents(spark, (" ".join(words[at : at + 5]) for at in range(len(words) - 4)))
+    hashes = {value for [[value]] in shingles.select(fingerprints.sketch()).collect()}
+    [sketch] = documents(spark, [" ".join(words)]).select(fingerprints.sketch()).first()
+    assert len(hashes) == 9000 and sketch == sorted(hashes)[: fingerprints.K]

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from tastemill.llm import queries
 from tastemill.llm.corpus import read_documents
-from tastemill.llm.quality import assess_quality
+from tastemill.llm.quality import QualityRules, assess_quality
 from tastemill.llm.suffix_array import maximal_repeats, suffix_array
 from tests.llm import corpora
 from tests.llm.corpora import by_id, documents
@@ -87,3 +87,22 @@ def test_odd_rows_clashing_columns_and_an_empty_table(spark):
     assert found[109].longest_repeat == 2999
     assert assess_quality(documents(spark, [])).collect() == []
     assert not assess_quality(documents(spark, [None])).first().kept
+
+
+def test_coverage_longest_repeat_and_verdict_match_brute_force(spark):
+    generator, texts = random.Random(2), []
+    for _ in range(200):
+        words = [f"w{n}" * generator.randint(1, 6) for n in range(generator.randint(5, 150))]
+        for _ in range(generator.randint(0, 2)):
+            start, place = generator.randrange(len(words)), generator.randrange(len(words))
+            words[place:place] = words[start : start + generator.randint(3, 14)]
+        texts.append(words)
+    rules = QualityRules(max_repeat_words=9)
+    found = by_id(assess_quality(documents(spark, map(" ".join, texts)), rules))
+    for number, words in enumerate(texts):
+        covered = sum(len(words[at]) for at in repeated_places(words, 5)) / len("".join(words))
+        longest = max((n for n in range(5, 40) if repeated_places(words, n)), default=0)
+        kept = not basic_measures(" ".join(words))[-1] and covered <= 0.2 and longest <= 9
+        row = found[number]
+        assert (row.covered_fraction, row.longest_repeat, row.kept) == (covered, longest, kept)
+    assert len({(row.base_failed, row.kept) for row in found.values()}) == 3
