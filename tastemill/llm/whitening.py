@@ -41,7 +41,7 @@ class VectorBlocks:
 
         vectors = rows.select(vector).toDF("vector")
         schema = "dims bigint, n_vectors bigint, block binary, sums array<double>"
-        blocks = materialize(vectors.mapInArrow(pack, schema).filter("n_vectors > 0"))
+        blocks = materialize(vectors.mapInArrow(pack, schema).filter("n_vectors > 0"), bulky=True)
         sizes = blocks.groupBy("dims").agg(F.sum("n_vectors").alias("n_vectors"))
         dims, n_vectors = sizes.orderBy(F.desc("n_vectors"), "dims").first() or (0, 0)
         blocks = blocks.filter(F.col("dims") == dims)
