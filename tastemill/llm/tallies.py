@@ -5,6 +5,7 @@ more than `FAN_OUT` parcels at once. If there are more buckets than that, a parc
 of buckets, where it is summed with others and divided again. So parcels stay full at any scale.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -16,7 +17,10 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastemill.functions.numbers import quotient
 from tastemill.llm import texts
+from tastemill.llm.corpus import store
+from tastemill.plans.stages import materialize, union_all
 
 FAN_OUT = 1024
 PARCEL = "route bigint, letters binary, sizes binary, counts binary, places binary"
@@ -24,6 +28,7 @@ PARCEL = "route bigint, letters binary, sizes binary, counts binary, places bina
 # The packed columns of a parcel. A key's bucket is the parcel's route plus the key's place.
 _PACKED = {"letters": np.uint8, "sizes": np.int32, "counts": np.int64, "places": np.uint32}
 _UNSUMMED_KEYS = 1 << 20
+_WAVES = 4
 
 
 @dataclass(frozen=True)
@@ -61,24 +66,37 @@ class Routing:
         return _parcels(tally, self._spans()[0])
 
     def totals(self, parcels: DataFrame, min_count: int) -> DataFrame:
-        """The `key` and total `count` of the keys that reach `min_count`."""
-        for span, next_span in pairwise(self._spans()):
-            parcels = _relay(parcels, span, next_span)
+        """The `key` and total `count` of the keys that reach `min_count`.
+
+        Parcels with several legs ahead are stored, and go on in waves. So the disk holds them once,
+        and not once per leg.
+        """
+        spans, totals = self._spans(), []
+        if len(spans) == 1:
+            return _frequent(parcels, min_count)
+        parcels = materialize(parcels, bulky=True)
+        for wave in range(_WAVES):
+            travelling = parcels.filter(quotient(F.col("route"), spans[0]) % _WAVES == wave)
+            for span, next_span in pairwise(spans):
+                travelling = _relay(travelling, span, next_span)
+            totals.append(store(_frequent(travelling, min_count)))
+        return union_all(totals)
 
-        def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            tally = _received(batches)
-            kept = tally.counts >= min_count
-            keys = tally.keys.filter(kept).cast(pa.string())
-            yield pa.record_batch({"key": keys, "count": tally.counts[kept]})
+    def _spans(self) -> list[int]:
+        """The number of buckets that a parcel is meant for, on each of the fewest even legs."""
+        n_legs = max(1, math.ceil(math.log(self.n_buckets, self.fan_out)))
+        step = math.ceil(self.n_buckets ** (1 / n_legs))
+        return [step**leg for leg in reversed(range(n_legs))]
 
-        return parcels.groupBy("route").applyInArrow(frequent, "key string, count bigint")
 
-    def _spans(self) -> list[int]:
-        """The number of buckets that a parcel is meant for, on each leg of the way."""
-        spans = [1]
-        while spans[0] * self.fan_out < self.n_buckets:
-            spans.insert(0, spans[0] * self.fan_out)
-        return spans
+def _frequent(parcels: DataFrame, min_count: int) -> DataFrame:
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tally = _received(batches)
+        kept = tally.counts >= min_count
+        keys = tally.keys.filter(kept).cast(pa.string())
+        yield pa.record_batch({"key": keys, "count": tally.counts[kept]})
+
+    return parcels.groupBy("route").applyInArrow(add_up, "key string, count bigint")
 
 
 def _relay(parcels: DataFrame, span: int, next_span: int) -> DataFrame:
