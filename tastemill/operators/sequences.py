@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.ratings import PAIR, has_ids
-from tastemill.plans.skew import salted_join
+from tastemill.operators.overlap import crowded
+from tastemill.plans.skew import TILE_MEMBERS, salted_join
 from tastemill.plans.stages import materialize, union_all
 
 
@@ -59,5 +60,8 @@ def _extended(followed: DataFrame, length: int) -> DataFrame:
     middle = F.slice("movie_ids", 1, length - 1).alias("middle")
     ends = followed.select("user_id", middle, "movie_ids", "rated_at")
     longer = F.concat(F.array("first"), "movie_ids").alias("movie_ids")
-    joined = salted_join(starts, ends, ["user_id", "middle"]).filter("reached_at < rated_at")
+    key = ["user_id", "middle"]
+    is_balanced = crowded(starts.select(*key).union(ends.select(*key)), key, TILE_MEMBERS).isEmpty()
+    joined = starts.join(ends, key) if is_balanced else salted_join(starts, ends, key)
+    joined = joined.filter("reached_at < rated_at")
     return joined.select("user_id", longer, "rated_at", "earlier_support")

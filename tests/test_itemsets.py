@@ -1,9 +1,10 @@
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
 
-from tastemill.operators import containment, itemsets
+from tastemill.operators import containment, itemsets, sequences
 from tests import brute_force
 from tests.comparing import assert_rows
 from tests.datasets import frame
@@ -75,3 +76,15 @@ def test_only_equal_sets_share_an_original(spark):
     rows = [(set_id, item) for set_id, items in sets.items() for item in items]
     found = containment.originals(frame(spark, rows, "set_id long, item long"))
     assert_rows(found, [(5, 3), (3, 3), (4, 4), (6, 6), (7, 7)])
+
+
+def test_sequences_of_a_viewer_with_a_long_history_are_shared_out(spark, monkeypatch):
+    monkeypatch.setattr(sequences, "TILE_MEMBERS", 3)
+    histories = {user: random.Random(user).sample(range(6), 2 + user % 5) for user in range(40)}
+    rows = [(user, movie, at) for user in histories for at, movie in enumerate(histories[user])]
+    visits = frame(spark, rows, "user_id long, movie_id long, rated_at long")
+    counts = Counter()
+    for history in histories.values():
+        counts.update(part for size in range(1, 7) for part in combinations(history, size))
+    found = sequences.frequent_sequences(visits, 4).select("movie_ids", "support")
+    assert_rows(found, [(list(movies), n) for movies, n in counts.items() if n >= 4])

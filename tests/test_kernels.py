@@ -1,5 +1,6 @@
 """The numpy routines against the definitions, on many small inputs that are full of ties."""
 
+from collections import Counter
 from itertools import chain
 
 import numpy as np
@@ -8,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tastemill.kernels import graphs, itemsets, linkage
+from tastemill.kernels.cells import CellTree
 from tests import brute_force
 
 repeatable = settings(deadline=None, derandomize=True, database=None)
@@ -66,3 +68,27 @@ def test_linkage(vectors):
     n = len(vectors)
     found = linkage.all_merges(None, np.arange(n), np.ones(n, dtype=int), np.array(vectors))
     assert rows_of(found) == brute_force.linkage(vectors)[0]
+
+
+@pytest.mark.parametrize("seed", range(60))
+def test_the_merges_that_cells_agree_on_are_the_next_ones(seed):
+    """Even with borders so narrow that the cells often disagree."""
+    random, decimals = np.random.default_rng(seed), [None, 9][seed % 2]
+    points = random.integers(0, random.choice([4, 12, 1000]), (150, 1 + seed % 3)) / 10
+    clusters = np.arange(150), np.ones(150, int), points
+    truth = rows_of(linkage.all_merges(decimals, *clusters))
+    horizon, cells = truth[random.integers(40, 140)][-1], CellTree.fit(points, 15)
+    reach = random.choice([0.5, 1.5, 3]) * horizon + 1e-8
+    rows, hosts, _ = map(np.concatenate, zip(*cells.within(points, reach)))
+    nodes = []
+    for cell in set(hosts):
+        region = (column[rows[hosts == cell]] for column in clusters)
+        nodes += rows_of(linkage.regional_merges(cells, decimals, 0, cell, horizon, *region))
+
+    votes = Counter((node[0], node[2], node[3]) for node in nodes if node[2])
+    stop = min((name for (name, _, needed), n in votes.items() if n != needed), default=b"\xff")
+    made = sorted(node for node in nodes if node[6] is not None and node[0] < stop)
+    numbers = {node[0]: node[7] for node in nodes} | {x[0]: n for n, x in enumerate(made, 150)}
+    found = [(numbers[x[8]], numbers[x[9]], numbers[x[0]], x[5], x[10]) for x in made]
+    assert found == [merge[1:] for merge in truth[: len(found)]]
+    assert stop != b"\xff" or len(found) == 149 or truth[len(found)][-1] > horizon
