@@ -29,6 +29,7 @@ JOBS = {
     "communities": communities.community_report,
     "circles": communities.circle_report,
     "blocks": communities.block_table,
+    "links": communities.link_table,
     "clusters": clusters.cluster_report,
     "table-clusters": clusters.table_report,
     "best-clusters": clusters.silhouette_report,

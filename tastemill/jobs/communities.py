@@ -71,6 +71,16 @@ def block_table(
     return write_table(members.withColumnRenamed("id", "user_id"), output)
 
 
+def link_table(
+    spark: SparkSession, ratings: Source, output: str, *, min_shared: int = corating.MIN_SHARED
+) -> DataFrame:
+    """Store every user's number of links and component, however many links hits make."""
+    protect_inputs(spark, [ratings], [output])
+    graph = corating.graph(load(spark, ratings, PAIRS_CSV), min_shared).stored()
+    degrees, members = side_by_side(spark, lambda: materialize(graph.degrees()), graph.components)
+    return write_table(degrees.join(members, "user_id"), output)
+
+
 def _score(
     spark: SparkSession, ratings: Source, min_shared: int, by_float_division: bool
 ) -> DataFrame:

@@ -1,4 +1,8 @@
-"""The co-rating graph, which links users who rated enough of the same movies."""
+"""The co-rating graph, which links users who rated enough of the same movies.
+
+`edges` lists the graph. Where only counts or connections are asked for, `graph` answers without
+listing the edges that rest on hits alone.
+"""
 
 from collections.abc import Sequence
 
@@ -7,8 +11,9 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.numbers import quotient
 from tastemill.operators.baskets import rated_pairs
+from tastemill.operators.class_graph import ClassGraph
 from tastemill.operators.components import arcs, connected_components
-from tastemill.operators.hits import partner_counts
+from tastemill.operators.hits import Hits
 from tastemill.operators.overlap import overlaps
 from tastemill.plans.skew import suffixed, summarize
 from tastemill.plans.stages import materialize
@@ -52,10 +57,31 @@ def user_overlaps(ratings: DataFrame, min_shared: int) -> DataFrame:
     )
 
 
+def graph(ratings: DataFrame, min_shared: int = MIN_SHARED) -> ClassGraph:
+    """The graph of `edges`, for degrees, components and counts."""
+    return ClassGraph.of(materialize(rated_pairs(ratings)), min_shared)
+
+
+def hit_classes(ratings: DataFrame, n_hits: int, min_shared: int = MIN_SHARED) -> DataFrame:
+    """One row per combination of the `n_hits` most rated movies that is just what a user holds."""
+    pairs = materialize(rated_pairs(ratings))
+    return ClassGraph.of(pairs, min_shared, Hits.most_rated(pairs, n_hits)).described_classes()
+
+
+def partner_counts(ratings: DataFrame) -> DataFrame:
+    """For each `user_id` and `n_shared`, 0 included, the `n_partners` with just that overlap."""
+    overlapping = graph(ratings, min_shared=1)
+    everybody = overlapping.users.select("user_id", F.lit(0), F.lit(overlapping.users.count() - 1))
+    moves = "stack(2, n_shared, n_partners, 0L, -n_partners) AS (n_shared, n_partners)"
+    counts = overlapping.partner_counts().selectExpr("user_id", moves).union(everybody)
+    totals = counts.groupBy("user_id", "n_shared").agg(F.sum("n_partners").alias("n_partners"))
+    return totals.filter("n_partners > 0")
+
+
 def overlap_histogram(ratings: DataFrame) -> DataFrame:
     """`n_pairs` of users for every `n_shared`, including 0 and 1. Fans of hits are never paired."""
-    partners = partner_counts(materialize(rated_pairs(ratings)))
-    return partners.groupBy("n_shared").agg(quotient(F.sum("n_partners"), 2).alias("n_pairs"))
+    n_pairs = quotient(F.sum("n_partners"), 2).alias("n_pairs")
+    return partner_counts(ratings).groupBy("n_shared").agg(n_pairs)
 
 
 def degrees(vertices: DataFrame, links: DataFrame) -> DataFrame:
@@ -67,11 +93,13 @@ def degrees(vertices: DataFrame, links: DataFrame) -> DataFrame:
 def threshold_sweep(ratings: DataFrame, thresholds: Sequence[int]) -> DataFrame:
     """The size of the graph and of its components for each `min_shared`, all in one search."""
     each_threshold = F.explode(F.lit(list(thresholds))).alias("min_shared")
-    graphs = (
-        materialize(edges(ratings, min(thresholds)))
-        .select("*", each_threshold)
-        .filter(F.col("n_shared") >= F.col("min_shared"))
-    )
+    linked = graph(ratings, min(thresholds)).stored()
+
+    def by_threshold(rows: DataFrame) -> DataFrame:
+        return rows.select("*", each_threshold).filter("n_shared >= min_shared")
+
+    graphs = by_threshold(materialize(linked.spanning_edges(thresholds)))
+    sizes = summarize(by_threshold(linked.edge_counts()), ["min_shared"], n_edges=F.sum("n_pairs"))
     components = (
         connected_components(graphs, ["min_shared"])
         .groupBy("min_shared", "root")
@@ -86,7 +114,7 @@ def threshold_sweep(ratings: DataFrame, thresholds: Sequence[int]) -> DataFrame:
     return (
         ratings.sparkSession.range(1)
         .select(each_threshold)
-        .join(graphs.groupBy("min_shared").agg(F.count("*").alias("n_edges")), "min_shared", "left")
+        .join(sizes, "min_shared", "left")
         .join(components, "min_shared", "left")
         .fillna(0)
         .select("min_shared", "n_vertices", "n_edges", "n_components", "largest_component")

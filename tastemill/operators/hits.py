@@ -1,10 +1,4 @@
-"""Counting overlaps where several movies have audiences that are too large to pair.
-
-Users who rated the same hits form a class, and all of them overlap on the hits with the same
-numbers of other users. These numbers follow from the sizes of the classes. Only the users who also
-share another movie are ever paired, to correct them. So the work does not grow with the hits'
-audiences, and the counts are exact whichever movies are taken for hits.
-"""
+"""The movies whose audiences are too large to pair, and each user's set of them as bits."""
 
 import math
 from dataclasses import dataclass
@@ -13,107 +7,52 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.operators.overlap import overlaps
-from tastemill.plans.skew import summarize
-from tastemill.plans.stages import materialize, union_all
-
 # A movie is a hit if its audience makes this many ordered pairs for every row of the log.
 PAIRS_PER_ROW = 16
 # A class is a set of bits. Any further hits are paired like other movies, in tiles.
-_MAX_HITS = 63
-# A class of up to this many hits is counted by its subsets, and a larger one against other classes.
-SUBSET_HITS = 8
+MAX_HITS = 63
 
 
 @dataclass(frozen=True)
 class Hits:
-    """The most rated movies of a log, by falling audience."""
+    """The most rated movies of a log, by falling audience and then by id."""
 
     movie_ids: tuple[int, ...]
 
     @classmethod
-    def of(cls, pairs: DataFrame) -> Self:
+    def of(cls, pairs: DataFrame, pairs_per_row: float | None = None) -> Self:
         """The hits of a stored table with one row per user and movie."""
-        least = math.sqrt(PAIRS_PER_ROW * pairs.count())
-        audiences = pairs.groupBy("movie_id").count().filter(F.col("count") > least)
-        largest = audiences.orderBy(F.desc("count"), "movie_id").limit(_MAX_HITS)
+        n_pairs = (pairs_per_row or PAIRS_PER_ROW) * pairs.count()
+        return cls.most_rated(pairs, MAX_HITS, above=math.sqrt(n_pairs))
+
+    @classmethod
+    def most_rated(cls, pairs: DataFrame, count: int, above: float = 0) -> Self:
+        """The first `count` of the movies whose audience is `above` some size."""
+        if not 0 <= count <= MAX_HITS:
+            raise ValueError(f"a class can hold up to {MAX_HITS} movies, not {count}")
+        audiences = pairs.groupBy("movie_id").count().filter(F.col("count") > above)
+        largest = audiences.orderBy(F.desc("count"), "movie_id").limit(count)
         return cls(tuple(row.movie_id for row in largest.collect()))
 
     def is_hit(self) -> Column:
         """Whether the row's movie is one of them."""
         return F.col("movie_id").isin(*self.movie_ids)
 
-    def bit(self) -> Column:
-        """The bit that stands for the row's movie in a class, or 0."""
-        bits = (F.when(F.col("movie_id") == m, 1 << n) for n, m in enumerate(self.movie_ids))
-        return F.coalesce(*bits, F.lit(0)).cast("bigint")
-
-
-def partner_counts(pairs: DataFrame) -> DataFrame:
-    """For each `user_id` and `n_shared`, 0 included, the `n_partners` with just that overlap.
-
-    Pass a stored table with one row per user and movie.
-    """
-    hits = Hits.of(pairs)
-    users = materialize(pairs.groupBy("user_id").agg(F.bit_or(hits.bit()).alias("class")))
-    by_class = _class_partners(users.groupBy("class").agg(F.count("*").alias("n_users")), hits)
-
-    others = materialize(pairs.filter(~hits.is_hit()).join(users, "user_id"))
-    common = {"hits": F.bit_count(F.col("value_a").bitwiseAND(F.col("value_b")))}
-    met = (
-        overlaps(others, "user_id", "movie_id", 1, value="class", sums=common)
-        .withColumn("user_id", F.explode(F.array("member_a", "member_b")))
-        .groupBy("user_id", F.expr("hits div n_shared AS before"), "n_shared")
-        .agg(F.count("*").alias("n_partners"))
-        .withColumn("n_shared", F.col("before") + F.col("n_shared"))
-    )
-    on_hits = users.join(by_class, "class").drop("class").withColumn("before", F.lit(0))
-    # Everybody starts as a stranger, and each finding moves partners up from the overlap `before`.
-    moves = met.unionByName(on_hits).selectExpr(
-        "user_id", "stack(2, n_shared, n_partners, before, -n_partners) AS (n_shared, n_partners)"
-    )
-    strangers = users.select("user_id", F.lit(0), F.lit(users.count() - 1))
-    totals = moves.union(strangers).groupBy("user_id", "n_shared")
-    return totals.agg(F.sum("n_partners").alias("n_partners")).filter("n_partners > 0")
-
-
-def _class_partners(classes: DataFrame, hits: Hits) -> DataFrame:
-    """For a member of each `class`, the `n_partners` who share just `n_shared` hits, from 1."""
-    n_hits = F.bit_count("class")
-    every_bit = F.lit([1 << n for n in range(len(hits.movie_ids))]).cast("array<bigint>")
-    bits = F.filter(every_bit, lambda bit: bit.bitwiseAND(F.col("class")) != 0)
-    classes = classes.withColumns({"bits": bits, "is_wide": n_hits > SUBSET_HITS})
-    own_class = F.when(F.col("is_wide"), F.col("n_users")).otherwise(0)
-    classmates = classes.select("class", n_hits, own_class - 1)
-    counts = [classmates, _by_subsets(classes.filter("NOT is_wide"))]
-    if len(hits.movie_ids) > SUBSET_HITS:
-        held = materialize(classes.withColumn("bits", F.explode("bits")))
-        sizes = {"users_a": F.col("value_a"), "users_b": F.col("value_b")}
-        met = overlaps(held, "class", "bits", 1, value="n_users", sums=sizes, involving="is_wide")
-        ways = "member_a, n_shared, users_b div n_shared, member_b, n_shared, users_a div n_shared"
-        counts.append(met.selectExpr(f"stack(2, {ways})"))
-    counts = union_all(rows.toDF("class", "n_shared", "n_partners") for rows in counts)
-    counts = counts.filter("n_shared > 0")
-    return summarize(counts, ["class", "n_shared"], n_partners=F.sum("n_partners"))
+    def classes(self, pairs: DataFrame) -> DataFrame:
+        """Every `user_id` with its `class`, in which bit n stands for hit n."""
+        place = F.array_position(self._listed(), F.col("movie_id")).cast("int")
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place - 1)
+        held = F.bit_or(F.when(place > 0, bit).otherwise(0))
+        return pairs.groupBy("user_id").agg(held.alias("class"))
 
+    def bits_of(self, held: Column) -> Column:
+        """The single bits of a class."""
+        every_bit = F.lit([1 << n for n in range(len(self.movie_ids))]).cast("array<bigint>")
+        return F.filter(every_bit, lambda bit: bit.bitwiseAND(held) != 0)
 
-def _by_subsets(classes: DataFrame) -> DataFrame:
-    """Terms that add up to the users who share just so many hits with a class, its own included.
+    def movies_of(self, held: Column) -> Column:
+        """The movies of a class, in ascending order."""
+        return F.sort_array(F.filter(self._listed(), lambda _, n: F.getbit(held, n) == 1))
 
-    They follow by inclusion and exclusion from how many users hold each subset of the class.
-    """
-    subsets = F.aggregate(
-        "bits",
-        F.array(F.lit(0).cast("bigint")),
-        lambda found, bit: F.concat(found, F.transform(found, lambda subset: subset + bit)),
-    )
-    parts = classes.select("class", "n_users", F.explode(subsets).alias("subset"))
-    sizes = range(SUBSET_HITS + 1)
-    factors = F.lit([[(-1) ** (k - j) * math.comb(k, j) for j in range(k + 1)] for k in sizes])
-    return (
-        parts.join(summarize(parts, ["subset"], n_holders=F.sum("n_users")), "subset")
-        .groupBy("class", F.bit_count("subset").alias("size"))
-        .agg(F.sum("n_holders").alias("n_holders"))
-        .select("*", F.posexplode(factors[F.col("size")]).alias("n_shared", "factor"))
-        .select("class", "n_shared", F.col("factor") * F.col("n_holders"))
-    )
+    def _listed(self) -> Column:
+        return F.lit(list(self.movie_ids)).cast("array<bigint>")

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from tastemill.operators.averages import with_genres
 from tastemill.operators.baskets import rated_pairs
+from tastemill.operators.class_graph import ClassGraph
 from tastemill.operators.components import arcs
 from tastemill.plans.ordering import most_frequent
-from tastemill.plans.stages import with_overall
+from tastemill.plans.stages import materialize, with_overall
 
 
 def group_terms(edges: DataFrame, membership: DataFrame, group: str) -> DataFrame:
@@ -16,7 +17,6 @@ def group_terms(edges: DataFrame, membership: DataFrame, group: str) -> DataFram
     `edges` is a stored table and `membership` has one row per `user_id`. Vertices that it lacks
     join those whose group is null.
     """
-    n_ends = 2 * edges.count()
     groups = membership.select("user_id", group)
     vertices = (
         arcs(edges)
@@ -28,13 +28,16 @@ def group_terms(edges: DataFrame, membership: DataFrame, group: str) -> DataFram
             F.count_if(F.col(group).eqNullSafe(F.col("other_group"))).alias("inner_ends"),
         )
     )
-    inner_ends, degree_sum = F.sum("inner_ends"), F.sum("degree")
-    return vertices.groupBy(group).agg(
-        F.count("*").alias("n_members"),
-        F.shiftright(inner_ends, 1).alias("inner_edges"),
-        degree_sum.alias("degree_sum"),
-        (inner_ends / n_ends - F.pow(degree_sum / n_ends, 2)).alias("modularity_term"),
-    )
+    return _terms(vertices, group, n_ends=2 * edges.count())
+
+
+def counted_group_terms(graph: ClassGraph, membership: DataFrame, group: str) -> DataFrame:
+    """The same as `group_terms`, from degrees alone, for a graph with too many edges to list."""
+    graph, groups = graph.stored(), membership.select("user_id", F.col(group).alias("group"))
+    inner = graph.degrees(groups).toDF("user_id", "inner_ends")
+    vertices = materialize(graph.degrees().filter("degree > 0").join(inner, "user_id"))
+    [n_ends] = vertices.agg(F.sum("degree")).first()
+    return _terms(vertices.join(groups.toDF("user_id", group), "user_id", "left"), group, n_ends)
 
 
 def with_total(terms: DataFrame) -> DataFrame:
@@ -60,3 +63,13 @@ def community_profiles(
             "top_genres",
         )
     )
+
+
+def _terms(vertices: DataFrame, group: str, n_ends: int | None) -> DataFrame:
+    inner_ends, degree_sum = F.sum("inner_ends"), F.sum("degree")
+    return vertices.groupBy(group).agg(
+        F.count("*").alias("n_members"),
+        F.shiftright(inner_ends, 1).alias("inner_edges"),
+        degree_sum.alias("degree_sum"),
+        (inner_ends / n_ends - F.pow(degree_sum / n_ends, 2)).alias("modularity_term"),
+    )

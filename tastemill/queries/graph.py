@@ -54,7 +54,7 @@ _SCORES_SQL = f"""
 """
 
 
-def _roots_sql(keyed_arcs: str) -> str:
+def roots_sql(keyed_arcs: str) -> str:
     """`roots` of the graphs in rows `graph, id, neighbor`, by passing the smallest id along."""
     return f"""
         links(graph, id, neighbor) AS MATERIALIZED ({keyed_arcs}),
@@ -69,6 +69,24 @@ def _roots_sql(keyed_arcs: str) -> str:
     """
 
 
+def group_terms_sql(group: str) -> str:
+    """The modularity of `arcs` by a column of the viewers, group by group and in total."""
+    return f"""
+        terms AS (
+            SELECT own.{group}, count(DISTINCT id) AS n_members,
+                count(*) FILTER (own.{group} IS NOT DISTINCT FROM other.{group}) // 2
+                    AS inner_edges,
+                count(*) AS degree_sum,
+                inner_edges / m - (degree_sum / (2 * m)) ** 2 AS modularity_term
+            FROM (SELECT *, count(*) OVER () // 2 AS m FROM arcs)
+            LEFT JOIN viewers AS own ON own.user_id = id
+            LEFT JOIN viewers AS other ON other.user_id = neighbor
+            GROUP BY own.{group}, m
+        )
+        SELECT *, sum(modularity_term) OVER () AS modularity FROM terms
+    """
+
+
 _REMAINING_ARCS_SQL = """
     SELECT cut_step, id, neighbor FROM arcs JOIN scored USING (src, dst)
     JOIN steps ON scored.score < steps.score
@@ -76,7 +94,7 @@ _REMAINING_ARCS_SQL = """
 """
 
 _SWEEP_SQL = f"""
-    {_SCORES_SQL}, {_roots_sql(_REMAINING_ARCS_SQL)},
+    {_SCORES_SQL}, {roots_sql(_REMAINING_ARCS_SQL)},
     pieces AS (
         SELECT graph AS cut_step, count(DISTINCT id) AS n_vertices, count(*) // 2 AS n_edges
         FROM roots JOIN links USING (graph, id) GROUP BY graph, root
@@ -116,8 +134,7 @@ def approx_corating_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def corating_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's number of neighbours, isolated users included."""
-    degrees = corating.degrees(corating.users(_ratings(spark, data_dir)), _edges(spark, data_dir))
-    return degrees.withColumnRenamed("id", "user_id")
+    return corating.graph(_ratings(spark, data_dir)).degrees()
 
 
 CORATING_DEGREES_SQL = f"""
@@ -129,13 +146,11 @@ CORATING_DEGREES_SQL = f"""
 
 def corating_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's connected component, named by its smallest member."""
-    users = corating.users(_ratings(spark, data_dir))
-    members = components.component_members(users, materialize(_edges(spark, data_dir)))
-    return members.toDF("user_id", "component_id", "component_size")
+    return corating.graph(_ratings(spark, data_dir)).components()
 
 
 CORATING_COMPONENTS_SQL = f"""
-    {_GRAPH_SQL}, {_roots_sql("SELECT 0, id, neighbor FROM arcs")}
+    {_GRAPH_SQL}, {roots_sql("SELECT 0, id, neighbor FROM arcs")}
     SELECT user_id, coalesce(root, user_id) AS component_id,
         count(*) OVER (PARTITION BY coalesce(root, user_id)) AS component_size
     FROM (SELECT DISTINCT user_id FROM rated) LEFT JOIN roots ON id = user_id
@@ -154,7 +169,7 @@ _WITHOUT_EACH_USER_SQL = """
 """
 
 CORATING_BLOCKS_SQL = f"""
-    {_PATHS_SQL}, {_roots_sql(_WITHOUT_EACH_USER_SQL)},
+    {_PATHS_SQL}, {roots_sql(_WITHOUT_EACH_USER_SQL)},
     losses AS (
         SELECT graph AS user_id, count(*) AS n_blocks, (sum(size) - max(size))::BIGINT AS n_cut_off
         FROM (SELECT graph, root, count(*) AS size FROM roots GROUP BY ALL) GROUP BY graph
@@ -182,7 +197,7 @@ def corating_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CORATING_THRESHOLD_SWEEP_SQL = f"""
     {_GRAPH_SQL}, thresholds(graph) AS (VALUES (3), (5), (8), (12), (16)),
-    {_roots_sql("SELECT graph, id, neighbor FROM arcs JOIN thresholds ON n_shared >= graph")}
+    {roots_sql("SELECT graph, id, neighbor FROM arcs JOIN thresholds ON n_shared >= graph")}
     SELECT graph AS min_shared, coalesce(sum(size), 0)::BIGINT AS n_vertices,
         (SELECT count(*) FROM edges WHERE n_shared >= graph) AS n_edges,
         count(size) AS n_components, coalesce(max(size), 0) AS largest_component
@@ -194,24 +209,12 @@ CORATING_THRESHOLD_SWEEP_SQL = f"""
 
 def occupation_modularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether users link within their occupation more than chance would have them."""
-    edges, viewers = materialize(_edges(spark, data_dir)), read_table(spark, data_dir, "viewers")
-    return modularity.with_total(modularity.group_terms(edges, viewers, "occupation"))
-
-
-OCCUPATION_MODULARITY_SQL = f"""
-    {_GRAPH_SQL}, terms AS (
-        SELECT own.occupation, count(DISTINCT id) AS n_members,
-            count(*) FILTER (own.occupation IS NOT DISTINCT FROM other.occupation) // 2
-                AS inner_edges,
-            count(*) AS degree_sum,
-            inner_edges / m - (degree_sum / (2 * m)) ** 2 AS modularity_term
-        FROM (SELECT *, count(*) OVER () // 2 AS m FROM arcs)
-        LEFT JOIN viewers AS own ON own.user_id = id
-        LEFT JOIN viewers AS other ON other.user_id = neighbor
-        GROUP BY own.occupation, m
-    )
-    SELECT *, sum(modularity_term) OVER () AS modularity FROM terms
-"""
+    graph = corating.graph(_ratings(spark, data_dir))
+    viewers = read_table(spark, data_dir, "viewers")
+    return modularity.with_total(modularity.counted_group_terms(graph, viewers, "occupation"))
+
+
+OCCUPATION_MODULARITY_SQL = f"{_GRAPH_SQL}, {group_terms_sql('occupation')}"
 
 
 def shortest_path_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,25 +10,41 @@ from tastemill.jobs.screening import screen_raters
 from tastemill.operators import backtest, corating, evaluation, holdout, similarity
 from tastemill.operators.baskets import rated_pairs
 from tastemill.operators.fans import fit_predictor
-from tastemill.operators.hits import partner_counts
 from tastemill.operators.neighborhood import NeighborhoodModel, Predictor
 from tastemill.plans.stages import fresh_path, materialize
 from tastemill.queries.holdout import SPLIT_SQL, error_summary_sql, panel
 from tastemill.sources.tables import read_table, read_tables, write_table
 
-OVERLAP_SQL = """
-    rated AS (
-        SELECT *, count(*) OVER (PARTITION BY user_id) AS n_movies
-        FROM (SELECT DISTINCT user_id, movie_id FROM panel_ratings)
-        WHERE user_id IS NOT NULL AND movie_id IS NOT NULL
-    ),
-    shared AS (
-        SELECT a.user_id AS user_a, b.user_id AS user_b, count(*) AS n_shared,
-            a.n_movies AS n_movies_a, b.n_movies AS n_movies_b
-        FROM rated AS a JOIN rated AS b ON a.movie_id = b.movie_id AND a.user_id < b.user_id
+
+def overlap_sql(table: str) -> str:
+    """Who `rated` what in a log, and what each two users have `shared`."""
+    return f"""
+        rated AS (
+            SELECT *, count(*) OVER (PARTITION BY user_id) AS n_movies
+            FROM (SELECT DISTINCT user_id, movie_id FROM {table})
+            WHERE user_id IS NOT NULL AND movie_id IS NOT NULL
+        ),
+        shared AS (
+            SELECT a.user_id AS user_a, b.user_id AS user_b, count(*) AS n_shared,
+                a.n_movies AS n_movies_a, b.n_movies AS n_movies_b
+            FROM rated AS a JOIN rated AS b ON a.movie_id = b.movie_id AND a.user_id < b.user_id
+            GROUP BY ALL
+        )
+    """
+
+
+def histogram_sql(table: str) -> str:
+    """The number of pairs of a log's users for every size of overlap."""
+    return f"""
+        WITH {overlap_sql(table)}, users AS (SELECT DISTINCT user_id FROM rated)
+        SELECT coalesce(n_shared, 0) AS n_shared, count(*) AS n_pairs
+        FROM users AS a JOIN users AS b ON a.user_id < b.user_id
+        LEFT JOIN shared ON user_a = a.user_id AND user_b = b.user_id
         GROUP BY ALL
-    )
-"""
+    """
+
+
+OVERLAP_SQL = overlap_sql("panel_ratings")
 
 _PEARSON_SQL = """if(
     min(a.rating) < max(a.rating) AND min(b.rating) < max(b.rating)
@@ -92,18 +108,12 @@ def user_overlap_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return corating.overlap_histogram(read_table(spark, data_dir, "panel_ratings"))
 
 
-USER_OVERLAP_HISTOGRAM_SQL = f"""
-    WITH {OVERLAP_SQL}, users AS (SELECT DISTINCT user_id FROM rated)
-    SELECT coalesce(n_shared, 0) AS n_shared, count(*) AS n_pairs
-    FROM users AS a JOIN users AS b ON a.user_id < b.user_id
-    LEFT JOIN shared ON user_a = a.user_id AND user_b = b.user_id
-    GROUP BY ALL
-"""
+USER_OVERLAP_HISTOGRAM_SQL = histogram_sql("panel_ratings")
 
 
 def user_partner_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """With how many others each user shares no, one, two or more movies, to see who lacks peers."""
-    return partner_counts(materialize(rated_pairs(read_table(spark, data_dir, "panel_ratings"))))
+    return corating.partner_counts(read_table(spark, data_dir, "panel_ratings"))
 
 
 USER_PARTNER_COUNTS_SQL = f"""

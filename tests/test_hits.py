@@ -7,7 +7,8 @@ from itertools import permutations
 
 import pytest
 
-from tastemill.operators import backtest, corating, hits, neighborhood
+from tastemill.operators import backtest, class_graph, corating, hits, neighborhood
+from tastemill.operators.class_graph import ClassGraph
 from tastemill.operators.fans import FanModel, fit_predictor
 from tastemill.operators.neighborhood import NeighborhoodModel
 from tastemill.plans.stages import materialize
@@ -19,25 +20,53 @@ from tests.plans import largest_shuffle
 RATINGS = "user_id long, movie_id long, rating double"
 
 
-def panel(n_users, n_hits, stars=(1.0, 3.3, 4.0, 5.0)):
-    """Each user has most of the hits, whose ids are negative, and a few movies of a circle."""
+def panel(n_users, n_hits, stars=(1.0, 3.3, 4.0, 5.0), reach=0.7):
+    """Each user has many of the hits, whose ids are negative, and a few movies of a circle."""
     generator, rows = random.Random(n_hits), []
     for user in range(n_users):
-        movies = [-hit for hit in range(1, n_hits + 1) if generator.random() < 0.7]
+        movies = [-hit for hit in range(1, n_hits + 1) if generator.random() < reach]
         movies += generator.sample(range(user % (n_users // 20) * 8, 10**6)[:8], user % 5)
         rows += [(user, movie, generator.choice(stars)) for movie in movies]
     return rows
 
 
-@pytest.mark.parametrize(("n_hits", "pairs_per_row"), [(3, 16), (12, 4), (3, 0)])
-def test_partner_counts_whichever_movies_count_as_hits(spark, monkeypatch, n_hits, pairs_per_row):
-    monkeypatch.setattr(hits, "PAIRS_PER_ROW", pairs_per_row)
-    rows = panel(220, n_hits)
-    ratings = materialize(frame(spark, rows, RATINGS))
-    assert len(hits.Hits.of(ratings).movie_ids) >= n_hits
+def overlaps_of(rows):
     movies = brute_force.grouped(row[:2] for row in rows)
-    expected = Counter((a, len(movies[a] & movies[b])) for a, b in permutations(movies, 2))
-    assert_rows(hits.partner_counts(ratings), [(*key, n) for key, n in expected.items()])
+    return {(a, b): len(movies[a] & movies[b]) for a, b in permutations(movies, 2)}
+
+
+@pytest.mark.parametrize("n_hits", [3, 12])
+def test_partner_counts_include_strangers(spark, n_hits):
+    rows = panel(220, n_hits)
+    ratings = frame(spark, rows, RATINGS)
+    assert len(corating.graph(ratings, 1).hits.movie_ids) == n_hits
+    expected = Counter((a, n_shared) for (a, _), n_shared in overlaps_of(rows).items())
+    assert_rows(corating.partner_counts(ratings), [(*key, n) for key, n in expected.items()])
+
+
+@pytest.mark.parametrize(("n_taken", "narrow_hits"), [(2, 16), (9, 16), (9, 4), (63, 5)])
+def test_the_graph_is_the_same_whichever_movies_count_as_hits(
+    spark, monkeypatch, n_taken, narrow_hits
+):
+    monkeypatch.setattr(class_graph, "NARROW_HITS", narrow_hits)
+    rows = panel(120, 9, reach=0.35)
+    pairs = materialize(frame(spark, rows, RATINGS))
+    graph = ClassGraph.of(pairs, 4, hits.Hits.most_rated(pairs, n_taken)).stored()
+    edges = {pair: n_shared for pair, n_shared in overlaps_of(rows).items() if n_shared >= 4}
+
+    # Users of no listed group and those of the null group belong together.
+    groups = [(user, user % 3 or None) for user in range(60)]
+    group = dict(groups).get
+    within = Counter((a, n) for (a, b), n in edges.items() if group(a) == group(b))
+    found = graph.partner_counts(frame(spark, groups, "user_id long, group int"))
+    assert_rows(found, [(*key, n) for key, n in within.items()])
+    assert_rows(graph.edge_counts(), [(n, ends // 2) for n, ends in Counter(edges.values()).items()])
+
+    spanning = graph.spanning_edges([4, 6]).collect()
+    assert all(edges[src, dst] >= n_shared for src, dst, n_shared in spanning)
+    for least in (4, 6):
+        roots = brute_force.roots([pair for pair, n_shared in edges.items() if n_shared >= least])
+        assert brute_force.roots([edge[:2] for edge in spanning if edge.n_shared >= least]) == roots
 
 
 @pytest.mark.parametrize(("n_users", "n_hits"), [(420, 3), (100, 40)])
@@ -64,6 +93,8 @@ def test_the_fans_of_three_hits_are_never_paired(spark, written_plans):
     histogram = materialize(corating.overlap_histogram(ratings))
     assert sum(row.n_pairs for row in histogram.collect()) == n_users * (n_users - 1) // 2
     assert histogram.filter("n_shared = 2").first().n_pairs > 100 * len(rows)
+    [sweep] = materialize(corating.threshold_sweep(ratings, [3])).collect()
+    assert sweep.n_edges == sum(row.n_pairs for row in histogram.filter("n_shared > 2").collect())
 
     stored = neighborhood.stored_ratings(ratings, ratings)
     assert FanModel.of(stored, hits.Hits.of(stored)).acquainted.peers.count() < 3 * len(rows)

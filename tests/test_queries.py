@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tastemill.queries import (
+    audiences,
     averages,
     deliveries,
     factors,
@@ -20,7 +21,7 @@ from tests.comparing import assert_matches_sql
 
 STATEMENTS = {
     query: getattr(module, f"{name.upper()}_SQL")
-    for module in (averages, deliveries, itemsets, holdout, neighbors, graph, points)
+    for module in (audiences, averages, deliveries, itemsets, holdout, neighbors, graph, points)
     for name, query in inspect.getmembers(module, inspect.isfunction)
     if not name.startswith("_") and hasattr(module, f"{name.upper()}_SQL")
 } | {
@@ -40,6 +41,7 @@ WITH_HOT_KEYS_AND_CHUNKS = [
     neighbors.user_overlap_histogram,
     neighbors.holdout_neighbors,
     neighbors.similar_movies,
+    audiences.viewer_links,
 ]
 ON_EMPTY_TABLES = [
     averages.rating_integrity_audit,
@@ -51,6 +53,8 @@ ON_EMPTY_TABLES = [
     neighbors.user_overlap_histogram,
     neighbors.cf_neighborhood_sweep,
     graph.corating_threshold_sweep,
+    audiences.viewer_hit_classes,
+    audiences.viewer_gender_modularity,
     graph.community_profiles,
     points.nearest_specimen,
     streams.stream_nearest_centroid,
