@@ -10,6 +10,10 @@ PLAN_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Rows may be long, so batches for Python workers are bounded in bytes as well as in rows.
     "spark.sql.execution.arrow.maxBytesPerBatch": str(2 << 20),
+}
+
+# The streaming jobs count on these.
+STREAM_SETTINGS = {
     # Streaming state grows with the number of ratings, so it is kept on disk and not in the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -17,10 +21,13 @@ PLAN_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Otherwise every partition of the state reserves megabytes of disk, however little it holds.
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    # An executor's partitions of the state share one budget of memory, instead of having one each.
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
 }
 
 SETTINGS = {
     **PLAN_SETTINGS,
+    **STREAM_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Iterative jobs build many similar plans: keep their generated code, skip call-site capture.
@@ -42,9 +49,18 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     )
 
 
-def tuned(spark: SparkSession) -> SparkSession:
-    """Give a session that was built elsewhere the `PLAN_SETTINGS` that its owner left unset."""
-    for key, value in PLAN_SETTINGS.items():
+def tuned(spark: SparkSession, settings: Mapping[str, str] = PLAN_SETTINGS) -> SparkSession:
+    """Give a session that was built elsewhere those of the settings that its owner left unset."""
+    for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
+
+
+def forked(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like `spark` but for some settings, which leaves the caller's own as they are."""
+    session = spark.newSession()
+    inherited = spark.conf.getAll.items() - session.conf.getAll.items()
+    for key, value in (dict(inherited) | dict(settings)).items():
+        session.conf.set(key, value)
+    return session

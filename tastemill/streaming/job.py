@@ -3,12 +3,22 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tastemill.plans.stages import temporary_stages
+from tastemill.session import STREAM_SETTINGS, forked, tuned
+from tastemill.sources.filesystem import locate
 from tastemill.sources.versioned import VersionedTable
 
+# On a mounted file system, Spark's usual way to write checkpoints starts processes for each rename.
+_MOUNTED_CHECKPOINTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    )
+}
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -31,6 +41,7 @@ class StreamJob:
             with temporary_stages(rows.sparkSession):
                 self.handle_batch(rows, batch_id)
 
+        tuned(self.stream.sparkSession, STREAM_SETTINGS)
         writer = self.stream.writeStream.outputMode("update").foreachBatch(run_batch)
         return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
 
@@ -40,6 +51,17 @@ class StreamJob:
         return self.table.read()
 
 
+def state_session(spark: SparkSession, folder: str, n_partitions: int) -> SparkSession:
+    """A session for one stream, whose state under `folder` is to have so many partitions.
+
+    Each of them is an open database for as long as the stream lives. So there should be far fewer
+    than the shuffles of a large batch have.
+    """
+    session = forked(spark, {"spark.sql.shuffle.partitions": str(n_partitions)})
+    filesystem, _ = locate(spark, folder)
+    return tuned(session, _MOUNTED_CHECKPOINTS if filesystem.getUri().getScheme() == "file" else {})
+
+
 def upsert_aggregates(aggregates: DataFrame, key: Sequence[str], folder: str) -> StreamJob:
     """Upsert the groups of a streaming aggregation that each batch changes.
 
