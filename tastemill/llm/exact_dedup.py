@@ -16,10 +16,10 @@ from pyspark.sql.types import StructType
 
 from tastemill.llm.corpus import unused_name
 from tastemill.plans.skew import summarize
-from tastemill.plans.stages import materialize
+from tastemill.plans.stages import materialize, stage_path
 from tastemill.session import tuned
 from tastemill.sources.versioned import VersionedTable
-from tastemill.streaming.job import StreamJob
+from tastemill.streaming.job import StreamJob, state_session
 
 BATCH_BYTES = 256 << 30
 
@@ -43,7 +43,8 @@ class ExactDeduplicator:
 
     Files may be added at any time, but must then stay as they are. One batch takes about
     `batch_bytes` of them. A deduplicator built again on the same folder resumes, and decides every
-    row exactly once.
+    row exactly once. The first run fixes the number of `state_partitions`, by default at one per
+    core. They hold some 200 bytes for each distinct text.
 
     Texts are equal if their bytes are, and null equals the empty text. Rows are told apart by their
     locators, so repeated rows and rows that share an id are separate documents. A null id ranks
@@ -57,11 +58,14 @@ class ExactDeduplicator:
     folder: str
     batch_bytes: int = BATCH_BYTES
     digest: Callable[[Column], Column] = sha256
+    state_partitions: int | None = None
 
     def job(self) -> StreamJob:
         """The stream, to be started with any trigger."""
         parent, slash, name = self.source.rstrip("/").rpartition("/")
-        reader = tuned(self.spark).readStream.schema(_COLUMNS)
+        n_partitions = self.state_partitions or self.spark.sparkContext.defaultParallelism
+        session = state_session(tuned(self.spark), self.folder, n_partitions)
+        reader = session.readStream.schema(_COLUMNS)
         # A stream refuses a single file, but takes a pattern that matches either it or a folder.
         rows = reader.option("maxBytesPerTrigger", self.batch_bytes).parquet(
             f"{parent}{slash}{{{name}}}"
@@ -109,10 +113,15 @@ class ExactDeduplicator:
         return rows.withColumn(name, _locator(rows)).join(kept, name, "left_semi").drop(name)
 
     def _decide(self, changed: DataFrame, batch_id: int) -> None:
-        """Log a batch's rows, given the entries of the state that they touched."""
-        changed, log = materialize(changed), self._log()
+        """Log a batch's rows, given the entries of the state that they touched.
+
+        The joins run in the caller's session. That of a stateful stream would not split hot keys.
+        """
+        location, log = stage_path(self.spark), self._log()
+        materialize(changed, location)
         if batch_id in log.versions():
             return
+        changed = self.spark.read.schema(changed.schema).parquet(location)
         original = F.struct("claim.doc_id", "claim.locator").alias("original")
         arrivals = self._identified(self._files(changed.select("file").dropna()))
         rows = materialize(arrivals.join(changed.select("digest", "n_seen", original), "digest"))
@@ -152,7 +161,7 @@ class ExactDeduplicator:
         return rows.join(F.broadcast(bitmap), is_marked, "left_semi").join(wanted, "locator")
 
     def _files(self, names: DataFrame) -> DataFrame:
-        rows = names.sparkSession.read.schema(_COLUMNS).parquet(self.source)
+        rows = self.spark.read.schema(_COLUMNS).parquet(self.source)
         return rows.filter(F.col("_metadata.file_path").isin([row.file for row in names.collect()]))
 
     def _identified(self, rows: DataFrame) -> DataFrame:

@@ -78,6 +78,17 @@ def test_the_state_is_on_disk_and_holds_a_locator_but_no_text(spark, deduplicato
     assert (5, *locator) in spark.read.parquet(deduplicator.source).select(*origin).collect()
 
 
+def test_the_state_has_partitions_of_its_own(spark, deduplicator):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    for delivery, asked_for in zip(DELIVERIES, [3, 5]):
+        deliver(deduplicator, delivery)
+        query = replace(deduplicator, state_partitions=asked_for).job().start(availableNow=True)
+        query.awaitTermination()
+        assert query.lastProgress.stateOperators[0].numShufflePartitions == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert_groups(deduplicator, DELIVERIES[0] + DELIVERIES[1])
+
+
 @pytest.mark.parametrize("after_commit", [False, True])
 def test_an_interrupted_batch_counts_once(deduplicator, monkeypatch, after_commit):
     commit = VersionedTable.commit
