@@ -11,8 +11,6 @@ before that stretch is read off running sums, and only the stretch itself is ran
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import add
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
@@ -32,6 +30,7 @@ _LEVEL = [*_QUESTION, "ranked_weight"]
 _ANSWER = [*PAIR, "pct"]
 # What raters add to a neighbourhood: places, non-zero weights, weighted deviations, and weights.
 _SUMS = ["places", "voices", "pull", "mass"]
+_TERMS = ["n_shared", "sum_a", "sum_b", "squares_a", "squares_b", "product"]
 
 
 def fit_predictor(train: DataFrame, only_for: DataFrame) -> Predictor:
@@ -49,7 +48,6 @@ class FanModel(Predictor):
     `class_mean` that it replaces.
     """
 
-    hits: Hits
     fans: DataFrame
     acquainted: NeighborhoodModel
 
@@ -65,26 +63,25 @@ class FanModel(Predictor):
         met = similarity.shared_sums(ratings.filter(~hits.is_hit()), *PAIR, 1, "served")
         for side in "ab":
             met = met.join(profiles.toDF(f"member_{side}", side), f"member_{side}", "left")
-        on_hits = _shared_hits(hits, F.col("a"), F.col("b"))
-        met = met.filter(F.col("n_shared") + on_hits["n_shared"] > 1)
-        met = met.withColumns({f"hit_{name}": total for name, total in on_hits.items()})
-        on_hits = {name: F.col(f"hit_{name}") for name in on_hits}
-        on_all = {name: F.col(name) + total for name, total in on_hits.items()}
+        met = met.filter((F.col("n_shared") > 1) | (F.array_size(_shared_hits("a", "b")) > 0))
+        on_all = F.struct(*((F.col(name) + F.col("on_hits")[name]).alias(name) for name in _TERMS))
+        met = met.withColumn("on_hits", _summed(_shared_hits("a", "b"))).withColumn("on_all", on_all)
+        met = _with_weight(_with_weight(met, "weight", "on_all"), "class_weight", "on_hits")
         ways = [
             F.struct(
                 F.col(f"member_{own}").alias("user_id"),
                 F.col(f"member_{other}").alias("neighbor_id"),
-                _mean(on_all, other).alias("neighbor_mean"),
-                _mean(on_hits, other).alias("class_mean"),
+                _mean("on_all", other).alias("neighbor_mean"),
+                _mean("on_hits", other).alias("class_mean"),
             )
             for own, other in ("ab", "ba")
         ]
-        met = met.withColumns({"weight": _weight(on_all), "class_weight": _weight(on_hits)})
-        peers = met.select(F.inline(F.array(*ways)), "weight", "class_weight")
-        peers = materialize(peers.withColumn("ranked_weight", denoised("weight")))
+        weights = "weight", "class_weight", "ranked_weight"
+        met = met.withColumn("ranked_weight", denoised("weight"))
+        peers = materialize(met.select(F.inline(F.array(*ways)), *weights))
         ratings = ratings.drop("served")
         acquainted = NeighborhoodModel(ratings, peers.filter("weight != 0 OR class_weight != 0"))
-        return cls(ratings, hits, materialize(fans), acquainted)
+        return cls(ratings, materialize(fans), acquainted)
 
     def shifts(self, pairs: DataFrame, pcts: Sequence[int]) -> DataFrame:
         known = materialize(self.acquainted.rating_peers(pairs, max(pcts)))
@@ -126,14 +123,13 @@ class FanModel(Predictor):
         groups = raters.groupBy(*group, "theirs").agg(
             F.count("*").alias("n_members"), F.avg("neighbor_rating").alias("neighbor_rating")
         )
-        sums = _shared_hits(self.hits, F.col("profile"), F.col("theirs"))
-        columns = {name: F.col(name) for name in sums}
+        weights = salted_join(questions, groups, ["movie_id"])
+        weights = weights.withColumn("on_hits", _summed(_shared_hits("profile", "theirs")))
         weights = materialize(
-            salted_join(questions, groups, ["movie_id"])
-            .withColumns(sums)
-            .withColumns({"weight": _weight(columns), "neighbor_mean": _mean(columns, "b")})
+            _with_weight(weights, "weight", "on_hits")
+            .withColumn("neighbor_mean", _mean("on_hits", "b"))
             .withColumn("ranked_weight", denoised("weight"))
-            .drop("profile", "theirs", *sums)
+            .drop("profile", "theirs", "on_hits")
         )
 
         added = (F.sum(term * F.col("n_members")).alias(f"own_{n}") for n, term in _terms().items())
@@ -189,22 +185,26 @@ def _terms(weight: str = "weight", mean: str = "neighbor_mean") -> dict[str, Col
     return dict(zip(_SUMS, [F.lit(1), (F.col(weight) != 0).cast("int"), pull, F.abs(weight)]))
 
 
-def _shared_hits(hits: Hits, a: Column, b: Column) -> dict[str, Column]:
-    """The sums behind a correlation, over the hits that two profiles have both rated."""
-    by_hit = [
-        {
-            name: F.when(a[hit].isNotNull() & b[hit].isNotNull(), term).otherwise(0)
-            for name, term in {"n_shared": F.lit(1), **similarity.terms(a[hit], b[hit])}.items()
-        }
-        for hit in range(len(hits.movie_ids))
-    ]
-    return {name: reduce(add, (terms[name] for terms in by_hit)) for name in by_hit[0]}
+def _shared_hits(a: str, b: str) -> Column:
+    """Both ratings of each hit that two profiles have rated."""
+    return F.array_compact(F.zip_with(a, b, lambda x, y: F.when((x + y).isNotNull(), F.array(x, y))))
 
 
-def _weight(sums: dict[str, Column]) -> Column:
-    weight = similarity.pearson(sums)
-    return F.when(denoised(weight) != 0, weight).otherwise(0.0)
+def _summed(shared: Column) -> Column:
+    """The sums behind a correlation. A loop keeps the generated code small enough to be compiled."""
 
+    def add(sums: Column, both: Column) -> Column:
+        terms = {"n_shared": F.lit(1), **similarity.terms(both[0], both[1])}
+        return F.struct(*((sums[name] + terms[name]).alias(name) for name in _TERMS))
 
-def _mean(sums: dict[str, Column], side: str) -> Column:
-    return sums[f"sum_{side}"] / F.greatest(sums["n_shared"], F.lit(1))
+    zeros = F.struct(*(F.lit(0.0).alias(name) for name in _TERMS))
+    return F.coalesce(F.aggregate(shared, zeros, add), zeros)
+
+
+def _with_weight(rows: DataFrame, name: str, sums: str) -> DataFrame:
+    rows = rows.withColumn(name, similarity.pearson({term: F.col(sums)[term] for term in _TERMS}))
+    return rows.withColumn(name, F.when(denoised(name) != 0, F.col(name)).otherwise(0.0))
+
+
+def _mean(sums: str, side: str) -> Column:
+    return F.col(sums)[f"sum_{side}"] / F.greatest(F.col(sums).n_shared, F.lit(1))
