@@ -1,7 +1,7 @@
 """The numpy routines against the definitions, on many small inputs that are full of ties."""
 
 from collections import Counter
-from itertools import chain
+from itertools import chain, takewhile
 
 import numpy as np
 import pytest
@@ -70,6 +70,29 @@ def test_linkage(vectors):
     assert rows_of(found) == brute_force.linkage(vectors)[0]
 
 
+def merges_in(history, n_points, stop=b"\xff"):
+    made = sorted(node for node in history if node[4] is not None and node[6] and node[0] < stop)
+    numbers = {x[0]: x[5] for x in history} | {x[0]: n for n, x in enumerate(made, n_points)}
+    return [(numbers[x[6]], numbers[x[7]], numbers[x[0]], x[3], x[8]) for x in made]
+
+
+@pytest.mark.parametrize("seed", range(60))
+def test_islands_that_do_not_touch_hold_the_next_merges(seed):
+    random, decimals = np.random.default_rng(seed), [None, 9][seed % 2]
+    points = random.integers(0, random.choice([3, 12, 1000]), (120, 1 + seed % 10)) / 10
+    clusters = np.arange(120), np.ones(120, int), points
+    truth = rows_of(linkage.all_merges(decimals, *clusters))
+    horizon, islands, before = truth[random.integers(10, 70)][-1], np.arange(120), None
+    while not np.array_equal(islands, before):
+        nodes = rows_of(linkage.island_merges(decimals, horizon, islands, *clusters))
+        owners, centroids = (np.array([node[column] for node in nodes]) for column in (0, 5))
+        a, b = np.nonzero(np.linalg.norm(centroids[:, None] - centroids, axis=2) < horizon + 1e-8)
+        [(touching, united)] = graphs.components(owners[a], owners[b])
+        islands, before = united[touching.searchsorted(islands)], islands
+    found = merges_in([node[1:] for node in nodes], 120)
+    assert found == [merge[1:] for merge in takewhile(lambda merge: merge[-1] <= horizon, truth)]
+
+
 @pytest.mark.parametrize("seed", range(60))
 def test_the_merges_that_cells_agree_on_are_the_next_ones(seed):
     """Even with borders so narrow that the cells often disagree."""
@@ -85,10 +108,8 @@ def test_the_merges_that_cells_agree_on_are_the_next_ones(seed):
         region = (column[rows[hosts == cell]] for column in clusters)
         nodes += rows_of(linkage.regional_merges(cells, decimals, 0, cell, horizon, *region))
 
-    votes = Counter((node[0], node[2], node[3]) for node in nodes if node[2])
+    votes = Counter((name, digest, needed) for digest, needed, name, *_ in nodes if digest)
     stop = min((name for (name, _, needed), n in votes.items() if n != needed), default=b"\xff")
-    made = sorted(node for node in nodes if node[6] is not None and node[0] < stop)
-    numbers = {node[0]: node[7] for node in nodes} | {x[0]: n for n, x in enumerate(made, 150)}
-    found = [(numbers[x[8]], numbers[x[9]], numbers[x[0]], x[5], x[10]) for x in made]
+    found = merges_in([node[2:] for node in nodes], 150, stop)
     assert found == [merge[1:] for merge in truth[: len(found)]]
     assert stop != b"\xff" or len(found) == 149 or truth[len(found)][-1] > horizon
