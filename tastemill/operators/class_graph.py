@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.numbers import quotient
-from tastemill.operators.components import component_members
+from tastemill.operators.components import arcs, component_members
 from tastemill.operators.hits import PAIRS_PER_ROW, Hits
 from tastemill.operators.overlap import overlaps
 from tastemill.plans.skew import summarize
@@ -178,7 +178,7 @@ class ClassGraph:
             .select("*", F.posexplode(factors[F.col("size")]).alias("n_shared", "factor"))
             .selectExpr(*_CELL, "n_shared", "factor * n AS n_users")
         )
-        wide = self.class_edges.selectExpr("stack(2, src, dst, dst, src) (class, other)", "n_shared")
+        wide = arcs(self.class_edges, ["n_shared"]).toDF("n_shared", "class", "other")
         wide = wide.join(cells.withColumnRenamed("class", "other"), "other").drop("other")
         classmates = cells.join(self.classes.select("class", "is_wide"), "class").selectExpr(
             *_CELL, "bit_count(class) AS n_shared", "if(is_wide, n_users, 0) - 1 AS n_users"

@@ -65,8 +65,9 @@ class FanModel(Predictor):
             met = met.join(profiles.toDF(f"member_{side}", side), f"member_{side}", "left")
         met = met.filter((F.col("n_shared") > 1) | (F.array_size(_shared_hits("a", "b")) > 0))
         on_all = F.struct(*((F.col(name) + F.col("on_hits")[name]).alias(name) for name in _TERMS))
-        met = met.withColumn("on_hits", _summed(_shared_hits("a", "b"))).withColumn("on_all", on_all)
-        met = _with_weight(_with_weight(met, "weight", "on_all"), "class_weight", "on_hits")
+        met = met.withColumn("on_hits", _summed(_shared_hits("a", "b")))
+        met = _with_weight(met.withColumn("on_all", on_all), "weight", "on_all")
+        met = _with_weight(met, "class_weight", "on_hits")
         ways = [
             F.struct(
                 F.col(f"member_{own}").alias("user_id"),
@@ -187,11 +188,12 @@ def _terms(weight: str = "weight", mean: str = "neighbor_mean") -> dict[str, Col
 
 def _shared_hits(a: str, b: str) -> Column:
     """Both ratings of each hit that two profiles have rated."""
-    return F.array_compact(F.zip_with(a, b, lambda x, y: F.when((x + y).isNotNull(), F.array(x, y))))
+    both = F.zip_with(a, b, lambda x, y: F.when((x + y).isNotNull(), F.array(x, y)))
+    return F.array_compact(both)
 
 
 def _summed(shared: Column) -> Column:
-    """The sums behind a correlation. A loop keeps the generated code small enough to be compiled."""
+    """The sums behind a correlation. Unrolled, they are more code than the JVM will compile."""
 
     def add(sums: Column, both: Column) -> Column:
         terms = {"n_shared": F.lit(1), **similarity.terms(both[0], both[1])}

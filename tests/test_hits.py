@@ -60,7 +60,7 @@ def test_the_graph_is_the_same_whichever_movies_count_as_hits(
     within = Counter((a, n) for (a, b), n in edges.items() if group(a) == group(b))
     found = graph.partner_counts(frame(spark, groups, "user_id long, group int"))
     assert_rows(found, [(*key, n) for key, n in within.items()])
-    assert_rows(graph.edge_counts(), [(n, ends // 2) for n, ends in Counter(edges.values()).items()])
+    assert_rows(graph.edge_counts(), Counter(n for (a, b), n in edges.items() if a < b).items())
 
     spanning = graph.spanning_edges([4, 6]).collect()
     assert all(edges[src, dst] >= n_shared for src, dst, n_shared in spanning)

@@ -197,7 +197,7 @@ def test_hit_rates_pool_all_users(spark):
 def test_degrees_and_the_threshold_sweep(spark):
     held = {1: [1, 2, 3], 2: [1, 2, 3, 4, 5], 3: [4, 5], 4: [6, 7, 7], 5: [6, 7], 6: [1]}
     ratings = frame(spark, [(u, m) for u, movies in held.items() for m in movies], PAIRS)
-    degrees = corating.degrees(corating.users(ratings), corating.edges(ratings, min_shared=2))
+    degrees = corating.graph(ratings, min_shared=2).degrees()
     assert_rows(degrees, [(1, 1), (2, 2), (3, 1), (4, 1), (5, 1), (6, 0)])
     expected = [(2, 5, 3, 2, 3), (3, 2, 1, 1, 2), (4, 0, 0, 0, 0)]
     assert_rows(corating.threshold_sweep(ratings, [2, 3, 4]), expected)
@@ -217,7 +217,7 @@ def test_the_closest_pair_is_the_first_among_equals(spark):
     rows = [(5, 1, [0, 0]), (9, 1, [3, 4]), (7, 1, [6, 8]), (1, 2, [0, 0]), (2, None, [0, 0])]
     rows += [(point, 3, [1, 1]) for point in (13, 12, 11)]
     located = frame(spark, rows, "point_id long, batch_id long, features array<double>")
-    assert_rows(nearest.closest_pairs(located, 2), [(1, 3, 5, 9, 5.0), (3, 3, 11, 12, 0.0)])
+    assert_rows(nearest.closest_pairs(located), [(1, 3, 5, 9, 5.0), (3, 3, 11, 12, 0.0)])
 
 
 def test_cosines_to_the_centroid_leave_incomplete_vectors_out(spark):
