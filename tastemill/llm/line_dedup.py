@@ -18,6 +18,7 @@ from tastemill.llm import texts
 from tastemill.llm.corpus import document_key, store, unused_name, whole_text
 from tastemill.llm.line_links import line_components
 from tastemill.llm.minhash import LineSimilarity
+from tastemill.llm.post import Post
 from tastemill.plans.skew import summarize, task_count
 
 # A list of lines is broadcast up to this many entries of under 64 bytes, and shuffled beyond.
@@ -95,21 +96,25 @@ def _shared_buckets(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """
     n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_shards = max(4 * task_count(docs.sparkSession), math.ceil(n_bytes / _SHARD_TEXT_BYTES))
-    entries = docs.select(whole_text().alias("text")).mapInArrow(
-        partial(_pack_entries, similarity=similarity, n_shards=n_shards),
-        "shard bigint, entries binary",
-    )
-    found = entries.groupBy("shard").applyInArrow(_keep_shared, "bucket bigint, id bigint")
-    return found.distinct()
+    post = Post.to(2 * n_shards, buckets=np.int64, ids=np.int64)
+    send = partial(_send_entries, similarity=similarity, post=post, n_shards=n_shards)
+    entries = docs.select(whole_text().alias("text")).mapInArrow(send, post.parcel)
+
+    def keep_shared(parcels: pa.Table) -> pa.Table:
+        buckets, ids = post.open(parcels)
+        kept = _shared(buckets, ids) if parcels["route"][0].as_py() < n_shards else slice(None)
+        return pa.table({"bucket": buckets[kept], "id": ids[kept]})
+
+    return post.deliver(entries).applyInArrow(keep_shared, "bucket bigint, id bigint").distinct()
 
 
-def _pack_entries(
-    batches: Iterator[pa.RecordBatch], similarity: LineSimilarity, n_shards: int
+def _send_entries(
+    batches: Iterator[pa.RecordBatch], similarity: LineSimilarity, post: Post, n_shards: int
 ) -> Iterator[pa.RecordBatch]:
     """A batch sends one entry per bucket to that bucket's shard, so no shard runs hot.
 
-    Entries that it has itself seen to share a bucket need no further proof. They go to negative
-    shards, salted by line.
+    Entries that it has itself seen to share a bucket need no further proof. They go to as many
+    further shards, salted by line.
     """
     for batch in texts.gathered(batches, _BATCH_BYTES):
         lines = pc.split_pattern(batch, "\n").flatten()
@@ -126,20 +131,15 @@ def _pack_entries(
         runs = texts.run_offsets(entries[:, 0])
         heads, shared = entries[runs[:-1]], entries[np.repeat(np.diff(runs) > 1, np.diff(runs))]
         shared = np.concatenate([shared, np.column_stack([ids, ids])[counts > 1]])
-        shards = np.concatenate([heads[:, 0] % n_shards, ~(shared[:, 1] % n_shards)])
-        order = np.argsort(shards)
-        runs = texts.run_offsets(shards[order])
-        packed = texts.pack(np.concatenate([heads, shared]).take(order, axis=0).ravel(), 2 * runs)
-        yield pa.record_batch({"shard": shards[order[runs[:-1]]], "entries": packed})
+        shards = np.concatenate([heads[:, 0] % n_shards, n_shards + shared[:, 1] % n_shards])
+        yield post.send(shards, *np.concatenate([heads, shared]).T)
 
 
-def _keep_shared(shard: pa.Table) -> pa.Table:
-    buckets, ids = texts.unpack(shard["entries"].combine_chunks(), np.int64)[0].reshape(-1, 2).T
+def _shared(buckets: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """The entries whose bucket holds different lines, or is that of a line seen again."""
     order = np.argsort(buckets)
-    if shard["shard"][0].as_py() >= 0:
-        sizes = np.diff(texts.run_offsets(buckets[order]))
-        order, sizes = order[np.repeat(sizes > 1, sizes)], sizes[sizes > 1]
-        starts = texts.offsets_of(sizes)[:-1]
-        low, high = (ufunc.reduceat(ids[order], starts) for ufunc in (np.minimum, np.maximum))
-        order = order[np.repeat(low != high, sizes) | (buckets[order] == ids[order])]
-    return pa.table({"bucket": buckets[order], "id": ids[order]})
+    sizes = np.diff(texts.run_offsets(buckets[order]))
+    order, sizes = order[np.repeat(sizes > 1, sizes)], sizes[sizes > 1]
+    starts = texts.offsets_of(sizes)[:-1]
+    low, high = (ufunc.reduceat(ids[order], starts) for ufunc in (np.minimum, np.maximum))
+    return order[np.repeat(low != high, sizes) | (buckets[order] == ids[order])]

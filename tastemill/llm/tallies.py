@@ -5,7 +5,6 @@ more than `FAN_OUT` parcels at once. If there are more buckets than that, a parc
 of buckets, where it is summed with others and divided again. So parcels stay full at any scale.
 """
 
-import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -20,6 +19,7 @@ from pyspark.sql import functions as F
 from tastemill.functions.numbers import quotient
 from tastemill.llm import texts
 from tastemill.llm.corpus import store
+from tastemill.llm.post import leg_spans
 from tastemill.plans.stages import materialize, union_all
 
 FAN_OUT = 1024
@@ -63,7 +63,7 @@ class Routing:
 
     def send(self, tally: Tally) -> pa.RecordBatch:
         """The `PARCEL` rows of a tally."""
-        return _parcels(tally, self._spans()[0])
+        return _parcels(tally, leg_spans(self.n_buckets, self.fan_out)[0])
 
     def totals(self, parcels: DataFrame, min_count: int) -> DataFrame:
         """The `key` and total `count` of the keys that reach `min_count`.
@@ -71,7 +71,7 @@ class Routing:
         Parcels with several legs ahead are stored, and go on in waves. So the disk holds them once,
         and not once per leg.
         """
-        spans, totals = self._spans(), []
+        spans, totals = leg_spans(self.n_buckets, self.fan_out), []
         if len(spans) == 1:
             return _frequent(parcels, min_count)
         parcels = materialize(parcels, bulky=True)
@@ -82,12 +82,6 @@ class Routing:
             totals.append(store(_frequent(travelling, min_count)))
         return union_all(totals)
 
-    def _spans(self) -> list[int]:
-        """The number of buckets that a parcel is meant for, on each of the fewest even legs."""
-        n_legs = max(1, math.ceil(math.log(self.n_buckets, self.fan_out)))
-        step = math.ceil(self.n_buckets ** (1 / n_legs))
-        return [step**leg for leg in reversed(range(n_legs))]
-
 
 def _frequent(parcels: DataFrame, min_count: int) -> DataFrame:
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tastemill.llm import line_dedup, line_links
+from tastemill.llm import line_dedup, line_links, post
 from tastemill.llm.minhash import LineSimilarity
 from tests.llm import corpora
 from tests.llm.corpora import by_id, documents, edited, prose
@@ -41,6 +41,7 @@ def test_matches_brute_force_on_families_around_the_threshold(spark, monkeypatch
         monkeypatch.setattr(line_links, "CROWDED_LINES", crowded_lines)
         monkeypatch.setattr(line_links, "BLOCK_LINES", 5)
         monkeypatch.setattr(line_dedup, "BROADCAST_LINES", 0)
+        monkeypatch.setattr(post, "FAN_OUT", 5)
     generator = random.Random(2)
     lines = [prose(generator, generator.randint(1, 60)) for _ in range(150)] + ["", " "] * 10
     for size in (2, 3, 5, 20, 120):
