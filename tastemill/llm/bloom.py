@@ -3,7 +3,8 @@
 A count is rounded down to a level on a logarithmic scale, and a key is inserted once for every
 level up to its own. Reading probes level after level until one is absent, so a count is never
 underestimated by more than its rounding, and each level too many is another false positive.
-The bits of a probe lie in two 64-bit blocks, so that it takes at most two memory accesses.
+A probe is two patterns of bits in one line of eight 64-bit blocks, so that it takes one memory
+access however large the filter is (Putze, Sanders and Singler, 2007).
 """
 
 import math
@@ -12,20 +13,25 @@ import numpy as np
 
 from tastemill.llm.texts import scramble
 
-# Together these give about three false positives in a thousand probes.
-_BITS_PER_ENTRY, _BLOCKS_PER_PROBE, _BITS_PER_BLOCK = 14, 2, 5
+# This gives about three false positives in a thousand probes.
+BITS_PER_ENTRY = 14
+
+_LINE_BLOCKS = 8
+# 4096 patterns, each of five different bits that are drawn by their hashes.
+_DRAWN_BITS = scramble(np.arange(4096 * 64, dtype=np.uint64)).reshape(-1, 64).argsort()[:, :5]
+_PATTERNS = (1 << _DRAWN_BITS.astype(np.uint64)).sum(axis=1)
 
 
 class LogFrequencyScale:
     """Writes and reads filters whose levels start at the counts 1, 2, ... and grow by `base`."""
 
-    def __init__(self, base: float) -> None:
+    def __init__(self, base: float, bits_per_entry: int = BITS_PER_ENTRY) -> None:
         if base < 1.2:
             raise ValueError("base must be at least 1.2, so that a level fits into a byte")
         floors = [0, 1]
         while floors[-1] < 2**60:
             floors.append(math.ceil(floors[-1] * base))
-        self._floors = np.array(floors, float)
+        self._floors, self._bits_per_entry = np.array(floors, float), bits_per_entry
 
     def count_at(self, levels: np.ndarray) -> np.ndarray:
         """The middle of the counts that each level stands for."""
@@ -34,11 +40,12 @@ class LogFrequencyScale:
     def build(self, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """The blocks of a filter that is sized for just these keys."""
         levels = np.searchsorted(self._floors, counts, side="right") - 1
-        blocks = np.zeros(levels.sum() * _BITS_PER_ENTRY // 64 + 1, np.uint64)
+        n_lines = levels.sum() * self._bits_per_entry // (64 * _LINE_BLOCKS) + 1
+        blocks = np.zeros(n_lines * _LINE_BLOCKS, np.uint64)
         for level in range(1, levels.max(initial=0) + 1):
             keys, levels = keys[levels >= level], levels[levels >= level]
-            for salt in _salts(level):
-                np.bitwise_or.at(blocks, *_bits(keys, salt, len(blocks)))
+            for places, patterns in _probes(keys, level, 0, len(blocks)):
+                np.bitwise_or.at(blocks, places, patterns)
         return blocks
 
     def read(
@@ -48,23 +55,23 @@ class LogFrequencyScale:
         levels = np.zeros(len(keys), np.uint8)
         present = np.flatnonzero(sizes)
         for level in range(1, len(self._floors) - 1):
-            for salt in _salts(level):
-                places, masks = _bits(keys[present], salt, sizes[present])
-                present = present[blocks[starts[present] + places] & masks == masks]
+            probes = _probes(keys[present], level, starts[present], sizes[present])
+            first, second = (patterns & ~blocks.take(places) for places, patterns in probes)
+            present = present[np.flatnonzero(first | second == 0)]
             if not len(present):
                 break
             levels[present] = level
         return levels
 
 
-def _salts(level: int) -> range:
-    return range(level * _BLOCKS_PER_PROBE, (level + 1) * _BLOCKS_PER_PROBE)
-
-
-def _bits(keys: np.ndarray, salt: int, n_blocks: int | np.ndarray) -> tuple[np.ndarray, ...]:
-    """A block for each key, and the bits that the key sets there."""
-    hashes = scramble(keys + np.uint64(salt * 0x9E3779B97F4A7C15 % 2**64))
-    masks = np.zeros_like(hashes)
-    for bit in range(_BITS_PER_BLOCK):
-        masks |= np.uint64(1) << (hashes >> 6 * bit & 63)
-    return (hashes >> 33).view(np.int64) * n_blocks >> 31, masks
+def _probes(
+    keys: np.ndarray, level: int, starts: int | np.ndarray, sizes: int | np.ndarray
+) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For either half of each key's line, a block there and the bits that the key sets in it."""
+    hashes = scramble(keys + np.uint64(level * 0x9E3779B97F4A7C15 % 2**64))
+    lines = starts + ((hashes >> 33).view(np.int64) * sizes >> 31 & -_LINE_BLOCKS)
+    low = hashes.view(np.int64)
+    return [
+        (lines + (low & 3), _PATTERNS.take(low >> 4 & 4095)),
+        (lines + (low >> 2 & 3 | 4), _PATTERNS.take(low >> 16 & 4095)),
+    ]
