@@ -10,7 +10,6 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.llm import texts
-from tastemill.llm.bloom import LogFrequencyScale
+from tastemill.llm.bloom import BITS_PER_ENTRY, LogFrequencyScale
 from tastemill.llm.corpus import per_text, store, whole_text
-from tastemill.plans.skew import spread
+from tastemill.llm.post import Post
+from tastemill.plans.stages import materialize
 
 BROADCAST_BYTES = 256 << 20
 
-_BATCH_BYTES, _SHARD_TEXT_BYTES, _MIN_SHARDS = 8 << 20, 16 << 20, 256
+_BATCH_BYTES, _BUNDLE_BYTES, _SHARD_TEXT_BYTES, _MIN_SHARDS = 8 << 20, 2 << 20, 16 << 20, 256
 _ARRAYS = {"blocks": np.uint64, "words": np.uint64, "counts": np.int64}
 _ANSWER = np.dtype([("level", np.uint8), ("count", np.int64)])
 # The key of the end token, which is also the context of a text's first word. Words have odd keys,
@@ -51,22 +51,25 @@ class NgramModel:
     n_bytes: int
 
     @classmethod
-    def fit(cls, docs: DataFrame, order: int = 2, base: float = 1.5) -> "NgramModel":
+    def fit(
+        cls, docs: DataFrame, order: int = 2, base: float = 1.5, bits: int = BITS_PER_ENTRY
+    ) -> "NgramModel":
         """Count the n-grams up to `order` in all texts, and quantize the counts in steps of `base`.
 
-        A null text is empty and gives just its end token. Repeated rows count each time.
+        The filter spends so many `bits` on each step of a count. A null text is empty and gives
+        just its end token. Repeated rows count each time.
         """
         if order < 1:
             raise ValueError("order must be at least 1")
-        scale = LogFrequencyScale(base)
+        scale = LogFrequencyScale(base, bits)
         n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         n_shards = max(_MIN_SHARDS, math.ceil(n_bytes * order / _SHARD_TEXT_BYTES))
-        tallies = docs.select(whole_text().alias("text")).mapInArrow(
-            partial(_tally, order=order, n_shards=n_shards),
-            "shard bigint, keys binary, counts binary",
-        )
+        post = Post.to(n_shards, keys=np.uint64, counts=np.uint32)
+        tally = partial(_tally, order=order, post=post, n_shards=n_shards)
+        tallies = docs.select(whole_text().alias("text")).mapInArrow(tally, post.parcel)
         returns = "shard bigint, n_tokens bigint, blocks binary, words binary, counts binary"
-        shards = store(tallies.groupBy("shard").applyInArrow(lambda t: _build(t, scale), returns))
+        by_shard = post.deliver(tallies)
+        shards = store(by_shard.applyInArrow(lambda parcels: _build(parcels, post, scale), returns))
         sizes = {name: F.sum(F.octet_length(name)) for name in _ARRAYS}
         totals = shards.agg(F.sum("n_tokens"), sizes["words"] / 8, sum(sizes.values())).first()
         return cls(shards, n_shards, order, scale, *(int(total or 0) for total in totals))
@@ -111,23 +114,76 @@ class NgramModel:
         return offsets[0], *arrays
 
     def _score_at_shards(self, docs: DataFrame, scorer: Callable) -> DataFrame:
-        """Each bundle of texts asks once for each of its n-grams, so common ones are not hot."""
+        """Each bundle of texts asks once for each of its n-grams, so common ones are not hot.
+
+        If far more text is scored than was learned from, copies of a shard share its questions.
+        """
         rows = docs.select("doc_id", whole_text().alias("text"))
         bundles = rows.mapInArrow(_bundle, f"docs array<{rows.schema.simpleString()}>")
-        bundles = store(bundles.withColumn("bundle", F.monotonically_increasing_id()))
-        questions = bundles.mapInArrow(
-            partial(_ask, order=self.order, n_shards=self.n_shards),
-            "shard bigint, bundle bigint, keys binary",
+        bundles = bundles.withColumn("bundle", F.xxhash64(F.monotonically_increasing_id()))
+        bundles = materialize(bundles, bulky=True)
+        n_bundles = max(bundles.count(), 1)
+        load = n_bundles * _BUNDLE_BYTES * self.order / (self.n_shards * _SHARD_TEXT_BYTES)
+        probing = _Probing(self.order, self.scale, self.n_shards, max(round(load), 1), n_bundles)
+
+        last_copy = F.col("shard") + (probing.n_copies - 1) * self.n_shards
+        copy = F.explode(F.sequence("shard", last_copy, F.lit(self.n_shards)))
+        shards = self.shards.withColumn("copy", copy).groupBy("copy")
+        questions = probing.asking.deliver(bundles.mapInArrow(probing.ask, probing.asking.parcel))
+        replies = shards.cogroup(questions).applyInArrow(
+            lambda shard, asked: probing.reply(shard, asked), probing.answering.parcel
         )
-        meeting = self.shards.drop("n_tokens").unionByName(questions, allowMissingColumns=True)
-        meeting = spread(meeting, ["shard"]).sortWithinPartitions("shard", "bundle")
-        replies = meeting.mapInArrow(
-            partial(_reply, scale=self.scale), "shard bigint, bundle bigint, answers binary"
-        )
-        in_key_order = F.sort_array(F.collect_list(F.struct("shard", "answers"))).answers
-        answers = store(replies).groupBy("bundle").agg(in_key_order.alias("answers"))
+        askers = bundles.withColumn("address", F.pmod("bundle", F.lit(n_bundles)))
+        answered = askers.groupBy("address").cogroup(probing.answering.deliver(store(replies)))
         returns = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, {_SCORES}"
-        return bundles.join(answers, "bundle").mapInArrow(partial(_unbundle, scorer), returns)
+        return answered.applyInArrow(lambda own, told: probing.score(scorer, own, told), returns)
+
+
+@dataclass(frozen=True)
+class _Probing:
+    """How bundles of texts put their n-grams to the copies of a model's shards, and get answers."""
+
+    order: int
+    scale: LogFrequencyScale
+    n_shards: int
+    n_copies: int
+    n_bundles: int
+
+    @property
+    def asking(self) -> Post:
+        return Post.to(self.n_copies * self.n_shards, keys=np.uint64, bundles=np.int64)
+
+    @property
+    def answering(self) -> Post:
+        return Post.to(self.n_bundles, bundles=np.int64, shards=np.uint32, answers=_ANSWER)
+
+    def ask(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for bundle, docs in zip(batch["bundle"].to_pylist(), batch["docs"]):
+                keys = texts.distinct(_ngrams(docs.values.field("text"), self.order)[0].ravel())
+                copies = bundle % self.n_copies * self.n_shards + _shard_of(keys, self.n_shards)
+                yield self.asking.send(copies, keys, np.full(len(keys), bundle))
+
+    def reply(self, shard: pa.Table, questions: pa.Table) -> pa.Table:
+        """A shard that holds no n-gram has no row, and answers with zeros."""
+        keys, bundles = self.asking.open(questions)
+        arrays = [texts.unpack(shard[name].combine_chunks(), t)[0] for name, t in _ARRAYS.items()]
+        distinct, places = np.unique(keys, return_inverse=True)
+        starts = np.zeros(len(distinct), np.int64)
+        answers = _answer(distinct, self.scale, starts, starts + len(arrays[0]), *arrays)[places]
+        shards = _shard_of(keys, self.n_shards)
+        return pa.table(self.answering.send(bundles % self.n_bundles, bundles, shards, answers))
+
+    def score(self, scorer: Callable, bundles: pa.Table, replies: pa.Table) -> pa.Table:
+        """Sorted by shard, a bundle's answers are in the order of its keys."""
+        askers, shards, answers = self.answering.open(replies)
+        order, scored = np.argsort(shards, kind="stable"), []
+        for bundle, docs in zip(bundles["bundle"].to_pylist(), bundles["docs"]):
+            own = answers[order[askers[order] == bundle]]
+            doc_ids, batch = docs.values.flatten()
+            scores = pa.RecordBatch.from_struct_array(scorer(lambda _, own=own: own, batch))
+            scored.append(scores.add_column(0, "doc_id", doc_ids))
+        return pa.Table.from_batches(scored)
 
 
 def _ngrams(batch: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -147,27 +203,19 @@ def _shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
     return (keys >> 33).view(np.int64) * n_shards >> 31
 
 
-def _by_shard(keys: np.ndarray, n_shards: int, **columns: np.ndarray) -> dict:
-    shards = _shard_of(keys, n_shards)
-    runs = texts.run_offsets(shards)
-    packed = {name: texts.pack(items, runs) for name, items in {"keys": keys, **columns}.items()}
-    return {"shard": shards[runs[:-1]], **packed}
-
-
 def _tally(
-    batches: Iterator[pa.RecordBatch], order: int, n_shards: int
+    batches: Iterator[pa.RecordBatch], order: int, post: Post, n_shards: int
 ) -> Iterator[pa.RecordBatch]:
     for batch in texts.gathered(batches, _BATCH_BYTES):
         parts = (batch[rows] for rows in texts.text_slices(batch))
         keys = np.sort(np.concatenate([_ngrams(part, order)[0].ravel() for part in parts]))
         runs = texts.run_offsets(keys)
-        counts = np.diff(runs).astype(np.uint32)
-        yield pa.record_batch(_by_shard(keys[runs[:-1]], n_shards, counts=counts))
+        keys = keys[runs[:-1]]
+        yield post.send(_shard_of(keys, n_shards), keys, np.diff(runs))
 
 
-def _build(tallies: pa.Table, scale: LogFrequencyScale) -> pa.Table:
-    keys, _ = texts.unpack(tallies["keys"].combine_chunks(), np.uint64)
-    counts, _ = texts.unpack(tallies["counts"].combine_chunks(), np.uint32)
+def _build(tallies: pa.Table, post: Post, scale: LogFrequencyScale) -> pa.Table:
+    keys, counts = post.open(tallies)
     ascending = np.argsort(keys)
     keys = keys[ascending]
     runs = texts.run_offsets(keys)
@@ -175,7 +223,7 @@ def _build(tallies: pa.Table, scale: LogFrequencyScale) -> pa.Table:
     is_word = keys & 1 == 1
     arrays = scale.build(keys, counts), keys[is_word], counts[is_word]
     blobs = {name: [array.tobytes()] for name, array in zip(_ARRAYS, arrays)}
-    return pa.table({"shard": tallies["shard"][:1], "n_tokens": [counts[is_word].sum()], **blobs})
+    return pa.table({"shard": tallies["route"][:1], "n_tokens": [counts[is_word].sum()], **blobs})
 
 
 def _answer(
@@ -228,39 +276,5 @@ def _score(
 
 def _bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ends = [rows.stop for rows in texts.text_slices(batch["text"])]
+        ends = [rows.stop for rows in texts.text_slices(batch["text"], _BUNDLE_BYTES)]
         yield pa.record_batch({"docs": texts.lists(batch.to_struct_array(), np.array([0, *ends]))})
-
-
-def _ask(batches: Iterator[pa.RecordBatch], order: int, n_shards: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for bundle, docs in zip(batch["bundle"], batch["docs"]):
-            keys, _ = _ngrams(docs.values.field("text"), order)
-            asked = pa.record_batch(_by_shard(texts.distinct(keys.ravel()), n_shards))
-            yield asked.add_column(1, "bundle", pa.repeat(bundle, len(asked)))
-
-
-def _reply(batches: Iterator[pa.RecordBatch], scale: LogFrequencyScale) -> Iterator[pa.RecordBatch]:
-    """Rows arrive shard by shard: the shard itself, unless it is empty, then the questions."""
-    loaded = None
-    for batch in batches:
-        shards = np.asarray(batch["shard"])
-        for start, end in pairwise(texts.run_offsets(shards)):
-            if shards[start] != loaded:
-                loaded = shards[start]
-                blobs = (batch[name][start].as_py() or b"" for name in _ARRAYS)
-                arrays = list(map(np.frombuffer, blobs, _ARRAYS.values()))
-            asked = batch.select(["shard", "bundle", "keys"])[start:end].drop_null()
-            keys, offsets = texts.unpack(asked["keys"], np.uint64)
-            starts = np.zeros(len(keys), np.int64)
-            answers = _answer(keys, scale, starts, starts + len(arrays[0]), *arrays)
-            yield asked.set_column(2, "answers", texts.pack(answers, offsets))
-
-
-def _unbundle(scorer: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for docs, replies in zip(batch["docs"], batch["answers"]):
-            doc_ids, bundled = docs.values.flatten()
-            answers, _ = texts.unpack(replies.values, _ANSWER)
-            scores = pa.RecordBatch.from_struct_array(scorer(lambda _: answers, bundled))
-            yield scores.add_column(0, "doc_id", doc_ids)

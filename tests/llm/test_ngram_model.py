@@ -8,9 +8,9 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
-from tastemill.llm import ngram_model, queries
+from tastemill.llm import ngram_model, post, queries
 from tastemill.llm.bloom import LogFrequencyScale
-from tastemill.llm.corpus import read_documents
+from tastemill.llm.corpus import fold, read_documents
 from tastemill.llm.ngram_model import NgramModel
 from tests.comparing import assert_rows
 from tests.llm import corpora
@@ -59,12 +59,16 @@ def test_query_matches_exact_counting(spark, medium_dir):
         return (seen + 1000 * lower) / (chances + 1000)
 
     found = by_id(queries.language_model_scores(spark, medium_dir))
+    # With this many bits the filter makes no error, so that scores can be compared exactly.
+    table = read_documents(spark, medium_dir)
+    flawless = by_id(NgramModel.fit(table.filter(fold(7) != 2), bits=1024).score(table))
     for doc in docs:
         row, text = found[doc.doc_id], tokens(doc.text)
         n_known = sum(token in singles for token in text)
         assert row[1:5] == (doc.doc_id in held_out, len(text), n_known, n_tokens)
         assert row.base_score == pytest.approx(sum(math.log10(unigram(t)) for t in text), rel=1e-9)
         exact = sum(math.log10(bigram(*pair)) for pair in pairwise([END, *text]))
+        assert flawless[doc.doc_id].score == pytest.approx(exact, rel=1e-9)
         # The filter errs per distinct n-gram, so a text that repeats itself repeats the error.
         repetition = len(text) / len(set(pairwise([END, *text])))
         assert row.score == pytest.approx(exact, abs=3 * repetition + 0.01 * len(text))
@@ -94,3 +98,13 @@ def test_probing_the_shards_equals_broadcasting_on_odd_rows(spark, monkeypatch,
     monkeypatch.setattr(ngram_model, "BROADCAST_BYTES", -1)
     assert_rows(model.score(docs), broadcast)
     assert model.score(documents(spark, [])).collect() == []
+
+
+def test_relays_and_copies_of_shards_change_no_score(spark, monkeypatch):
+    generator = random.Random(11)
+    docs = documents(spark, [corpora.prose(generator, 50) for _ in range(300)]).repartition(40)
+    monkeypatch.setattr(ngram_model, "_MIN_SHARDS", 5)
+    expected = NgramModel.fit(docs).score(docs).collect()
+    monkeypatch.setattr(ngram_model, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(post, "FAN_OUT", 4)
+    assert_rows(NgramModel.fit(docs).score(docs), expected)
