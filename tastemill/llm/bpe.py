@@ -46,7 +46,8 @@ class BytePairCodec:
 
         There are no special tokens; their spellings are ordinary text. A null or empty text has no
         tokens. Of equally ranked pairs the leftmost is merged first. Rows map one to one, and
-        columns of the added names are replaced.
+        columns of the added names are replaced. An empty table stays empty. A task needs up to a
+        hundred times a text's size in memory.
         """
         returns = "token_ids array<int>, token_ends array<int>"
         return with_fields(docs, per_text(self._encoder.encode, returns, "text"))

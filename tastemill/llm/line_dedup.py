@@ -33,7 +33,8 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
     Lines are parted by line feeds. The line that stays is the first by `doc_id`, null first, and
     then by position. Blank lines always stay, a null text stays null, and a text that loses all its
     lines becomes empty. Rows equal in id and text count as one document and get the same result.
-    Other columns pass through, but an earlier `n_removed_lines` is replaced.
+    Other columns pass through, but an earlier `n_removed_lines` is replaced. An empty table stays
+    empty. A task needs up to a hundred times a text's size in memory.
     """
     key = unused_name(docs)
     numbers = f"{key}numbers"

@@ -82,7 +82,8 @@ class NgramModel:
         uses only the filter: each order is smoothed towards the next lower one, which weighs as
         much as `prior` occurrences of the context (MacKay and Peto, 1995).
 
-        A null or blank text is one end token. A model that saw nothing gives every text 0.
+        A null or blank text is one end token. A model that saw nothing gives every text 0. A task
+        needs up to a hundred times a text's size in memory.
         """
         if prior <= 0:
             raise ValueError("prior must be positive")

@@ -47,6 +47,7 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
 
     Occurrences may overlap. A value just at a limit passes. A null or blank text measures zero and
     fails for too few words. Rows map one to one, and columns of the added names are replaced.
+    An empty table stays empty. A task needs up to a hundred times a text's size in memory.
     """
     measure = partial(_measure, min_repeat=rules.min_repeat_words)
     n_words = F.col("n_words")

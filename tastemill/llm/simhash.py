@@ -51,7 +51,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
 
     Documents link if their fingerprints differ in at most `max_bits` bits, and `component_id` is
     the smallest id that can be reached. Texts without words link like any others. Repeated rows are
-    all returned. A null id never names a component, unless the component has no other.
+    all returned. A null id never names a component, unless the component has no other. An empty
+    table gives no rows. A task needs up to a hundred times a text's size in memory.
     """
     members = _members(docs, shingle_words, max_bits)
     names = summarize(members, ["root"], component_id=F.min("document.doc_id"))
