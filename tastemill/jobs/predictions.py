@@ -31,13 +31,14 @@ def predict_with_factors(
     regularization: float = factorization.REGULARIZATION,
     iterations: int = factorization.ITERATIONS,
     score_all: bool = False,
+    positive_start: bool = False,
 ) -> DataFrame:
     """Hold the test pairs out, fit a matrix factorization, and write its predictions for them."""
     error_report = error_report or _beside(output)
     protect_inputs(spark, [ratings, pairs], [output, error_report, save_model])
     train, targets = _split(spark, ratings, pairs)
     matrix = RatingMatrix.of(train)
-    model = matrix.factorize(rank, regularization, iterations)
+    model = matrix.factorize(rank, regularization, iterations, positive_start=positive_start)
     if save_model:
         model.save(save_model)
     return _publish(model.predict(targets, matrix.train, score_all), output, error_report)

@@ -273,6 +273,13 @@ def test_the_comparison_covers_the_baselines_pairs(spark, rough_dir, baseline):
     assert pooled("als_rmse") < baseline.mse
 
 
+def test_a_positive_start_predicts_better(spark, rough_dir, train, model):
+    targets = holdout.targets(*panel(spark, rough_dir))
+    aligned = RatingMatrix.of(train).factorize(positive_start=True)
+    usual, better = (evaluation.error_summary(m.predict(targets, train)) for m in (model, aligned))
+    assert better.first().rmse < usual.first().rmse
+
+
 def test_taste_segments_hold_like_minded_users_under_their_majority_gender(spark, rough_dir, model):
     tastes = {u: v / (np.linalg.norm(v) or 1) for u, v in vectors(model, "user").items()}
     rows = factors.viewer_taste_clusters(spark, rough_dir).collect()
