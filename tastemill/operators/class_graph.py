@@ -22,7 +22,7 @@ from tastemill.functions.numbers import quotient
 from tastemill.operators.components import arcs, component_members
 from tastemill.operators.hits import PAIRS_PER_ROW, Hits
 from tastemill.operators.overlap import overlaps
-from tastemill.plans.skew import summarize
+from tastemill.plans.skew import spread, summarize
 from tastemill.plans.stages import materialize, union_all
 from tastemill.plans.tasks import side_by_side
 
@@ -210,7 +210,7 @@ def _subsets(classes: DataFrame, min_shared: int) -> DataFrame:
         F.array(F.lit(0).cast("bigint")),
         lambda found, bit: F.concat(found, F.transform(found, lambda subset: subset + bit)),
     )
-    held = classes.select("class", F.explode(subsets).alias("subset"))
+    held = spread(classes, ["class"]).select("class", F.explode(subsets).alias("subset"))
     return held.filter(F.bit_count("subset") >= min_shared)
 
 

@@ -302,3 +302,13 @@ def test_point_files_are_clustered_as_one_table(run, tmp_path):
     )
     with pytest.raises(ValueError, match="number of clusters"):
         run("table-clusters", "@missing", 0, "@unused")
+
+
+def test_links_and_blocks_are_stored_as_tables(spark, run, tmp_path):
+    movies = {1: [1, 2], 2: [1, 2, 3, 4], 3: [3, 4], 4: [1, 9]}
+    ratings = ["user,movie", *(f"{user},{movie}" for user in movies for movie in movies[user])]
+    for job in ("links", "blocks"):
+        run(job, ratings, f"@{job}", "--min-shared", 2)
+    links, blocks = (spark.read.parquet(str(tmp_path / job)) for job in ("links", "blocks"))
+    assert_rows(links, [(1, 1, 1, 3), (2, 2, 1, 3), (3, 1, 1, 3), (4, 0, 4, 1)])
+    assert_rows(blocks.select("user_id", "n_cut_off"), [(1, 0), (2, 1), (2, 1), (3, 0)])
