@@ -20,7 +20,7 @@ from tastemill.llm.corpus import whole_text
 from tastemill.llm.fm_index import BidirectionalIndex
 from tastemill.llm.language import UNDETERMINED
 from tastemill.llm.tallies import FAN_OUT, PARCEL, Routing, Tally
-from tastemill.plans.ordering import top_per_group
+from tastemill.plans.ordering import numbered, top_per_group
 from tastemill.plans.skew import summarize, task_count
 
 # The characters that end a piece of text, and those that only part its words.
@@ -111,8 +111,10 @@ def best_collocations(scored: DataFrame, count: int, nested_pct: int = 50) -> Da
     order = [F.desc("score"), F.desc("count"), "phrase"]
     heat = F.pmod(F.xxhash64("phrase"), F.lit(task_count(scored.sparkSession)))
     heats = scored.filter(~nested).withColumn("heat", heat)
-    finalists = top_per_group(heats, ["lang", "heat"], order, count).drop("heat")
-    return top_per_group(finalists, ["lang"], order, count).withColumnRenamed("place", "rank")
+    finalists = top_per_group(heats, ["lang", "heat"], order, count).drop("heat", "place")
+    # A language has `count` finalists for every task, so even these are ranked in parallel.
+    ranked = numbered(finalists, "rank", order, ["lang"])
+    return ranked.filter(F.col("rank") < count).withColumn("rank", F.col("rank") + 1)
 
 
 def _joined(words: Column, first: Column | int, n_words: Column | None = None) -> Column:
