@@ -105,7 +105,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's log10 probability, by a model that never saw the held-out seventh."""
+    """Every document's log10 probability, by a model that never saw the held-out seventh.
+
+    A probability mostly tells a text's length. The `gain` per token over single words does not, and
+    is high for the texts whose wording the model has seen before.
+    """
     held_out = fold(7) == 2
     docs = read_documents(spark, data_dir)
     model = NgramModel.fit(docs.filter(~held_out))
@@ -117,6 +121,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(model.n_tokens).cast("bigint").alias("train_tokens"),
         "base_score",
         "score",
+        F.expr("(score - base_score) / n_tokens AS gain"),
     )
 
 
@@ -128,7 +133,7 @@ def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = store(collocations.count_phrases(read_documents(spark, data_dir)))
     return collocations.best_collocations(collocations.score_phrases(counts), 2000).selectExpr(
         "lang",
-        "bigint(rank) AS rank",
+        "rank",
         "phrase",
         "count AS a",
         "head_count AS l",
