@@ -85,19 +85,22 @@ def betweenness(
     yield src, dst, _credits(a, b, weights, sources)
 
 
-def split(src: np.ndarray, dst: np.ndarray) -> Iterator[tuple]:
-    """Remove the most central edges until the graph falls apart.
+def thin(n_done: int, n_allowed: int, src: np.ndarray, dst: np.ndarray) -> Iterator[tuple]:
+    """Remove the most central edges until the graph falls apart, but at most `n_allowed` times.
 
-    Yields `(vertex, smallest vertex of its piece, number of removals)` columns.
+    Yields `(removals so far, whether it fell apart, vertex, vertex)` columns. These pair each
+    vertex with the smallest of its piece if it did, and are the remaining edges if not.
     """
     ids, a, b = _renumber(src, dst)
-    n_removals = 0
-    while not (roots := _roots(a, b, len(ids))).any():
+    for n_removals in range(n_done + 1, n_done + n_allowed + 1):
         tenths = np.floor(np.round(_credits(a, b, np.ones(len(ids)), np.arange(len(ids))) * 10, 6))
         stays = tenths < tenths.max()
         a, b = a[stays], b[stays]
-        n_removals += 1
-    yield ids, ids[roots], np.full(len(ids), n_removals)
+        roots = _roots(a, b, len(ids))
+        if roots.any():
+            a, b = np.arange(len(ids)), roots
+            break
+    yield np.full(len(a), n_removals), np.full(len(a), roots.any()), ids[a], ids[b]
 
 
 def growth(

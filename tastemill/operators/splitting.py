@@ -1,8 +1,9 @@
 """Splitting each component once, rescoring after every removal (Girvan and Newman, 2002)."""
 
+from collections.abc import Iterator
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.numbers import cut_to_tenths
@@ -16,17 +17,21 @@ from tastemill.plans.tasks import per_group
 # Up to this many vertices times edges, one task rescores a component faster than Spark can share
 # the work out.
 TASK_VISITS = 300_000_000
+# After so many visits a task stores its component, so that a lost executor costs no more than that.
+PASS_VISITS = 3_000_000_000
 
 
-def split_components(graph: DataFrame, task_visits: int = TASK_VISITS) -> DataFrame:
+def split_components(
+    graph: DataFrame, task_visits: int = TASK_VISITS, pass_visits: int = PASS_VISITS
+) -> DataFrame:
     """`user_id, component_id, community_id`, and the component's number of removals, `n_rounds`.
 
     One removal takes out all edges with the component's highest one-decimal score. `graph` is as
     `components.by_component` stores it.
     """
-    fits = F.col("n_vertices").cast("double") * F.col("n_edges") <= task_visits
-    returns = "id bigint, root bigint, n_removals bigint"
-    pieces = [per_group(graph.filter(fits), ["component"], kernel.split, ["src", "dst"], returns)]
+    n_visits = F.col("n_vertices").cast("double") * F.col("n_edges")
+    fits = n_visits <= task_visits
+    pieces = list(_split_in_tasks(graph.filter(fits), F.ceil(pass_visits / n_visits)))
 
     whole = graph.filter(~fits)
     for n_removals in count(1):
@@ -51,6 +56,25 @@ def split_components(graph: DataFrame, task_visits: int = TASK_VISITS) -> DataFr
     return result.toDF("user_id", "component_id", "community_id", "n_rounds")
 
 
+def _split_in_tasks(graph: DataFrame, n_allowed: Column) -> Iterator[DataFrame]:
+    """Per pass, the members of the components that fell apart within `n_allowed` more removals."""
+    whole = graph.withColumns({"n_done": F.lit(0), "n_allowed": n_allowed})
+    while True:
+        thinned = materialize(
+            per_group(
+                whole,
+                ["component", "n_done", "n_allowed"],
+                kernel.thin,
+                ["n_done", "n_allowed", "src", "dst"],
+                "n_removals bigint, is_apart boolean, src bigint, dst bigint",
+            )
+        )
+        yield thinned.filter("is_apart").selectExpr("component", "src id", "dst root", "n_removals")
+        whole = thinned.filter("NOT is_apart").withColumn("n_done", F.col("n_removals"))
+        if whole.isEmpty():
+            return
+
+
 def _remove_most_central(graph: DataFrame) -> DataFrame:
     scored = edge_betweenness(graph).withColumn("score", cut_to_tenths(F.col("betweenness")))
     scored = materialize(scored)

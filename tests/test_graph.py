@@ -156,10 +156,11 @@ def test_splitting_rescores_after_each_removal(graph, edges):
     assert_rows(splitting.split_components(graph), brute_force.split(edges))
 
 
-def test_large_components_are_split_by_the_cluster_each_in_its_own_time(spark):
+@pytest.mark.parametrize("limit", [{"task_visits": 10}, {"pass_visits": 1}, {"pass_visits": 200}])
+def test_costly_components_are_split_in_steps_each_in_its_own_time(spark, limit):
     cliques = [*combinations(range(10, 14), 2), *combinations(range(20, 25), 2)]
     edges = [*cliques, (10, 20), (10, 21), (11, 22), *BRIDGED_TRIANGLES, (30, 31)]
     expected = brute_force.split(edges)
     assert len({row[3] for row in expected}) > 1
     graph = components.by_component(frame(spark, edges, SCHEMA))
-    assert_rows(splitting.split_components(graph, task_visits=10), expected)
+    assert_rows(splitting.split_components(graph, **limit), expected)

@@ -42,7 +42,13 @@ def test_split(edges):
     roots = brute_force.roots(edges)
     connected = [edge for edge in edges if roots[edge[0]] == roots[edges[0][0]]]
     expected = [(vertex, piece, n) for vertex, _, piece, n in brute_force.split(connected)]
-    assert rows_of(graphs.split(*np.array(connected).T)) == sorted(expected)
+    at_once = rows_of(graphs.thin(0, len(connected), *np.array(connected).T))
+    assert [(vertex, root, n) for n, _, vertex, root in at_once] == sorted(expected)
+
+    stepwise = [(0, False, *edge) for edge in connected]
+    while not stepwise[0][1]:
+        stepwise = rows_of(graphs.thin(stepwise[0][0], 1, *np.array(stepwise).T[2:]))
+    assert stepwise == at_once
 
 
 def test_path_counts_go_beyond_64_bits_and_64_sources():
