@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tastemill.functions.numbers import denoised
 from tastemill.functions.ratings import PAIR
 from tastemill.operators import neighborhood, similarity
+from tastemill.operators.hit_profiles import TERMS, HitProfiles, sums_over_hits
 from tastemill.operators.hits import Hits
 from tastemill.operators.neighborhood import NeighborhoodModel, Predictor
 from tastemill.plans.ordering import running_sums
@@ -30,7 +31,6 @@ _LEVEL = [*_QUESTION, "ranked_weight"]
 _ANSWER = [*PAIR, "pct"]
 # What raters add to a neighbourhood: places, non-zero weights, weighted deviations, and weights.
 _SUMS = ["places", "voices", "pull", "mass"]
-_TERMS = ["n_shared", "sum_a", "sum_b", "squares_a", "squares_b", "product"]
 
 
 def fit_predictor(train: DataFrame, only_for: DataFrame) -> Predictor:
@@ -54,19 +54,8 @@ class FanModel(Predictor):
     @classmethod
     def of(cls, ratings: DataFrame, hits: Hits) -> Self:
         """Learn from a table of `neighborhood.stored_ratings`."""
-        given = (F.max(F.when(ratings.movie_id == hit, ratings.rating)) for hit in hits.movie_ids)
-        profiles = ratings.filter(hits.is_hit()).groupBy("user_id")
-        profiles = materialize(profiles.agg(F.array(*given).alias("profile")))
-        fans = profiles.filter(F.size(F.array_compact("profile")) > 1)
-        fans = fans.join(summarize(fans, ["profile"], **{"class": F.min("user_id")}), "profile")
-
-        met = similarity.shared_sums(ratings.filter(~hits.is_hit()), *PAIR, 1, "served")
-        for side in "ab":
-            met = met.join(profiles.toDF(f"member_{side}", side), f"member_{side}", "left")
-        met = met.filter((F.col("n_shared") > 1) | (F.array_size(_shared_hits("a", "b")) > 0))
-        on_all = F.struct(*((F.col(name) + F.col("on_hits")[name]).alias(name) for name in _TERMS))
-        met = met.withColumn("on_hits", _summed(_shared_hits("a", "b")))
-        met = _with_weight(met.withColumn("on_all", on_all), "weight", "on_all")
+        profiles = HitProfiles.of(ratings, hits)
+        met = _with_weight(profiles.acquaintances(2, "served"), "weight", "on_all")
         met = _with_weight(met, "class_weight", "on_hits")
         ways = [
             F.struct(
@@ -82,7 +71,7 @@ class FanModel(Predictor):
         peers = materialize(met.select(F.inline(F.array(*ways)), *weights))
         ratings = ratings.drop("served")
         acquainted = NeighborhoodModel(ratings, peers.filter("weight != 0 OR class_weight != 0"))
-        return cls(ratings, materialize(fans), acquainted)
+        return cls(ratings, materialize(profiles.fans(2)), acquainted)
 
     def shifts(self, pairs: DataFrame, pcts: Sequence[int]) -> DataFrame:
         known = materialize(self.acquainted.rating_peers(pairs, max(pcts)))
@@ -125,7 +114,7 @@ class FanModel(Predictor):
             F.count("*").alias("n_members"), F.avg("neighbor_rating").alias("neighbor_rating")
         )
         weights = salted_join(questions, groups, ["movie_id"])
-        weights = weights.withColumn("on_hits", _summed(_shared_hits("profile", "theirs")))
+        weights = weights.withColumn("on_hits", sums_over_hits("profile", "theirs"))
         weights = materialize(
             _with_weight(weights, "weight", "on_hits")
             .withColumn("neighbor_mean", _mean("on_hits", "b"))
@@ -186,25 +175,8 @@ def _terms(weight: str = "weight", mean: str = "neighbor_mean") -> dict[str, Col
     return dict(zip(_SUMS, [F.lit(1), (F.col(weight) != 0).cast("int"), pull, F.abs(weight)]))
 
 
-def _shared_hits(a: str, b: str) -> Column:
-    """Both ratings of each hit that two profiles have rated."""
-    both = F.zip_with(a, b, lambda x, y: F.when((x + y).isNotNull(), F.array(x, y)))
-    return F.array_compact(both)
-
-
-def _summed(shared: Column) -> Column:
-    """The sums behind a correlation. Unrolled, they are more code than the JVM will compile."""
-
-    def add(sums: Column, both: Column) -> Column:
-        terms = {"n_shared": F.lit(1), **similarity.terms(both[0], both[1])}
-        return F.struct(*((sums[name] + terms[name]).alias(name) for name in _TERMS))
-
-    zeros = F.struct(*(F.lit(0.0).alias(name) for name in _TERMS))
-    return F.coalesce(F.aggregate(shared, zeros, add), zeros)
-
-
 def _with_weight(rows: DataFrame, name: str, sums: str) -> DataFrame:
-    rows = rows.withColumn(name, similarity.pearson({term: F.col(sums)[term] for term in _TERMS}))
+    rows = rows.withColumn(name, similarity.pearson({term: F.col(sums)[term] for term in TERMS}))
     return rows.withColumn(name, F.when(denoised(name) != 0, F.col(name)).otherwise(0.0))
 
 

@@ -60,7 +60,7 @@ def peers(ratings: DataFrame, involving: str | None = None) -> DataFrame:
     """`user_id, neighbor_id, weight, neighbor_mean` both ways, for the weights that are not 0."""
     weighted = correlations(ratings, "user_id", "movie_id", involving=involving)
     weighted = weighted.filter(denoised("weight") != 0)
-    return _both_ways(weighted, "user_id", "neighbor_id").select(
+    return both_ways(weighted, "user_id", "neighbor_id").select(
         "user_id",
         "neighbor_id",
         "weight",
@@ -93,7 +93,8 @@ def shared_sums(
     )
 
 
-def _both_ways(pairs: DataFrame, own: str, other: str) -> DataFrame:
+def both_ways(pairs: DataFrame, own: str, other: str) -> DataFrame:
+    """Each pair twice, with either member as `own` and the remaining one as `other`."""
     ways = [
         F.struct(F.col(first).alias(own), F.col(second).alias(other))
         for first, second in [("member_a", "member_b"), ("member_b", "member_a")]
@@ -102,6 +103,6 @@ def _both_ways(pairs: DataFrame, own: str, other: str) -> DataFrame:
 
 
 def _nearest(pairs: DataFrame, own: str, other: str, measure: str, count: int) -> DataFrame:
-    ranked = _both_ways(pairs.withColumn("rounded", denoised(measure)), own, other)
+    ranked = both_ways(pairs.withColumn("rounded", denoised(measure)), own, other)
     nearest = top_per_group(ranked, [own], [F.desc("rounded"), other], count)
     return nearest.select(own, "place", other, "n_shared", measure)

@@ -7,7 +7,7 @@ from tastemill.functions.numbers import denoised
 from tastemill.functions.ratings import is_usable
 from tastemill.jobs.predictions import predict_with_neighbors, report_errors
 from tastemill.jobs.screening import screen_raters
-from tastemill.operators import backtest, corating, evaluation, holdout, similarity
+from tastemill.operators import backtest, corating, evaluation, fan_similarity, holdout, similarity
 from tastemill.operators.baskets import rated_pairs
 from tastemill.operators.fans import fit_predictor
 from tastemill.operators.neighborhood import NeighborhoodModel, Predictor
@@ -168,9 +168,21 @@ USER_PEARSON_SIMILARITY_SQL = f"""
 """
 
 
+def user_correlation_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How correlations spread at each size of overlap, to see from which size they mean much."""
+    return fan_similarity.correlation_histogram(_training_ratings(spark, data_dir))
+
+
+USER_CORRELATION_HISTOGRAM_SQL = f"""
+    WITH {_WEIGHTS_SQL}
+    SELECT n_shared, floor(round(weight * 10, 9))::INT AS tenths, count(*) AS n_pairs
+    FROM weights WHERE user_id < neighbor_id AND n_shared >= 2 GROUP BY ALL
+"""
+
+
 def corated_cosine_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's ten nearest users by the cosine over three or more shared movies."""
-    return similarity.cosine_neighbors(_training_ratings(spark, data_dir), count=10, min_shared=3)
+    return fan_similarity.nearest_users(_training_ratings(spark, data_dir), count=10, min_shared=3)
 
 
 CORATED_COSINE_NEIGHBORS_SQL = f"""

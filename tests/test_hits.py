@@ -1,13 +1,15 @@
 """Overlaps and predictions on made-up panels in which several hits share an audience."""
 
+import math
 import random
+import statistics
 from collections import Counter
 from datetime import datetime
 from itertools import permutations
 
 import pytest
 
-from tastemill.operators import backtest, class_graph, corating, hits, neighborhood
+from tastemill.operators import backtest, class_graph, corating, fan_similarity, hits, neighborhood
 from tastemill.operators.class_graph import ClassGraph
 from tastemill.operators.fans import FanModel, fit_predictor
 from tastemill.operators.neighborhood import NeighborhoodModel
@@ -101,6 +103,56 @@ def test_the_fans_of_three_hits_are_never_paired(spark, written_plans):
     assert largest_shuffle(written_plans) < 3 * len(rows)
 
 
+def shared_ratings(rows, min_shared):
+    """Both users' ratings of their common movies, for every ordered pair with enough of them."""
+    given = brute_force.grouped((user, (movie, rating)) for user, movie, rating in rows)
+    given = {user: dict(ratings) for user, ratings in given.items()}
+    for a, b in permutations(given, 2):
+        common = given[a].keys() & given[b].keys()
+        if len(common) >= min_shared:
+            yield a, b, [given[a][movie] for movie in common], [given[b][movie] for movie in common]
+
+
+@pytest.mark.parametrize(
+    ("n_users", "n_hits", "stars", "min_shared"),
+    [(300, 3, (0.0, 2.0, 4.0), 3), (200, 4, (1.0, 3.3, 5.0), 2), (60, 30, (1.0, 3.3, 5.0), 3)],
+)
+def test_classes_of_fans_are_as_alike_as_their_pairs(
+    spark, monkeypatch, n_users, n_hits, stars, min_shared
+):
+    monkeypatch.setattr(hits, "PAIRS_PER_ROW", 0.5)
+    rows = panel(n_users, n_hits, stars) + [(-1, movie, movie % 5 + 0.5) for movie in range(-3, 99)]
+    ratings = materialize(frame(spark, rows, RATINGS))
+    assert len(hits.Hits.of(ratings).movie_ids) == n_hits
+
+    candidates, bins = {}, Counter()
+    for a, b, own, other in shared_ratings(rows, min_shared):
+        product = math.sumprod(own, other)
+        cosine = product and product / (math.hypot(*own) * math.hypot(*other))
+        candidates.setdefault(a, []).append((-round(cosine, 9), b, len(own), cosine))
+        varies = len(set(own)) > 1 and len(set(other)) > 1
+        weight = statistics.correlation(own, other) if varies else 0
+        bins[len(own), math.floor(round(weight * 10, 9))] += a < b
+    nearest = [
+        (user, place, *candidate[1:])
+        for user, found in candidates.items()
+        for place, candidate in enumerate(sorted(found)[:4], start=1)
+    ]
+    assert_rows(fan_similarity.nearest_users(ratings, 4, min_shared), nearest)
+    histogram = fan_similarity.correlation_histogram(ratings, min_shared)
+    assert_rows(histogram, [(*key, n_pairs) for key, n_pairs in bins.items()])
+
+
+def test_fans_are_compared_without_being_paired(spark, written_plans):
+    rows = panel(6000, 3)
+    ratings = materialize(frame(spark, rows, RATINGS))
+    nearest = materialize(fan_similarity.nearest_users(ratings, 3, 2))
+    histogram = materialize(fan_similarity.correlation_histogram(ratings))
+    assert nearest.count() > 3 * 4000
+    assert sum(row.n_pairs for row in histogram.collect()) > 200 * len(rows)
+    assert largest_shuffle(written_plans) < 4 * len(rows)
+
+
 def test_the_backtest_is_the_same_by_running_sums_and_by_classes(spark, monkeypatch):
     times = [datetime(2024, month, 1) for month in (1, 2, 3, 5)]
     rows = [(*row, random.Random(place).choice(times)) for place, row in enumerate(panel(200, 4))]

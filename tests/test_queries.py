@@ -51,6 +51,8 @@ ON_EMPTY_TABLES = [
     holdout.baseline_error_metrics,
     neighbors.contrary_rater_screen,
     neighbors.user_overlap_histogram,
+    neighbors.user_correlation_histogram,
+    neighbors.corated_cosine_neighbors,
     neighbors.cf_neighborhood_sweep,
     graph.corating_threshold_sweep,
     audiences.viewer_hit_classes,
@@ -96,6 +98,7 @@ def test_query_matches_its_statement(comparisons, query, folder):
         points.exact_specimen_clusters,
         factors.blended_predict_holdout,
         graph.corating_blocks,
+        graph.recomputed_betweenness_split,
     ],
 )
 def test_empty_tables_give_no_rows(spark, empty_dir, query):
