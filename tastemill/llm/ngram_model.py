@@ -7,13 +7,15 @@ A larger one stays where it is and the probes travel to its shards. The scores a
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,13 +27,13 @@ from tastemill.plans.stages import materialize
 
 BROADCAST_BYTES = 256 << 20
 
-_BATCH_BYTES, _BUNDLE_BYTES, _SHARD_TEXT_BYTES, _MIN_SHARDS = 8 << 20, 2 << 20, 16 << 20, 256
+_BATCH_BYTES, _BUNDLE_BYTES, _SHARD_TEXT_BYTES, _MIN_SHARDS = 8 << 20, 4 << 20, 16 << 20, 256
 _ARRAYS = {"blocks": np.uint64, "words": np.uint64, "counts": np.int64}
-_ANSWER = np.dtype([("level", np.uint8), ("count", np.int64)])
 # The key of the end token, which is also the context of a text's first word. Words have odd keys,
 # and longer n-grams even ones.
 _END = np.uint64(1)
 _SCORES = "n_tokens bigint, n_known bigint, base_score double, score double"
+_BUNDLE = "turn bigint, vocabulary binary, codes binary, offsets binary"
 
 
 @dataclass(frozen=True)
@@ -93,12 +95,12 @@ class NgramModel:
             return self._score_at_shards(docs, scorer)
         table, scale = docs.sparkSession.sparkContext.broadcast(self._gather()), self.scale
 
-        def look_up(keys: np.ndarray) -> np.ndarray:
+        def look_up(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             offsets, *arrays = table.value
             shard = _shard_of(keys, len(offsets) - 1)
             return _answer(keys, scale, offsets[shard], np.diff(offsets)[shard], *arrays)
 
-        scores = per_text(partial(scorer, look_up), _SCORES, "text")
+        scores = per_text(lambda batch: scorer(look_up, _Tokens.of(batch)), _SCORES, "text")
         return docs.select("doc_id", scores.alias("scores")).select("doc_id", "scores.*")
 
     def _gather(self) -> tuple[np.ndarray, ...]:
@@ -117,15 +119,19 @@ class NgramModel:
     def _score_at_shards(self, docs: DataFrame, scorer: Callable) -> DataFrame:
         """Each bundle of texts asks once for each of its n-grams, so common ones are not hot.
 
-        If far more text is scored than was learned from, copies of a shard share its questions.
+        Texts are split into words once, and only their packed tokens are stored and shuffled. If
+        far more text is scored than was learned from, copies of a shard share its questions.
         """
+        id_type = docs.schema["doc_id"].dataType.simpleString()
         rows = docs.select("doc_id", whole_text().alias("text"))
-        bundles = rows.mapInArrow(_bundle, f"docs array<{rows.schema.simpleString()}>")
-        bundles = bundles.withColumn("bundle", F.xxhash64(F.monotonically_increasing_id()))
-        bundles = materialize(bundles, bulky=True)
-        n_bundles = max(bundles.count(), 1)
+        bundles = rows.mapInArrow(_bundle, f"doc_ids array<{id_type}>, {_BUNDLE}")
+        bundles = materialize(bundles.withColumn("task", F.spark_partition_id()), bulky=True)
+        extent = bundles.agg(F.count("*"), F.max("task") + 1, F.max("turn") + 1)
+        n_bundles, n_tasks, n_turns = extent.fillna(1).first()
+        bundles = bundles.withColumn("bundle", F.col("turn") * n_tasks + F.col("task"))
         load = n_bundles * _BUNDLE_BYTES * self.order / (self.n_shards * _SHARD_TEXT_BYTES)
-        probing = _Probing(self.order, self.scale, self.n_shards, max(round(load), 1), n_bundles)
+        sizes = self.n_tokens, self.n_shards, max(round(load), 1), n_tasks * n_turns
+        probing = _Probing(self.order, self.scale, *sizes)
 
         last_copy = F.col("shard") + (probing.n_copies - 1) * self.n_shards
         copy = F.explode(F.sequence("shard", last_copy, F.lit(self.n_shards)))
@@ -134,9 +140,8 @@ class NgramModel:
         replies = shards.cogroup(questions).applyInArrow(
             lambda shard, asked: probing.reply(shard, asked), probing.answering.parcel
         )
-        askers = bundles.withColumn("address", F.pmod("bundle", F.lit(n_bundles)))
-        answered = askers.groupBy("address").cogroup(probing.answering.deliver(store(replies)))
-        returns = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, {_SCORES}"
+        answered = bundles.groupBy("bundle").cogroup(probing.answering.deliver(store(replies)))
+        returns = f"doc_id {id_type}, {_SCORES}"
         return answered.applyInArrow(lambda own, told: probing.score(scorer, own, told), returns)
 
 
@@ -146,24 +151,27 @@ class _Probing:
 
     order: int
     scale: LogFrequencyScale
+    n_tokens: int
     n_shards: int
     n_copies: int
     n_bundles: int
 
     @property
     def asking(self) -> Post:
-        return Post.to(self.n_copies * self.n_shards, keys=np.uint64, bundles=np.int64)
+        bundles = np.min_scalar_type(self.n_bundles)
+        return Post.to(self.n_copies * self.n_shards, keys=np.uint64, bundles=bundles)
 
     @property
     def answering(self) -> Post:
-        return Post.to(self.n_bundles, bundles=np.int64, shards=np.uint32, answers=_ANSWER)
+        shards, counts = map(np.min_scalar_type, (self.n_shards, self.n_tokens))
+        return Post.to(self.n_bundles, shards=shards, levels=np.uint8, counts=counts)
 
     def ask(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for bundle, docs in zip(batch["bundle"].to_pylist(), batch["docs"]):
-                keys = texts.distinct(_ngrams(docs.values.field("text"), self.order)[0].ravel())
-                copies = bundle % self.n_copies * self.n_shards + _shard_of(keys, self.n_shards)
-                yield self.asking.send(copies, keys, np.full(len(keys), bundle))
+        for bundle in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
+            tokens, number = _Tokens.unpacked(bundle), bundle["bundle"][0].as_py()
+            keys = np.append(texts.distinct(tokens.longer(self.order).ravel()), tokens.vocabulary)
+            copies = number % self.n_copies * self.n_shards + _shard_of(keys, self.n_shards)
+            yield self.asking.send(copies, keys, np.full(len(keys), number))
 
     def reply(self, shard: pa.Table, questions: pa.Table) -> pa.Table:
         """A shard that holds no n-gram has no row, and answers with zeros."""
@@ -171,32 +179,64 @@ class _Probing:
         arrays = [texts.unpack(shard[name].combine_chunks(), t)[0] for name, t in _ARRAYS.items()]
         distinct, places = np.unique(keys, return_inverse=True)
         starts = np.zeros(len(distinct), np.int64)
-        answers = _answer(distinct, self.scale, starts, starts + len(arrays[0]), *arrays)[places]
-        shards = _shard_of(keys, self.n_shards)
-        return pa.table(self.answering.send(bundles % self.n_bundles, bundles, shards, answers))
-
-    def score(self, scorer: Callable, bundles: pa.Table, replies: pa.Table) -> pa.Table:
-        """Sorted by shard, a bundle's answers are in the order of its keys."""
-        askers, shards, answers = self.answering.open(replies)
-        order, scored = np.argsort(shards, kind="stable"), []
-        for bundle, docs in zip(bundles["bundle"].to_pylist(), bundles["docs"]):
-            own = answers[order[askers[order] == bundle]]
-            doc_ids, batch = docs.values.flatten()
-            scores = pa.RecordBatch.from_struct_array(scorer(lambda _, own=own: own, batch))
-            scored.append(scores.add_column(0, "doc_id", doc_ids))
-        return pa.Table.from_batches(scored)
-
-
-def _ngrams(batch: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each order, the key of the n-gram that ends at each token; and the tokens' offsets."""
-    words, offsets = texts.split_words(pc.ascii_lower(batch))
-    keys = [np.insert(texts.word_hashes(words) | 1, offsets[1:], _END)]
-    offsets = offsets + np.arange(len(offsets))
-    for length in range(2, order + 1):
-        contexts = np.roll(keys[-1], 1)
-        contexts[offsets[:-1]] = _END
-        keys.append(texts.scramble(texts.scramble(contexts + length) + keys[0]) << 1)
-    return np.stack(keys), offsets
+        answers = _answer(distinct, self.scale, starts, starts + len(arrays[0]), *arrays)
+        columns = _shard_of(keys, self.n_shards), *(values[places] for values in answers)
+        return pa.table(self.answering.send(bundles.astype(np.int64), *columns))
+
+    def score(self, scorer: Callable, bundle: pa.Table, replies: pa.Table) -> pa.Table:
+        """Sorted by shard, a bundle's answers are in the order of its questions."""
+        shards, *columns = self.answering.open(replies)
+
+        def look_up(keys: np.ndarray) -> list[np.ndarray]:
+            asked = _shard_of(keys, self.n_shards).astype(shards.dtype)
+            places = np.empty(len(keys), np.int64)
+            places[np.argsort(asked, kind="stable")] = np.argsort(shards, kind="stable")
+            return [values[places] for values in columns]
+
+        scores = pa.Table.from_struct_array(scorer(look_up, _Tokens.unpacked(bundle)))
+        return scores.add_column(0, "doc_id", bundle["doc_ids"][0].values)
+
+
+@dataclass(frozen=True)
+class _Tokens:
+    """The tokens of some texts, as `codes` into a `vocabulary` of keys, and the texts' offsets."""
+
+    vocabulary: np.ndarray
+    codes: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def of(cls, batch: pa.Array) -> Self:
+        words, offsets = texts.split_words(pc.ascii_lower(batch))
+        codes, spellings = texts.number(words)
+        vocabulary = np.append(texts.vocabulary_hashes(spellings) | 1, _END)
+        codes = np.insert(codes, offsets[1:], len(spellings))
+        return cls(vocabulary, codes, offsets + np.arange(len(offsets)))
+
+    @classmethod
+    def unpacked(cls, row: pa.RecordBatch | pa.Table) -> Self:
+        vocabulary, codes, offsets = (row[n][0].as_py() for n in ("vocabulary", "codes", "offsets"))
+        codes = np.frombuffer(zstandard.decompress(codes), np.uint8).reshape(4, -1).T.tobytes()
+        return cls(*map(np.frombuffer, (vocabulary, codes, offsets), ("u8", "i4", "i8")))
+
+    def packed(self) -> dict[str, list[bytes]]:
+        """The columns of a single row. The bytes of the codes compress best plane by plane."""
+        planes = self.codes.view(np.uint8).reshape(-1, 4).T.tobytes()
+        return {
+            "vocabulary": [self.vocabulary.tobytes()],
+            "codes": [zstandard.compress(planes, 1)],
+            "offsets": [self.offsets.tobytes()],
+        }
+
+    def longer(self, order: int) -> np.ndarray:
+        """For each order from 2, the key of the n-gram that ends at each token."""
+        shorter = words = self.vocabulary[self.codes]
+        keys = np.empty((order - 1, len(words)), np.uint64)
+        for length, row in enumerate(keys, start=2):
+            contexts = np.roll(shorter, 1)
+            contexts[self.offsets[:-1]] = _END
+            shorter = row[:] = texts.scramble(texts.scramble(contexts + length) + words) << 1
+        return keys
 
 
 def _shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
@@ -208,11 +248,12 @@ def _tally(
     batches: Iterator[pa.RecordBatch], order: int, post: Post, n_shards: int
 ) -> Iterator[pa.RecordBatch]:
     for batch in texts.gathered(batches, _BATCH_BYTES):
-        parts = (batch[rows] for rows in texts.text_slices(batch))
-        keys = np.sort(np.concatenate([_ngrams(part, order)[0].ravel() for part in parts]))
-        runs = texts.run_offsets(keys)
-        keys = keys[runs[:-1]]
-        yield post.send(_shard_of(keys, n_shards), keys, np.diff(runs))
+        tokens = _Tokens.of(batch)
+        longer = np.sort(tokens.longer(order), axis=None)
+        runs = texts.run_offsets(longer)
+        keys = np.append(longer[runs[:-1]], tokens.vocabulary)
+        counts = np.append(np.diff(runs), np.bincount(tokens.codes))
+        yield post.send(_shard_of(keys, n_shards), keys, counts)
 
 
 def _build(tallies: pa.Table, post: Post, scale: LogFrequencyScale) -> pa.Table:
@@ -235,15 +276,15 @@ def _answer(
     blocks: np.ndarray,
     words: np.ndarray,
     counts: np.ndarray,
-) -> np.ndarray:
+) -> tuple[np.ndarray, np.ndarray]:
     """Each key's level in the filter and, for a single token, its exact count."""
-    answers = np.zeros(len(keys), _ANSWER)
-    answers["level"] = scale.read(keys, blocks, starts, sizes)
+    levels, exact = scale.read(keys, blocks, starts, sizes), np.zeros(len(keys), np.int64)
     if len(words):
         asked = np.flatnonzero(keys & 1)
+        asked = asked[np.argsort(keys[asked])]
         at = np.minimum(np.searchsorted(words, keys[asked]), len(words) - 1)
-        answers["count"][asked] = counts[at] * (words[at] == keys[asked])
-    return answers
+        exact[asked] = counts[at] * (words[at] == keys[asked])
+    return levels, exact
 
 
 def _score(
@@ -251,19 +292,18 @@ def _score(
     scale: LogFrequencyScale,
     denominator: int,
     prior: float,
-    look_up: Callable[[np.ndarray], np.ndarray],
-    batch: pa.Array,
+    look_up: Callable[[np.ndarray], Sequence[np.ndarray]],
+    tokens: _Tokens,
 ) -> pa.Array:
-    keys, offsets = _ngrams(batch, order)
-    distinct, places = np.unique(keys, return_inverse=True)
-    answers = look_up(distinct)
-    exact, counts = answers["count"][places[0]], scale.count_at(answers["level"])[places]
-
-    shorter = counts[0]
-    chances = (shorter + 1) / denominator
-    for seen in counts[1:]:
+    distinct, places = np.unique(tokens.longer(order), return_inverse=True)
+    levels, exact = look_up(np.append(distinct, tokens.vocabulary))
+    counts, offsets = scale.count_at(levels), tokens.offsets
+    shorter, exact = (values[len(distinct) :][tokens.codes] for values in (counts, exact))
+
+    n_ends, chances = shorter[-1], (shorter + 1) / denominator
+    for seen in counts[places]:
         contexts = np.roll(shorter, 1)
-        contexts[offsets[:-1]] = counts[0, -1]
+        contexts[offsets[:-1]] = n_ends
         # An n-gram is no more frequent than its parts, which corrects many false positives.
         shorter = np.minimum(seen, np.minimum(contexts, shorter))
         chances = (shorter + prior * chances) / (contexts + prior)
@@ -276,6 +316,19 @@ def _score(
 
 
 def _bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's texts as rows of packed tokens, which are numbered by their `turn`."""
+    parts, turn = [], 0
     for batch in batches:
-        ends = [rows.stop for rows in texts.text_slices(batch["text"], _BUNDLE_BYTES)]
-        yield pa.record_batch({"docs": texts.lists(batch.to_struct_array(), np.array([0, *ends]))})
+        for rows in texts.text_slices(batch["text"]):
+            parts.append(batch[rows])
+            if sum(part.nbytes for part in parts) >= _BUNDLE_BYTES:
+                yield _packed(parts, turn)
+                parts, turn = [], turn + 1
+    if parts:
+        yield _packed(parts, turn)
+
+
+def _packed(parts: list[pa.RecordBatch], turn: int) -> pa.RecordBatch:
+    docs = pa.concat_batches(parts)
+    ids = texts.lists(docs["doc_id"], np.array([0, len(docs)]))
+    return pa.record_batch({"doc_ids": ids, "turn": [turn], **_Tokens.of(docs["text"]).packed()})

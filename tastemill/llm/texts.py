@@ -128,8 +128,13 @@ def number(values: pa.Array) -> tuple[np.ndarray, pa.Array]:
 def word_hashes(words: pa.Array) -> np.ndarray:
     """A 64-bit hash of every word."""
     codes, vocabulary = number(words)
+    return vocabulary_hashes(vocabulary)[codes]
+
+
+def vocabulary_hashes(vocabulary: pa.Array) -> np.ndarray:
+    """The `word_hashes` of words that are known not to repeat."""
     spellings = np.asarray(vocabulary.cast(pa.large_binary()))
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))[codes]
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
 
 
 def spark_hashes(values: Iterable[bytes]) -> np.ndarray:

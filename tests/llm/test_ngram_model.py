@@ -108,3 +108,23 @@ def test_relays_and_copies_of_shards_change_no_score(spark, monkeypatch):
     monkeypatch.setattr(ngram_model, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(post, "FAN_OUT", 4)
     assert_rows(NgramModel.fit(docs).score(docs), expected)
+
+
+def test_probing_stores_packed_tokens_in_place_of_the_texts(spark, monkeypatch):
+    generator, stored = random.Random(12), []
+    words = corpora.prose(generator, 300).split()
+    texts = [" ".join(generator.choices(words, k=4000)) for _ in range(800)]
+    docs = documents(spark, texts).repartition(2)
+    model = NgramModel.fit(docs)
+    expected, materialize = model.score(docs).collect(), ngram_model.materialize
+
+    def recorded(rows, **options):
+        stored.append(materialize(rows, **options))
+        return stored[-1]
+
+    monkeypatch.setattr(ngram_model, "materialize", recorded)
+    monkeypatch.setattr(ngram_model, "BROADCAST_BYTES", -1)
+    assert_rows(model.score(docs), expected)
+    bundles = stored[0].toArrow()
+    assert len(bundles) > 2
+    assert bundles.nbytes < sum(map(len, texts)) / 3
