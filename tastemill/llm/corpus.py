@@ -8,14 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.llm.texts import text_slices
-from tastemill.plans.stages import materialize
+from tastemill.plans.stages import materialize, released_shuffles
 from tastemill.session import tuned
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 WORD = r"[^\x20\x09-\x0D]+"
 
 _TASK_BYTES = 1 << 20
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,10 +97,5 @@ def store(rows: DataFrame, path: str | None = None) -> DataFrame:
 
     Shuffles of a corpus are as large as the corpus, too large to wait for garbage collection.
     """
-    settings = tuned(rows.sparkSession).conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with released_shuffles(tuned(rows.sparkSession)):
         return materialize(rows, path)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
