@@ -2,32 +2,41 @@
 
 Users who rated the same hits form a class, and all of them overlap on the hits with the same other
 users. So those edges are never listed: they are counted from the sizes of the classes, and a star
-stands in for each clique of them. Only users who also share another movie are paired. The work does
-not grow with the hits' audiences, and all results are exact whichever movies are taken for hits.
+stands in for each clique of them. Nor are the users listed who share just one other movie: their
+classes are compared in tiles of its audience, from which only counts and a forest come out. Only
+users who share two other movies are paired. The work does not grow with the hits' audiences, and
+all results are exact whichever movies are taken for hits.
 
 A class is narrow if it has fewer subsets than there are classes. Narrow classes meet on their
 subsets, and only the few wide ones are compared with other classes one by one.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cached_property, partial
+from itertools import pairwise
 from typing import Self
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.numbers import quotient
+from tastemill.kernels import audiences as kernel
 from tastemill.operators.components import arcs, component_members
 from tastemill.operators.hits import PAIRS_PER_ROW, Hits
-from tastemill.operators.overlap import overlaps
-from tastemill.plans.skew import spread, summarize
+from tastemill.operators.overlap import crowded, overlaps
+from tastemill.plans.skew import TILE, spread, summarize, tile_side, tiled
 from tastemill.plans.stages import materialize, union_all
 from tastemill.plans.tasks import side_by_side
 
 # A class of more hits is wide in any case, so that its subsets fit a row and their sums a bigint.
 NARROW_HITS = 16
+# An audience is compared in tiles of two blocks of about this many users.
+TILE_USERS = 2048
+_TASK_ROWS = 500_000
 
 _CELL = ["group", "class"]
 
@@ -41,7 +50,9 @@ class ClassGraph:
         classes: every `class` with its `first_user`, `n_users` and `is_wide`.
         subsets: each `subset` of a narrow `class` that is large enough for an edge.
         class_edges: `src, dst, n_shared` for the linked classes of which one is wide.
-        acquainted: `src, dst, n_shared, n_hits` for the edges that rest on more than hits.
+        acquainted: `src, dst, n_shared, n_hits` for the edges with two or more other movies.
+        others: `user_id, movie_id, class` for the movies that are no hits, if just one of them
+            can complete an edge.
     """
 
     min_shared: int
@@ -51,6 +62,7 @@ class ClassGraph:
     subsets: DataFrame
     class_edges: DataFrame
     acquainted: DataFrame
+    others: DataFrame | None
 
     @classmethod
     def of(cls, pairs: DataFrame, min_shared: int, hits: Hits | None = None) -> Self:
@@ -74,6 +86,7 @@ class ClassGraph:
             _subsets(linked.filter("NOT is_wide"), min_shared),
             _class_edges(linked, min_shared),
             _acquainted(others, min_shared, len(hits.movie_ids)),
+            others if len(hits.movie_ids) + 1 >= min_shared else None,
         )
 
     def stored(self) -> Self:
@@ -99,12 +112,16 @@ class ClassGraph:
         cells = summarize(members, _CELL, n_users=F.count("*"))
         on_hits = members.join(self._partners_on_hits(cells), _CELL)
         # An acquaintance moves from the overlap on the hits alone to the true one.
-        moves = (
-            acquainted.withColumn("user_id", F.explode(F.array("src", "dst")))
-            .groupBy("user_id", "n_hits", "n_shared")
-            .count()
-            .selectExpr("user_id", "stack(2, n_shared, count, n_hits, -count)")
-        )
+        met = acquainted.withColumn("user_id", F.explode(F.array("src", "dst")))
+        met = met.groupBy("user_id", "n_hits", "n_shared").count()
+        if self.others is not None:
+            # The tiles move it up by one for each other movie, which is taken back.
+            back = {"n_shared": F.col("n_hits") + 1, "count": F.expr("count * (n_hits - n_shared)")}
+            met, rated = materialize(met), self.others.withColumn("group", F.lit(0))
+            if groups is not None:
+                rated = self.others.join(members.drop("class"), "user_id")
+            met = union_all([met, met.withColumns(back), self._single_steps(rated)])
+        moves = met.selectExpr("user_id", "stack(2, n_shared, count, n_hits, -count)")
         return (
             on_hits.select("user_id", "n_shared", "n_partners")
             .union(moves)
@@ -140,6 +157,9 @@ class ClassGraph:
         edges = self.acquainted.drop("n_hits")
         for part in (classmates, stars, wide):
             edges = edges.union(part.select("user_id", "first_user", "n_shared"))
+        if self.others is not None:
+            link = partial(kernel.spanning_links, thresholds)
+            edges = edges.union(self._per_tile(self.others, ["movie_id"], link, edges.columns))
         return edges.filter((F.col("src") != F.col("dst")) & (F.col("n_shared") >= min(thresholds)))
 
     def components(self) -> DataFrame:
@@ -162,6 +182,41 @@ class ClassGraph:
             F.zeroifnull("n_links").alias("n_links"),
         )
 
+    def _single_steps(self, rated: DataFrame) -> DataFrame:
+        """How often each user meets, on another movie, one of the `group` who shares `n_hits`."""
+        count = partial(kernel.shared_hit_counts, self.min_shared - 1)
+        counts = self._per_tile(rated, ["group", "movie_id"], count, ["user_id", "n_hits", "count"])
+        by_user = spread(counts, ["user_id"], self._n_tasks).groupBy("user_id", "n_hits")
+        return by_user.agg((F.col("n_hits") + 1).alias("n_shared"), F.sum("count").alias("count"))
+
+    def _per_tile(
+        self, rated: DataFrame, key: Sequence[str], routine: Callable, names: Sequence[str]
+    ) -> DataFrame:
+        """The bigint columns that `routine` yields for each tile's users, classes and sides."""
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for tiles in (batch["tile"] for batch in batches):
+                columns = [np.asarray(field) for field in tiles.values.flatten()]
+                rows = (slice(*ends) for ends in pairwise(tiles.offsets.to_pylist()))
+                if found := [part for at in rows for part in routine(*(c[at] for c in columns))]:
+                    values = [np.concatenate(parts, dtype=np.int64) for parts in zip(*found)]
+                    yield pa.record_batch(values, names=names)
+
+        sizes = materialize(crowded(self.others, ["movie_id"], TILE_USERS))
+        rated, n_users = rated.join(sizes, "movie_id", "left"), F.coalesce("n_rows", F.lit(1))
+        return (
+            tiled(rated, key, "user_id", n_users, TILE_USERS, self._n_tasks)
+            .groupBy(*key, *TILE)
+            .agg(F.collect_list(F.struct("user_id", "class", tile_side("user_id"))).alias("tile"))
+            .filter(F.size("tile") > 1)
+            .select("tile")
+            .mapInArrow(run, ", ".join(f"{name} bigint" for name in names))
+        )
+
+    @cached_property
+    def _n_tasks(self) -> int:
+        return math.ceil(self.others.count() / _TASK_ROWS)
+
     def _partners_on_hits(self, cells: DataFrame) -> DataFrame:
         """For a member of each cell, the `n_partners` in its group who share just `n_shared` hits.
 
@@ -224,7 +279,7 @@ def _class_edges(classes: DataFrame, min_shared: int) -> DataFrame:
 
 def _acquainted(others: DataFrame, min_shared: int, n_hits: int) -> DataFrame:
     common = {"hits": F.bit_count(F.col("value_a").bitwiseAND(F.col("value_b")))}
-    needed = max(1, min_shared - n_hits)
+    needed = max(2, min_shared - n_hits)
     return (
         overlaps(others, "user_id", "movie_id", needed, value="class", sums=common)
         .withColumn("n_hits", quotient(F.col("hits"), F.col("n_shared")))
