@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tastemill.operators import blending, evaluation, holdout, neighborhood, top_scores
 from tastemill.operators.factorization import FactorModel, RatingMatrix
 from tastemill.operators.neighborhood import NeighborhoodModel
+from tastemill.plans.stages import materialize
 from tastemill.queries import factors
 from tastemill.queries.holdout import baseline_error_metrics, panel, user_mean_baseline
 from tastemill.queries.neighbors import cf_quarterly_backtest, neighborhood_predictions
@@ -295,3 +296,20 @@ def test_taste_segments_hold_like_minded_users_under_their_majority_gender(spark
         return len(members) * np.var([tastes[row.user_id] for row in members], axis=0).sum()
 
     assert sum(map(scatter, segments)) < scatter(rows) / 2
+
+
+def test_opinions_reach_the_ranking_as_lists_of_any_size(spark, monkeypatch, written_plans):
+    generator = np.random.default_rng(3)
+    rows = [
+        (user, int(movie), float(generator.integers(1, 6)))
+        for user in range(60)
+        for movie in generator.choice(40, 20, replace=False)
+    ]
+    model = NeighborhoodModel.fit(frame(spark, rows, RATINGS))
+    expected = materialize(model.recommend(5)).collect()
+    assert len(expected) == 60 * 5
+    assert largest_shuffle(written_plans) < 2 * model.peers.count()
+
+    monkeypatch.setattr(neighborhood, "LIST_OPINIONS", 3)
+    monkeypatch.setattr(neighborhood, "RANKED_OPINIONS", 700)
+    assert_rows(model.recommend(5), expected)
