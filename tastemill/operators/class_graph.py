@@ -266,7 +266,8 @@ def _subsets(classes: DataFrame, min_shared: int) -> DataFrame:
         lambda found, bit: F.concat(found, F.transform(found, lambda subset: subset + bit)),
     )
     held = spread(classes, ["class"]).select("class", F.explode(subsets).alias("subset"))
-    return held.filter(F.bit_count("subset") >= min_shared)
+    # The planner takes the subsets for as few as the classes, and would broadcast them.
+    return held.filter(F.bit_count("subset") >= min_shared).hint("merge")
 
 
 def _class_edges(classes: DataFrame, min_shared: int) -> DataFrame:

@@ -17,7 +17,7 @@ from tastemill.plans.stages import materialize
 from tests import brute_force
 from tests.comparing import assert_rows
 from tests.datasets import frame
-from tests.plans import largest_shuffle
+from tests.plans import executed_plan, largest_shuffle
 
 RATINGS = "user_id long, movie_id long, rating double"
 
@@ -162,3 +162,10 @@ def test_the_backtest_is_the_same_by_running_sums_and_by_classes(spark, monkeypa
     assert max(row.n_scored - row.n_fallback for row in by_running_sums) > 50
     monkeypatch.setattr(hits, "PAIRS_PER_ROW", 4)
     assert_rows(backtest.by_quarter(ratings), by_running_sums)
+
+
+def test_the_subsets_of_classes_are_never_broadcast(spark):
+    pairs = materialize(frame(spark, panel(300, 7), RATINGS))
+    graph = ClassGraph.of(pairs, 1, hits.Hits.most_rated(pairs, 7))
+    many = spark.range(5_000_000).selectExpr("id AS class")
+    assert "Broadcast" not in executed_plan(many.join(graph.subsets, "class"))
