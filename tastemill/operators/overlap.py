@@ -4,9 +4,10 @@ Users who share movies, movies that share raters and items that share baskets ar
 A plain self-join would pair everybody who holds a hit. But two members who share `t` tokens still
 share one after each has set its `t - 1` most popular tokens aside (prefix filtering; Chaudhuri,
 Ganti and Kaushik, 2006). So members meet only on their other tokens, and what was set aside is
-looked up afterwards for the pairs that met. The result is exact.
+looked up afterwards, for those of the pairs that may share some of it. The result is exact.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from functools import partial
 
@@ -33,6 +34,11 @@ HOT_MEMBERS = 256
 _MAX_ASIDE = 32
 # A member with more tokens than this has its pairs counted by many tasks instead of one.
 TASK_TOKENS = 20_000
+# A task counts about this many meetings of two members, so its table of pairs stays in memory.
+TASK_MEETINGS = 2_000_000
+
+# A member's number of tokens aside, their signature, and the signature of all its hot tokens.
+_MARKS = ["n_aside", "aside_mark", "hot_mark"]
 
 
 def overlaps(
@@ -68,17 +74,34 @@ def overlaps(
         (F.col(value) if value else F.lit(0)).alias("value"),
         (F.col(involving) if involving else F.lit(True)).alias("wanted"),
     )
-    hot_tokens, prolific = _hot_keys(rows, by, hot_members, task_tokens)
-    meeting = rows.withColumns({"n_members": F.lit(1), "n_aside": F.lit(0)})
+    key = [*by, "token"]
+    hot_tokens, prolific, n_meetings = _hot_keys(rows, by, hot_members, task_tokens)
+    sets_aside = hot_tokens is not None and (isinstance(min_shared, Column) or min_shared > 1)
+    meeting, loads = rows.withColumns(dict.fromkeys(_MARKS, F.lit(0))), hot_tokens
+    if sets_aside:
+        hot_tokens = hot_tokens.drop("n_meetings")
+        hot_rows, aside = _set_aside(rows.join(hot_tokens, key), by, min_shared)
+        other_rows = rows.join(hot_tokens, key, "left_anti")
+        meeting, loads = _without_aside(hot_rows, other_rows, aside, by)
+    elif hot_tokens is not None:
+        meeting = meeting.join(hot_tokens, key, "left")
+    n_members, n_hot = F.lit(1), 0
     if hot_tokens is not None:
-        hot_rows, aside = _set_aside(rows.join(hot_tokens, [*by, "token"]), by, min_shared)
-        other_rows = rows.join(hot_tokens, [*by, "token"], "left_anti")
-        meeting = _without_aside(hot_rows, other_rows, aside, by)
+        n_members, n_hot = F.coalesce("n_rows", n_members), hot_tokens.count()
+        n_meetings += loads.agg(F.sum("n_meetings")).first()[0] or 0
 
-    tiles = tiled(meeting, [*by, "token"], "member", F.col("n_members"), tile_members)
-    pairs = _count_meetings(_partner_lists(tiles, by), prolific, by, min_shared, terms)
-    if hot_tokens is not None:
-        pairs = _add_aside(pairs, aside, hot_rows, by, min_shared, terms)
+    n_tasks = math.ceil(n_meetings / TASK_MEETINGS)
+    tiles = tiled(meeting, key, "member", n_members, tile_members, min_tasks=n_tasks // 8)
+    is_signed = n_hot > 1 and not isinstance(min_shared, Column) and min_shared == 2
+    n_missed = _most_missed(is_signed) if sets_aside else F.col("n_aside")
+    lists = _partner_lists(tiles.drop("n_rows"), by)
+    pairs = _count_meetings(lists, prolific, by, min_shared, terms, n_missed, n_tasks)
+    if not sets_aside:
+        pairs = pairs.drop("n_missed")
+    else:
+        pairs = materialize(pairs)
+        completed = _add_aside(pairs.filter("n_missed > 0"), aside, hot_rows, by, min_shared, terms)
+        pairs = pairs.filter("n_missed = 0").drop("n_missed").unionByName(completed)
     return pairs.filter(F.col("n_shared") >= min_shared)
 
 
@@ -89,48 +112,87 @@ def crowded(rows: DataFrame, key: Sequence[str], limit: int) -> DataFrame:
 
 def _hot_keys(
     rows: DataFrame, by: Sequence[str], hot_members: int, task_tokens: int
-) -> tuple[DataFrame | None, DataFrame | None]:
-    """The hot tokens and the prolific members, stored; None in place of an empty table."""
-    tokens = crowded(rows, [*by, "token"], hot_members)
+) -> tuple[DataFrame | None, DataFrame | None, float]:
+    """The hot tokens and the prolific members, stored; None in place of an empty table.
+
+    Then comes the number of meetings on all other tokens.
+    """
+    tokens, is_hot = _token_loads(rows, by), F.col("n_rows") > hot_members
     members = crowded(rows, [*by, "member"], task_tokens)
-    found = materialize(tokens.unionByName(members, allowMissingColumns=True))
-    n_tokens, n_members = found.agg(F.count("token"), F.count("member")).first()
+    others = tokens.filter(~is_hot).agg(F.sum("n_meetings").alias("elsewhere"))
+    found = tokens.filter(is_hot).unionByName(members, allowMissingColumns=True)
+    found = materialize(found.unionByName(others, allowMissingColumns=True))
+    totals = found.agg(F.count("token"), F.count("member"), F.sum("elsewhere"))
+    n_tokens, n_members, n_meetings = totals.first()
     return (
-        found.drop("member").dropna(subset="token") if n_tokens else None,
-        found.drop("token").dropna(subset="member") if n_members else None,
+        found.select(*tokens.columns).dropna(subset="token") if n_tokens else None,
+        found.select(*members.columns).dropna(subset="member") if n_members else None,
+        n_meetings or 0,
     )
 
 
+def _token_loads(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each token's `n_rows`, and about how many `n_meetings` with a wanted member they make."""
+    n_rows, n_wanted = F.count("*"), F.count_if("wanted")
+    n_meetings = n_wanted * (n_rows - n_wanted / 2)
+    return summarize(rows, [*by, "token"], n_rows=n_rows, n_meetings=n_meetings)
+
+
 def _set_aside(hot_rows: DataFrame, by: Sequence[str], min_shared: int | Column) -> list[DataFrame]:
-    """Store the hot rows, and per member its hottest tokens as `aside`, the coolest as `cut`."""
+    """Store the hot rows, and per member its hottest tokens as `aside`, the coolest as `cut`.
+
+    A member with too many hot tokens to rank them all has every bit in its `hot_mark`.
+    """
     order = [F.desc("n_rows"), F.desc("token")]
     hottest = top_per_group(hot_rows, [*by, "member"], order, _MAX_ASIDE)
-    aside = (
-        hottest.filter(F.col("place") < min_shared)
-        .groupBy(*by, "member")
-        .agg(
-            F.min(F.struct("n_rows", "token")).alias("cut"),
-            F.collect_list(F.struct("token", "value")).alias("aside"),
-        )
+    if_aside = partial(F.when, F.col("place") < min_shared)
+    bit = F.expr("shiftleft(1L, int(pmod(xxhash64(token), 64)))")
+    aside = hottest.groupBy(*by, "member").agg(
+        F.min(if_aside(F.struct("n_rows", "token"))).alias("cut"),
+        F.collect_list(if_aside(F.struct("token", "value"))).alias("aside"),
+        F.count(if_aside(bit)).cast("tinyint").alias("n_aside"),
+        F.bit_or(if_aside(bit)).alias("aside_mark"),
+        F.bit_or(F.when(F.col("place") < _MAX_ASIDE, bit).otherwise(-1)).alias("hot_mark"),
     )
-    stores = [partial(materialize, table) for table in (hot_rows, aside)]
+    stores = [partial(materialize, table) for table in (hot_rows, aside.filter("n_aside > 0"))]
     return side_by_side(hot_rows.sparkSession, *stores)
 
 
 def _without_aside(
     hot_rows: DataFrame, other_rows: DataFrame, aside: DataFrame, by: Sequence[str]
-) -> DataFrame:
-    """The rows on which members meet, with `n_aside`, and `n_members` left on each hot token."""
-    member, token = [*by, "member"], [*by, "token"]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows on which members meet, with `_MARKS`; and the stored loads left on hot tokens."""
+    member = [*by, "member"]
     kept = hot_rows.join(aside, member, "left").filter(
         F.col("cut").isNull() | (F.struct("n_rows", "token") < F.col("cut"))
     )
-    return (
-        kept.join(summarize(kept, token, n_members=F.count("*")), token)
+    loads = materialize(_token_loads(kept, by))
+    meeting = (
+        kept.drop("n_rows")
+        .join(loads, [*by, "token"])
         .unionByName(other_rows.join(aside, member, "left"), allowMissingColumns=True)
-        .select(*other_rows.columns, "n_members", F.array_size("aside").alias("n_aside"))
-        .fillna({"n_members": 1, "n_aside": 0})
+        .select(*other_rows.columns, "n_rows", *_MARKS)
+        .fillna(0, _MARKS)
+    )
+    return meeting, loads
+
+
+def _most_missed(is_signed: bool) -> Column:
+    """A bound on the shared tokens on which a member and its partner at `index` do not meet.
+
+    All of them are aside for one of the two and hot for the other, and every bit that the other's
+    signature lacks rules one out. Signatures double the size of the lists, so they travel only
+    where a single token would complete every pair that met, and the counts alone rule out little.
+    """
+    own = {name: F.col(name) for name in _MARKS}
+    other = {name: F.get(f"{name}s", "index") for name in _MARKS}
+    if not is_signed:
+        return F.least(own["n_aside"], other["n_aside"])
+    bounds = (
+        a["n_aside"] - F.bit_count(a["aside_mark"].bitwiseAND(F.bitwise_not(b["hot_mark"])))
+        for a, b in [(own, other), (other, own)]
     )
+    return F.least("n_aside", F.greatest(*bounds))
 
 
 def _partner_lists(tiles: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -140,7 +202,7 @@ def _partner_lists(tiles: DataFrame, by: Sequence[str]) -> DataFrame:
     """
     backwards = Window.partitionBy("token", *by, *TILE).orderBy("wanted", F.desc("member"))
     later = backwards.rowsBetween(Window.unboundedPreceding, -1)
-    lists = {f"{name}s": F.collect_list(name).over(later) for name in ("member", "value")}
+    lists = {f"{name}s": F.collect_list(name).over(later) for name in ("member", "value", *_MARKS)}
     return (
         tiles.withColumns(lists)
         .filter(F.col("wanted") & (F.size("members") > 0))
@@ -154,27 +216,29 @@ def _count_meetings(
     by: Sequence[str],
     min_shared: int | Column,
     terms: Mapping[str, Column],
+    n_missed: Column,
+    n_tasks: int,
 ) -> DataFrame:
-    """Sum the terms per pair, and keep the pairs that their set-aside tokens could still complete.
+    """Sum the terms per pair, and keep the pairs that `n_missed` more tokens could still complete.
 
     A member's lists come together in one task, where most pairs are discarded without ever being
     shuffled. Members with very many tokens are salted, and their partial sums added afterwards.
     """
     owner, pair = [*by, "member_a"], [*by, "member_a", "member_b"]
-    is_hopeful = F.col("n_shared") + F.col("n_aside") >= min_shared
+    is_hopeful = F.col("n_shared") + F.col("n_missed") >= min_shared
 
     def sum_within(lists: DataFrame, key: Sequence[str]) -> DataFrame:
         return (
-            spread(lists, key)
+            spread(lists, key, n_tasks)
             .select("*", F.posexplode("members").alias("index", "member_b"))
             .filter(is_home_tile("member_a", "member_b"))
-            .withColumn("value_b", F.get("values", "index"))
-            .groupBy(*key, "member_b", "n_aside")
+            .withColumns({"value_b": F.get("values", "index"), "n_missed": n_missed})
+            .groupBy(*key, "member_b", "n_missed")
             .agg(*(F.sum(term).alias(name) for name, term in terms.items()))
         )
 
     if prolific is None:
-        return sum_within(lists, owner).filter(is_hopeful).drop("n_aside")
+        return sum_within(lists, owner).filter(is_hopeful)
     salt = F.pmod(F.xxhash64("token"), F.lit(task_count(lists.sparkSession)))
     salted = lists.join(prolific.toDF(*owner, "n_rows"), owner, "left").withColumn(
         "salt", F.when(F.col("n_rows").isNotNull(), salt)
@@ -182,7 +246,7 @@ def _count_meetings(
     return (
         sum_within(salted, [*owner, "salt"])
         .filter(is_hopeful | F.col("salt").isNotNull())
-        .groupBy(*pair)
+        .groupBy(*pair, "n_missed")
         .agg(*(F.sum(name).alias(name) for name in terms))
     )
 

@@ -110,3 +110,35 @@ def test_approximate_edges_are_whole_from_fewer_pairs(spark, medium_dir, monkeyp
         ratings = as_frame(spark, circles_and_hits(n_fans))
     assert_rows(corating.approximate_edges(ratings), corating.edges(ratings).collect())
     assert n_formed[0] < n_formed[1]
+
+
+def test_pairs_that_cannot_share_a_hot_token_are_not_looked_up(spark, monkeypatch):
+    ratings = {user: {-1 - user % 8: 3.0, user // 16: 3.0} for user in range(320)}
+    add_aside, n_looked_up = overlap._add_aside, []
+
+    def counted(pairs, *arguments):
+        n_looked_up.append(pairs.count())
+        return add_aside(pairs, *arguments)
+
+    monkeypatch.setattr(overlap, "_add_aside", counted)
+    found = overlap.overlaps(as_frame(spark, ratings), "user_id", "movie_id", 2, hot_members=20)
+    expected = [(a, b, len(shared)) for a, b, shared in shared_movies(ratings, 2)]
+    assert_rows(found, expected)
+    assert n_looked_up[0] <= 3 * len(expected)
+
+
+def test_the_tasks_that_count_pairs_grow_in_number_with_the_pairs(spark, monkeypatch):
+    monkeypatch.setattr(overlap, "TASK_MEETINGS", 50)
+    ratings = {user: {user // 16: 3.0} for user in range(320)}
+    found = overlap.overlaps(as_frame(spark, ratings), "user_id", "movie_id", 1)
+    sizes = [n for _, n in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 20 * 16 * 15 // 2
+    assert max(sizes) < 4 * 50
+
+
+@pytest.mark.parametrize("least", [2, 4])
+def test_members_with_more_hot_tokens_than_are_ranked_lose_no_overlap(spark, least):
+    generator = random.Random(5)
+    ratings = {user: dict.fromkeys(generator.sample(range(70), user), 3.0) for user in range(1, 60)}
+    found = overlap.overlaps(as_frame(spark, ratings), "user_id", "movie_id", least, hot_members=1)
+    assert_rows(found, [(a, b, len(shared)) for a, b, shared in shared_movies(ratings, least)])
