@@ -1,6 +1,8 @@
 """Language identification from averaged, hashed subword embeddings (Joulin et al., 2017)."""
 
 import math
+import pickle
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from itertools import product
 from typing import Self
@@ -32,6 +34,7 @@ _FAMILIAR_SHARE = 0.9
 # allows for the largest of these shares, and calibration finds the one that fits.
 _LABEL_NOISES = (0.001, 0.005, 0.01, 0.02, 0.05, 0.1, 0.2)
 _PREDICTION = "lang_pred string, score double, rejected boolean"
+_SAMPLE = pa.schema({"lang": pa.string(), "place": pa.int32(), "text": pa.string()})
 
 
 @dataclass(frozen=True)
@@ -174,11 +177,24 @@ def fit_languages(
     - Each language in turn is treated as unknown, to see how familiar a foreign text can look.
 
     Rows without a language or a letter teach nothing, and equal texts of a language count once.
+    Training takes many times the sample's size in memory, so a task does it and not the driver.
     """
-    return _learn(_sample(docs, sample_docs, seed), passes, max_error, seed)
 
+    def learn(batches: Iterable[pa.RecordBatch]) -> LanguageModel:
+        sample = pa.Table.from_batches([batch.cast(_SAMPLE) for batch in batches], _SAMPLE)
+        sample = sample.sort_by([("lang", "ascending"), ("place", "ascending")])
+        return _learn(sample, passes, max_error, seed)
 
-def _sample(docs: DataFrame, sample_docs: int, seed: int) -> pa.Table:
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"model": [pickle.dumps(vars(learn(batches)))]})
+        pa.default_memory_pool().release_unused()
+
+    sample = _sample(docs, sample_docs, seed).select(*_SAMPLE.names).repartition(1)
+    trained = sample.mapInArrow(train, "model binary").collect()
+    return LanguageModel(**pickle.loads(trained[0].model)) if trained else learn([])
+
+
+def _sample(docs: DataFrame, sample_docs: int, seed: int) -> DataFrame:
     """`lang, place, text` rows that depend on the data and the seed, not on the partitioning."""
     labelled = docs.filter(F.col("lang").isNotNull()).select("lang", whole_text().alias("text"))
     labelled = labelled.withColumn("draw", draw(seed, "text")).filter(F.col("text").rlike(r"\p{L}"))
@@ -188,8 +204,7 @@ def _sample(docs: DataFrame, sample_docs: int, seed: int) -> pa.Table:
     rates = [F.lit(value) for lang, n in counts for value in (lang, (1.2 * share + 20) / max(n, 1))]
     rate = F.try_element_at(F.create_map(*rates).cast("map<string, double>"), "lang")
     drawn = labelled.filter(F.col("draw") < rate).distinct()
-    sample = top_per_group(drawn, ["lang"], ["draw", "text"], share).drop("draw").toArrow()
-    return sample.sort_by([("lang", "ascending"), ("place", "ascending")])
+    return top_per_group(drawn, ["lang"], ["draw", "text"], share).drop("draw")
 
 
 def _learn(sample: pa.Table, passes: int, max_error: float, seed: int) -> LanguageModel:

@@ -1,3 +1,4 @@
+import os
 import random
 import re
 import zlib
@@ -7,7 +8,7 @@ from statistics import mean
 import numpy as np
 import pytest
 
-from tastemill.llm import queries
+from tastemill.llm import language, queries
 from tastemill.llm.corpus import read_documents
 from tastemill.llm.language import fit_languages
 from tests.llm import corpora
@@ -116,3 +117,15 @@ def test_nothing_to_learn_and_a_single_language(spark):
     assert untrained.identify(nothing).collect() == []
     assert untrained.identify(docs).first()[-3:] == ("und", 0.0, True)
     assert fit_languages(docs).identify(docs).first()[-3:] == ("en", 1.0, False)
+
+
+def test_training_takes_no_memory_of_the_driver(labelled, monkeypatch):
+    learn, own_process = language._learn, os.getpid()
+
+    def elsewhere(*arguments):
+        if os.getpid() == own_process:
+            raise MemoryError
+        return learn(*arguments)
+
+    monkeypatch.setattr(language, "_learn", elsewhere)
+    assert fit_languages(labelled, sample_docs=60).languages == ("de", "en", "fi")
