@@ -66,13 +66,13 @@ def count_phrases(
     return totals.select(lang.alias("lang"), phrase.alias("phrase"), "count")
 
 
-def score_phrases(counts: DataFrame) -> DataFrame:
+def score_phrases(counts: DataFrame, sized: bool = True) -> DataFrame:
     """The phrases of two or more words of a stored `count_phrases` table, with their `score`.
 
     A cut into two parts scores `count² / (head_count * tail_count)`, in whole millionths and by
-    exact arithmetic. The lowest cut holds, and of equal ones the first. Each phrase also gets its
-    language's `n_words`, and the counts of its most frequent `left_extension` and
-    `right_extension` in the table, or 0.
+    exact arithmetic. The lowest cut holds, and of equal ones the first. Each phrase also gets the
+    counts of its most frequent `left_extension` and `right_extension` in the table, or 0, and if
+    `sized`, its language's `n_words`. Where few phrases are kept, add that to them afterwards.
     """
     words = F.split("phrase", " ")
     phrases = counts.filter(F.col("phrase").contains(" "))
@@ -91,14 +91,15 @@ def score_phrases(counts: DataFrame) -> DataFrame:
         left_extension=F.max(F.when(F.col("side") == 0, F.col("count"))),
         right_extension=F.max(F.when(F.col("side") == 1, F.col("count"))),
     )
+    weakest = top_per_group(cuts.drop(*parts), _PHRASE, ["score", "cut"], 1).drop("place")
+    scored = weakest.join(extensions, _PHRASE, "left").fillna(0)
+    return with_language_sizes(scored, counts) if sized else scored
+
+
+def with_language_sizes(phrases: DataFrame, counts: DataFrame) -> DataFrame:
+    """Add the `n_words` of each phrase's language, from a stored `count_phrases` table."""
     sizes = counts.filter(F.col("phrase") == "").select("lang", F.col("count").alias("n_words"))
-    return (
-        top_per_group(cuts.drop(*parts), _PHRASE, ["score", "cut"], 1)
-        .drop("place")
-        .join(extensions, _PHRASE, "left")
-        .fillna(0)
-        .join(sizes, "lang")
-    )
+    return phrases.join(sizes, "lang")
 
 
 def best_collocations(scored: DataFrame, count: int, nested_pct: int = 50) -> DataFrame:

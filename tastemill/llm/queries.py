@@ -131,7 +131,8 @@ def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     `a` counts the phrase, `l` and `r` the two parts of its weakest cut, and `n` all words.
     """
     counts = store(collocations.count_phrases(read_documents(spark, data_dir)))
-    return collocations.best_collocations(collocations.score_phrases(counts), 2000).selectExpr(
+    best = collocations.best_collocations(collocations.score_phrases(counts, sized=False), 2000)
+    return collocations.with_language_sizes(best, counts).selectExpr(
         "lang",
         "rank",
         "phrase",

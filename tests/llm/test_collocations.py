@@ -122,3 +122,18 @@ def test_scores_are_exact_beyond_64_bits_and_tied_cuts_go_to_the_first(spark):
 def test_the_query_matches_its_statement(spark, medium_dir):
     result = queries.top_collocations(spark, medium_dir)
     assert_matches_sql(result, queries.TOP_COLLOCATIONS_SQL, medium_dir, ["documents"])
+
+
+def test_only_the_ranked_phrases_are_joined_to_their_language(spark, monkeypatch):
+    docs, joined = corpora.table(spark, chatter(500)), []
+    join = type(docs).join
+
+    def recorded(left, right, on=None, how=None):
+        if on == "lang":
+            joined.append(left)
+        return join(left, right, on, how)
+
+    monkeypatch.setattr(type(docs), "join", recorded)
+    monkeypatch.setattr(queries, "read_documents", lambda *_: docs)
+    n_ranked = queries.top_collocations(spark, "").count()
+    assert [phrases.count() for phrases in joined] == [n_ranked]
