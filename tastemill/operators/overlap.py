@@ -119,7 +119,7 @@ def _hot_keys(
     """
     tokens, is_hot = _token_loads(rows, by), F.col("n_rows") > hot_members
     members = crowded(rows, [*by, "member"], task_tokens)
-    others = tokens.filter(~is_hot).agg(F.sum("n_meetings").alias("elsewhere"))
+    others = tokens.filter(~is_hot).groupBy("n_rows").agg(F.sum("n_meetings").alias("elsewhere"))
     found = tokens.filter(is_hot).unionByName(members, allowMissingColumns=True)
     found = materialize(found.unionByName(others, allowMissingColumns=True))
     totals = found.agg(F.count("token"), F.count("member"), F.sum("elsewhere"))
