@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tastemill.functions.numbers import quotient
 from tastemill.kernels import audiences as kernel
 from tastemill.operators.components import arcs, component_members
-from tastemill.operators.hits import PAIRS_PER_ROW, Hits
+from tastemill.operators.hits import MAX_HITS, PAIRS_PER_ROW, Hits
 from tastemill.operators.overlap import crowded, overlaps
 from tastemill.plans.skew import TILE, spread, summarize, tile_side, tiled
 from tastemill.plans.stages import materialize, union_all
@@ -85,7 +85,7 @@ class ClassGraph:
             classes,
             _subsets(linked.filter("NOT is_wide"), min_shared),
             _class_edges(linked, min_shared),
-            _acquainted(others, min_shared, len(hits.movie_ids)),
+            _acquainted(others, users, min_shared, len(hits.movie_ids)),
             others if len(hits.movie_ids) + 1 >= min_shared else None,
         )
 
@@ -101,6 +101,14 @@ class ClassGraph:
         Given `groups`, one `user_id, group` row per user, only partners of the same group count.
         The users that it lacks are of the null group.
         """
+        counts = self._count_terms(groups).groupBy("user_id", "n_shared")
+        return counts.agg(F.sum("n_partners").alias("n_partners")).filter("n_partners > 0")
+
+    def _count_terms(self, groups: DataFrame | None, most_hits: int = MAX_HITS) -> DataFrame:
+        """Signed `user_id, n_shared, n_partners` rows that add up to the `partner_counts`.
+
+        Partners who share more than `most_hits` hits are counted at their overlap on these alone.
+        """
         members, acquainted = self.users.withColumn("group", F.lit(0)), self.acquainted
         if groups is not None:
             members = self.users.join(groups, "user_id", "left")
@@ -112,6 +120,7 @@ class ClassGraph:
         cells = summarize(members, _CELL, n_users=F.count("*"))
         on_hits = members.join(self._partners_on_hits(cells), _CELL)
         # An acquaintance moves from the overlap on the hits alone to the true one.
+        acquainted = acquainted.filter(F.col("n_hits") <= most_hits)
         met = acquainted.withColumn("user_id", F.explode(F.array("src", "dst")))
         met = met.groupBy("user_id", "n_hits", "n_shared").count()
         if self.others is not None:
@@ -120,20 +129,14 @@ class ClassGraph:
             met, rated = materialize(met), self.others.withColumn("group", F.lit(0))
             if groups is not None:
                 rated = self.others.join(members.drop("class"), "user_id")
-            met = union_all([met, met.withColumns(back), self._single_steps(rated)])
+            met = union_all([met, met.withColumns(back), self._single_steps(rated, most_hits)])
         moves = met.selectExpr("user_id", "stack(2, n_shared, count, n_hits, -count)")
-        return (
-            on_hits.select("user_id", "n_shared", "n_partners")
-            .union(moves)
-            .filter(F.col("n_shared") >= self.min_shared)
-            .groupBy("user_id", "n_shared")
-            .agg(F.sum("n_partners").alias("n_partners"))
-            .filter("n_partners > 0")
-        )
+        terms = on_hits.select("user_id", "n_shared", "n_partners").union(moves)
+        return terms.filter(F.col("n_shared") >= self.min_shared)
 
     def degrees(self, groups: DataFrame | None = None) -> DataFrame:
         """Every `user_id` with its `degree`, which may be 0; within its group if given `groups`."""
-        counts = self.partner_counts(groups).drop("n_shared")
+        counts = self._count_terms(groups, self.min_shared - 1).drop("n_shared")
         counts = counts.union(self.users.select("user_id", F.lit(0)))
         return counts.groupBy("user_id").agg(F.sum("n_partners").alias("degree"))
 
@@ -182,10 +185,11 @@ class ClassGraph:
             F.zeroifnull("n_links").alias("n_links"),
         )
 
-    def _single_steps(self, rated: DataFrame) -> DataFrame:
+    def _single_steps(self, rated: DataFrame, most_hits: int) -> DataFrame:
         """How often each user meets, on another movie, one of the `group` who shares `n_hits`."""
         count = partial(kernel.shared_hit_counts, self.min_shared - 1)
         counts = self._per_tile(rated, ["group", "movie_id"], count, ["user_id", "n_hits", "count"])
+        counts = counts.filter(F.col("n_hits") <= most_hits)
         by_user = spread(counts, ["user_id"], self._n_tasks).groupBy("user_id", "n_hits")
         return by_user.agg((F.col("n_hits") + 1).alias("n_shared"), F.sum("count").alias("count"))
 
@@ -278,12 +282,15 @@ def _class_edges(classes: DataFrame, min_shared: int) -> DataFrame:
     return met.toDF("src", "dst", "n_shared")
 
 
-def _acquainted(others: DataFrame, min_shared: int, n_hits: int) -> DataFrame:
-    common = {"hits": F.bit_count(F.col("value_a").bitwiseAND(F.col("value_b")))}
-    needed = max(2, min_shared - n_hits)
+def _acquainted(others: DataFrame, users: DataFrame, min_shared: int, n_hits: int) -> DataFrame:
+    """Few of the users who meet do so twice, so only these have their classes looked up."""
+    pairs, common = overlaps(others, "user_id", "movie_id", max(2, min_shared - n_hits)), F.lit(0)
+    if n_hits:
+        for side in "ab":
+            pairs = pairs.join(users.toDF(f"member_{side}", f"class_{side}"), f"member_{side}")
+        common = F.bit_count(F.col("class_a").bitwiseAND(F.col("class_b")))
     return (
-        overlaps(others, "user_id", "movie_id", needed, value="class", sums=common)
-        .withColumn("n_hits", quotient(F.col("hits"), F.col("n_shared")))
+        pairs.withColumn("n_hits", common.cast("bigint"))
         .selectExpr("member_a AS src", "member_b AS dst", "n_shared + n_hits AS n_shared", "n_hits")
         .filter(F.col("n_shared") >= min_shared)
     )

@@ -16,7 +16,7 @@ from tastemill.operators.components import connected_components
 from tastemill.operators.hits import Hits
 from tastemill.operators.overlap import overlaps
 from tastemill.plans.skew import suffixed, summarize
-from tastemill.plans.stages import materialize
+from tastemill.plans.stages import materialize, released_shuffles
 
 MIN_SHARED = 3
 
@@ -54,7 +54,8 @@ def user_overlaps(ratings: DataFrame, min_shared: int) -> DataFrame:
 
 def graph(ratings: DataFrame, min_shared: int = MIN_SHARED) -> ClassGraph:
     """The graph of `edges`, for degrees, components and counts."""
-    return ClassGraph.of(materialize(rated_pairs(ratings)), min_shared)
+    with released_shuffles(ratings.sparkSession):
+        return ClassGraph.of(materialize(rated_pairs(ratings)), min_shared)
 
 
 def hit_classes(ratings: DataFrame, n_hits: int, min_shared: int = MIN_SHARED) -> DataFrame:

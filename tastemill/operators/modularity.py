@@ -8,7 +8,7 @@ from tastemill.operators.baskets import rated_pairs
 from tastemill.operators.class_graph import ClassGraph
 from tastemill.operators.components import arcs
 from tastemill.plans.ordering import most_frequent
-from tastemill.plans.stages import materialize, with_overall
+from tastemill.plans.stages import materialize, released_shuffles, with_overall
 
 
 def group_terms(edges: DataFrame, membership: DataFrame, group: str) -> DataFrame:
@@ -32,11 +32,17 @@ def group_terms(edges: DataFrame, membership: DataFrame, group: str) -> DataFram
 
 
 def counted_group_terms(graph: ClassGraph, membership: DataFrame, group: str) -> DataFrame:
-    """The same as `group_terms`, from degrees alone, for a graph with too many edges to list."""
-    graph, groups = graph.stored(), membership.select("user_id", F.col(group).alias("group"))
-    inner = graph.degrees(groups).toDF("user_id", "inner_ends")
-    vertices = materialize(graph.degrees().filter("degree > 0").join(inner, "user_id"))
-    [n_ends] = vertices.agg(F.sum("degree")).first()
+    """The same as `group_terms`, from degrees alone, for a graph with too many edges to list.
+
+    The listed edges and the two degrees are stored in turn, and each frees its shuffles.
+    """
+    groups = membership.select("user_id", F.col(group).alias("group"))
+    with released_shuffles(membership.sparkSession):
+        graph = graph.stored()
+        inner = materialize(graph.degrees(groups).toDF("user_id", "inner_ends"))
+        degrees = materialize(graph.degrees().filter("degree > 0"))
+    vertices = degrees.join(inner, "user_id")
+    [n_ends] = degrees.agg(F.sum("degree")).first()
     return _terms(vertices.join(groups.toDF("user_id", group), "user_id", "left"), group, n_ends)
 
 
