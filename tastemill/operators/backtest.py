@@ -83,8 +83,7 @@ def _by_running_sums(rows: DataFrame) -> DataFrame:
             (of_earlier("sum") / F.col("n_shared")).alias("neighbor_mean"),
             similarity.pearson({name: F.col(name) for name in terms}).alias("weight"),
         )
-        .withColumn("ranked_weight", denoised("weight"))
-        .filter("ranked_weight != 0")
+        .filter(denoised("weight") != 0)
         .join(_before(rows, ["movie_id"], n_raters=F.lit(1)), ["movie_id", "quarter"])
     )
     return shifts_among(raters, [NEIGHBOR_PCT])
