@@ -22,6 +22,7 @@ from tastemill.operators import neighborhood, similarity
 from tastemill.operators.hit_profiles import TERMS, HitProfiles, sums_over_hits
 from tastemill.operators.hits import Hits
 from tastemill.operators.neighborhood import NeighborhoodModel, Predictor
+from tastemill.operators.vicinities import VicinityModel
 from tastemill.plans.ordering import running_sums
 from tastemill.plans.skew import salted_join, summarize
 from tastemill.plans.stages import materialize, union_all
@@ -37,7 +38,9 @@ def fit_predictor(train: DataFrame, only_for: DataFrame) -> Predictor:
     """The cheaper of two models that predict the same for the `user_id`s of `only_for`."""
     ratings = neighborhood.stored_ratings(train, only_for)
     hits = Hits.of(ratings)
-    return FanModel.of(ratings, hits) if len(hits.movie_ids) > 1 else NeighborhoodModel.of(ratings)
+    if len(hits.movie_ids) > 1:
+        return FanModel.of(ratings, hits)
+    return VicinityModel(ratings.drop("served"), hits)
 
 
 @dataclass(frozen=True)
