@@ -7,10 +7,15 @@ same ratings form a class, and each class ranks a movie's raters once, class by
 A fan's own ranking differs from the class's only in the `n_known` raters with whom the fan shares
 another movie. These move the end of the neighbourhood by at most `n_known` places. What comes
 before that stretch is read off running sums, and only the stretch itself is ranked user by user.
+A neighbourhood that ends among the raters of weight 0 needs no ranking: it has every positive
+weight and no negative one.
+
+Only a fan's predictions of hits take this way. All others follow from the user's vicinity.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,13 +27,14 @@ from tastemill.operators import neighborhood, similarity
 from tastemill.operators.hit_profiles import TERMS, HitProfiles, sums_over_hits
 from tastemill.operators.hits import Hits
 from tastemill.operators.neighborhood import NeighborhoodModel, Predictor
-from tastemill.operators.vicinities import VicinityModel
+from tastemill.operators.vicinities import Vicinities, VicinityModel, shifts_of
 from tastemill.plans.ordering import running_sums
 from tastemill.plans.skew import salted_join, summarize
 from tastemill.plans.stages import materialize, union_all
 
 _QUESTION = ["class", "movie_id"]
 _LEVEL = [*_QUESTION, "ranked_weight"]
+_GROUP = ["movie_id", "rater_class"]
 _ANSWER = [*PAIR, "pct"]
 # What raters add to a neighbourhood: places, non-zero weights, weighted deviations, and weights.
 _SUMS = ["places", "voices", "pull", "mass"]
@@ -45,20 +51,24 @@ def fit_predictor(train: DataFrame, only_for: DataFrame) -> Predictor:
 
 @dataclass(frozen=True)
 class FanModel(Predictor):
-    """The `fans` with their `class` and its `profile` of ratings, and the `acquainted` users.
-
-    Those share a movie that is no hit. Each of their weights comes with the `class_weight` and the
-    `class_mean` that it replaces.
-    """
+    """The `fans` with their `class` and its `profile` of ratings, and the `profiles` of all."""
 
     fans: DataFrame
-    acquainted: NeighborhoodModel
+    profiles: HitProfiles
 
     @classmethod
     def of(cls, ratings: DataFrame, hits: Hits) -> Self:
         """Learn from a table of `neighborhood.stored_ratings`."""
         profiles = HitProfiles.of(ratings, hits)
-        met = _with_weight(profiles.acquaintances(2, "served"), "weight", "on_all")
+        return cls(ratings.drop("served"), materialize(profiles.fans(2)), profiles)
+
+    @cached_property
+    def acquainted(self) -> NeighborhoodModel:
+        """The stored weights of the served users for those who share a movie that is no hit.
+
+        Each comes with the `class_weight` and the `class_mean` that it replaces.
+        """
+        met = _with_weight(self.profiles.acquaintances(2, "served"), "weight", "on_all")
         met = _with_weight(met, "class_weight", "on_hits")
         ways = [
             F.struct(
@@ -69,62 +79,97 @@ class FanModel(Predictor):
             )
             for own, other in ("ab", "ba")
         ]
-        weights = "weight", "class_weight", "ranked_weight"
-        met = met.withColumn("ranked_weight", denoised("weight"))
-        peers = materialize(met.select(F.inline(F.array(*ways)), *weights))
-        ratings = ratings.drop("served")
-        acquainted = NeighborhoodModel(ratings, peers.filter("weight != 0 OR class_weight != 0"))
-        return cls(ratings, materialize(profiles.fans(2)), acquainted)
+        peers = materialize(met.select(F.inline(F.array(*ways)), "weight", "class_weight"))
+        return NeighborhoodModel(self.ratings, peers.filter("weight != 0 OR class_weight != 0"))
 
     def shifts(self, pairs: DataFrame, pcts: Sequence[int]) -> DataFrame:
-        known = materialize(self.acquainted.rating_peers(pairs, max(pcts)))
+        hits = self.profiles.hits
+        vicinities = Vicinities.around(pairs, self.ratings, hits)
+        outcomes = materialize(vicinities.outcomes(pcts))
+        shifts = shifts_of(outcomes, pcts)
+        known = outcomes.filter(F.col("shifts").isNull()).drop("shifts")
+        by_class = pairs.select(*PAIR).filter(hits.is_hit())
+        if (rest := vicinities.left_over(pairs)) is not None:
+            served = neighborhood.stored_ratings(self.ratings, rest)
+            narrowed = replace(self, profiles=replace(self.profiles, ratings=served))
+            joined = materialize(narrowed.acquainted.rating_peers(rest, max(pcts)))
+            others = joined.join(self.fans, "user_id", "left_anti")
+            shifts = shifts.unionByName(neighborhood.shifts_among(others, pcts))
+            known = known.unionByName(joined.select(*known.columns))
+            by_class = by_class.unionByName(rest.filter(~hits.is_hit()))
+        return shifts.unionByName(self._class_shifts(by_class, known, pcts))
+
+    def _class_shifts(self, pairs: DataFrame, known: DataFrame, pcts: Sequence[int]) -> DataFrame:
+        """The shifts of those pairs whose user is a fan, given the pairs' `known` raters."""
+        own, replaced = _by_sign("weight", "neighbor_mean"), _by_sign("class_weight", "class_mean")
+        changes = F.struct(*(F.sum(own[name] - replaced[name]).alias(name) for name in own))
+        corrections = summarize(known, PAIR, n_known=F.count("*"), changes=changes)
         asked = materialize(
-            pairs.select(*PAIR)
-            .join(self.fans, "user_id")
+            pairs.join(self.fans, "user_id")
             .join(self.audiences(max(pcts)), "movie_id")
-            .join(summarize(known, PAIR, n_known=F.count("*")), PAIR, "left")
+            .join(corrections, PAIR, "left")
             .fillna({"n_known": 0})
             .withColumn("pct", F.explode(F.lit(sorted(set(pcts)))))
             .withColumn("quota", neighborhood.n_neighbors(F.col("pct")))
             .filter("quota > 0")
+        )
+        raters, weights = self._class_weights(asked)
+        totals = {name: F.sum(term * F.col("n_members")) for name, term in own.items()}
+        corrected = {name: F.col(name) + F.zeroifnull(F.col("changes")[name]) for name in own}
+        asked = materialize(
+            asked.join(summarize(weights, _QUESTION, **totals), _QUESTION)
+            .withColumns(corrected)
+            .drop("changes", "profile")
+        )
+        ends_unweighted = F.expr("quota BETWEEN voices AND n_raters - n_opposed")
+        settled = asked.filter(ends_unweighted)
+
+        asked = (
+            asked.filter(~ends_unweighted)
+            .drop(*own)
             .withColumn("last_sure", F.col("quota") - F.col("n_known"))
             .withColumn("last_possible", F.expr("least(quota + n_known, n_raters)"))
         )
+        known = known.join(materialize(asked.select(*PAIR).distinct()), PAIR, "left_semi")
+        known = materialize(known.withColumn("ranked_weight", denoised("weight")))
         places = F.explode(F.sequence(F.greatest("last_sure", F.lit(1)), "last_possible"))
         stretches = asked.select(*_ANSWER, "class", "last_sure", places.alias("places"))
-        stretches = materialize(stretches.join(self._rankings(asked), [*_QUESTION, "places"]))
+        rankings = self._rankings(asked, raters, weights)
+        stretches = materialize(stretches.join(rankings, [*_QUESTION, "places"]))
 
+        ranked = _neighborhoods(asked, known, stretches)
+        answers = union_all(rows.select(*_ANSWER, *_SUMS[1:]) for rows in (settled, ranked))
         shift = F.when(F.col("voices") > 0, F.col("pull") / F.col("mass"))
-        of_fans = _neighborhoods(asked, known, stretches).groupBy(*PAIR)
         by_pct = (F.max(F.when(F.col("pct") == p, shift)).alias(f"shift_{p}") for p in pcts)
-        of_others = neighborhood.shifts_among(known.join(self.fans, "user_id", "left_anti"), pcts)
-        return of_others.unionByName(of_fans.agg(*by_pct))
-
-    def _rankings(self, asked: DataFrame) -> DataFrame:
-        """Each class's raters around the ends of its neighbourhoods, with the sums up to them.
+        return answers.groupBy(*PAIR).agg(*by_pct)
 
-        Classes of equal weight form a level. Only the levels in doubt are listed user by user.
-        """
-        questions = asked.groupBy(*_QUESTION, "profile").agg(
-            F.min("last_sure").alias("first"), F.max("last_possible").alias("last")
-        )
+    def _class_weights(self, asked: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Store the asked movies' raters, and each asking class's weights for their classes."""
+        questions = materialize(asked.select(*_QUESTION, "profile").distinct())
         theirs = self.fans.selectExpr("user_id neighbor_id", "class rater_class", "profile theirs")
-        raters = self.opinions().join(questions, "movie_id", "left_semi")
+        movies = materialize(questions.select("movie_id").distinct())
+        raters = self.opinions().join(movies, "movie_id", "left_semi")
         raters = raters.join(theirs, "neighbor_id", "left")
         raters = materialize(raters.withColumn("rater_class", F.struct("rater_class")))
-        group = ["movie_id", "rater_class"]
-        groups = raters.groupBy(*group, "theirs").agg(
+        groups = raters.groupBy(*_GROUP, "theirs").agg(
             F.count("*").alias("n_members"), F.avg("neighbor_rating").alias("neighbor_rating")
         )
         weights = salted_join(questions, groups, ["movie_id"])
         weights = weights.withColumn("on_hits", sums_over_hits("profile", "theirs"))
-        weights = materialize(
+        return raters.drop("theirs"), materialize(
             _with_weight(weights, "weight", "on_hits")
             .withColumn("neighbor_mean", _mean("on_hits", "b"))
             .withColumn("ranked_weight", denoised("weight"))
             .drop("profile", "theirs", "on_hits")
         )
 
+    def _rankings(self, asked: DataFrame, raters: DataFrame, weights: DataFrame) -> DataFrame:
+        """Each class's raters around the ends of its neighbourhoods, with the sums up to them.
+
+        Classes of equal weight form a level. Only the levels in doubt are listed user by user.
+        """
+        ends = summarize(asked, _QUESTION, first=F.min("last_sure"), last=F.max("last_possible"))
+        weights = weights.join(materialize(ends), _QUESTION)
         added = (F.sum(term * F.col("n_members")).alias(f"own_{n}") for n, term in _terms().items())
         levels = weights.groupBy(*_LEVEL, "first", "last").agg(*added)
         own = {name: F.col(f"own_{name}") for name in _SUMS}
@@ -134,8 +179,8 @@ class FanModel(Predictor):
             .filter("places >= first AND places - own_places < last")
             .select(*_LEVEL, before.alias("before"))
         )
-        weights = materialize(weights.drop("n_members", "neighbor_rating").join(in_doubt, _LEVEL))
-        listed = salted_join(weights, raters.drop("theirs"), group)
+        weights = weights.drop("n_members", "neighbor_rating").join(materialize(in_doubt), _LEVEL)
+        listed = salted_join(materialize(weights), raters, _GROUP)
         ranked = running_sums(listed, ["neighbor_id"], _LEVEL, **_terms())
         ranked = ranked.withColumns({name: F.col(name) + F.col("before")[name] for name in _SUMS})
         return ranked.filter("places BETWEEN first AND last")
@@ -178,6 +223,13 @@ def _terms(weight: str = "weight", mean: str = "neighbor_mean") -> dict[str, Col
     return dict(zip(_SUMS, [F.lit(1), (F.col(weight) != 0).cast("int"), pull, F.abs(weight)]))
 
 
+def _by_sign(weight: str, mean: str) -> dict[str, Column]:
+    """What a rater adds to the sums over the positive weights, and to the number of negative."""
+    terms = _terms(weight, mean)
+    positive = {name: F.when(F.col(weight) > 0, terms[name]).otherwise(0) for name in _SUMS[1:]}
+    return positive | {"n_opposed": (F.col(weight) < 0).cast("int")}
+
+
 def _with_weight(rows: DataFrame, name: str, sums: str) -> DataFrame:
     rows = rows.withColumn(name, similarity.pearson({term: F.col(sums)[term] for term in TERMS}))
     return rows.withColumn(name, F.when(denoised(name) != 0, F.col(name)).otherwise(0.0))

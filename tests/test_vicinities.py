@@ -4,8 +4,8 @@ import random
 
 import pytest
 
-from tastemill.operators import hits, vicinities
-from tastemill.operators.fans import fit_predictor
+from tastemill.operators import fans, hits, vicinities
+from tastemill.operators.fans import FanModel, fit_predictor
 from tastemill.operators.neighborhood import NeighborhoodModel
 from tastemill.plans.stages import materialize
 from tests.comparing import assert_rows
@@ -58,3 +58,20 @@ def test_predictions_shuffle_ratings_and_no_pairs_of_users(spark, written_plans)
     assert materialize(shifts(fit_predictor(train, pairs), pairs)).count() > len(rows) // 10
     assert largest_shuffle(written_plans) < 1.5 * len(rows)
     assert not any("member_b" in plan for plan in written_plans)
+
+
+def test_neighbourhoods_that_end_among_unweighted_raters_list_none(spark, monkeypatch):
+    monkeypatch.setattr(hits, "PAIRS_PER_ROW", 4)
+    neighborhoods, n_ranked = fans._neighborhoods, []
+
+    def counted(asked, *arguments):
+        n_ranked.append(asked.count())
+        return neighborhoods(asked, *arguments)
+
+    monkeypatch.setattr(fans, "_neighborhoods", counted)
+    train, pairs = split(spark, circles(800, 3))
+    model = fit_predictor(train, pairs)
+    assert isinstance(model, FanModel)
+    expected = NeighborhoodModel.fit(train).shifts(pairs, [20]).dropna().collect()
+    assert_rows(model.shifts(pairs, [20]).dropna(), expected)
+    assert n_ranked == [0]
