@@ -16,6 +16,7 @@ from tastemill.operators.fans import fit_predictor
 from tastemill.operators.hits import Hits
 from tastemill.operators.neighborhood import NEIGHBOR_PCT, prediction, shifts_among
 from tastemill.operators.overlap import overlaps
+from tastemill.operators.vicinities import Vicinities, shifts_of
 from tastemill.plans.skew import suffixed, summarize
 from tastemill.plans.stages import materialize, union_all
 
@@ -34,13 +35,14 @@ def by_quarter(ratings: DataFrame) -> DataFrame:
     first = F.min(F.struct("rated_at", -F.col("rating"), "rating"))
     quarter = F.trunc(first.rated_at.cast("date"), "quarter").alias("quarter")
     rows = materialize(dated.groupBy(*PAIR).agg(quarter, first.rating.alias("rating")))
-    find_shifts = _by_running_sums if len(Hits.of(rows).movie_ids) < _MIN_SHARED else _by_fits
+    hits = Hits.of(rows)
+    shifts = _in_vicinities(rows, hits) if len(hits.movie_ids) < _MIN_SHARED else _by_fits(rows)
 
     histories = _before(rows, ["user_id"], n_rated=F.lit(1), total=F.col("rating"))
     scored = (
         rows.withColumnRenamed("rating", "truth")
         .join(histories, ["user_id", "quarter"])
-        .join(find_shifts(rows).toDF(*PAIR, "shift"), PAIR, "left")
+        .join(shifts.toDF(*PAIR, "shift"), PAIR, "left")
         .withColumn("user_mean", F.col("total") / F.col("n_rated"))
         .withColumn("prediction", prediction("shift"))
     )
@@ -63,6 +65,15 @@ def _before(rows: DataFrame, keys: list[str], **amounts: Column) -> DataFrame:
     return totals.withColumns({name: F.sum(name).over(earlier) for name in amounts})
 
 
+def _in_vicinities(rows: DataFrame, hits: Hits) -> DataFrame:
+    """The running sums are made where the pairs are formed, unless a user is too much for that."""
+    dated = rows.selectExpr(*PAIR, "double(rating) AS rating", "unix_date(quarter) AS period")
+    vicinities = Vicinities.of(dated, hits, is_asked=F.lit(True))
+    if vicinities.oversized is not None:
+        return _by_running_sums(rows)
+    return shifts_of(vicinities.outcomes([NEIGHBOR_PCT]), [NEIGHBOR_PCT])
+
+
 def _by_running_sums(rows: DataFrame) -> DataFrame:
     shared = _shared_movies(rows).withColumn("quarter", F.greatest("quarter_a", "quarter_b"))
     shared, users = materialize(shared), ["user_id_a", "user_id_b"]

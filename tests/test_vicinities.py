@@ -1,10 +1,11 @@
 """Predictions from vicinities, against those from stored weights. All ratings are made up."""
 
 import random
+from datetime import datetime
 
 import pytest
 
-from tastemill.operators import fans, hits, vicinities
+from tastemill.operators import backtest, fans, hits, vicinities
 from tastemill.operators.fans import FanModel, fit_predictor
 from tastemill.operators.neighborhood import NeighborhoodModel
 from tastemill.plans.stages import materialize
@@ -75,3 +76,16 @@ def test_neighbourhoods_that_end_among_unweighted_raters_list_none(spark, monkey
     expected = NeighborhoodModel.fit(train).shifts(pairs, [20]).dropna().collect()
     assert_rows(model.shifts(pairs, [20]).dropna(), expected)
     assert n_ranked == [0]
+
+
+def test_the_backtest_shuffles_ratings_and_no_pairs_of_users(spark, monkeypatch, written_plans):
+    generator = random.Random(5)
+    rows = [(*row, datetime(2023, generator.randint(1, 12), 15)) for row in circles(1200, 2)]
+    ratings = frame(spark, rows, f"{RATINGS}, rated_at timestamp_ntz")
+    found = materialize(backtest.by_quarter(ratings)).collect()
+    assert any(row.n_fallback < row.n_scored for row in found)
+    assert largest_shuffle(written_plans) < 1.5 * len(rows)
+    assert not any("member_b" in plan for plan in written_plans)
+
+    monkeypatch.setattr(vicinities, "USER_LOAD", 1)
+    assert_rows(backtest.by_quarter(ratings), found)
