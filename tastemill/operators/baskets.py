@@ -8,10 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.ratings import PAIR, has_ids
+from tastemill.plans.skew import spread
 
 MALE = "M"
 FEMALE = "F"
 
+# A task removes the repeats among about so many ratings, all of which it holds in memory.
+TASK_RATINGS = 500_000
+
 
 def has_gender(code: str) -> Column:
     """Whether the gender contains the code: 'Male' and 'FEMALE' contain 'M', and 'm' does not."""
@@ -30,12 +34,12 @@ def rated_pairs(ratings: DataFrame) -> DataFrame:
 
 def movies_by_user(ratings: DataFrame) -> DataFrame:
     """Baskets in which each user holds the movies they rated."""
-    return rated_pairs(ratings).toDF("basket", "item")
+    return _in_bounded_tasks(ratings).toDF("basket", "item")
 
 
 def users_by_movie(ratings: DataFrame) -> DataFrame:
     """Baskets in which each movie holds the users who rated it."""
-    return rated_pairs(ratings).toDF("item", "basket")
+    return _in_bounded_tasks(ratings).toDF("item", "basket")
 
 
 def count_baskets(baskets: DataFrame) -> int:
@@ -68,3 +72,10 @@ def as_lists(ratings: DataFrame, basket: str, item: str) -> DataFrame:
     items = F.sort_array(F.collect_set(item))
     lists = ratings.filter(has_ids()).groupBy(basket).agg(items.alias("items"))
     return lists.withColumn("n_items", F.size("items").cast("bigint"))
+
+
+def _in_bounded_tasks(ratings: DataFrame) -> DataFrame:
+    """The `rated_pairs`, found by a number of tasks that grows with the log."""
+    pairs = ratings.filter(has_ids()).select(*PAIR)
+    n_tasks = -(-pairs.count() // TASK_RATINGS)
+    return rated_pairs(spread(pairs, PAIR, n_tasks) if n_tasks > 1 else pairs)
