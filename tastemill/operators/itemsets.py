@@ -159,8 +159,12 @@ def two_pass_itemsets(baskets: DataFrame, min_support: int, n_chunks: int) -> Da
 
 
 def frequent_pairs(baskets: DataFrame, min_support: int) -> DataFrame:
-    """Only the frequent sets of two items, from a stored table of baskets."""
-    pairs = overlaps(baskets, "item", "basket", min_support)
+    """Only the frequent sets of two items, from a stored table of baskets.
+
+    Items that are not frequent alone are left out before any are paired.
+    """
+    _, rows = _keep_frequent(baskets.withColumn("min_support", F.lit(min_support)), ["min_support"])
+    pairs = overlaps(materialize(rows.select("basket", "item")), "item", "basket", min_support)
     return pairs.select(F.array("member_a", "member_b"), "n_shared").toDF("items", "support")
 
 
