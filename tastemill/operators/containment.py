@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.plans.ordering import top_per_group
@@ -37,16 +37,21 @@ def containing_baskets(sets: DataFrame, baskets: DataFrame, by: Sequence[str] =
     `sets` has one row per `set_id` and `item`; `baskets` should be a stored table. A set is tried
     only on the baskets that hold its two rarest items, and these are found once for all sets with
     the same two. So a hit in a set costs one lookup per likely match, not its whole audience.
+    Before any lookup, a basket's signature rules out most of the items that it lacks.
     """
     rarest = [*by, "rarest", "second_rarest"]
     held = [*by, "basket", "item"]
     probes = _rarest_items(sets, baskets, by)
+    signatures = summarize(baskets, [*by, "basket"], signature=F.bit_or(_bit("item")))
+    signed = baskets.select(*held).join(signatures, [*by, "basket"])
+    may_hold = F.col("signature").bitwiseAND(F.col("bit")) != 0
     holders = materialize(
-        spread(probes.select(*rarest).distinct(), rarest)
-        .join(spread(baskets, held).withColumnRenamed("item", "rarest"), [*by, "rarest"])
+        spread(probes.select(*rarest).distinct().withColumn("bit", _bit("second_rarest")), rarest)
+        .join(spread(signed, held).withColumnRenamed("item", "rarest"), [*by, "rarest"])
+        .filter(may_hold)
         .withColumn("item", F.col("second_rarest"))
         .join(baskets, held, "left_semi")
-        .drop("item")
+        .drop("item", "bit")
     )
     is_probe = F.col("item").isin(F.col("rarest"), F.col("second_rarest"))
     is_short = F.col("set_size") <= 2
@@ -54,9 +59,9 @@ def containing_baskets(sets: DataFrame, baskets: DataFrame, by: Sequence[str] =
         F.when(is_short, F.col("item") == F.col("rarest")).otherwise(~is_probe)
     )
     result = [*by, "set_id", "basket", "set_size"]
-    tried = salted_join(checks, holders, rarest)
+    tried = salted_join(checks.withColumn("bit", _bit("item")), holders, rarest)
     verified = (
-        tried.filter(~is_short)
+        tried.filter(~is_short & may_hold)
         .join(baskets, held, "left_semi")
         .groupBy(*result)
         .count()
@@ -84,6 +89,11 @@ def viewers_of_sets(candidate_sets: DataFrame, baskets: DataFrame) -> DataFrame:
     )
 
 
+def _bit(item: str) -> Column:
+    """An item's bit in a signature. Its text is hashed, so the ids may be of any width."""
+    return F.expr(f"shiftleft(1L, int(pmod(xxhash64(string({item})), 64)))")
+
+
 def _rarest_items(sets: DataFrame, baskets: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each set's `set_size`, `rarest` and `second_rarest` item; a single item is both."""
     popularity = summarize(baskets, [*by, "item"], n_baskets=F.count("*"))
