@@ -19,6 +19,9 @@ from tastemill.plans.stages import materialize
 from tastemill.sources.versioned import VersionedTable
 from tastemill.streaming.job import StreamJob
 
+# Grown baskets that hold over this share of all pairs reach most other baskets.
+WIDE_SHARE = 0.25
+
 
 def corating_edges(ratings: DataFrame, folder: str, min_shared: int = MIN_SHARED) -> StreamJob:
     """Upsert the co-rating edges that each batch creates or strengthens."""
@@ -79,8 +82,12 @@ def _within_reach(pairs: DataFrame, grown: DataFrame, min_shared: int) -> DataFr
     """The pairs that can count towards an edge of a grown basket, whose user `is_active`.
 
     A partner shares a movie beyond the basket's `min_shared - 1` most popular ones, so the audience
-    of a hit is only counted.
+    of a hit is only counted. Where a large share of the baskets grew, nearly all pairs are within
+    reach, and finding the others would cost more than it saves.
     """
+    active = summarize(grown, ["user_id"], is_active=F.lit(True))
+    if grown.count() > WIDE_SHARE * pairs.count():
+        return pairs.join(active, "user_id", "left").fillna({"is_active": False})
 
     def stored(rows: DataFrame, key: str) -> DataFrame:
         return materialize(rows.select(key).distinct())
@@ -90,7 +97,6 @@ def _within_reach(pairs: DataFrame, grown: DataFrame, min_shared: int) -> DataFr
     hits = top_per_group(ranked, ["user_id"], [F.desc("n_users"), "movie_id"], min_shared - 1)
     others = stored(grown.join(hits, PAIR, "left_anti"), "movie_id")
     partners = stored(pairs.join(others, "movie_id", "left_semi"), "user_id")
-    active = summarize(grown, ["user_id"], is_active=F.lit(True))
     reached = touched.join(partners, "user_id", "left_semi").join(active, "user_id", "left")
     return reached.fillna({"is_active": False})
 
