@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.numbers import denoised
 from tastemill.functions.ratings import PAIR
-from tastemill.operators import neighborhood, similarity
+from tastemill.operators import holdout, neighborhood, similarity
 from tastemill.operators.hit_profiles import TERMS, HitProfiles, sums_over_hits
 from tastemill.operators.hits import Hits
 from tastemill.operators.neighborhood import NeighborhoodModel, Predictor
@@ -41,12 +41,17 @@ _SUMS = ["places", "voices", "pull", "mass"]
 
 
 def fit_predictor(train: DataFrame, only_for: DataFrame) -> Predictor:
-    """The cheaper of two models that predict the same for the `user_id`s of `only_for`."""
-    ratings = neighborhood.stored_ratings(train, only_for)
+    """The cheaper of two models that predict the same for the `user_id`s of `only_for`.
+
+    The training rows of a `holdout.split` are used where they lie, and others are stored first.
+    """
+    ratings = holdout.highest_ratings(train)
+    if "is_highest" not in train.columns:
+        ratings = materialize(ratings)
     hits = Hits.of(ratings)
     if len(hits.movie_ids) > 1:
-        return FanModel.of(ratings, hits)
-    return VicinityModel(ratings.drop("served"), hits)
+        return FanModel.of(materialize(neighborhood.with_served(ratings, only_for)), hits)
+    return VicinityModel(ratings, hits)
 
 
 @dataclass(frozen=True)

@@ -24,7 +24,7 @@ from tastemill.operators.neighborhood import NeighborhoodModel, Predictor, store
 from tastemill.plans.ordering import running_sums
 from tastemill.plans.skew import summarize, task_count
 from tastemill.plans.stages import materialize
-from tastemill.plans.tasks import per_group
+from tastemill.plans.tasks import per_block
 
 # The vicinities of a block's users add up to about so many rows, and one has at most so many.
 BLOCK_LOAD = 2_000_000
@@ -66,23 +66,11 @@ class Vicinities:
             rows.filter(~hits.is_hit()), ["movie_id"], n_rows=F.count("*"), circle=circle
         )
         hit_row = F.struct(F.col("movie_id").cast("bigint"), "period", "rating")
-        placed = rows.join(movies, "movie_id", "left").select(
-            "user_id",
-            "n_rows",
-            "circle",
-            is_asked.alias("is_asked"),
-            F.when(hits.is_hit(), hit_row).alias("hit_row"),
-        )
-        users = (
-            placed.repartition("user_id")
-            .groupBy("user_id")
-            .agg(
-                F.sum("n_rows").alias("load"),
-                F.min("circle").alias("circle"),
-                F.bool_or("is_asked").alias("is_asked"),
-                F.sort_array(F.collect_list("hit_row")).alias("hit_rows"),
-            )
-        )
+        hit_rows = F.sort_array(F.collect_list(F.when(hits.is_hit(), hit_row)))
+        own = summarize(rows, ["user_id"], is_asked=F.bool_or(is_asked), hit_rows=hit_rows)
+        placed = rows.filter(~hits.is_hit()).select(*PAIR).join(movies, "movie_id")
+        loads = summarize(placed, ["user_id"], load=F.sum("n_rows"), circle=F.min("circle"))
+        users = loads.join(own, "user_id")
         users = materialize(users.filter("load > 0"))
         bulk = 1 + len(hits.movie_ids) // _HITS_PER_ROW
         fits = F.col("load") <= USER_LOAD // bulk
@@ -119,14 +107,12 @@ class Vicinities:
             .withColumn("block", F.explode("receivers"))
             .withColumn("is_own", F.col("home").eqNullSafe(F.col("block")))
         )
-        return per_group(
+        return per_block(
             copies,
-            ["block"],
+            self.n_blocks,
             partial(kernel.outcomes, pcts, COMPARED_DECIMALS, self._hit_raters()),
             [*PAIR, "rating", "period", "is_own", "hit_rows"],
             kernel.OUTCOME,
-            turn=F.col("block"),
-            min_tasks=self.n_blocks,
         ).drop("block")
 
     def left_over(self, pairs: DataFrame) -> DataFrame | None:
