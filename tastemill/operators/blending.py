@@ -42,11 +42,16 @@ def best_weight(predictions: DataFrame) -> float:
 
 def blend(ratings: DataFrame, pairs: DataFrame) -> DataFrame:
     """Both recommenders' predictions and their blend, for the `part`s 'tune' and 'test'."""
-    tuning = materialize(tuning_pairs(ratings, pairs))
+    spark = ratings.sparkSession
+    tuning, (train, targets) = side_by_side(
+        spark,
+        lambda: materialize(tuning_pairs(ratings, pairs)),
+        partial(holdout.split, ratings, pairs),
+    )
     tune, test = side_by_side(
-        ratings.sparkSession,
-        partial(_predicted_twice, ratings, tuning, tuning.union(pairs.select(*PAIR))),
-        partial(_predicted_twice, ratings, pairs, pairs),
+        spark,
+        lambda: _predicted_twice(*holdout.split(train, tuning)),
+        partial(_predicted_twice, train, targets),
     )
     weight = F.lit(best_weight(tune))
     blended = weight * F.col("als_prediction") + (1 - weight) * F.col("cf_prediction")
@@ -62,13 +67,15 @@ def blend(ratings: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
-def _predicted_twice(ratings: DataFrame, asked: DataFrame, held_out: DataFrame) -> DataFrame:
-    train = materialize(holdout.training_rows(ratings, held_out))
-    targets = materialize(holdout.targets(ratings, asked))
+def _predicted_twice(train: DataFrame, targets: DataFrame) -> DataFrame:
+    def by_factorization() -> DataFrame:
+        model = RatingMatrix.of(train, is_stored=True).factorize()
+        return materialize(model.predict(targets, train))
+
     by_neighbors, by_factors = side_by_side(
-        ratings.sparkSession,
+        train.sparkSession,
         lambda: materialize(fit_predictor(train, targets).predict(targets)),
-        lambda: materialize(RatingMatrix.of(train).factorize().predict(targets, train)),
+        by_factorization,
     )
     by_neighbors = by_neighbors.select(*PAIR, F.col("prediction").alias("cf_prediction"))
     return by_factors.withColumnRenamed("prediction", "als_prediction").join(by_neighbors, PAIR)

@@ -38,3 +38,9 @@ def test_the_comparison_goes_over_the_log_once(spark, data_dir, passes, tmp_path
     assert sum(passes) == 1
     [row] = spark.read.parquet(f"{tmp_path}/out").collect()
     assert (row.history, row.n_scored) == ("light", len(PAIRS))
+
+
+def test_the_blend_goes_over_the_log_for_its_tuning_pairs_and_one_split(spark, data_dir, passes):
+    rows = factors.blended_predict_holdout(spark, data_dir)
+    assert sum(passes) == 2
+    assert dict(rows.groupBy("part").count().collect()) == {"tune": 12, "test": len(PAIRS)}
