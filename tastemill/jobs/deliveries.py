@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from tastemill.functions.ratings import PAIR
 from tastemill.jobs.averages import genre_report
 from tastemill.jobs.itemsets import MOVIE_SETS, case_baskets, report_sets
-from tastemill.jobs.predictions import predict_with_factors, predict_with_neighbors
+from tastemill.jobs.predictions import predict_with_both
 from tastemill.operators import upserts
 from tastemill.operators.baskets import count_baskets, relative_support
 from tastemill.operators.evaluation import error, rmse
@@ -112,11 +112,7 @@ def refresh_recommenders(
         load(spark, source, layout).select(layout.columns).union(added.select(layout.columns))
         for source, layout, added in zip((ratings, pairs), (RATING_LOG_CSV, PAIRS_CSV), additions)
     ]
-    cf, als = side_by_side(
-        spark,
-        partial(predict_with_neighbors, spark, *inputs, f"{output}/neighbors"),
-        partial(predict_with_factors, spark, *inputs, f"{output}/factors"),
-    )
+    cf, als = predict_with_both(spark, *inputs, output)
     als = als.select(*PAIR, "prediction", "source").toDF(*PAIR, "als_prediction", "als_source")
     both = cf.select(*PAIR, "truth", F.col("prediction").alias("cf_prediction")).join(als, PAIR)
     errors = {f"{name}_rmse": rmse(error(f"{name}_prediction")) for name in ("cf", "als")}

@@ -37,7 +37,7 @@ def predict_with_factors(
     error_report = error_report or _beside(output)
     protect_inputs(spark, [ratings, pairs], [output, error_report, save_model])
     train, targets = _split(spark, ratings, pairs)
-    matrix = RatingMatrix.of(train)
+    matrix = RatingMatrix.of(train, is_stored=True)
     model = matrix.factorize(rank, regularization, iterations, positive_start=positive_start)
     if save_model:
         model.save(save_model)
@@ -59,11 +59,30 @@ def predict_with_neighbors(
     error_report = error_report or _beside(output)
     protect_inputs(spark, [ratings, pairs], [output, error_report])
     train, targets = _split(spark, ratings, pairs)
-    targets = materialize(targets)
     predictions = fit_predictor(train, targets).predict(targets, neighbor_pct)
     return _publish(predictions, output, error_report)
 
 
+def predict_with_both(
+    spark: SparkSession, ratings: Source, pairs: Source, output: str
+) -> list[DataFrame]:
+    """The predictions of both jobs from one split, written to `neighbors` and `factors`."""
+    neighbors, factors = f"{output}/neighbors", f"{output}/factors"
+    outputs = [neighbors, factors, _beside(neighbors), _beside(factors)]
+    protect_inputs(spark, [ratings, pairs], outputs)
+    train, targets = _split(spark, ratings, pairs)
+
+    def by_neighbors() -> DataFrame:
+        predictions = fit_predictor(train, targets).predict(targets)
+        return _publish(predictions, neighbors, _beside(neighbors))
+
+    def by_factors() -> DataFrame:
+        model = RatingMatrix.of(train, is_stored=True).factorize()
+        return _publish(model.predict(targets, train), factors, _beside(factors))
+
+    return side_by_side(spark, by_neighbors, by_factors)
+
+
 def predict_with_blend(
     spark: SparkSession, ratings: Source, pairs: Source, output: str
 ) -> DataFrame:
@@ -95,8 +114,7 @@ def report_errors(predictions: DataFrame, output: str) -> DataFrame:
 
 
 def _split(spark: SparkSession, ratings: Source, pairs: Source) -> tuple[DataFrame, DataFrame]:
-    inputs = load(spark, ratings, RATING_LOG_CSV), load(spark, pairs, PAIRS_CSV)
-    return holdout.training_rows(*inputs), holdout.targets(*inputs)
+    return holdout.split(load(spark, ratings, RATING_LOG_CSV), load(spark, pairs, PAIRS_CSV))
 
 
 def _beside(output: str, suffix: str = "errors") -> str:

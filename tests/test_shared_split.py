@@ -3,7 +3,9 @@
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from tastemill.jobs.deliveries import refresh_recommenders
 from tastemill.queries import factors
+from tastemill.queries.holdout import panel
 from tests.datasets import frame
 
 RATINGS = [(u, m, (u * m) % 5 + 0.5) for u in range(12) for m in range(8)]
@@ -44,3 +46,13 @@ def test_the_blend_goes_over_the_log_for_its_tuning_pairs_and_one_split(spark, d
     rows = factors.blended_predict_holdout(spark, data_dir)
     assert sum(passes) == 2
     assert dict(rows.groupBy("part").count().collect()) == {"tune": 12, "test": len(PAIRS)}
+
+
+def test_a_refresh_goes_over_the_log_once(spark, data_dir, passes, tmp_path):
+    (tmp_path / "ratings.csv").write_text("userId,movieId,rating,timestamp\n0,9,4.5,1700000000\n")
+    (tmp_path / "pairs.csv").write_text("userId,movieId\n0,9\n")
+    delivered = (str(tmp_path / name) for name in ("ratings.csv", "pairs.csv"))
+    rows = refresh_recommenders(spark, *panel(spark, data_dir), *delivered, f"{tmp_path}/out")
+    assert sum(passes) == 1
+    assert rows.count() == len(PAIRS) + 1
+    assert rows.filter("movie_id = 9").first().truth == 4.5
