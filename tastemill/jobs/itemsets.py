@@ -17,8 +17,8 @@ VIEWER_SETS = 2
 def case_baskets(case: int, ratings: DataFrame, viewers: DataFrame) -> DataFrame:
     """Case 1: each male viewer's movies. Case 2: each movie's female viewers."""
     if case == MOVIE_SETS:
-        return baskets.movies_by_user(baskets.of_gender(ratings, viewers, baskets.MALE))
-    return baskets.users_by_movie(baskets.of_gender(ratings, viewers, baskets.FEMALE))
+        return baskets.movies_by_user(baskets.pairs_of_gender(ratings, viewers, baskets.MALE))
+    return baskets.users_by_movie(baskets.pairs_of_gender(ratings, viewers, baskets.FEMALE))
 
 
 def frequent_sets(

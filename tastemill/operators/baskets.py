@@ -13,7 +13,7 @@ from tastemill.plans.skew import spread
 MALE = "M"
 FEMALE = "F"
 
-# A task removes the repeats among about so many ratings, all of which it holds in memory.
+# A task joins, or removes the repeats among, about so many ratings, which it holds in memory.
 TASK_RATINGS = 500_000
 
 
@@ -27,6 +27,21 @@ def of_gender(ratings: DataFrame, viewers: DataFrame, code: str) -> DataFrame:
     return ratings.join(viewers.filter(has_gender(code)), "user_id", "left_semi")
 
 
+def pairs_of_gender(ratings: DataFrame, viewers: DataFrame, code: str) -> DataFrame:
+    """The two ids of the ratings `of_gender`, joined by a number of tasks that grows with the log.
+
+    If one user alone has too many for a task, the join is left to adaptive execution to split.
+    """
+    pairs = ratings.filter(has_ids()).select(*PAIR)
+    n_tasks = -(-pairs.count() // TASK_RATINGS)
+    prolific = pairs.groupBy("user_id").count().filter(F.col("count") > TASK_RATINGS)
+    if n_tasks < 2 or not prolific.isEmpty():
+        return of_gender(pairs, viewers, code)
+    # A semi join would be moved below the repartitioning, back into the session's partitions.
+    audience = spread(viewers.filter(has_gender(code)).select("user_id"), ["user_id"], n_tasks)
+    return spread(pairs, ["user_id"], n_tasks).join(audience.distinct(), "user_id")
+
+
 def rated_pairs(ratings: DataFrame) -> DataFrame:
     """The distinct `user_id, movie_id` pairs of a rating log."""
     return ratings.filter(has_ids()).select(*PAIR).distinct()

@@ -1,8 +1,10 @@
 """The tasks that make baskets of a rating log."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from tastemill.operators import baskets
+from tests.plans import executed_plan
 
 
 def test_the_tasks_that_remove_repeats_grow_in_number_with_the_log(spark, monkeypatch):
@@ -11,3 +13,18 @@ def test_the_tasks_that_remove_repeats_grow_in_number_with_the_log(spark, monkey
     rows = baskets.movies_by_user(ratings).withColumn("task", F.spark_partition_id()).collect()
     assert sorted(row[:2] for row in rows) == [divmod(n, 100) for n in range(4000)]
     assert len({row.task for row in rows}) == 40
+
+
+@pytest.mark.parametrize(("user", "n_tasks"), [("id div 10", 40), ("7 * (id div 4000)", None)])
+def test_the_tasks_that_select_an_audience_grow_in_number_too(spark, monkeypatch, user, n_tasks):
+    monkeypatch.setattr(baskets, "TASK_RATINGS", 200)
+    ratings = spark.range(8000).selectExpr(f"{user} AS user_id", "id AS movie_id")
+    viewers = spark.range(800).selectExpr("id AS user_id", "if(id % 2 = 1, 'M', 'F') AS gender")
+    pairs = baskets.pairs_of_gender(ratings, viewers, baskets.MALE)
+    rows = pairs.withColumn("task", F.spark_partition_id()).collect()
+    expected = baskets.of_gender(ratings, viewers, baskets.MALE).collect()
+    assert sorted(row[:2] for row in rows) == sorted(map(tuple, expected))
+    if n_tasks:
+        assert len({row.task for row in rows}) == n_tasks
+    else:
+        assert "REPARTITION_BY_NUM" not in executed_plan(pairs)
